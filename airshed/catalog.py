@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import backfill, build, merge, quarantine, refresh, repair, report, rollup, screening
 from airshed.plans.dashboard import filters, insights, maps, rankings, summaries, trends
-from airshed.plans.history import exceedances, series
+from airshed.plans.history import exceedances, index_bands, series
 from airshed.plans.models import clusters, drift, levels, next_day, regression
-from airshed.plans.quality import feeds, headers, sensors, spikes
-from airshed.plans.readings import estimates, matches, profiles
+from airshed.plans.quality import feeds, headers, reliability, sensors, spikes
+from airshed.plans.readings import estimates, humidity, matches, profiles
 from airshed.plans.spatial import borrowed_weather, hotspots, neighbours, surface
 
 Analysis = Callable[[SparkSession, str], DataFrame]
@@ -35,6 +35,7 @@ ANALYSES: dict[str, Analysis] = {
         maps.map_grid_cells,
         maps.map_point_sample,
         rankings.readings_to_top_locations,
+        rankings.top_locations,
         rankings.location_ranking,
         rankings.monthly_top_locations,
         summaries.summary_statistics,
@@ -45,6 +46,7 @@ ANALYSES: dict[str, Analysis] = {
         trends.selection_overviews,
         exceedances.pm10_exceedance_days,
         exceedances.pollution_episodes,
+        index_bands.air_quality_bands,
         series.trend_gap_fill,
         series.rolling_day_means,
         series.year_over_year_change,
@@ -61,12 +63,15 @@ ANALYSES: dict[str, Analysis] = {
         feeds.match_loss_audit,
         feeds.late_arrival_profile,
         headers.csv_header_check,
+        reliability.reporting_completeness,
+        reliability.colocated_sensor_agreement,
         sensors.sensor_outages,
         sensors.stuck_sensor_runs,
         sensors.coordinate_history,
         spikes.pollution_spikes,
         estimates.approx_reading_percentiles,
         estimates.approx_network_coverage,
+        humidity.humidity_corrected_daily,
         matches.clean_pollution,
         matches.clean_weather,
         matches.matched_readings,

@@ -35,9 +35,8 @@ def _build(readings: DataFrame, output: str) -> DataFrame:
 
 def table_contents(daily: DataFrame) -> DataFrame:
     """What readers find in a daily table: rows, locations and the mean of each metric per month."""
-    return daily.groupBy(*PERIOD).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("location").alias("n_locations"), *means_of(METRICS)
-    )
+    counts = F.count("*").alias("n_rows"), F.count_distinct("location").alias("n_locations")
+    return daily.groupBy(*PERIOD).agg(*counts, *means_of(METRICS)).orderBy(*PERIOD)
 
 
 def readings_to_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ with one key make m * n pairs. Means over pairs never need the pairs themselves:
 n and each weather reading m. Counts and sums per key are enough, and they shrink before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import period_of
@@ -20,26 +20,32 @@ def pair_readings(pollution: DataFrame, weather: DataFrame) -> DataFrame:
     return pollution.join(weather.drop("date"), list(MATCH_KEY)).select(*PAIR_COLUMNS)
 
 
-def daily_means(readings: DataFrame) -> DataFrame:
-    """The daily table of stacked readings: five means per location, position and date."""
-    return daily_means_with_counts(readings).drop("n_pairs")
-
-
-def daily_means_with_counts(readings: DataFrame) -> DataFrame:
-    """The daily table of stacked readings, with the number of pairs behind each row as ``n_pairs``."""
-    tallies = (
+def tally_matches(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per match key that both feeds of stacked readings have: each feed's count and each measure's sum."""
+    return (
         readings.where(is_complete())
         .groupBy(*MATCH_KEY)
         .agg(
             *(F.count_if(is_from(feed)).alias(f"n_{feed.name}") for feed in FEEDS),
             *(F.sum(measure).alias(measure) for measure in MEASURES),
+            *aggregates,
         )
         .where((F.col("n_pollution") > 0) & (F.col("n_weather") > 0))
+        .withColumn("date", F.to_date("timestamp"))
     )
+
+
+def daily_means(readings: DataFrame) -> DataFrame:
+    """The daily table of stacked readings: five means per location, position and date."""
+    return daily_means_with_counts(readings).drop("n_pairs")
+
+
+def daily_means_with_counts(readings: DataFrame) -> DataFrame:
+    """The daily table of stacked readings, with the number of pairs behind each row as ``n_pairs``."""
     weights = dict.fromkeys(POLLUTION.measures, "n_weather") | dict.fromkeys(WEATHER.measures, "n_pollution")
     total_weight = F.sum(F.col("n_pollution").cast("double") * F.col("n_weather"))
     return (
-        tallies.withColumn("date", F.to_date("timestamp"))
+        tally_matches(readings)
         .groupBy(*DAY_KEY)
         .agg(
             *(

@@ -57,6 +57,11 @@ def readings_to_top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_display(most_polluted(daily_means(read_feeds(spark, data_dir))))
 
 
+def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's table of the five most polluted locations over the whole history, to two decimals."""
+    return _for_display(most_polluted(read_archive(spark, data_dir)))
+
+
 def location_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All locations ranked by PM2.5 over the whole history, the five worst marked."""
     return rank_locations(read_archive(spark, data_dir))

@@ -11,8 +11,9 @@ from collections import Counter
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airshed.errors import MissingInputError
 from airshed.functions.csv_fields import split_fields, without_carriage_return
@@ -60,7 +61,8 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
 def lines_in_folder(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The data lines of the folder's files. Fails if the folder is missing or one of ``feeds`` has no file."""
-    n_files = {row.family: row.n_files for row in _files_with_data(_listing(spark, folder), folder).collect()}
+    counts = _files_with_data(_listing(spark, folder), folder).collect()
+    n_files = {row.family: row.n_files for row in counts}
     for feed in feeds:
         log.info("%s holds %d %s source files", folder, n_files.get(feed.name, 0), feed.name)
         if feed.name not in n_files:
@@ -69,8 +71,14 @@ def lines_in_folder(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FE
     # The files are scanned twice and must be split alike both times, though executors may come and go.
     if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
         spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    text = _text_rows(spark.read.options(**_reader_options(feeds)).text(folder, lineSep="\n"), folder)
-    return lines_of_text(text, sum(n_files[feed.name] for feed in feeds))
+    return lines_of_text(_read_text(spark.read, folder, feeds), sum(n_files[feed.name] for feed in feeds))
+
+
+def headers_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``feed`` and ``header`` of each of the folder's source files."""
+    storage.require_folder(spark, folder, "raw folder")
+    first_splits = _read_text(spark.read, folder, FEEDS).where(F.col("split") == 0)
+    return _describe_splits(_numbered(first_splits)).select("path", "feed", "header")
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
@@ -78,7 +86,7 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int) ->
     storage.require_folder(spark, folder, "raw folder")
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    return _text_rows(reader.options(**_reader_options(FEEDS)).text(folder, lineSep="\n"), folder)
+    return _read_text(reader, folder, FEEDS)
 
 
 def lines_of_text(text: DataFrame, max_files: int) -> DataFrame:
@@ -87,20 +95,8 @@ def lines_of_text(text: DataFrame, max_files: int) -> DataFrame:
     A first pass reduces every split of a file to one row, which gives the file's header and the number of lines
     before each split. The second pass looks that row up, so the lines themselves need no shuffle.
     """
-    numbered = text.withColumn("row_id", F.monotonically_increasing_id())
-    file_so_far = Window.partitionBy("path").orderBy("split")
-    splits = (
-        numbered.groupBy("path", "split")
-        .agg(F.min(F.struct("row_id", "text")).alias("first"), F.count("*").alias("n_lines"))
-        .select(
-            "path",
-            "split",
-            feed_of(F.col("path")).alias("feed"),
-            without_carriage_return(F.first("first.text").over(file_so_far)).alias("header"),
-            (F.sum("n_lines").over(file_so_far) - F.col("n_lines") + 1 - F.col("first.row_id")).alias("shift"),
-        )
-        .select("path", "split", "feed", layout_of("header").alias("layout"), "shift")
-    )
+    numbered = _numbered(text)
+    splits = _describe_splits(numbered).withColumn("layout", layout_of("header")).drop("header")
     # Every split but a file's last fills a task of its own.
     max_splits = max_files + text.rdd.getNumPartitions()
     lines = numbered.join(broadcast_if_small(splits, max_splits), ["path", "split"])
@@ -149,7 +145,8 @@ def _files_with_data(listing: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _text_rows(scan: DataFrame, folder: str) -> DataFrame:
+def _read_text(reader: DataFrameReader | DataStreamReader, folder: str, feeds: Sequence[Feed]) -> DataFrame:
+    scan = reader.options(**_reader_options(feeds)).text(folder, lineSep="\n")
     return _top_level(scan, folder).select(
         F.col("_metadata.file_name").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -157,6 +154,28 @@ def _text_rows(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _numbered(text: DataFrame) -> DataFrame:
+    """A task reads its splits in file order, so these numbers come out the same when it is run again."""
+    return text.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _describe_splits(numbered: DataFrame) -> DataFrame:
+    """Per split: its file's header, and the ``shift`` that turns its row numbers into line numbers."""
+    file_so_far = Window.partitionBy("path").orderBy("split")
+    lines_before = F.sum("n_lines").over(file_so_far) - F.col("n_lines")
+    return (
+        numbered.groupBy("path", "split")
+        .agg(F.min(F.struct("row_id", "text")).alias("first"), F.count("*").alias("n_lines"))
+        .select(
+            "path",
+            "split",
+            feed_of(F.col("path")).alias("feed"),
+            without_carriage_return(F.first("first.text").over(file_so_far)).alias("header"),
+            (lines_before + 1 - F.col("first.row_id")).alias("shift"),
+        )
+    )
+
+
 def _data_lines(lines: DataFrame, line_number: Column) -> DataFrame:
     return lines.select(
         "path", "feed", "layout", line_number.alias("line_number"), without_carriage_return("text").alias("line")

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.errors import InvalidRequestError
+from airshed.errors import InvalidRequestError, MissingInputError
 from airshed.operators.cleaning import stack_feeds
 from airshed.schemas import DAILY_TYPES, PERIOD_TYPES, POLLUTION, WEATHER, ddl
 from airshed.sources import storage
@@ -29,8 +30,11 @@ def require_columns(frame: DataFrame, columns: Iterable[str], role: str) -> None
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table, after checking its columns, with the declared types."""
-    types = TABLE_TYPES[name]
-    table = spark.read.parquet(storage.child(data_dir, f"{name}.parquet"))
+    types, path = TABLE_TYPES[name], storage.child(data_dir, f"{name}.parquet")
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise MissingInputError(f"there is no readable table at {path}") from error
     require_columns(table, types, name)
     return table.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in types.items()))
 

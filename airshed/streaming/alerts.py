@@ -40,7 +40,7 @@ def start(pollution: DataFrame, deployment: Deployment, limit: float = PM10_DAIL
         # Six decimals keep the order of summation from deciding a mean that is exactly at the limit.
         _table(changed.sparkSession, deployment).upsert(changed, _KEY, keep=F.round("mean_pm10", 6) > limit)
 
-    return [deployment.writer(windows, "alerts").outputMode("update").foreachBatch(update).start()]
+    return [deployment.for_each_batch(windows, "alerts", update)]
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

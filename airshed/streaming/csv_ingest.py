@@ -27,7 +27,7 @@ def start(spark: SparkSession, raw_folder: str, deployment: Deployment) -> list[
             readings.unpersist()
 
     files = watch_folder(spark, raw_folder, MAX_FILES_PER_BATCH)
-    return [deployment.writer(files, "files").foreachBatch(load).start()]
+    return [deployment.for_each_batch(files, "files", load)]
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -29,7 +29,7 @@ def start(pollution: DataFrame, weather: DataFrame, deployment: Deployment) -> l
         daily_table(spark, deployment.table("daily")).upsert(daily_means(readings), DAY_KEY)
 
     arrivals = stack_feeds(pollution, weather).where(is_complete()).withColumn("date", F.to_date("timestamp"))
-    return [deployment.writer(arrivals.select(*log.types), "daily").foreachBatch(update).start()]
+    return [deployment.for_each_batch(arrivals.select(*log.types), "daily", update)]
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -38,7 +38,7 @@ def start(pollution: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
         log.write_by_date(news.select(*_KEY, "date", "revision", "best.*"), batch_id)
 
     complete = pollution.where(has_values(POLLUTION.delivered_types)).withColumn("date", F.to_date("timestamp"))
-    return [deployment.writer(complete, "readings").foreachBatch(pass_on).start()]
+    return [deployment.for_each_batch(complete, "readings", pass_on)]
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

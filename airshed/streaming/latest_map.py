@@ -35,7 +35,7 @@ def start(pollution: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
     def update(changed: DataFrame, _batch_id: int) -> None:
         _table(changed.sparkSession, deployment).upsert(changed, ["location"])
 
-    return [deployment.writer(locations, "map").outputMode("update").foreachBatch(update).start()]
+    return [deployment.for_each_batch(locations, "map", update)]
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -1,15 +1,26 @@
 """What the streaming jobs share: where they write, how they are triggered, and replay-safe batch folders."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airshed.session import default_settings
 from airshed.sources import storage
 from airshed.sources.tables import read_stored
 
+_QUERY_SETTINGS = {
+    # Three days of readings do not fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output here waits for the watermark, so old state can go with the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -27,18 +38,23 @@ class Deployment:
         """The folder of one of the job's tables."""
         return storage.child(self.output, name)
 
-    def progress(self, name: str) -> str:
-        """The checkpoint folder of one of the job's queries."""
-        return storage.child(self.checkpoint, name)
-
-    def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        """A writer for the query ``name`` with its checkpoint and trigger set."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.progress(name)).trigger(**trigger)
-
     def append(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Start appending a stream to the table ``name``; the sink's own log keeps each row to exactly once."""
-        return self.writer(stream, name).format("parquet").start(self.table(name))
+        writer = stream.writeStream.format("parquet").option("path", self.table(name))
+        return self._start(stream.sparkSession, writer, name)
+
+    def for_each_batch(
+        self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start handing each batch's new or changed rows to ``handle``, which may see a batch twice."""
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+        return self._start(stream.sparkSession, writer, name)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", storage.child(self.checkpoint, name)).trigger(**trigger)
+        with default_settings(spark, _QUERY_SETTINGS):
+            return writer.start()
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

@@ -42,7 +42,7 @@ def start(pollution: DataFrame, deployment: Deployment, max_gap: int = MAX_SILEN
             table.upsert(changes, _KEY, keep=F.col("is_current"))
 
     readings = pollution.where(has_values(["sensor_id", "timestamp"]) & ~is_too_late())
-    return [deployment.writer(readings.select("sensor_id", "timestamp"), "sessions").foreachBatch(update).start()]
+    return [deployment.for_each_batch(readings.select("sensor_id", "timestamp"), "sessions", update)]
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

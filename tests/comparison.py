@@ -1,7 +1,9 @@
 """Order-free comparison of results, and DuckDB over a data folder."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
             assert all(_alike(a, b, tolerance) for a, b in zip(row, other, strict=True)), f"{row} is not {other}"
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; after the result has been collected, the one that actually ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
