@@ -45,6 +45,12 @@ def messy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables())
 
 
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request) -> str:
+    """Each of the two networks in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """All tables, without rows."""

@@ -12,10 +12,8 @@ ROWS_WHEN_EMPTY = {"lagged_weather_correlations": 24, "pm2_5_weather_regression"
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_result_equals_sql_without_cross_joins_or_row_wise_python(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_result_equals_sql_without_cross_joins_or_row_wise_python(spark, data_dir, name):
     result = ANALYSES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, equivalent_sql(ANALYSES[name]))
     plan = plan_of(result)
