@@ -31,7 +31,7 @@ from airshed.sources.raw_lines import count_source_files, headers_in_folder, lin
 from airshed.sources.tables import read_feeds, read_pollution, read_weather, write_table
 from airshed.streaming import alerts, csv_ingest, daily, distinct, latest_map, pairs, sessions
 from airshed.streaming.feeds import watch_feed
-from airshed.streaming.runtime import Deployment, wait_for
+from airshed.streaming.runtime import Deployment
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -113,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"{name}\n    {inspect.getdoc(analysis)}" for name, analysis in sorted(ANALYSES.items()))
     analyse = add("analyse", _analyse, "data", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     analyse.add_argument("analysis", choices=ANALYSES, metavar="ANALYSIS", help="one of those listed below")
-    analyse.add_argument("--output", help="store the whole result here as Parquet")
+    analyse.add_argument("--output", help="store the whole result as Parquet in this new folder")
 
     stream = add("stream", _stream, "output", "checkpoint")
     stream.add_argument("job", choices=_STREAMS)
@@ -130,6 +130,11 @@ def _protect_inputs(spark: SparkSession, options: dict) -> None:
             storage.require_outside(spark, options[name], options["output"])
 
 
+def _require_new(spark: SparkSession, path: str | None) -> None:
+    if path and storage.exists(spark, path):
+        raise InvalidRequestError(f"{path} exists already; name a new folder for the result")
+
+
 def _stored_table(spark: SparkSession, path: str) -> DataFrame:
     storage.require_folder(spark, path, "daily table")
     return daily_table(spark, path).read()
@@ -142,6 +147,7 @@ def _files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _headers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check the raw files' headers, and show those that lack a column."""
+    _require_new(spark, options.output)
     checked = write_table(check_headers(headers_in_folder(spark, options.input)), options.output)
     return checked.where("missing_columns != ''")
 
@@ -209,6 +215,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one analysis on a folder of input tables."""
+    _require_new(spark, options.output)
     result = ANALYSES[options.analysis](spark, options.data)
     return write_table(result, options.output) if options.output else result
 
@@ -220,12 +227,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         if not getattr(options, feed.name):
             raise InvalidRequestError(f"{options.job} needs --{feed.name}")
     streams = (watch_feed(spark, getattr(options, feed.name), feed) for feed in feeds)
-    wait_for(job.start(*streams, _deployment(options)))
+    job.start(*streams, _deployment(options)).awaitTermination()
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw CSV files into typed tables as they land."""
-    wait_for(csv_ingest.start(spark, options.input, _deployment(options)))
+    csv_ingest.start(spark, options.input, _deployment(options)).awaitTermination()
 
 
 def _deployment(options: argparse.Namespace) -> Deployment:

@@ -24,6 +24,18 @@ def distance_km(
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def direction(lat: Column | str, lon: Column | str) -> dict[str, Column]:
+    """A position as a unit vector from the Earth's centre, for many distance tests without trigonometry."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+
+
+def is_within(other: Column, radius_km: float) -> Column:
+    """Whether a struct's ``direction`` is at most ``radius_km`` from the row's, to some micrometres in a kilometre."""
+    x, y, z = (other[axis] * F.col(axis) for axis in "xyz")
+    return x + y + z >= math.cos(radius_km / EARTH_RADIUS_KM)
+
+
 def lat_reach(radius_km: float) -> float:
     """Degrees of latitude that a circle extends from its centre."""
     return math.degrees(radius_km / EARTH_RADIUS_KM) + _MARGIN_DEGREES

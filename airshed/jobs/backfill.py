@@ -1,6 +1,8 @@
 """A rebuild of the daily table, month by month, that can be stopped at any point and started again."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +11,16 @@ from airshed.functions.dates import period_of
 from airshed.jobs.build import table_contents
 from airshed.operators.cleaning import is_complete
 from airshed.operators.matching import daily_means
-from airshed.schemas import PERIOD, PERIOD_TYPES, STACKED_TYPES
+from airshed.schemas import PERIOD, STACKED_TYPES
 from airshed.sources import storage
-from airshed.sources.partitioned import Partition, PartitionedTable, daily_table
+from airshed.sources.partitioned import Partition, daily_table
 from airshed.sources.tables import read_feeds
 from airshed.workspace import scratch_folder, shared_folder, working_folder
 
 log = logging.getLogger(__name__)
 
+MAX_FULL_SCANS = 4
+
 _FINISHED = "_finished"
 
 
@@ -36,22 +40,13 @@ def backfill_table(readings: DataFrame, path: str, months: list[Partition] | Non
 
     A month is recorded as finished only after its files are in place, and is never touched again. Whatever an
     unfinished month left behind is replaced.
-
-    Parquet cannot skip row groups by a zone-less timestamp, so filtering the feeds for each month would read them
-    in full each time. One pass without a shuffle sorts the pending readings into month folders first.
     """
     spark = readings.sparkSession
     table, finished = daily_table(spark, path), finished_months(spark, path)
     pending = [month for month in (months_of(readings) if months is None else months) if month not in finished]
-    if not pending:
-        return table.read()
-
-    with working_folder(spark, shared_folder(spark), "backfill") as folder:
-        by_month = PartitionedTable(spark, folder, STACKED_TYPES | PERIOD_TYPES)
-        wanted = _usable(readings).where(by_month.is_in(pending)).select(*by_month.types)
-        wanted.write.mode("append").partitionBy(*PERIOD).parquet(folder)
+    with _readable_by_month(readings, pending) as source:
         for year, month in pending:
-            own_readings = by_month.read().where((F.col("year") == year) & (F.col("month") == month))
+            own_readings = source.where((F.col("year") == year) & (F.col("month") == month))
             table.overwrite_partition(daily_means(own_readings), (year, month))
             record = {"application": spark.sparkContext.applicationId}
             storage.write_record(spark, storage.child(path, _FINISHED, f"{year}-{month:02d}.json"), record)
@@ -59,6 +54,22 @@ def backfill_table(readings: DataFrame, path: str, months: list[Partition] | Non
     return table.read()
 
 
+@contextmanager
+def _readable_by_month(readings: DataFrame, months: list[Partition]) -> Iterator[DataFrame]:
+    """Parquet cannot skip row groups by a zone-less timestamp, so a filter for one month reads the whole feeds.
+
+    For more than a few months it is cheaper to copy their readings into month folders first, without a shuffle.
+    """
+    spark, usable = readings.sparkSession, _usable(readings).select(*STACKED_TYPES, *PERIOD)
+    if len(months) <= MAX_FULL_SCANS:
+        yield usable
+        return
+    wanted = (F.col("year") * 12 + F.col("month")).isin([year * 12 + month for year, month in months])
+    with working_folder(spark, shared_folder(spark), "backfill") as folder:
+        usable.where(wanted).write.mode("append").partitionBy(*PERIOD).parquet(folder)
+        yield spark.read.schema(usable.schema).parquet(folder)
+
+
 def _usable(readings: DataFrame) -> DataFrame:
     return readings.where(is_complete()).withColumns(period_of("timestamp"))
 

@@ -20,7 +20,7 @@ def merge_readings(readings: DataFrame, path: str) -> DataFrame:
     table = daily_table(readings.sparkSession, path)
     table.recover()
     fresh = materialize(daily_means(readings), "fresh-days")
-    stored = table.read().where(table.is_in(table.partitions_of(fresh)))
+    stored = table.read(table.partitions_of(fresh))
     known_days = stored.select(*DAY_KEY, F.lit("updated").alias("origin")).distinct()
     origins = fresh.select(*DAY_KEY).join(known_days, list(DAY_KEY), "left").fillna({"origin": "inserted"})
     origins = materialize(origins, "origins")

@@ -38,10 +38,16 @@ def _sum_so_far(weight: Column, keys: Sequence[str], order: Sequence[Column | st
     return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+def top_rows(rows: DataFrame, ascending: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``rank``. Every task forwards only its own first ``count``."""
-    leaders = rows.orderBy(*order).limit(count)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    entry = F.struct(F.struct(*ascending).alias("order"), F.struct(*rows.columns).alias("row"))
+    return (
+        rows.orderBy(*ascending)
+        .limit(count)
+        .agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
+        .select(F.posexplode("leaders.row").alias("index", "row"))
+        .select((F.col("index") + 1).alias("rank"), "row.*")
+    )
 
 
 def top_rows_per_group(

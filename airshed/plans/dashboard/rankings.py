@@ -45,7 +45,7 @@ def most_polluted_by_period(daily: DataFrame, count: int = TOP_COUNT) -> DataFra
 
 
 def _worst_first() -> list[Column]:
-    return [F.desc("avg_pm2_5"), F.asc("location")]
+    return [-F.col("avg_pm2_5"), F.col("location")]
 
 
 def _for_display(ranking: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Summary statistics, the seasonal profile and the correlation matrix of the daily table."""
 
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import month_name, period_label
-from airshed.functions.numeric import pearson, round_half_even, varies
+from airshed.functions.numeric import pearson, round_half_even
 from airshed.operators.metric_means import metric_means, without_nan
 from airshed.operators.quantiles import exact_quantiles
 from airshed.schemas import METRICS, PERIOD, POLLUTION_METRICS
@@ -66,20 +66,29 @@ def seasonal_series(daily: DataFrame) -> DataFrame:
 
 
 def correlate_metrics(daily: DataFrame) -> DataFrame:
-    """The unrounded Pearson matrix, from one pass. Each pair uses all the rows that have both its values."""
+    """The unrounded Pearson matrix, from one pass. Each cell uses all the rows that have both its values.
 
-    def cell(first: str, second: str) -> str:
-        return "_with_".join(sorted((first, second)))
+    Cells are aggregated as groups, not as columns: one row of all their sums is too wide for generated code.
+    """
+    cells = list(combinations_with_replacement(sorted(METRICS), 2))
 
     def matrix_row(metric: str) -> Column:
-        return F.struct(F.lit(metric).alias("metric"), *(F.col(cell(metric, m)).alias(m) for m in METRICS))
+        numbers = (cells.index(tuple(sorted((metric, other)))) for other in METRICS)
+        values = (F.max(F.when(F.col("cell") == number, F.col("r"))) for number in numbers)
+        return F.struct(F.lit(metric).alias("metric"), *(r.alias(m) for r, m in zip(values, METRICS, strict=True)))
 
-    cells = without_nan(daily).agg(
-        F.count("*").alias("n_rows"),
-        *(F.when(varies(metric), 1.0).alias(cell(metric, metric)) for metric in METRICS),
-        *(pearson(*pair).alias(cell(*pair)) for pair in combinations(METRICS, 2)),
+    operands = F.array(*(F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in cells))
+    is_diagonal = F.col("cell").isin([number for number, (x, y) in enumerate(cells) if x == y])
+    return (
+        without_nan(daily)
+        .select(F.posexplode(operands).alias("cell", "values"))
+        .groupBy("cell")
+        .agg(pearson("values.x", "values.y").alias("r"))
+        .withColumn("r", F.when(is_diagonal, F.rint("r")).otherwise(F.col("r")))
+        .agg(F.count("*").alias("n_cells"), F.array(*map(matrix_row, METRICS)).alias("matrix"))
+        .where(F.col("n_cells") > 0)
+        .select(F.inline("matrix"))
     )
-    return cells.where(F.col("n_rows") > 0).select(F.inline(F.array(*map(matrix_row, METRICS))))
 
 
 def _metric_values(daily: DataFrame) -> DataFrame:

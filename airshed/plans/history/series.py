@@ -57,20 +57,20 @@ def correlate_with_earlier_weather(daily: DataFrame, max_lag_days: int = 7) -> D
 
     Every metric and lag gets a row, even without any pair of days.
     """
-    recent = F.collect_list(F.struct("date", *WEATHER_METRICS)).over(
-        along_days().rangeBetween(-max_lag_days, Window.currentRow)
-    )
+    conditions = F.struct("date", *WEATHER_METRICS)
+    recent = F.array(*(F.lag(conditions, rows_back).over(along_days()) for rows_back in range(max_lag_days + 1)))
     pairs = (
         metric_means(daily, ["location", "date"], ["avg_pm2_5", *WEATHER_METRICS])
         .select("date", "avg_pm2_5", recent.alias("recent"))
         .where(F.col("avg_pm2_5").isNotNull())
         .select("date", "avg_pm2_5", F.explode("recent").alias("earlier"))
         .select(F.datediff("date", "earlier.date").alias("lag_days"), "avg_pm2_5", "earlier.*")
+        .where(F.col("lag_days") <= max_lag_days)
     )
     every_lag = daily.sparkSession.range(max_lag_days + 1).select(F.col("id").cast("int").alias("lag_days"))
     figures = (
-        F.struct(F.lit(metric).alias("metric"), F.count(metric).alias("n_pairs"), pearson("avg_pm2_5", metric).alias("r"))
-        for metric in WEATHER_METRICS
+        F.struct(F.lit(name).alias("metric"), F.count(name).alias("n_pairs"), pearson("avg_pm2_5", name).alias("r"))
+        for name in WEATHER_METRICS
     )
     return (
         pairs.unionByName(every_lag, allowMissingColumns=True)

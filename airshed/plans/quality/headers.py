@@ -18,7 +18,8 @@ def check_headers(headers: DataFrame) -> DataFrame:
     The usual header is the one that most files of the family have, the smallest on a tie.
     """
     headers = materialize(headers.select("path", "feed", "header"), "headers")
-    usual = headers.groupBy("feed", "header").count().groupBy("feed").agg(key_of_highest("header", "count").alias("usual"))
+    counts = headers.groupBy("feed", "header").count()
+    usual = counts.groupBy("feed").agg(key_of_highest("header", "count").alias("usual"))
 
     def missing(feed: Feed) -> Column:
         return F.concat_ws(",", *(F.when(~F.array_contains("names", name), name) for name in feed.csv_columns))

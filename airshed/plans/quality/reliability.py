@@ -52,7 +52,8 @@ def compare_colocated_sensors(pollution: DataFrame) -> DataFrame:
     return (
         attach(hourly, totals, hour)
         # Nine decimals remove the trace of ``own`` that the subtraction leaves in a constant partner.
-        .withColumns({"others": F.round((F.col("total") - F.col("own")) / (F.col("n") - 1), 9), "own": F.round("own", 9)})
+        .withColumn("others", F.round((F.col("total") - F.col("own")) / (F.col("n") - 1), 9))
+        .withColumn("own", F.round("own", 9))
         .groupBy("location", "sensor_id")
         .agg(
             F.count("*").alias("n_hours"),

@@ -1,70 +1,92 @@
-"""Each station's daily PM2.5 against the exact median of its neighbours.
+"""Each station's daily PM2.5 against the exact median of its neighbours, without a row per pair of stations.
 
-All stations at one position look at the same pool of nearby values, which is therefore built and ranked once.
-A station's neighbours are that pool without its own location's values, and their median is found by shifting
-the middle ranks past those own values.
+The stations in reach of a grid cell are sorted by value and packed into arrays of bounded size: one for an
+ordinary neighbourhood, several for a crowded one. A viewpoint filters those arrays by distance and reads the
+middle values off by rank. All stations at one position share a viewpoint and take their own value out of the
+result afterwards. Only a location with several positions on one day needs viewpoints of its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.geo import Grid, direction, is_within
+from airshed.operators.joins import attach
 from airshed.operators.metric_means import group_values
-from airshed.operators.proximity import join_within
+from airshed.operators.proximity import with_cells_in_reach
 from airshed.schemas import DAY_KEY
 from airshed.sources.tables import read_archive
+from airshed.workspace import materialize
 
 NEIGHBOUR_RADIUS_KM = 3.0
+PACK_SIZE = 1_000
 
-_SPOT = ("date", "lat", "lon")
+_AREA = ("date", "cell")
+# ``excluded`` is the location whose stations a viewpoint does not see; it has no meaning if ``is_shared``.
+_VIEWPOINT = ("date", "lat", "lon", "is_shared", "excluded")
 
 
 def compare_with_neighbours(daily: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """The station days that have other locations within ``radius_km``, and how far they are off their median."""
-    stations = group_values(daily, DAY_KEY, "avg_pm2_5", "pm2_5")
-    members = stations.withColumnsRenamed({"lat": "near_lat", "lon": "near_lon"})
-    is_resident = (F.col("near_lat") == F.col("lat")) & (F.col("near_lon") == F.col("lon"))
-    pools = join_within(stations.select(*_SPOT).distinct(), members, radius_km, on=["date"]).select(
-        *_SPOT, "location", "pm2_5", is_resident.alias("is_resident")
-    )
+    stations = materialize(_with_viewpoint(group_values(daily, DAY_KEY, "avg_pm2_5", "pm2_5")), "station-days")
+    middles = _middle_values(_visible_values(stations, radius_km))
+
+    def neighbour(step: int) -> Column:
+        """Where the own value is among those in view, every value from it upwards stands one rank too high."""
+        shifted = F.col("is_shared") & (F.col(f"middle_{step}") >= F.col("pm2_5"))
+        return F.when(shifted, F.col(f"middle_{step + 1}")).otherwise(F.col(f"middle_{step}"))
+
+    median = F.when(F.col("n_neighbours") % 2 == 1, neighbour(0)).otherwise((neighbour(0) + neighbour(1)) / 2)
     return (
-        _middle_values(_with_middle_ranks(pools))
-        .groupBy(*DAY_KEY, "pm2_5", "n_neighbours")
-        .agg(F.avg("middle_value").alias("neighbour_median"))
+        attach(stations, middles, _VIEWPOINT)
+        .select(*DAY_KEY, "pm2_5", "n_neighbours", median.alias("neighbour_median"))
         .withColumn("deviation", F.col("pm2_5") - F.col("neighbour_median"))
     )
 
 
-def _with_middle_ranks(pools: DataFrame) -> DataFrame:
-    """Rank each pool, and tell every resident at which two ranks its neighbours' middle values stand."""
-    pool, own = Window.partitionBy(*_SPOT), Window.partitionBy(*_SPOT, "location")
-    n_neighbours = F.col("n_neighbours")
+def _with_viewpoint(stations: DataFrame) -> DataFrame:
+    moves = stations.groupBy("location", "date").agg(F.count("pm2_5").alias("n_positions")).where("n_positions > 1")
+    is_shared = F.col("n_positions").isNull()
+    return attach(stations, moves, ["location", "date"], "left").select(
+        *stations.columns,
+        is_shared.alias("is_shared"),
+        F.when(is_shared, 0).otherwise(F.col("location")).alias("excluded"),
+    )
 
-    def rank_of_neighbour(place: Column) -> Column:
-        return place + F.count_if(F.col("neighbours_below") < place).over(own)
 
-    middle_ranks = F.array(*(rank_of_neighbour(F.floor((n_neighbours + shift) / 2)) for shift in (1, 2)))
-    return (
-        pools.withColumns({"rank": F.row_number().over(pool.orderBy("pm2_5")), "size": F.count("*").over(pool)})
-        .withColumns(
-            {
-                "neighbours_below": F.col("rank") - F.row_number().over(own.orderBy("rank")),
-                "n_neighbours": F.col("size") - F.count("*").over(own),
-            }
-        )
-        .withColumn("middle_ranks", middle_ranks)
+def _visible_values(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Per viewpoint and ``pack``: the sorted ``values`` in view. Those of a later pack are never smaller."""
+    grid = Grid(2 * radius_km)
+    rank = F.row_number().over(Window.partitionBy(*_AREA).orderBy("pm2_5"))
+    axes = direction("lat", "lon")
+    packs = (
+        with_cells_in_reach(stations.select(*DAY_KEY, "pm2_5"), grid, radius_km, "cell")
+        .withColumn("pack", F.ceil(rank / PACK_SIZE))
+        .withColumns(axes)
+        .groupBy(*_AREA, "pack")
+        .agg(F.collect_list(F.struct("pm2_5", "location", *axes)).alias("members"))
     )
+    viewpoints = stations.select(*_VIEWPOINT).distinct().withColumns({"cell": grid.cell("lat", "lon"), **axes})
+
+    def is_visible(station: Column) -> Column:
+        return is_within(station, radius_km) & (F.col("is_shared") | (station["location"] != F.col("excluded")))
 
+    values = F.sort_array(F.filter("members", is_visible)["pm2_5"])
+    return attach(viewpoints, packs, _AREA).select(*_VIEWPOINT, "pack", values.alias("values"))
 
-def _middle_values(ranked: DataFrame) -> DataFrame:
-    """Two rows per resident, each with a middle value: its requests are sorted next to the ranks they ask for."""
-    own_rank = F.array(F.col("rank").cast("bigint"))
-    asks = F.col("is_resident") & (F.col("n_neighbours") > 0)
-    slots = F.when(asks, F.concat(own_rank, "middle_ranks")).otherwise(own_rank)
-    value_in_slot = F.max(F.when(F.col("request") == 0, F.col("pm2_5"))).over(Window.partitionBy(*_SPOT, "slot"))
+
+def _middle_values(visible: DataFrame) -> DataFrame:
+    """Per viewpoint with neighbours: their number, and the three values from their lower middle rank on."""
+    packs = Window.partitionBy(*_VIEWPOINT).orderBy("pack")
+    size = F.size("values")
+    n_visible = F.sum(size).over(packs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    index = (F.floor((F.col("n_neighbours") - 1) / 2) - F.col("n_before")).cast("int")
     return (
-        ranked.select(*DAY_KEY, "pm2_5", "n_neighbours", F.posexplode(slots).alias("request", "slot"))
-        .withColumn("middle_value", value_in_slot)
-        .where(F.col("request") > 0)
+        visible.withColumns(
+            {"n_before": F.sum(size).over(packs) - size, "n_neighbours": n_visible - F.col("is_shared").cast("int")}
+        )
+        .where(F.col("n_neighbours") > 0)
+        .groupBy(*_VIEWPOINT, "n_neighbours")
+        .agg(*(F.max(F.get("values", index + step)).alias(f"middle_{step}") for step in range(3)))
     )
 
 

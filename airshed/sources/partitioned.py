@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.schemas import DAILY_TYPES, PERIOD
+from airshed.schemas import DAILY_TYPES, PERIOD, ddl
 from airshed.sources import storage
-from airshed.sources.tables import no_rows, read_stored, write_table
+from airshed.sources.tables import no_rows, write_table
 from airshed.workspace import working_folder
 
 Partition = tuple[int, ...]
@@ -20,7 +20,7 @@ _INSTALLED = "_installed.json"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with a declared schema, partitioned by a bounded set of whole numbers (months or buckets).
+    """A table with a declared schema, partitioned by whole numbers that do not grow with its rows, such as months.
 
     It expects one writer at a time. Files are sorted by ``sort_by``, so that filters on it skip row groups.
     """
@@ -31,28 +31,32 @@ class PartitionedTable:
     partition_by: tuple[str, ...] = PERIOD
     sort_by: tuple[str, ...] = ()
 
-    def read(self) -> DataFrame:
-        """Scan the table; one that is empty or not yet written gives no rows."""
-        return read_stored(self.spark, self.path, self.types)
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """Scan the table, or only some partitions without listing the others. What is not written has no rows."""
+        candidates = [self.path] if partitions is None else map(self.folder_of, partitions)
+        folders = [folder for folder in candidates if storage.exists(self.spark, folder)]
+        if not folders:
+            return no_rows(self.spark, self.types)
+        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.types)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to, in order."""
         return sorted(tuple(row) for row in rows.select(*self.partition_by).distinct().collect())
 
-    def is_in(self, partitions: Iterable[Partition]) -> Column:
-        """A filter on the partition columns alone, which spares other folders from being read."""
-        label = F.concat_ws("/", *self.partition_by)
-        return label.isin(["/".join(map(str, partition)) for partition in partitions])
-
     def folder_of(self, partition: Partition) -> str:
-        """Where a partition's files lie."""
-        names = (f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
+        """Where a partition's files lie; its leading values alone name a parent folder."""
+        names = (f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=False))
         return storage.child(self.path, *names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table; partitions that ``rows`` lacks are gone afterwards."""
         self._write(self._balanced(rows), "static")
 
+    def overwrite_partitions_of(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` belong to, and leave the others."""
+        self._write(self._balanced(rows), "dynamic")
+
     def overwrite_partition(self, rows: DataFrame, partition: Partition) -> None:
         """Replace whatever one partition's folder holds with ``rows``, even if there are none."""
         files = rows.select(*(name for name in self.types if name not in self.partition_by)).hint("rebalance")
@@ -64,7 +68,7 @@ class PartitionedTable:
         if partitions is None:
             self._write(source.read(), "static")
             return
-        self._write(source.read().where(self.is_in(partitions)), "dynamic")
+        self._write(source.read(partitions), "dynamic")
         for partition in partitions:
             if not source._has(partition) and self._has(partition):
                 self.overwrite_partition(no_rows(self.spark, self.types), partition)
@@ -83,7 +87,7 @@ class PartitionedTable:
             changes = write_table(marked, storage.child(folder, "changes"))
             touched = self.partitions_of(changes)
             if touched:
-                kept = self.read().where(self.is_in(touched)).join(changes.select(*keys), list(keys), "left_anti")
+                kept = self.read(touched).join(changes.select(*keys), list(keys), "left_anti")
                 self._staged(folder).overwrite(kept.unionByName(changes.where("_keep").drop("_keep")))
                 storage.write_record(self.spark, storage.child(folder, _STAGED_PARTITIONS), touched)
                 self._install(folder, touched)

@@ -24,6 +24,7 @@ from airshed.sources import storage
 
 log = logging.getLogger(__name__)
 
+_LINES_PER_PIECE = 1_000
 _MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -50,11 +51,12 @@ def source_files(files: DataFrame) -> DataFrame:
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """The data lines in a table of ``path`` and ``content``."""
+    """The data lines in a table of ``path`` and ``content``, spread out so that no task parses a large file alone."""
     lines = (
         source_files(files)
         .withColumn("layout", layout_of("header"))
         .select("path", "feed", "layout", F.posexplode(F.split("content", "\n")).alias("index", "text"))
+        .repartition("path", F.floor(F.col("index") / _LINES_PER_PIECE))
     )
     return _data_lines(lines, F.col("index").cast("bigint") + 1)
 

@@ -15,7 +15,7 @@ def child(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, uri: str):
     """The Hadoop file system of ``uri`` and its fully qualified path there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = _hadoop_path(spark, uri)
     filesystem = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return filesystem, filesystem.makeQualified(path)
 
@@ -23,7 +23,7 @@ def locate(spark: SparkSession, uri: str):
 def encoded_uri(spark: SparkSession, uri: str) -> str:
     """``uri`` as Spark spells it in ``_metadata.file_path``."""
     _, path = locate(spark, uri)
-    return spark._jvm.org.apache.hadoop.fs.Path(path.toString()).toUri().toString()
+    return _hadoop_path(spark, path.toString()).toUri().toString()
 
 
 def exists(spark: SparkSession, uri: str) -> bool:
@@ -57,13 +57,6 @@ def require_outside(spark: SparkSession, source: str, target: str) -> None:
         raise InvalidRequestError(f"{target} is or contains {source}; choose separate folders")
 
 
-def _real_folder(spark: SparkSession, uri: str) -> str:
-    filesystem, path = locate(spark, uri)
-    if filesystem.getUri().getScheme() == "file":
-        return child("file:" + spark._jvm.java.io.File(path.toUri().getPath()).getCanonicalPath()) + "/"
-    return child(path.toString()) + "/"
-
-
 def write_record(spark: SparkSession, uri: str, record: Any) -> None:
     """Store a small JSON document."""
     filesystem, path = locate(spark, uri)
@@ -86,3 +79,14 @@ def read_record(spark: SparkSession, uri: str) -> Any:
         return None
     finally:
         stream.close()
+
+
+def _hadoop_path(spark: SparkSession, uri: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+
+
+def _real_folder(spark: SparkSession, uri: str) -> str:
+    filesystem, path = locate(spark, uri)
+    if filesystem.getUri().getScheme() == "file":
+        return child("file:" + spark._jvm.java.io.File(path.toUri().getPath()).getCanonicalPath()) + "/"
+    return child(path.toString()) + "/"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.errors import InvalidRequestError, MissingInputError
 from airshed.operators.cleaning import stack_feeds
-from airshed.schemas import DAILY_TYPES, PERIOD_TYPES, POLLUTION, WEATHER, ddl
+from airshed.schemas import DAILY_TYPES, PERIOD_TYPES, POLLUTION, WEATHER
 from airshed.sources import storage
 
 TABLE_TYPES = {
@@ -64,13 +64,6 @@ def no_rows(spark: SparkSession, types: dict[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in types.items()))
 
 
-def read_stored(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
-    """Scan a table that a job maintains; one that is empty or not yet written gives no rows."""
-    if not storage.exists(spark, path):
-        return no_rows(spark, types)
-    return spark.read.schema(ddl(types)).parquet(path).select(*types)
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned table at ``path`` and return its scan."""
     rows.write.mode("overwrite").parquet(path)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each module has ``start``, which launches the job and returns its queries, and ``read``, which scans what it has
+Each module has ``start``, which launches the job and returns its query, and ``read``, which scans what it has
 stored. Every job can be stopped at any moment and started again on the same checkpoint without losing or
 doubling a row, and its result does not depend on how the input was cut into batches.
 """

@@ -25,7 +25,7 @@ _TYPES = {
 }
 
 
-def start(pollution: DataFrame, deployment: Deployment, limit: float = PM10_DAILY_LIMIT) -> list[StreamingQuery]:
+def start(pollution: DataFrame, deployment: Deployment, limit: float = PM10_DAILY_LIMIT) -> StreamingQuery:
     """Keep the table ``alerts`` current for 24-hour windows that start every six hours from midnight."""
     windows = (
         complete_readings(timely_readings(pollution), POLLUTION, keep=["event_time"])
@@ -40,7 +40,7 @@ def start(pollution: DataFrame, deployment: Deployment, limit: float = PM10_DAIL
         # Six decimals keep the order of summation from deciding a mean that is exactly at the limit.
         _table(changed.sparkSession, deployment).upsert(changed, _KEY, keep=F.round("mean_pm10", 6) > limit)
 
-    return [deployment.for_each_batch(windows, "alerts", update)]
+    return deployment.start(windows, update)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

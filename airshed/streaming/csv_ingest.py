@@ -1,20 +1,19 @@
 """Loads raw CSV files into one typed table per feed as they land, each file exactly once."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.cleaning import is_complete, is_from
 from airshed.schemas import FEEDS, MATCH_KEY, MATCH_KEY_TYPES, MEASURES, STACKED_TYPES, Feed
+from airshed.sources.partitioned import PartitionedTable
 from airshed.sources.raw_csv import parse_lines
 from airshed.sources.raw_lines import lines_of_text, watch_folder
 from airshed.streaming.feeds import MAX_FILES_PER_BATCH
-from airshed.streaming.runtime import BatchLog, Deployment
+from airshed.streaming.runtime import Deployment
 
 
-def start(spark: SparkSession, raw_folder: str, deployment: Deployment) -> list[StreamingQuery]:
+def start(spark: SparkSession, raw_folder: str, deployment: Deployment) -> StreamingQuery:
     """Append the fully readable lines of new files to the tables ``pollution`` and ``weather``."""
 
     def load(text: DataFrame, batch_id: int) -> None:
@@ -22,21 +21,25 @@ def start(spark: SparkSession, raw_folder: str, deployment: Deployment) -> list[
         readings = parse_lines(lines).where(is_complete()).select("path", *STACKED_TYPES).persist()
         try:
             for feed in FEEDS:
-                _log(deployment, feed).write(readings.where(is_from(feed)), batch_id)
+                table = _table(spark, deployment, feed)
+                table.overwrite_partition(readings.where(is_from(feed)), (batch_id,))
         finally:
             readings.unpersist()
 
     files = watch_folder(spark, raw_folder, MAX_FILES_PER_BATCH)
-    return [deployment.for_each_batch(files, "files", load)]
+    return deployment.start(files, load)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
     """All loaded readings with their file and family; the other family's measures are null."""
-    tables = (_log(deployment, feed).read(spark).withColumn("family", F.lit(feed.name)) for feed in FEEDS)
-    both = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
+    pollution, weather = (
+        _table(spark, deployment, feed).read().withColumn("family", F.lit(feed.name)) for feed in FEEDS
+    )
+    both = pollution.unionByName(weather, allowMissingColumns=True)
     return both.select("path", "family", *MATCH_KEY, *MEASURES)
 
 
-def _log(deployment: Deployment, feed: Feed) -> BatchLog:
-    types = {"path": "string", **MATCH_KEY_TYPES, **dict.fromkeys(feed.measures, "double")}
-    return BatchLog(deployment.table(feed.name), types)
+def _table(spark: SparkSession, deployment: Deployment, feed: Feed) -> PartitionedTable:
+    """Each batch has a folder of its own, which a replay of that batch replaces."""
+    types = {"path": "string", **MATCH_KEY_TYPES, **dict.fromkeys(feed.measures, "double"), "batch": "bigint"}
+    return PartitionedTable(spark, deployment.table(feed.name), types, partition_by=("batch",))

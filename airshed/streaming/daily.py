@@ -5,31 +5,27 @@ table instead, and each batch computes the days that it touches again from there
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.functions.dates import SECONDS_PER_DAY
 from airshed.operators.cleaning import is_complete, stack_feeds
-from airshed.operators.joins import attach, broadcast_if_small
 from airshed.operators.matching import daily_means
 from airshed.schemas import DAY_KEY, STACKED_TYPES
 from airshed.sources.partitioned import daily_table
-from airshed.streaming.runtime import BatchLog, Deployment
+from airshed.streaming.reading_log import ReadingLog
+from airshed.streaming.runtime import Deployment
 
 
-def start(pollution: DataFrame, weather: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
+def start(pollution: DataFrame, weather: DataFrame, deployment: Deployment) -> StreamingQuery:
     """After each batch, insert new days into the table ``daily`` and replace the changed ones."""
-    log = BatchLog(deployment.table("readings"), STACKED_TYPES | {"date": "date"})
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log.write_by_date(batch, batch_id)
-        touched = log.read(spark).where(F.col("batch") == batch_id).select("location", "date").distinct()
-        days = broadcast_if_small(touched, touched.count())
-        readings = attach(log.on_dates(touched), days, ["location", "date"], "left_semi")
-        daily_table(spark, deployment.table("daily")).upsert(daily_means(readings), DAY_KEY)
-
-    arrivals = stack_feeds(pollution, weather).where(is_complete()).withColumn("date", F.to_date("timestamp"))
-    return [deployment.for_each_batch(arrivals.select(*log.types), "daily", update)]
+        log = ReadingLog(batch.sparkSession, deployment.table("readings"), STACKED_TYPES)
+        readings = log.add_and_gather(batch, batch_id, SECONDS_PER_DAY)
+        daily_table(batch.sparkSession, deployment.table("daily")).upsert(daily_means(readings), DAY_KEY)
+
+    arrivals = stack_feeds(pollution, weather).where(is_complete()).select(*STACKED_TYPES)
+    return deployment.start(arrivals, update)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -11,23 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.cleaning import has_values
 from airshed.schemas import POLLUTION
-from airshed.streaming.runtime import BatchLog, Deployment
+from airshed.streaming.reading_log import ReadingLog, dates_of
+from airshed.streaming.runtime import Deployment
 
 _KEY = ("sensor_id", "timestamp")
 # Of several deliveries of one reading, the smallest in these columns is kept.
 _PRECEDENCE = ("received_at", "p1", "p2", "location", "lat", "lon")
 
 
-def start(pollution: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
+def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
     """Append the first delivery of each sensor and timestamp to the table ``readings``."""
-    log = _log(deployment)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        stored = log.on_dates(batch).where(F.col("batch") < batch_id).drop("batch")
+        log = _log(batch.sparkSession, deployment)
+        stored = log.on_dates(dates_of(batch)).where(F.col("batch") < batch_id)
         delivery = F.struct(*_PRECEDENCE)
         news = (
             batch.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*_KEY, "date")
+            .groupBy(*_KEY)
             .agg(
                 F.min(delivery).alias("best"),
                 F.min(F.when(F.col("revision").isNotNull(), delivery)).alias("stored"),
@@ -35,19 +36,19 @@ def start(pollution: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
             )
             .where(~F.col("best").eqNullSafe(F.col("stored")))
         )
-        log.write_by_date(news.select(*_KEY, "date", "revision", "best.*"), batch_id)
+        log.write(news.select(*_KEY, "revision", "best.*"), batch_id)
 
-    complete = pollution.where(has_values(POLLUTION.delivered_types)).withColumn("date", F.to_date("timestamp"))
-    return [deployment.for_each_batch(complete, "readings", pass_on)]
+    complete = pollution.where(has_values(POLLUTION.delivered_types))
+    return deployment.start(complete, pass_on)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
     """One row per sensor and timestamp."""
-    stored = _log(deployment).read(spark)
+    stored = _log(spark, deployment).table.read()
     hidden = stored.where(F.col("revision") > 0).select(*_KEY, (F.col("revision") - 1).alias("revision"))
     current = stored.join(hidden, [*_KEY, "revision"], "left_anti")
     return current.select(*_KEY, *(name for name in POLLUTION.delivered_types if name not in _KEY))
 
 
-def _log(deployment: Deployment) -> BatchLog:
-    return BatchLog(deployment.table("readings"), POLLUTION.delivered_types | {"date": "date", "revision": "int"})
+def _log(spark: SparkSession, deployment: Deployment) -> ReadingLog:
+    return ReadingLog(spark, deployment.table("readings"), POLLUTION.delivered_types | {"revision": "int"})

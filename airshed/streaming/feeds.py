@@ -37,4 +37,5 @@ def timely_readings(stream: DataFrame, max_delay_seconds: int = MAX_DELAY_SECOND
         .withWatermark("arrival", f"{max_delay_seconds + 1} seconds")
     )
     event_time = F.timestamp_seconds(to_seconds("timestamp"))
-    return arrivals.select(*stream.columns, event_time.alias("event_time", metadata=arrivals.schema["arrival"].metadata))
+    watermark = arrivals.schema["arrival"].metadata
+    return arrivals.select(*stream.columns, event_time.alias("event_time", metadata=watermark))

@@ -22,7 +22,7 @@ _TYPES = {
 _N_BUCKETS = 8
 
 
-def start(pollution: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
+def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
     """After each batch, upsert the changed locations into the table ``map``. State is one row per location."""
     newest = F.max(F.struct("timestamp", "received_at", *POLLUTION.measures, "lat", "lon"))
     locations = (
@@ -35,7 +35,7 @@ def start(pollution: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
     def update(changed: DataFrame, _batch_id: int) -> None:
         _table(changed.sparkSession, deployment).upsert(changed, ["location"])
 
-    return [deployment.for_each_batch(locations, "map", update)]
+    return deployment.start(locations, update)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

@@ -1,31 +1,55 @@
-"""Pairs the live pollution and weather feeds, waiting a bounded time for late partners."""
+"""Pairs the live pollution and weather feeds, waiting a bounded time for late partners.
+
+Readings wait in a table and not in the state of a stream-stream join, which costs several key-value operations
+per reading and cannot split a match key with many copies. Since too-late readings are set aside, a batch never
+looks further back than the allowed delay, and older months of the table may be expired.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.operators.cleaning import complete_readings, stack_feeds
-from airshed.schemas import MATCH_KEY, MATCH_KEY_TYPES, MEASURES, POLLUTION, WEATHER, Feed
-from airshed.sources.tables import read_stored
-from airshed.streaming.feeds import is_too_late, timely_readings
+from airshed.functions.dates import SECONDS_PER_HOUR
+from airshed.operators.cleaning import is_complete, is_from, stack_feeds
+from airshed.operators.matching import pair_readings
+from airshed.schemas import MATCH_KEY, MATCH_KEY_TYPES, MEASURES, POLLUTION, STACKED_TYPES, WEATHER, Feed
+from airshed.streaming.feeds import MAX_DELAY_SECONDS, is_too_late
+from airshed.streaming.reading_log import ReadingLog
 from airshed.streaming.runtime import Deployment
 
-_TYPES = {**MATCH_KEY_TYPES, "date": "date", **dict.fromkeys(MEASURES, "double")}
+_PAIR_TYPES = {**MATCH_KEY_TYPES, "date": "date", **dict.fromkeys(MEASURES, "double")}
+_TOO_LATE_TYPES = {"sensor_id": "bigint", **STACKED_TYPES, "received_at": "timestamp_ntz"}
 
 
-def start(pollution: DataFrame, weather: DataFrame, deployment: Deployment) -> list[StreamingQuery]:
-    """Append every pair to the table ``pairs``, and the readings that came too late to ``too_late``.
+def start(
+    pollution: DataFrame, weather: DataFrame, deployment: Deployment, max_delay_seconds: int = MAX_DELAY_SECONDS
+) -> StreamingQuery:
+    """Append every pair to the table ``pairs``, and the readings that came too late to ``too_late``."""
 
-    State is keyed by second and position, so a busy location spreads over all tasks.
-    """
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark, too_late = batch.sparkSession, is_too_late(max_delay_seconds)
+        set_aside = deployment.batch_table(spark, "too_late", _TOO_LATE_TYPES)
+        set_aside.overwrite_partition(batch.where(too_late), (batch_id,))
 
-    def waiting(stream: DataFrame, feed: Feed) -> DataFrame:
-        return complete_readings(timely_readings(stream), feed, keep=["event_time"])
+        waiting = ReadingLog(spark, deployment.table("waiting"), STACKED_TYPES)
+        candidates = waiting.add_and_gather(batch.where(is_complete() & ~too_late), batch_id, SECONDS_PER_HOUR)
+        pairs = deployment.batch_table(spark, "pairs", _PAIR_TYPES)
+        pairs.overwrite_partition(_pairs_completed_by(candidates, batch_id), (batch_id,))
 
-    pairs = waiting(pollution, POLLUTION).join(waiting(weather, WEATHER).drop("date"), ["event_time", *MATCH_KEY])
-    too_late = stack_feeds(pollution, weather).where(is_too_late())
-    return [deployment.append(pairs.select(*_TYPES), "pairs"), deployment.append(too_late, "too_late")]
+    return deployment.start(stack_feeds(pollution, weather), match)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
     """All pairs so far."""
-    return read_stored(spark, deployment.table("pairs"), _TYPES)
+    return deployment.batch_table(spark, "pairs", _PAIR_TYPES).read().drop("batch")
+
+
+def _pairs_completed_by(readings: DataFrame, batch_id: int) -> DataFrame:
+    """Each pair belongs to the batch that brought its later reading."""
+
+    def side(rows: DataFrame, feed: Feed) -> DataFrame:
+        return rows.where(is_from(feed)).select(*MATCH_KEY, "date", *feed.measures)
+
+    new, old = readings.where(F.col("batch") == batch_id), readings.where(F.col("batch") < batch_id)
+    of_new_dust = pair_readings(side(new, POLLUTION), side(readings, WEATHER))
+    return of_new_dust.unionByName(pair_readings(side(old, POLLUTION), side(new, WEATHER)))

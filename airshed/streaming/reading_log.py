@@ -1,0 +1,48 @@
+"""A table of past readings, for jobs that must remember more than a state store should hold."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airshed.functions.dates import period_of, to_seconds
+from airshed.operators.joins import attach, broadcast_if_small
+from airshed.schemas import PERIOD, PERIOD_TYPES
+from airshed.sources.partitioned import PartitionedTable
+
+
+class ReadingLog:
+    """Readings in ``year=/month=/batch=`` folders, with their ``date``. A replayed batch replaces its own folders.
+
+    A lookup lists only the months that it asks for, so its cost does not grow with the age of the log.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, types: dict[str, str]) -> None:
+        columns = types | {"date": "date", **PERIOD_TYPES, "batch": "bigint"}
+        self.table = PartitionedTable(spark, path, columns, partition_by=(*PERIOD, "batch"), sort_by=("date",))
+
+    def write(self, readings: DataFrame, batch_id: int) -> None:
+        """Store the readings of one batch."""
+        place = {"date": F.to_date("timestamp"), **period_of("timestamp"), "batch": F.lit(batch_id)}
+        self.table.overwrite_partitions_of(readings.withColumns(place))
+
+    def on_dates(self, dates: Sequence[date]) -> DataFrame:
+        """Scan the readings of some dates."""
+        months = sorted({(day.year, day.month) for day in dates})
+        return self.table.read(months).where(F.col("date").isin(list(dates)))
+
+    def add_and_gather(self, readings: DataFrame, batch_id: int, span_seconds: int) -> DataFrame:
+        """Store a batch, and return all stored readings that share a location and a span of time with it.
+
+        The span must divide a day. Unless the batch is very large, the others are dropped without a shuffle.
+        """
+        self.write(readings, batch_id)
+        stored = self.on_dates(dates_of(readings)).withColumn("span", F.floor(to_seconds("timestamp") / span_seconds))
+        touched = stored.where(F.col("batch") == batch_id).select("location", "span").distinct()
+        return attach(stored, broadcast_if_small(touched, touched.count()), touched.columns, "left_semi").drop("span")
+
+
+def dates_of(readings: DataFrame) -> list[date]:
+    """The distinct dates of some readings."""
+    return readings.agg(F.collect_set(F.to_date("timestamp"))).first()[0]

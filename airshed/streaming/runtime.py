@@ -1,18 +1,17 @@
-"""What the streaming jobs share: where they write, how they are triggered, and replay-safe batch folders."""
+"""What the streaming jobs share: where they write, and how they are started."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from airshed.session import default_settings
 from airshed.sources import storage
-from airshed.sources.tables import read_stored
+from airshed.sources.partitioned import PartitionedTable
 
 _QUERY_SETTINGS = {
-    # Three days of readings do not fit on the executors' heaps.
+    # State grows with the number of locations, so it is kept off the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,56 +37,13 @@ class Deployment:
         """The folder of one of the job's tables."""
         return storage.child(self.output, name)
 
-    def append(self, stream: DataFrame, name: str) -> StreamingQuery:
-        """Start appending a stream to the table ``name``; the sink's own log keeps each row to exactly once."""
-        writer = stream.writeStream.format("parquet").option("path", self.table(name))
-        return self._start(stream.sparkSession, writer, name)
+    def batch_table(self, spark: SparkSession, name: str, types: dict[str, str]) -> PartitionedTable:
+        """A table that grows by one ``batch=`` folder per batch, which a replay of that batch replaces."""
+        return PartitionedTable(spark, self.table(name), types | {"batch": "bigint"}, partition_by=("batch",))
 
-    def for_each_batch(
-        self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Start handing each batch's new or changed rows to ``handle``, which may see a batch twice."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        return self._start(stream.sparkSession, writer, name)
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start handing each batch's new or changed rows to ``handle``, which may see the last batch twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", storage.child(self.checkpoint, name)).trigger(**trigger)
-        with default_settings(spark, _QUERY_SETTINGS):
-            return writer.start()
-
-
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """A table that grows by one ``batch=N`` folder per micro-batch. A replayed batch replaces its own folder."""
-
-    path: str
-    types: dict[str, str]
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        rows.select(*self.types).write.mode("overwrite").parquet(storage.child(self.path, f"batch={batch_id}"))
-
-    def write_by_date(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch with its files in date order, so that ``on_dates`` can skip most row groups."""
-        self.write(rows.hint("rebalance", "date").sortWithinPartitions("date"), batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Scan all batches, with their number as ``batch``."""
-        return read_stored(spark, self.path, self.types | {"batch": "bigint"})
-
-    def on_dates(self, rows: DataFrame) -> DataFrame:
-        """Scan what is stored for the dates that occur in ``rows``."""
-        dates = rows.agg(F.collect_set("date")).first()[0]
-        return self.read(rows.sparkSession).where(F.col("date").isin(dates))
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        with default_settings(stream.sparkSession, _QUERY_SETTINGS):
+            return writer.option("checkpointLocation", self.checkpoint).start()

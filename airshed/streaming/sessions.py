@@ -22,7 +22,7 @@ _KEY = ("sensor_id", "end_time")
 _TYPES = {"sensor_id": "bigint", "start_time": "timestamp_ntz", "end_time": "timestamp_ntz", "n_readings": "bigint"}
 
 
-def start(pollution: DataFrame, deployment: Deployment, max_gap: int = MAX_SILENCE_SECONDS) -> list[StreamingQuery]:
+def start(pollution: DataFrame, deployment: Deployment, max_gap: int = MAX_SILENCE_SECONDS) -> StreamingQuery:
     """Keep the table ``sessions`` current. A silence of more than ``max_gap`` seconds ends a session."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +42,7 @@ def start(pollution: DataFrame, deployment: Deployment, max_gap: int = MAX_SILEN
             table.upsert(changes, _KEY, keep=F.col("is_current"))
 
     readings = pollution.where(has_values(["sensor_id", "timestamp"]) & ~is_too_late())
-    return [deployment.for_each_batch(readings.select("sensor_id", "timestamp"), "sessions", update)]
+    return deployment.start(readings.select("sensor_id", "timestamp"), update)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:

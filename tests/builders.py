@@ -39,7 +39,9 @@ def weather(time, temperature=5.0, humidity=70.0, pressure=98_000.0, *, location
     return 200, location, lat, lon, at(time), temperature, humidity, pressure, arrival
 
 
-def day(when, pm10=20.0, pm2_5=10.0, temperature=5.0, humidity=70.0, pressure=98_000.0, *, location=1, lat=44.0, lon=0.5):
+def day(
+    when, pm10=20.0, pm2_5=10.0, temperature=5.0, humidity=70.0, pressure=98_000.0, *, location=1, lat=44.0, lon=0.5
+):
     """A row of the daily table."""
     when = date.fromisoformat(when) if isinstance(when, str) else when
     return location, lat, lon, when, pm10, pm2_5, temperature, humidity, pressure, when.year, when.month

@@ -59,6 +59,7 @@ def test_a_stream_works_through_its_inbox_and_ends(spark, run, tmp_path):
         ("repair --table @out/daily --output @out", "is or contains"),
         ("report --table @daily --output @out --metric ozone", "unknown metric"),
         ("report --table @daily --output @out --days 400", "from 0 to 365"),
+        ("analyse feed_profile --data /tables --output @", "exists already"),
         ("refresh --data @absent --table @daily", "no readable table"),
         ("stream pairs --pollution @ --output @out --checkpoint @progress", "needs --weather"),
     ],

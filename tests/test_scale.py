@@ -79,7 +79,7 @@ def test_only_the_wanted_months_are_read(spark, messy_dir, tmp_path):
         # Deliberate damage, made up for the test: reading this file would fail.
         path.write_text("not Parquet")
     assert Selection(2021, 10).period_rows(table.read()).count() == 2
-    assert table.read().where(table.is_in([(2021, 10), (2024, 1)])).count() == 3
+    assert table.read([(2021, 10), (2024, 1), (2030, 1)]).count() == 3
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

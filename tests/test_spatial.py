@@ -10,8 +10,8 @@ import pytest
 
 from airshed.operators.proximity import join_nearest, join_within
 from airshed.operators.regions import with_regions
+from airshed.plans.spatial import neighbours
 from airshed.plans.spatial.hotspots import find_hotspots
-from airshed.plans.spatial.neighbours import compare_with_neighbours
 from airshed.plans.spatial.surface import interpolate_surface
 from tests.brute_force import groups_by_label, kilometres, linked_groups
 from tests.builders import daily_frame, day, frame
@@ -67,11 +67,13 @@ def test_no_location_is_a_hotspot_where_all_are_equal(spark):
     assert find_hotspots(daily).isEmpty()
 
 
-def test_neighbour_medians_leave_out_every_position_of_the_own_location(spark, positions):
+@pytest.mark.parametrize("pack_size", [3, 1_000])
+def test_neighbour_medians_leave_out_every_position_of_the_own_location(spark, positions, monkeypatch, pack_size):
+    monkeypatch.setattr(neighbours, "PACK_SIZE", pack_size)
     chance = random.Random(6)
     stations = {
-        (chance.choice([1, 1, chance.randrange(40)]), *chance.choice(positions)): float(chance.randrange(12))
-        for _ in range(700)
+        (chance.randrange(n_locations), *chance.choice(positions)): float(chance.randrange(12))
+        for n_locations in [1, 40, 9_999] * 250
     }
     rows = [day("2021-01-01", pm2_5=value, location=s[0], lat=s[1], lon=s[2]) for s, value in stations.items()]
     expected = []
@@ -79,7 +81,7 @@ def test_neighbour_medians_leave_out_every_position_of_the_own_location(spark, p
         around = [v for other, v in stations.items() if other[0] != own[0] and kilometres(own[1:], other[1:]) <= 3]
         if around:
             expected.append((*own, value, len(around), median(around), value - median(around)))
-    assert_rows(compare_with_neighbours(daily_frame(spark, rows)).drop("date"), expected)
+    assert_rows(neighbours.compare_with_neighbours(daily_frame(spark, rows)).drop("date"), expected)
 
 
 def test_surface_wraps_at_the_date_line(spark):

@@ -1,16 +1,15 @@
 """Streaming jobs under restarts, replayed batches, late readings and clocks that run ahead."""
 
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
 
 from airshed.schemas import FEEDS, POLLUTION
 from airshed.streaming import alerts, csv_ingest, daily, distinct, latest_map, pairs, sessions
 from airshed.streaming.feeds import watch_feed
-from airshed.streaming.runtime import Deployment, wait_for
+from airshed.streaming.runtime import Deployment
 from tests.builders import NAN, arrow_table, at, day, dust, weather, write_files
 from tests.comparison import assert_rows
 from tests.messy_network import RAW_FILES
@@ -22,11 +21,11 @@ def hour(number: float, seconds: int = 0):
 
 
 def lose_last_commit(deployment: Deployment) -> None:
-    """Leave the checkpoints as a crash right after the last batch's writes would."""
-    for commits in Path(deployment.checkpoint).glob("*/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
+    """Leave the checkpoint as a crash right after the last batch's writes would."""
+    commits = Path(deployment.checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
 
 
 class Rig:
@@ -51,9 +50,9 @@ class Rig:
 
     def _run(self):
         streams = (watch_feed(self.spark, str(inbox), feed) for feed, inbox in self.inboxes.items())
-        queries = self.job.start(*streams, self.deployment)
-        wait_for(queries)
-        return queries[0].lastProgress
+        query = self.job.start(*streams, self.deployment)
+        query.awaitTermination()
+        return query.lastProgress
 
 
 def test_each_raw_file_is_loaded_once(spark, tmp_path):
@@ -61,9 +60,9 @@ def test_each_raw_file_is_loaded_once(spark, tmp_path):
     first_files = {"a_sds011sof.csv", "e_sds011sof.csv"}
     for names in (first_files, RAW_FILES.keys() - first_files):
         inbox = write_files(tmp_path / "raw", {name: RAW_FILES[name] for name in names})
-        wait_for(csv_ingest.start(spark, inbox, deployment))
+        csv_ingest.start(spark, inbox, deployment).awaitTermination()
     lose_last_commit(deployment)
-    wait_for(csv_ingest.start(spark, inbox, deployment))
+    csv_ingest.start(spark, inbox, deployment).awaitTermination()
 
     expected = [("a_sds011sof.csv", "pollution", pm10, None) for pm10 in (30.0, 30.0, 60.0)]
     expected += [("b_sds011sof.csv.bak", "pollution", 15.0, None)]
@@ -75,10 +74,7 @@ def test_partners_are_awaited_for_exactly_three_days(spark, tmp_path):
     rig, ahead = Rig(spark, tmp_path, pairs, FEEDS), hour(9_000)
     early = [dust(hour(-9), 9.0), dust(hour(0), 1.0), dust(hour(0), 2.0), dust(ahead, 3.0, received=hour(1))]
     rig.deliver(early, [weather(ahead, location=2, received=hour(1))])
-    rig.deliver([dust(hour(71), location=3)], [weather(hour(71), location=4)])
-    progress = rig.deliver([dust(hour(71), location=5)], [weather(hour(71), location=6)])
-    assert progress.stateOperators[0].numRowsRemoved == 1
-
+    rig.deliver([dust(hour(0), 4.0, received=hour(70))], [weather(hour(0), 6.0, received=hour(70))])
     rig.deliver(
         [],
         [
@@ -88,7 +84,7 @@ def test_partners_are_awaited_for_exactly_three_days(spark, tmp_path):
         ],
     )
     rig.replay_last_batch()
-    expected = [(hour(0), 1.0, 7.0), (hour(0), 2.0, 7.0), (ahead, 3.0, 9.0)]
+    expected = [*product([hour(0)], [1.0, 2.0, 4.0], [6.0, 7.0]), (ahead, 3.0, 9.0)]
     assert_rows(rig.result().select("timestamp", "pm10", "temperature"), expected)
     too_late = spark.read.parquet(rig.deployment.table("too_late"))
     assert_rows(too_late.select("feed", "temperature"), [("weather", 8.0)])
@@ -133,6 +129,14 @@ def test_alerts_are_raised_at_once_and_withdrawn_when_the_mean_falls(spark, tmp_
     assert rig.result().isEmpty()
 
 
+def test_windows_leave_the_state_by_arrival_time_whatever_a_sensor_clock_says(spark, tmp_path):
+    rig = Rig(spark, tmp_path, alerts)
+    rig.deliver([dust(hour(0), 70.0), dust(hour(9_000), received=hour(100))])
+    (state,) = rig.deliver([dust(hour(100))]).stateOperators
+    assert (state.numRowsRemoved, state.numRowsTotal) == (4, 8)
+    assert rig.result().count() == 4
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     rig, month_end = Rig(spark, tmp_path, sessions), 22 * 24
     before, after, apart = hour(month_end - 2), hour(month_end + 2), hour(month_end + 4, seconds=1)
@@ -143,11 +147,17 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     assert_rows(rig.result(), [(100, before, after, 4), (100, apart, apart, 1)])
 
 
-def test_one_failing_query_stops_the_others(spark, tmp_path):
-    # A corrupt file, made up for the test.
-    broken, idle = write_files(tmp_path / "broken", {"0.parquet": "not Parquet"}), write_files(tmp_path / "idle", {})
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
+    inbox = write_files(tmp_path / "raw", {})
     deployment = Deployment(str(tmp_path / "output"), str(tmp_path / "checkpoint"), interval="1 second")
-    queries = [deployment.append(watch_feed(spark, inbox, POLLUTION), Path(inbox).name) for inbox in (idle, broken)]
-    with pytest.raises(StreamingQueryException):
-        wait_for(queries)
-    assert not spark.streams.active
+    write_files(tmp_path, {"upload": RAW_FILES["a_bme280sof.csv"]})
+    query = csv_ingest.start(spark, inbox, deployment)
+    try:
+        query.processAllAvailable()
+        (tmp_path / "upload").rename(Path(inbox, "a_bme280sof.csv"))
+        # The first call may return on a listing that was made just before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive and csv_ingest.read(spark, deployment).count() == 2
+    finally:
+        query.stop()

@@ -165,7 +165,9 @@ def test_refresh_pairs_late_readings_with_earlier_ones_and_spares_other_months(s
     assert current_to(spark, path) == late and data_files(tmp_path) == refreshed
 
 
-def test_backfill_resumes_with_the_unfinished_months_and_replaces_their_remains(spark, tmp_path):
+@pytest.mark.parametrize("max_scans", [0, 9])
+def test_backfill_resumes_with_unfinished_months_and_replaces_their_remains(spark, tmp_path, monkeypatch, max_scans):
+    monkeypatch.setattr("airshed.jobs.backfill.MAX_FULL_SCANS", max_scans)
     path = str(tmp_path)
     readings = stacked(spark, [dust(JANUARY), dust(FEBRUARY), dust(MARCH)], [weather(JANUARY), weather(FEBRUARY)])
     backfill_table(readings, path, [(2024, 1)])
