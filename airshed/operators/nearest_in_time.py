@@ -1,12 +1,19 @@
-"""A join to the nearest row in time, before or after."""
+"""A join to the nearest row in time, before or after.
+
+Left rows are questions and right rows are offers. Both are merged in time order, per key and day, so no candidate
+pairs are formed; offers near midnight also serve the neighbouring day. A day too crowded for one task is first
+condensed to one row per second and side, and the answers are joined back.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import SECONDS_PER_DAY, to_seconds
 from airshed.operators.joins import attach
+from airshed.operators.skew import route_by_group_size
 
 
 def join_nearest_in_time(
@@ -14,36 +21,49 @@ def join_nearest_in_time(
 ) -> DataFrame:
     """Add to every left row ``nearest``: the timestamp and ``values`` of the key's closest right row.
 
-    It is null if no right row lies within the tolerance. Ties go to the earlier timestamp, then to the smallest
-    values. Both sides are reduced to one row per key and second and merged in time order, day by day; right
-    rows near midnight also serve the neighbouring day. No candidate pairs are formed.
+    It is null if none lies within the tolerance. Ties go to the earlier timestamp, then to the smallest values.
+    Keys and timestamps must not be null.
     """
-    span = max(SECONDS_PER_DAY, 4 * tolerance_seconds)
-    questions = left.select(key, "timestamp", F.lit(True).alias("asked"))
-    offers = right.select(key, "timestamp", F.struct("timestamp", *values).alias("offer"))
-
-    second = F.col("second")
-    reach = F.when(F.col("offer").isNotNull(), tolerance_seconds).otherwise(0)
-    timeline = (
-        questions.unionByName(offers, allowMissingColumns=True)
-        .groupBy(key, "timestamp")
-        .agg(F.bool_or("asked").alias("asked"), F.min("offer").alias("offer"))
-        .withColumn("second", to_seconds("timestamp"))
-        .withColumn(
-            "piece", F.explode(F.sequence(F.floor((second - reach) / span), F.floor((second + reach) / span)))
-        )
+    second = to_seconds("timestamp")
+    first_day, own_day, last_day = (
+        F.floor((second + shift) / SECONDS_PER_DAY) for shift in (-tolerance_seconds, 0, tolerance_seconds)
     )
+    offers = right.select(
+        key,
+        "timestamp",
+        F.explode(F.sequence(first_day, last_day)).alias("_day"),
+        F.struct("timestamp", *values).alias("_offer"),
+    )
+    return route_by_group_size(
+        left.withColumn("_day", own_day).unionByName(offers, allowMissingColumns=True),
+        [key, "_day"],
+        in_task=partial(_answer, key=key, tolerance=tolerance_seconds),
+        across_tasks=partial(_answer_per_second, key=key, tolerance=tolerance_seconds),
+    ).select(*left.columns, "nearest")
+
 
-    piece = Window.partitionBy(key, "piece").orderBy("second")
-    neighbours = timeline.withColumns(
-        {
-            "before": F.coalesce("offer", F.expr("lag(offer) IGNORE NULLS").over(piece)),
-            "after": F.expr("lead(offer) IGNORE NULLS").over(piece),
-        }
-    ).where(F.col("asked") & (F.col("piece") == F.floor(second / span)))
-
-    since, until = second - to_seconds("before.timestamp"), to_seconds("after.timestamp") - second
-    nearest = F.when(since <= F.least(until, F.lit(tolerance_seconds)), F.col("before")).when(
-        until <= tolerance_seconds, F.col("after")
+def _answer(timeline: DataFrame, key: str, tolerance: int) -> DataFrame:
+    day = Window.partitionBy(key, "_day").orderBy("timestamp", F.asc_nulls_last("_offer"))
+    opens_second = ~F.col("timestamp").eqNullSafe(F.lag("timestamp").over(day))
+    since = to_seconds("timestamp") - to_seconds("_before.timestamp")
+    until = to_seconds("_after.timestamp") - to_seconds("timestamp")
+    takes_earlier = since <= F.least(until, F.lit(tolerance))
+    return (
+        timeline.withColumn("_best", F.when(opens_second, F.col("_offer")))
+        .withColumns(
+            {
+                "_before": F.expr("lag(_best) IGNORE NULLS").over(day),
+                "_after": F.expr("lead(_best) IGNORE NULLS").over(day),
+            }
+        )
+        .where(F.col("_offer").isNull())
+        .withColumn("nearest", F.when(takes_earlier, F.col("_before")).when(until <= tolerance, F.col("_after")))
+        .drop("_offer", "_best", "_before", "_after")
     )
-    return attach(left, neighbours.select(key, "timestamp", nearest.alias("nearest")), [key, "timestamp"], "left")
+
+
+def _answer_per_second(timeline: DataFrame, key: str, tolerance: int) -> DataFrame:
+    is_question = F.col("_offer").isNull()
+    seconds = timeline.groupBy(key, "_day", "timestamp", is_question).agg(F.min("_offer").alias("_offer"))
+    answers = _answer(seconds, key, tolerance).select(key, "timestamp", "nearest")
+    return attach(timeline.where(is_question).drop("_offer"), answers, [key, "timestamp"])

@@ -5,19 +5,16 @@ ordinary groups, so it is used after a check of their size. Larger groups are so
 Quantiles are interpolated linearly at position p * (n - 1), counted from 0. Group keys must not be null.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.operators.joins import attach, broadcast_if_small
+from airshed.operators.joins import attach
 from airshed.operators.ordering import with_running_total
+from airshed.operators.skew import route_by_group_size
 from airshed.workspace import materialize
 
-MAX_ROWS_IN_TASK = 200_000
-
-Step = Callable[[DataFrame], DataFrame]
-
 
 def exact_quantiles(
     rows: DataFrame,
@@ -40,18 +37,6 @@ def exact_quantiles(
     return route_by_group_size(rows, keys, in_task, across_tasks)
 
 
-def route_by_group_size(rows: DataFrame, keys: Sequence[str], in_task: Step, across_tasks: Step) -> DataFrame:
-    """Count the groups' rows now, then plan ``in_task`` for those that fit and ``across_tasks`` for the rest."""
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_IN_TASK).select(*keys)
-    oversized = materialize(oversized, "oversized-groups")
-    n_oversized = oversized.count()
-    if n_oversized == 0:
-        return in_task(rows)
-    oversized = broadcast_if_small(oversized, n_oversized)
-    small, large = (attach(rows, oversized, keys, how) for how in ("left_anti", "left_semi"))
-    return in_task(small).unionByName(across_tasks(large))
-
-
 def quantiles_by_sorting(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

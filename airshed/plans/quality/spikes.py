@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.quantiles import route_by_group_size, with_median_across_tasks, with_median_in_task
+from airshed.operators.quantiles import with_median_across_tasks, with_median_in_task
+from airshed.operators.skew import route_by_group_size
 from airshed.plans.readings.matches import clean_pollution
 
 # The median absolute deviation of normally distributed values, times this, is their standard deviation.

@@ -14,8 +14,8 @@ from airshed.workspace import working_folder
 Partition = tuple[int, ...]
 
 _STAGING = "_staging"
-_STAGED_PARTITIONS = "_partitions.json"
-_INSTALLED = "_installed.json"
+# Lists the staged partitions from when all are stored until all are in place; empty or absent at other times.
+_PENDING = "_pending.json"
 
 
 @dataclass(frozen=True)
@@ -89,15 +89,15 @@ class PartitionedTable:
             if touched:
                 kept = self.read(touched).join(changes.select(*keys), list(keys), "left_anti")
                 self._staged(folder).overwrite(kept.unionByName(changes.where("_keep").drop("_keep")))
-                storage.write_record(self.spark, storage.child(folder, _STAGED_PARTITIONS), touched)
+                storage.write_record(self.spark, storage.child(folder, _PENDING), touched)
                 self._install(folder, touched)
 
     def recover(self) -> None:
         """Finish an upsert that was interrupted while it replaced partitions."""
         for name in storage.names_in(self.spark, storage.child(self.path, _STAGING)):
             folder = storage.child(self.path, _STAGING, name)
-            partitions = storage.read_record(self.spark, storage.child(folder, _STAGED_PARTITIONS))
-            if partitions and not storage.exists(self.spark, storage.child(folder, _INSTALLED)):
+            partitions = storage.read_record(self.spark, storage.child(folder, _PENDING))
+            if partitions:
                 self._install(folder, partitions)
 
     def _staged(self, folder: str) -> "PartitionedTable":
@@ -105,7 +105,7 @@ class PartitionedTable:
 
     def _install(self, folder: str, partitions: Sequence[Partition]) -> None:
         self.copy_from(self._staged(folder), partitions)
-        storage.write_record(self.spark, storage.child(folder, _INSTALLED), partitions)
+        storage.write_record(self.spark, storage.child(folder, _PENDING), [])
 
     def _has(self, partition: Partition) -> bool:
         return storage.exists(self.spark, self.folder_of(partition))

@@ -167,13 +167,17 @@ def _describe_splits(numbered: DataFrame) -> DataFrame:
     lines_before = F.sum("n_lines").over(file_so_far) - F.col("n_lines")
     return (
         numbered.groupBy("path", "split")
-        .agg(F.min(F.struct("row_id", "text")).alias("first"), F.count("*").alias("n_lines"))
+        .agg(
+            F.min("row_id").alias("first_id"),
+            F.min_by("text", "row_id").alias("first_text"),
+            F.count("*").alias("n_lines"),
+        )
         .select(
             "path",
             "split",
             feed_of(F.col("path")).alias("feed"),
-            without_carriage_return(F.first("first.text").over(file_so_far)).alias("header"),
-            (lines_before + 1 - F.col("first.row_id")).alias("shift"),
+            without_carriage_return(F.first("first_text").over(file_so_far)).alias("header"),
+            (lines_before + 1 - F.col("first_id")).alias("shift"),
         )
     )
 

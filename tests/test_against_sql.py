@@ -3,7 +3,7 @@
 import pytest
 
 from airshed.catalog import ANALYSES
-from airshed.operators import joins, quantiles
+from airshed.operators import joins, skew
 from airshed.sql_text import equivalent_sql, sql_path
 from tests.comparison import assert_matches_sql, plan_of
 
@@ -20,9 +20,9 @@ def test_result_equals_sql_without_cross_joins_or_row_wise_python(spark, data_di
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("name", ["summary_statistics", "hourly_profile", "pollution_spikes"])
+@pytest.mark.parametrize("name", ["summary_statistics", "hourly_profile", "pollution_spikes", "nearest_weather_match"])
 def test_groups_too_large_for_one_task_give_the_same_result(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr(quantiles, "MAX_ROWS_IN_TASK", 20)
+    monkeypatch.setattr(skew, "MAX_ROWS_IN_TASK", 20)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert_matches_sql(ANALYSES[name](spark, messy_dir), messy_dir, equivalent_sql(ANALYSES[name]))
 

@@ -135,6 +135,13 @@ def test_warnings_rank_and_price_held_out_exceedances(spark, sample_dir):
     assert ((found.probability - found.exceeded) ** 2).mean() < 0.8 * ((base_rate - found.exceeded) ** 2).mean()
 
 
+def test_warnings_cover_every_case_of_a_faulty_archive(spark, messy_dir):
+    cases, found = cases_of(messy_dir, "avg_pm10"), exceedance_warning_model(spark, messy_dir).collect()
+    expected = [(case.location, case.date, case.actual > 50) for case in cases.itertuples()]
+    assert_rows([row[:3] for row in found], [case for case in expected if case[1] >= DEFAULT_SPLIT])
+    assert all(0 <= row.probability <= 1 for row in found)
+
+
 def test_without_history_both_models_fall_back_on_yesterday(spark):
     rows = [day("2023-03-01", 50.0, 8.0, NAN, None), day("2023-03-02", 70.0, 9.0), day("2023-03-04")]
     daily = daily_frame(spark, rows)

@@ -9,12 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators import quantiles
+from airshed.operators import skew
 from airshed.operators.components import connected_components
 from airshed.operators.least_squares import fit_least_squares
 from airshed.operators.matching import daily_means_with_counts
 from airshed.operators.nearest_in_time import join_nearest_in_time
 from airshed.operators.ordering import with_running_total
+from airshed.operators.quantiles import exact_quantiles
 from airshed.operators.sampling import sample_per_group
 from airshed.operators.sequences import constant_runs, with_position_and_next
 from airshed.session import default_settings
@@ -56,7 +57,7 @@ def test_running_totals_carry_across_slices(spark, many_slices):
 
 @pytest.mark.parametrize("max_rows", [0, 10, 10_000])
 def test_quantiles_are_exact_whichever_way_a_group_goes(spark, many_slices, monkeypatch, max_rows):
-    monkeypatch.setattr(quantiles, "MAX_ROWS_IN_TASK", max_rows)
+    monkeypatch.setattr(skew, "MAX_ROWS_IN_TASK", max_rows)
     chance = random.Random(1)
     groups = {
         1: [chance.gauss(0, 50) for _ in range(500)],
@@ -67,7 +68,7 @@ def test_quantiles_are_exact_whichever_way_a_group_goes(spark, many_slices, monk
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(5, None)] * 12
     wanted = {"lowest": 0.0, "quarter": 0.25, "half": 0.5, "most": 0.75, "highest": 1.0}
     table = frame(spark, rows, key="int", value="double")
-    found = quantiles.exact_quantiles(table, ["key"], "value", wanted, [F.count("value").alias("n")])
+    found = exact_quantiles(table, ["key"], "value", wanted, [F.count("value").alias("n")])
     expected = [(key, len(v), *np.quantile(v, list(wanted.values())).tolist()) for key, v in groups.items()]
     assert_rows(found, [*expected, (5, 0, *[None] * 5)])
 
@@ -97,7 +98,9 @@ def test_numbering_continues_from_day_to_day(spark):
     assert_rows(with_position_and_next(table, "key", "time"), [*expected, (2, START, 1, None)])
 
 
-def test_nearest_in_time_looks_across_midnight(spark):
+@pytest.mark.parametrize("max_rows", [0, 10_000])
+def test_nearest_in_time_looks_across_midnight(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(skew, "MAX_ROWS_IN_TASK", max_rows)
     chance = random.Random(3)
 
     def near_midnight():

@@ -146,6 +146,11 @@ def test_an_upsert_that_dies_while_replacing_a_month_is_finished_by_the_next(spa
         patch.setattr(PartitionedTable, "copy_from", lose_the_month)
         table.upsert(daily_frame(spark, [day(JANUARY, 1.0)]), DAY_KEY)
     table.upsert(daily_frame(spark, [day(JANUARY, location=3)]), DAY_KEY)
+    assert_rows(table.read(), [day(JANUARY, 1.0), day(JANUARY, location=2), day(JANUARY, location=3)])
+
+    # What is left of a staged copy after an interrupted clean-up must never be installed again.
+    for staged_file in (tmp_path / "_staging").rglob("*.parquet"):
+        staged_file.unlink()
     table.recover()
     assert_rows(table.read(), [day(JANUARY, 1.0), day(JANUARY, location=2), day(JANUARY, location=3)])
 
