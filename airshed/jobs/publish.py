@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.errors import CopyError, MissingInputError
+from airshed.errors import CopyError, InvalidRequestError, MissingInputError
 from airshed.jobs.build import build_from_csv, table_contents
 from airshed.sources import storage
 from airshed.sources.partitioned import Partition, PartitionedTable, daily_table
@@ -20,7 +20,7 @@ DEFAULT_PREFIX = "processed-data"
 def publish_table(spark: SparkSession, source: str, target: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Replace whatever lies under ``target/prefix`` with the daily table at ``source``, and return its scan."""
     storage.require_folder(spark, source, "source table")
-    published = daily_table(spark, storage.child(target, prefix))
+    published = daily_table(spark, _published_path(target, prefix))
     copy_table(daily_table(spark, source), published)
     return published.read()
 
@@ -29,7 +29,7 @@ def build_and_publish(
     spark: SparkSession, raw_folder: str, output: str, target: str, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Build the daily table from raw files, publish it if that succeeds, and summarise the published copy."""
-    storage.require_outside(spark, raw_folder, storage.child(target, prefix))
+    storage.require_outside(spark, raw_folder, _published_path(target, prefix))
     build_from_csv(spark, raw_folder, output)
     return table_contents(publish_table(spark, output, target, prefix))
 
@@ -57,3 +57,10 @@ def copy_table(
     if n_target_rows != n_source_rows:
         raise CopyError(f"{target.path} holds {n_target_rows} rows after the copy, but its source {n_source_rows}")
     log.info("%s now holds the %d rows of %s", target.path, n_target_rows, source.path)
+
+
+def _published_path(target: str, prefix: str) -> str:
+    """The target is shared with others, so only a folder strictly inside it may be replaced."""
+    if {"", ".", ".."} & set(prefix.strip("/").split("/")):
+        raise InvalidRequestError(f"the prefix {prefix!r} does not name a folder inside {target}")
+    return storage.child(target, prefix)

@@ -47,13 +47,14 @@ def sync_replica(spark: SparkSession, remote: str, replica: str) -> DataFrame:
 
 def replica_contents(daily: DataFrame) -> DataFrame:
     """Rows, locations, span of dates and mean PM2.5 per month, for comparing a replica with its remote."""
-    return daily.groupBy(*PERIOD).agg(
+    months = daily.groupBy(*PERIOD).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("location").alias("n_locations"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.avg(present("avg_pm2_5")).alias("mean_pm2_5"),
     )
+    return months.orderBy(*PERIOD)
 
 
 def _month_of(folder: str) -> Partition | None:

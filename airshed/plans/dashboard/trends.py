@@ -12,6 +12,7 @@ from airshed.operators.metric_means import means_of, without_nan
 from airshed.plans.dashboard.filters import Selection
 from airshed.schemas import DAY_KEY, METRICS, PERIOD
 from airshed.sources.tables import read_archive, read_table
+from airshed.workspace import materialize
 
 _BLOCK_DAYS = 32
 
@@ -57,6 +58,7 @@ def overviews_of(daily: DataFrame, selections: DataFrame, chosen: DataFrame) ->
         .groupBy("selection_id")
         .agg(F.max("last_date").alias("last_date"), *_combined_totals("trend"))
     )
+    trends = materialize(trends, "selection-trends")
     windows = _window_figures(daily, attach(requests, trends.select("selection_id", "last_date"), ["selection_id"]))
 
     def of_window(figure: str) -> Column:

@@ -1,4 +1,4 @@
-"""Session settings for the command line. Library functions work with any session they are given."""
+"""Session settings. Library functions work with any session; the command line uses ``session_builder``."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,3 +31,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def pin_file_splits(spark: SparkSession) -> None:
+    """Make every scan of the same files cut them at the same bytes.
+
+    By default the size of a split follows the number of cores, which on a cluster changes as executors come and go.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if not is_local(spark) and spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)

@@ -51,15 +51,16 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table; partitions that ``rows`` lacks are gone afterwards."""
-        self._write(self._balanced(rows), "static")
+        # Unlike ``repartition``, rebalancing spreads a large partition over many tasks.
+        self._write(rows.hint("rebalance", *self.partition_by), "static")
 
     def overwrite_partitions_of(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to, and leave the others."""
-        self._write(self._balanced(rows), "dynamic")
+        """Replace the partitions that ``rows`` belong to, and leave the others. Nothing is shuffled."""
+        self._write(rows, "dynamic")
 
     def overwrite_partition(self, rows: DataFrame, partition: Partition) -> None:
         """Replace whatever one partition's folder holds with ``rows``, even if there are none."""
-        files = rows.select(*(name for name in self.types if name not in self.partition_by)).hint("rebalance")
+        files = rows.select(*(name for name in self.types if name not in self.partition_by))
         files = files.sortWithinPartitions(*self.sort_by) if self.sort_by else files
         files.write.mode("overwrite").parquet(self.folder_of(partition))
 
@@ -110,13 +111,10 @@ class PartitionedTable:
     def _has(self, partition: Partition) -> bool:
         return storage.exists(self.spark, self.folder_of(partition))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows; unlike ``repartition``, this spreads a large one over many tasks."""
-        return rows.select(*self.types).hint("rebalance", *self.partition_by)
-
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(*self.partition_by).parquet(self.path)
+        files = rows.select(*self.types).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = files.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
 def daily_table(spark: SparkSession, path: str, **extra_types: str) -> PartitionedTable:

@@ -20,12 +20,12 @@ from airshed.functions.csv_fields import split_fields, without_carriage_return
 from airshed.operators.cleaning import per_feed
 from airshed.operators.joins import broadcast_if_small
 from airshed.schemas import FEEDS, Feed
+from airshed.session import pin_file_splits
 from airshed.sources import storage
 
 log = logging.getLogger(__name__)
 
 _LINES_PER_PIECE = 1_000
-_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def feed_of(path: Column) -> Column:
@@ -69,10 +69,7 @@ def lines_in_folder(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FE
         log.info("%s holds %d %s source files", folder, n_files.get(feed.name, 0), feed.name)
         if feed.name not in n_files:
             raise MissingInputError(f"{folder} has no non-empty {feed.name} file (*{feed.file_token}*)")
-
-    # The files are scanned twice and must be split alike both times, though executors may come and go.
-    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
-        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    pin_file_splits(spark)
     return lines_of_text(_read_text(spark.read, folder, feeds), sum(n_files[feed.name] for feed in feeds))
 
 

@@ -35,10 +35,12 @@ def start(pollution: DataFrame, deployment: Deployment, limit: float = PM10_DAIL
         .select(*_TYPES)
         .withColumns(period_of("window_start"))
     )
+    # The session of a stateful batch has adaptive execution turned off; the table uses the caller's.
+    table = _table(pollution.sparkSession, deployment)
 
     def update(changed: DataFrame, _batch_id: int) -> None:
         # Six decimals keep the order of summation from deciding a mean that is exactly at the limit.
-        _table(changed.sparkSession, deployment).upsert(changed, _KEY, keep=F.round("mean_pm10", 6) > limit)
+        table.upsert(changed, _KEY, keep=F.round("mean_pm10", 6) > limit)
 
     return deployment.start(windows, update)
 

@@ -31,9 +31,11 @@ def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
         .agg(newest.alias("newest"), F.count("*").alias("n_readings"))
         .select("location", "newest.*", "n_readings", F.pmod(F.hash("location"), _N_BUCKETS).alias("bucket"))
     )
+    # The session of a stateful batch has adaptive execution turned off; the table uses the caller's.
+    table = _table(pollution.sparkSession, deployment)
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        _table(changed.sparkSession, deployment).upsert(changed, ["location"])
+        table.upsert(changed, ["location"])
 
     return deployment.start(locations, update)
 

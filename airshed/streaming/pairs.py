@@ -29,7 +29,7 @@ def start(
     def match(batch: DataFrame, batch_id: int) -> None:
         spark, too_late = batch.sparkSession, is_too_late(max_delay_seconds)
         set_aside = deployment.batch_table(spark, "too_late", _TOO_LATE_TYPES)
-        set_aside.overwrite_partition(batch.where(too_late), (batch_id,))
+        set_aside.overwrite_partition(batch.where(too_late).hint("rebalance"), (batch_id,))
 
         waiting = ReadingLog(spark, deployment.table("waiting"), STACKED_TYPES)
         candidates = waiting.add_and_gather(batch.where(is_complete() & ~too_late), batch_id, SECONDS_PER_HOUR)

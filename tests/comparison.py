@@ -25,6 +25,8 @@ _DUCKDB_TYPES = {
 def connect(data_dir: str) -> "duckdb.DuckDBPyConnection":
     """An in-process database with a view for each table that the folder has."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, from which DuckDB can wrongly conclude that a column has none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in TABLE_TYPES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():

@@ -13,7 +13,7 @@ from airshed.operators.joins import attach
 from airshed.operators.matching import daily_means, pair_readings
 from airshed.plans.dashboard.filters import Selection
 from airshed.schemas import MEASURES, POLLUTION, WEATHER
-from airshed.session import default_settings
+from airshed.session import default_settings, pin_file_splits
 from airshed.sources.partitioned import PartitionedTable, daily_table
 from airshed.sources.tables import read_archive, read_feeds
 from airshed.workspace import materialize, shared_folder, working_folder
@@ -94,6 +94,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_file_splits_on_a_cluster_do_not_follow_the_number_of_executors(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    pin_file_splits(session)
+    assert session.conf.get("spark.sql.files.minPartitionNum") == str(spark.sparkContext.defaultParallelism)
+
+
 def test_a_working_folder_removes_only_itself(spark, tmp_path):
     (tmp_path / "neighbour.txt").touch()
     with working_folder(spark, str(tmp_path), "trial"):

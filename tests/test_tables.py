@@ -86,6 +86,13 @@ def test_a_table_is_not_published_into_itself(spark, tmp_path):
         publish_table(spark, str(tmp_path), str(tmp_path))
 
 
+@pytest.mark.parametrize("prefix", ["", "/", ".", "air/.."])
+def test_a_publication_never_replaces_the_whole_bucket(spark, tmp_path, prefix):
+    source, bucket = (write_files(tmp_path / name, {}) for name in ("daily", "bucket"))
+    with pytest.raises(InvalidRequestError, match="prefix"):
+        publish_table(spark, source, bucket, prefix)
+
+
 def test_sync_copies_only_changed_months_and_drops_vanished_ones(spark, tmp_path):
     remote, replica = store(spark, tmp_path / "remote", [day(JANUARY), day(FEBRUARY)]), tmp_path / "replica"
     sync_replica(spark, remote.path, str(replica))
