@@ -14,7 +14,9 @@ from airshed.jobs.repair import repair_table
 from airshed.jobs.replica import sync_replica
 from airshed.jobs.screening import build_screened
 from airshed.schemas import DAILY_TYPES, DAY_KEY, POLLUTION, WEATHER
+from airshed.session import default_settings
 from airshed.sources.partitioned import PartitionedTable, daily_table
+from airshed.sources.raw_lines import count_source_files
 from tests.builders import NAN, at, daily_frame, data_files, day, dust, frame, stacked, weather, write_files
 from tests.comparison import assert_rows
 from tests.messy_network import RAW_FILES
@@ -51,6 +53,15 @@ def test_a_build_refuses_to_overwrite_its_input(spark, tmp_path, target):
     assert (tmp_path / "raw" / "notes.txt").exists()
 
 
+def test_jobs_work_on_another_file_system_than_the_default(spark, tmp_path):
+    write_files(tmp_path / "raw", RAW_FILES)
+    root = "viewfs://store/data"
+    with default_settings(spark, {"fs.viewfs.mounttable.store.link./data": tmp_path.as_uri()}):
+        assert_rows(count_source_files(spark, f"{root}/raw").drop("n_bytes"), [("pollution", 5, 1), ("weather", 2, 0)])
+        build_and_publish(spark, f"{root}/raw", f"{root}/daily", f"{root}/bucket")
+        assert_rows(sync_replica(spark, f"{root}/bucket/processed-data", str(tmp_path / "replica")), RAW_DAYS)
+
+
 def test_a_build_names_the_columns_that_a_feed_lacks(spark, tmp_path):
     pollution = frame(spark, [dust(JANUARY)], **POLLUTION.delivered_types)
     conditions = frame(spark, [weather(JANUARY)], **WEATHER.delivered_types)
