@@ -14,9 +14,7 @@ EARTH_RADIUS_KM = 6371.0
 _MARGIN_DEGREES = 1e-6
 
 
-def distance_km(
-    lat: Column | str, lon: Column | str, other_lat: Column | str, other_lon: Column | str
-) -> Column:
+def distance_km(lat: Column | str, lon: Column | str, other_lat: Column | str, other_lon: Column | str) -> Column:
     """Great-circle distance by the haversine formula."""
     north = F.sin(F.radians(as_column(other_lat) - as_column(lat)) / 2)
     east = F.sin(F.radians(as_column(other_lon) - as_column(lon)) / 2)

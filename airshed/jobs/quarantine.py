@@ -18,14 +18,14 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     A quarantined line keeps its place and text, and names the first required column that could not be read.
     """
     is_rejected = F.col("bad_column").isNotNull()
-    judged = parse_lines(lines).withColumn("bad_column", per_feed(_first_unreadable))
-    judged = materialize(judged.withColumn("line", F.when(is_rejected, F.col("line"))), "judged-lines")
+    checked = parse_lines(lines).withColumn("bad_column", per_feed(_first_unreadable))
+    checked = materialize(checked.withColumn("line", F.when(is_rejected, F.col("line"))), "checked-lines")
 
     for feed in FEEDS:
-        accepted = judged.where(is_from(feed) & ~is_rejected).select("path", "line_number", *MATCH_KEY, *feed.measures)
+        accepted = checked.where(is_from(feed) & ~is_rejected).select("path", "line_number", *MATCH_KEY, *feed.measures)
         write_table(accepted, storage.child(output, feed.name))
 
-    rejected = judged.where(is_rejected).select(
+    rejected = checked.where(is_rejected).select(
         "path", "line_number", F.col("feed").alias("family"), "bad_column", "line"
     )
     return write_table(rejected.hint("rebalance"), storage.child(output, "quarantine"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.metric_means import without_nan
+from airshed.operators.metric_means import metric_totals
 from airshed.schemas import METRICS, PERIOD
 from airshed.sources.tables import read_archive, write_table
 from airshed.workspace import scratch_folder
@@ -16,16 +16,7 @@ def metric_cube(daily: DataFrame) -> DataFrame:
 
     The cube multiplies its input by eight, so it is fed monthly sums and counts in place of daily rows.
     """
-    months = (
-        without_nan(daily)
-        .groupBy(*_DIMENSIONS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.sum(metric).alias(f"sum_{metric}") for metric in METRICS),
-            *(F.count(metric).alias(f"count_{metric}") for metric in METRICS),
-        )
-        .withColumn("member", F.col("location"))
-    )
+    months = daily.groupBy(*_DIMENSIONS).agg(*metric_totals()).withColumn("member", F.col("location"))
     return months.cube(*_DIMENSIONS).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_distinct("member").alias("n_locations"),

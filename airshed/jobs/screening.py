@@ -34,10 +34,10 @@ def build_screened(readings: DataFrame, output: str) -> DataFrame:
 
     The rejected readings go to ``output/quarantine``, each with its ``reason``.
     """
-    judged = readings.withColumn("reason", rejection_reason())
-    write_table(judged.where(F.col("reason").isNotNull()).hint("rebalance"), storage.child(output, "quarantine"))
+    checked = readings.withColumn("reason", rejection_reason())
+    write_table(checked.where(F.col("reason").isNotNull()).hint("rebalance"), storage.child(output, "quarantine"))
 
-    sound = judged.where(F.col("reason").isNull()).select(*STACKED_TYPES).distinct()
+    sound = checked.where(F.col("reason").isNull()).select(*STACKED_TYPES).distinct()
     table = daily_table(readings.sparkSession, storage.child(output, "daily"), n_pairs="bigint")
     table.overwrite(daily_means_with_counts(sound))
     return table.read()

@@ -43,6 +43,7 @@ def daily_means(readings: DataFrame) -> DataFrame:
 def daily_means_with_counts(readings: DataFrame) -> DataFrame:
     """The daily table of stacked readings, with the number of pairs behind each row as ``n_pairs``."""
     weights = dict.fromkeys(POLLUTION.measures, "n_weather") | dict.fromkeys(WEATHER.measures, "n_pollution")
+    # A double, so that the means hold even where the number of pairs would overflow 64 bits.
     total_weight = F.sum(F.col("n_pollution").cast("double") * F.col("n_weather"))
     return (
         tally_matches(readings)

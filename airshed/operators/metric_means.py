@@ -19,9 +19,16 @@ def means_of(metrics: Sequence[str]) -> list[Column]:
     return [F.avg(present(metric)).alias(metric) for metric in metrics]
 
 
-def metric_means(
-    daily: DataFrame, keys: Sequence[str], metrics: Sequence[str] = POLLUTION_METRICS
-) -> DataFrame:
+def metric_totals() -> list[Column]:
+    """Aggregates from which means of larger groups follow: ``n_rows``, ``sum_<metric>`` and ``count_<metric>``."""
+    return [
+        F.count("*").alias("n_rows"),
+        *(F.sum(present(metric)).alias(f"sum_{metric}") for metric in METRICS),
+        *(F.count(present(metric)).alias(f"count_{metric}") for metric in METRICS),
+    ]
+
+
+def metric_means(daily: DataFrame, keys: Sequence[str], metrics: Sequence[str] = POLLUTION_METRICS) -> DataFrame:
     """One row per group, with a null mean where a metric has no value."""
     return daily.groupBy(*keys).agg(*means_of(metrics))
 

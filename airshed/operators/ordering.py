@@ -50,9 +50,7 @@ def top_rows(rows: DataFrame, ascending: Sequence[Column | str], count: int) ->
     )
 
 
-def top_rows_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Each group's first ``count`` rows with their ``rank``.
 
     For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark applies the limit in every task

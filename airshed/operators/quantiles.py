@@ -37,9 +37,7 @@ def exact_quantiles(
     return route_by_group_size(rows, keys, in_task, across_tasks)
 
 
-def quantiles_by_sorting(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
+def quantiles_by_sorting(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Quantiles of the groups that have values, from each distinct value's range of ranks."""
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
     ranked = with_running_total(histogram, keys, [value], F.col("_copies"), "_end")

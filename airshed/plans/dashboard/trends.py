@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import attach
-from airshed.operators.metric_means import means_of, without_nan
+from airshed.operators.metric_means import means_of, metric_totals
 from airshed.plans.dashboard.filters import Selection
 from airshed.schemas import DAY_KEY, METRICS, PERIOD
 from airshed.sources.tables import read_archive, read_table
@@ -45,14 +45,13 @@ def overviews_of(daily: DataFrame, selections: DataFrame, chosen: DataFrame) ->
 
     The daily table is reduced to totals first, so that no selection is ever joined to its single rows.
     """
-    daily = without_nan(daily)
     periods = daily.groupBy(*PERIOD).agg(
         F.count("*").alias("n_period_rows"),
         F.count_distinct("location").alias("n_period_locations"),
         *means_of(METRICS),
     )
     requests = chosen.join(selections.drop(*PERIOD), "selection_id")
-    histories = daily.groupBy("location").agg(F.max("date").alias("last_date"), *_totals())
+    histories = daily.groupBy("location").agg(F.max("date").alias("last_date"), *metric_totals())
     trends = (
         attach(requests, histories, ["location"])
         .groupBy("selection_id")
@@ -60,12 +59,7 @@ def overviews_of(daily: DataFrame, selections: DataFrame, chosen: DataFrame) ->
     )
     trends = materialize(trends, "selection-trends")
     windows = _window_figures(daily, attach(requests, trends.select("selection_id", "last_date"), ["selection_id"]))
-
-    def of_window(figure: str) -> Column:
-        return F.when(F.col("window_days") > 0, F.col(figure.format("window"))).otherwise(
-            F.col(figure.format("trend"))
-        )
-
+    has_window = F.col("window_days") > 0
     return (
         # One row per calendar month.
         selections.join(F.broadcast(periods), list(PERIOD), "left")
@@ -78,8 +72,8 @@ def overviews_of(daily: DataFrame, selections: DataFrame, chosen: DataFrame) ->
             _of_chosen_metric().alias("period_mean"),
             "n_trend_rows",
             "last_date",
-            of_window("n_{}_rows").alias("n_window_rows"),
-            of_window("{}_mean").alias("window_mean"),
+            F.when(has_window, F.col("n_window_rows")).otherwise(F.col("n_trend_rows")).alias("n_window_rows"),
+            F.when(has_window, F.col("window_mean")).otherwise(F.col("trend_mean")).alias("window_mean"),
         )
         .fillna(0, ["n_period_rows", "n_period_locations", "n_trend_rows", "n_window_rows"])
     )
@@ -91,7 +85,7 @@ def _window_figures(daily: DataFrame, requests: DataFrame) -> DataFrame:
     def block(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / _BLOCK_DAYS)
 
-    days = daily.groupBy("location", "date").agg(*_totals()).withColumn("block", block("date"))
+    days = daily.groupBy("location", "date").agg(*metric_totals()).withColumn("block", block("date"))
     return (
         requests.where(F.col("window_days") > 0)
         .withColumn("block", F.explode(F.sequence(block(_window_start()), block("last_date"))))
@@ -102,14 +96,6 @@ def _window_figures(daily: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _totals() -> list[Column]:
-    return [
-        F.count("*").alias("n_rows"),
-        *(F.sum(metric).alias(f"sum_{metric}") for metric in METRICS),
-        *(F.count(metric).alias(f"count_{metric}") for metric in METRICS),
-    ]
-
-
 def _combined_totals(scope: str) -> list[Column]:
     mean = F.try_divide(F.sum(_of_chosen_metric("sum_")), F.sum(_of_chosen_metric("count_")))
     return [F.sum("n_rows").alias(f"n_{scope}_rows"), mean.alias(f"{scope}_mean")]

@@ -7,11 +7,11 @@ WITH pollution AS (
     SELECT *, median(pm2_5) OVER (PARTITION BY location, date) AS median_pm2_5 FROM pollution
 ), scaled AS (
     SELECT *, median(abs(pm2_5 - median_pm2_5)) OVER (PARTITION BY location, date) AS mad FROM centred
-), judged AS (
+), checked AS (
     SELECT *, mad > 0 AND pm2_5 - median_pm2_5 > 5 * 1.4826 * mad AS is_spike FROM scaled
 )
 SELECT location, date, count(*) AS n_readings, count(*) FILTER (is_spike) AS n_spikes, median_pm2_5, mad,
        avg(pm2_5) AS mean_pm2_5, avg(pm2_5) FILTER (NOT is_spike) AS mean_without_spikes
-FROM judged
+FROM checked
 GROUP BY ALL
 HAVING n_readings >= 10 AND n_spikes > 0

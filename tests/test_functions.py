@@ -31,7 +31,7 @@ def test_correlation_with_a_constant_is_null_even_across_partitions(spark):
     assert rows.agg(pearson("x", "constant"), pearson("x", -F.col("x"))).first() == (None, pytest.approx(-1))
 
 
-def test_constancy_is_judged_on_complete_pairs_only(spark):
+def test_constancy_is_decided_on_complete_pairs_only(spark):
     rows = frame(spark, [(1.0, 0.7), (2.0, 0.7), (3.0, 0.7), (None, 9.0)], x="double", y="double")
     assert rows.agg(pearson("x", "y")).first()[0] is None
 
