@@ -1,6 +1,7 @@
 """Questions about paths, and small records kept beside tables, on any file system that Hadoop can reach."""
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -57,28 +58,31 @@ def require_outside(spark: SparkSession, source: str, target: str) -> None:
         raise InvalidRequestError(f"{target} is or contains {source}; choose separate folders")
 
 
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Store a small file."""
+    filesystem, path = locate(spark, uri)
+    with closing(filesystem.create(path, True)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, uri: str) -> bytes:
+    """Load a small file."""
+    filesystem, path = locate(spark, uri)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_record(spark: SparkSession, uri: str, record: Any) -> None:
     """Store a small JSON document."""
-    filesystem, path = locate(spark, uri)
-    stream = filesystem.create(path, True)
-    try:
-        stream.write(json.dumps(record).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, uri, json.dumps(record).encode())
 
 
 def read_record(spark: SparkSession, uri: str) -> Any:
     """Load a small JSON document; ``None`` if it is absent or its writing was cut short."""
-    filesystem, path = locate(spark, uri)
-    if not filesystem.exists(path):
-        return None
-    stream = filesystem.open(path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, uri)) if exists(spark, uri) else None
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
 
 
 def _hadoop_path(spark: SparkSession, uri: str):

@@ -30,7 +30,12 @@ def require_columns(frame: DataFrame, columns: Iterable[str], role: str) -> None
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table, after checking its columns, with the declared types."""
-    types, path = TABLE_TYPES[name], storage.child(data_dir, f"{name}.parquet")
+    return read_typed(spark, data_dir, name, TABLE_TYPES[name])
+
+
+def read_typed(spark: SparkSession, data_dir: str, name: str, types: dict[str, str]) -> DataFrame:
+    """Scan the columns that ``types`` names from any table of a data folder."""
+    path = storage.child(data_dir, f"{name}.parquet")
     try:
         table = spark.read.parquet(path)
     except AnalysisException as error:
