@@ -8,9 +8,9 @@ from airshed.jobs import backfill, build, merge, quarantine, refresh, repair, re
 from airshed.plans.dashboard import filters, insights, maps, rankings, summaries, trends
 from airshed.plans.history import exceedances, index_bands, series
 from airshed.plans.models import clusters, drift, levels, next_day, regression
-from airshed.plans.quality import feeds, headers, reliability, sensors, spikes
+from airshed.plans.quality import feeds, headers, provisional, reliability, sensors, spikes
 from airshed.plans.readings import estimates, humidity, matches, profiles
-from airshed.plans.spatial import borrowed_weather, hotspots, neighbours, surface
+from airshed.plans.spatial import borrowed_weather, hotspots, neighbours, surface, variogram
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -63,6 +63,7 @@ ANALYSES: dict[str, Analysis] = {
         feeds.match_loss_audit,
         feeds.late_arrival_profile,
         headers.csv_header_check,
+        provisional.provisional_day_differences,
         reliability.reporting_completeness,
         reliability.colocated_sensor_agreement,
         sensors.sensor_outages,
@@ -82,5 +83,6 @@ ANALYSES: dict[str, Analysis] = {
         hotspots.hotspot_regions,
         neighbours.neighbour_deviation,
         surface.pollution_surface,
+        variogram.pm2_5_variogram,
     )
 }

@@ -13,6 +13,7 @@ from airshed.catalog import ANALYSES
 from airshed.errors import AirshedError, InvalidRequestError
 from airshed.jobs.backfill import backfill_table
 from airshed.jobs.build import build_from_csv, build_from_readings, table_contents
+from airshed.jobs.compaction import compact_feed, store_contents
 from airshed.jobs.merge import merge_readings
 from airshed.jobs.publish import DEFAULT_PREFIX, build_and_publish, publish_table
 from airshed.jobs.quarantine import quarantine_lines
@@ -27,8 +28,8 @@ from airshed.schemas import FEEDS, POLLUTION
 from airshed.session import session_builder
 from airshed.sources import storage
 from airshed.sources.partitioned import daily_table
-from airshed.sources.raw_lines import count_source_files, headers_in_folder, lines_in_folder
-from airshed.sources.tables import read_feeds, read_pollution, read_weather, write_table
+from airshed.sources.raw_folder import count_source_files, headers_in_folder, lines_in_folder
+from airshed.sources.tables import read_arrivals, read_feeds, read_pollution, read_weather, write_table
 from airshed.streaming import alerts, csv_ingest, daily, distinct, latest_map, pairs, sessions
 from airshed.streaming.feeds import watch_feed
 from airshed.streaming.runtime import Deployment
@@ -53,6 +54,8 @@ _PATHS = {
     "target": "bucket or folder to publish to",
     "remote": "published daily table",
     "replica": "copy to keep in step",
+    "landing": "folder with one arrival_date= folder of readings per day",
+    "store": "readings by month",
     "checkpoint": "where the job keeps its progress",
 }
 
@@ -102,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--arrived-before", type=datetime.fromisoformat, help="leave later arrivals for next time")
     add("backfill", _backfill, "data", "table")
     add("repair", _repair, "table", "output")
+    add("compact", _compact, "landing", "store").add_argument("feed", choices=[feed.name for feed in FEEDS])
 
     report = add("report", _report, "table", "output")
     report.add_argument("--year", type=int, help="default: the first")
@@ -121,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(f"--{feed.name}", help=f"folder in which Parquet files of {feed.name} readings land")
     for command in (stream, add("ingest", _ingest, "input", "output", "checkpoint")):
         command.add_argument("--interval", help='such as "10 minutes"; default: process what is there and end')
+        command.add_argument("--buckets", type=int, default=Deployment.n_buckets, help="of history (%(default)s)")
     return parser
 
 
@@ -154,7 +159,7 @@ def _headers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Sort raw lines into typed readings and a quarantine."""
-    rejected = quarantine_lines(lines_in_folder(spark, options.input), options.output)
+    rejected = quarantine_lines(lines_in_folder(spark, options.input, numbered=True), options.output)
     return rejected.groupBy("family", "bad_column").count()
 
 
@@ -193,7 +198,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update a daily table with the readings that arrived since its last refresh."""
-    refresh_table(read_feeds(spark, options.data), options.table, options.arrived_before)
+    refresh_table(read_arrivals(spark, options.data), options.table, options.arrived_before)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -206,6 +211,13 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return repair_table(_stored_table(spark, options.table), options.output).groupBy("has_conflict").count()
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add a feed's newly landed files to its compact store of readings by month."""
+    (feed,) = (feed for feed in FEEDS if feed.name == options.feed)
+    compact_feed(spark, options.landing, options.store, feed)
+    return store_contents(spark, options.store, feed)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write every table of the dashboard page for one selection."""
     locations = None if options.locations is None else tuple(options.locations)
@@ -236,4 +248,4 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _deployment(options: argparse.Namespace) -> Deployment:
-    return Deployment(options.output, options.checkpoint, options.interval)
+    return Deployment(options.output, options.checkpoint, options.interval, options.buckets)

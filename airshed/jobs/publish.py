@@ -1,7 +1,7 @@
 """Publication of the daily table to shared storage."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.errors import CopyError, InvalidRequestError, MissingInputError
 from airshed.jobs.build import build_from_csv, table_contents
 from airshed.sources import storage
-from airshed.sources.partitioned import Partition, PartitionedTable, daily_table
+from airshed.sources.partitioned import PartitionedTable, daily_table
 
 log = logging.getLogger(__name__)
 
@@ -18,10 +18,19 @@ DEFAULT_PREFIX = "processed-data"
 
 
 def publish_table(spark: SparkSession, source: str, target: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Replace whatever lies under ``target/prefix`` with the daily table at ``source``, and return its scan."""
+    """Replace whatever lies under ``target/prefix`` with the daily table at ``source``, and return its scan.
+
+    A table that was built without rows is published as such; a folder in which none was built is refused.
+    """
     storage.require_folder(spark, source, "source table")
-    published = daily_table(spark, _published_path(target, prefix))
-    copy_table(daily_table(spark, source), published)
+    table, published = daily_table(spark, source), daily_table(spark, _published_path(target, prefix))
+    storage.require_outside(spark, published.path, source)
+    folders = table.folder_digests().keys()
+    if not all(map(table.partition_in, folders)):
+        raise InvalidRequestError(f"{source} holds files outside year=/month= folders, so it is no daily table")
+    if not folders and not storage.exists(spark, storage.child(source, "_SUCCESS")):
+        raise MissingInputError(f"no table was built in {source}; {published.path} was left as it is")
+    copy_table(table, published, folders | published.folder_digests().keys())
     return published.read()
 
 
@@ -35,22 +44,26 @@ def build_and_publish(
 
 
 def copy_table(
-    source: PartitionedTable,
-    target: PartitionedTable,
-    months: Sequence[Partition] | None = None,
-    allow_empty: bool = True,
+    source: PartitionedTable, target: PartitionedTable, folders: Collection[str], allow_empty: bool = True
 ) -> None:
-    """Copy some months, or the whole table, on the executors, and check that both ends then hold as many rows.
+    """Make some ``folders`` of the target equal to the source's, and check that both then hold as many rows.
 
-    The source is counted first, from its file footers: one that cannot be read leaves the target as it was.
+    The executors copy every month aside before the first is swapped in, so a source that cannot be read in full leaves
+    the target as it was. Only then do months go that the source lacks.
     """
     storage.require_outside(source.spark, source.path, target.path)
     storage.require_outside(source.spark, target.path, source.path)
+    months = {source.partition_in(folder) for folder in folders}
     try:
-        n_source_rows = source.read().count()
+        sizes = {row[:-1]: row[-1] for row in source.read().groupBy(*source.partition_by).count().collect()}
+        n_source_rows = sum(sizes.values())
         if n_source_rows == 0 and not allow_empty:
             raise MissingInputError(f"{source.path} is empty; {target.path} was left as it is")
-        target.copy_from(source, months)
+        target.copy_from(source, sorted(months & sizes.keys()))
+        target.overwrite_with_no_rows(months - sizes.keys() - {None})
+        if None in months:
+            # Files outside the layout of months go only with the whole table. The source has just proved readable.
+            target.overwrite(source.read())
         n_target_rows = target.read().count()
     except (Py4JJavaError, PySparkException) as error:
         raise CopyError(f"could not copy {source.path} to {target.path}") from error

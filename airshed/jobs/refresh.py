@@ -1,63 +1,106 @@
-"""Incremental refresh of a daily table with new and late readings."""
+"""Incremental refresh of a daily table with new and late readings.
+
+For each feed the table records a mark, the latest arrival time that it includes, and how many rows had that time. A
+refresh reads the feeds from their marks on. The rows at a mark stay open, since their upload may have been loaded only
+in part. All earlier ones are in a log beside the table, where late readings find their partners.
+"""
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.functions.dates import wall_clock
-from airshed.operators.cleaning import is_complete
+from airshed.functions.dates import SECONDS_PER_DAY, wall_clock
+from airshed.operators.cleaning import is_complete, per_feed
+from airshed.operators.joins import attach
 from airshed.operators.matching import daily_means_with_counts
-from airshed.schemas import DAY_KEY
+from airshed.schemas import ARRIVAL_DATE, DAY_KEY, STACKED_TYPES
 from airshed.sources import storage
 from airshed.sources.partitioned import daily_table
-from airshed.sources.tables import read_feeds
+from airshed.sources.reading_log import ReadingLog
+from airshed.sources.tables import read_arrivals
 from airshed.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-_RECORD = "_current_to.json"
+_RECORDS, _READINGS = "_refreshes", "_readings"
+
+# Per feed: the latest arrival time in ISO form, and the number of rows that have it.
+Marks = dict[str, list]
 
 
 def current_to(spark: SparkSession, path: str) -> datetime | None:
     """The latest arrival time that the table at ``path`` includes; ``None`` before its first refresh."""
-    record = storage.read_record(spark, storage.child(path, _RECORD))
-    return datetime.fromisoformat(record["received_at"]) if record else None
+    _, marks = _progress(spark, path)
+    return max((datetime.fromisoformat(time) for time, _ in marks.values()), default=None)
 
 
 def refresh_table(readings: DataFrame, path: str, arrived_before: datetime | None = None) -> DataFrame:
     """Bring the table at ``path`` up to date with all stacked readings so far, and return its scan.
 
-    Only the dates that gained readings since the last refresh are computed again, from all their readings, so a
-    late one still finds partners that came earlier. Only the months of those dates are rewritten. Progress is
+    Only the locations' days that gained readings are computed again, and only their months are rewritten. Progress is
     recorded last, so an interrupted refresh is simply run again. Rows carry ``n_pairs``.
 
-    While uploads are still being loaded, pass an ``arrived_before`` up to which the feeds are complete.
+    Each feed must be loaded in order of arrival, but either may lag and an upload may come in parts. If the readings
+    have an ``arrival_date``, folders before the marks are not read.
     """
     spark = readings.sparkSession
-    table = daily_table(spark, path, n_pairs="bigint")
+    table, (n_refreshes, marks) = daily_table(spark, path, n_pairs="bigint"), _progress(spark, path)
     if arrived_before is not None:
         readings = readings.where(F.col("received_at") < wall_clock(arrived_before))
-    since = current_to(spark, path)
-    arrivals = readings if since is None else readings.where(F.col("received_at") > wall_clock(since))
+    if ARRIVAL_DATE in readings.columns:
+        readings = readings.where(F.coalesce(F.col(ARRIVAL_DATE) >= F.to_date(_mark(marks)), F.lit(True)))
+    arrivals = readings.where(F.col("received_at") >= _mark(marks)).select(*STACKED_TYPES, "received_at")
+    arrivals = materialize(arrivals, "arrivals")
 
-    reading_date = F.to_date("timestamp")
-    dates, latest = arrivals.agg(F.collect_set(F.when(is_complete(), reading_date)), F.max("received_at")).first()
-    if dates:
-        affected = readings.where(reading_date.isin(dates) & (F.col("received_at") <= wall_clock(latest)))
+    new_marks, unchanged = _advance(arrivals, marks)
+    if new_marks != marks:
+        usable = arrivals.where(is_complete()).withColumn("date", F.to_date("timestamp"))
+        news = usable.where((F.col("received_at") > _mark(marks)) | ~F.col("feed").isin(unchanged))
+        history = ReadingLog(spark, storage.child(path, _READINGS), STACKED_TYPES, "location")
+        history.write(usable.where(F.col("received_at") < _mark(new_marks)), n_refreshes)
+        affected = (
+            attach(usable, news.select("location", "date").distinct(), ["location", "date"], "left_semi")
+            .select(*STACKED_TYPES)
+            .union(history.earlier(news, n_refreshes, SECONDS_PER_DAY).select(*STACKED_TYPES))
+        )
         table.upsert(daily_means_with_counts(affected), DAY_KEY)
-    if latest is not None:
-        storage.write_record(spark, storage.child(path, _RECORD), {"received_at": latest.isoformat()})
-    log.info("%d dates of %s gained readings; it is current to %s", len(dates), path, latest or since)
+        storage.write_record(spark, _record_path(path, n_refreshes), {"n_refreshes": n_refreshes + 1, "marks": new_marks})
+    log.info("%s is current to %s", path, {feed: time for feed, (time, _) in new_marks.items()})
     return table.read()
 
 
+def _record_path(path: str, number: int) -> str:
+    """Refreshes take turns with two records, so one that is cut short leaves the other."""
+    return storage.child(path, _RECORDS, f"{number % 2}.json")
+
+
+def _progress(spark: SparkSession, path: str) -> tuple[int, Marks]:
+    records = filter(None, (storage.read_record(spark, _record_path(path, number)) for number in range(2)))
+    return max(((record["n_refreshes"], record["marks"]) for record in records), default=(0, {}))
+
+
+def _mark(marks: Marks) -> Column:
+    """The mark of a stacked row's feed; the beginning of time if it has none."""
+    times = {feed: datetime.fromisoformat(time) for feed, (time, _) in marks.items()}
+    return per_feed(lambda feed: wall_clock(times.get(feed.name, datetime.min)))
+
+
+def _advance(arrivals: DataFrame, marks: Marks) -> tuple[Marks, list[str]]:
+    """The marks after these arrivals, and the feeds that have gained no row at their old mark."""
+    at_old_mark = F.max(F.when(F.col("received_at") == _mark(marks), F.col("count")))
+    uploads = arrivals.groupBy("feed", "received_at").count()
+    feeds = uploads.groupBy("feed").agg(F.max(F.struct("received_at", "count")), at_old_mark).collect()
+    latest = {feed: [time.isoformat(), n_rows] for feed, (time, n_rows), _ in feeds}
+    return marks | latest, [feed for feed, _, n_rows in feeds if feed in marks and n_rows == marks[feed][1]]
+
+
 def daily_table_late_refresh(
     spark: SparkSession, data_dir: str, first_build_at: datetime = datetime(2024, 2, 1)
 ) -> DataFrame:
     """A daily table built as of ``first_build_at`` and then refreshed, showing the pairs that came afterwards."""
-    readings, path = read_feeds(spark, data_dir), scratch_folder(spark, "daily")
+    readings, path = read_arrivals(spark, data_dir), scratch_folder(spark, "daily")
     first_build = refresh_table(readings, path, arrived_before=first_build_at)
     before = materialize(first_build.select(*DAY_KEY, F.col("n_pairs").alias("n_pairs_before")), "first-build")
     return refresh_table(readings, path).join(before, list(DAY_KEY), "left").fillna({"n_pairs_before": 0})

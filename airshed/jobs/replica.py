@@ -5,7 +5,6 @@ is copied again if the remote's files, or the replica's own, are no longer the o
 """
 
 import logging
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,31 +14,28 @@ from airshed.functions.numeric import present
 from airshed.jobs.publish import copy_table
 from airshed.schemas import PERIOD
 from airshed.sources import storage
-from airshed.sources.partitioned import Partition, daily_table
+from airshed.sources.partitioned import daily_table
 
 log = logging.getLogger(__name__)
 
 _RECORD = "_last_sync.json"
-_MONTH_FOLDER = re.compile(r"year=(\d+)/month=(\d+)/")
 
 
 def sync_replica(spark: SparkSession, remote: str, replica: str) -> DataFrame:
     """Bring ``replica`` in step with ``remote`` and return its scan. A missing or empty remote is an error."""
     storage.require_folder(spark, remote, "remote table")
     source, target = daily_table(spark, remote), daily_table(spark, replica)
-    remote_now, replica_now = _folder_digests(spark, remote), _folder_digests(spark, replica)
-    months = {folder: month for folder in remote_now if (month := _month_of(folder))}
-    if not months:
-        raise MissingInputError(f"the remote table {remote} is empty; the replica was left as it is")
-
+    remote_now, replica_now = source.folder_digests(), target.folder_digests()
+    months = set(filter(source.partition_in, remote_now))
     record_path = storage.child(replica, _RECORD)
     noted = storage.read_record(spark, record_path) or {}
-    stale = [folder for folder in months if noted.get(folder) != [remote_now[folder], replica_now.get(folder)]]
-    has_leftovers = not replica_now.keys() <= months.keys()
-    if stale or has_leftovers:
-        anew = has_leftovers or len(stale) == len(months)
-        copy_table(source, target, None if anew else [months[folder] for folder in stale], allow_empty=False)
-        replica_now = _folder_digests(spark, replica)
+    stale = {folder for folder in months if noted.get(folder) != [remote_now[folder], replica_now.get(folder)]}
+    leftovers = replica_now.keys() - months
+    if not months:
+        raise MissingInputError(f"the remote table {remote} is empty; the replica was left as it is")
+    if stale or leftovers:
+        copy_table(source, target, stale | leftovers, allow_empty=False)
+        replica_now = target.folder_digests()
         storage.write_record(spark, record_path, {f: [remote_now[f], replica_now.get(f)] for f in months})
     log.info("%d of %d months of %s were out of date", len(stale), len(months), replica)
     return target.read()
@@ -55,21 +51,3 @@ def replica_contents(daily: DataFrame) -> DataFrame:
         F.avg(present("avg_pm2_5")).alias("mean_pm2_5"),
     )
     return months.orderBy(*PERIOD)
-
-
-def _month_of(folder: str) -> Partition | None:
-    match = _MONTH_FOLDER.fullmatch(folder)
-    return tuple(map(int, match.groups())) if match else None
-
-
-def _folder_digests(spark: SparkSession, table: str) -> dict[str, int]:
-    """One number per folder that holds data files, from the listing alone."""
-    if not storage.is_folder(spark, table):
-        return {}
-    root = storage.encoded_uri(spark, table) + "/"
-    name = F.substr("_metadata.file_path", F.lit(len(root) + 1))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table)
-    digests = files.groupBy(F.regexp_replace(name, "[^/]+$", "")).agg(
-        F.bit_xor(F.xxhash64(name, "length", "modificationTime"))
-    )
-    return dict(digests.collect())

@@ -1,14 +1,6 @@
-"""Running array code over the rows of a DataFrame, a few megabytes at a time.
+"""Adding the results of a kernel (see ``airshed.operators.batches``) to the rows that it was given."""
 
-A *kernel* takes one Arrow array per input column and returns a dictionary of Arrow arrays, numpy arrays or lists.
-Batches are cut by bytes and never inside a row, so a task's memory follows its longest text, not its partition.
-"""
-
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from pathlib import Path
-from weakref import WeakSet
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import airshed
 from airshed.llm.columns import columns_except
-from airshed.sources import storage
-from airshed.workspace import scratch_folder
-
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
-
-Kernel = Callable[..., Mapping[str, object]]
-
-_contexts_with_package = WeakSet()
+from airshed.operators.batches import Kernel, prepare_workers, record_batch
 
 
 def annotate(rows: DataFrame, kernel: Kernel, inputs: Sequence[Column | str], schema: str) -> DataFrame:
@@ -35,29 +18,18 @@ def annotate(rows: DataFrame, kernel: Kernel, inputs: Sequence[Column | str], sc
 
     Only ``inputs`` travel to Python.
     """
-    _prepare_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def annotations(*columns: pa.Array) -> pa.Array:
-        return _record_batch(kernel(*columns), layout).to_struct_array()
+        return record_batch(kernel(*columns), layout).to_struct_array()
 
     # Unpacking through a generator keeps the optimiser from repeating the call in a later filter.
     added = F.inline(F.array(F.arrow_udf(annotations, fields)(*inputs)))
     return rows.select(*columns_except(rows, fields.names), added)
 
 
-def derive(rows: DataFrame, kernel: Kernel, inputs: Sequence[Column | str], schema: str) -> DataFrame:
-    """A table of however many rows ``kernel`` makes of each batch, such as its partial counts."""
-    _prepare_workers(rows.sparkSession)
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-
-    def derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(kernel(*batch.columns), layout) for batch in batches)
-
-    return rows.select(*inputs).toDF(*(f"input_{i}" for i in range(len(inputs)))).mapInArrow(derived, schema)
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table that lives in the plan, so that reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -70,28 +42,3 @@ def nested(bounds: np.ndarray, values: np.ndarray | pa.Array | Mapping[str, obje
     if isinstance(values, Mapping):
         values = pa.record_batch(dict(values)).to_struct_array()
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def _record_batch(columns: Mapping[str, object], layout: pa.Schema) -> pa.RecordBatch:
-    def typed(values, kind: pa.DataType) -> pa.Array:
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-    return pa.record_batch([typed(columns[field.name], field.type) for field in layout], schema=layout)
-
-
-def _prepare_workers(spark: SparkSession) -> None:
-    """Bound the size of a batch unless the session has done so, and send this package to the executors once."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    if spark.sparkContext in _contexts_with_package:
-        return
-    package, content = Path(airshed.__file__).parent, io.BytesIO()
-    # A package that was imported from an archive came with --py-files, and the executors have it already.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.write(module, module.relative_to(package.parent))
-        uri = storage.child(scratch_folder(spark, "code"), "airshed-modules.zip")
-        storage.write_bytes(spark, uri, content.getvalue())
-        spark.sparkContext.addPyFile(uri)
-    _contexts_with_package.add(spark.sparkContext)

@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import annotate, derive, nested
+from airshed.llm.batches import annotate, nested
 from airshed.llm.chain_crf import LinearFeatures, fit_chain, viterbi
 from airshed.llm.columns import whole_text
 from airshed.llm.learning import matrix_of, sample_of
 from airshed.llm.line_features import FEATURES, Lines, rule_labels
 from airshed.llm.words import bounds_of, split_groups
+from airshed.operators.batches import derive
 
 _PASSAGE_LINES = 32
 _FIGURES = (

@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError
-from airshed.llm.batches import annotate, derive, local_table, nested
+from airshed.llm.batches import annotate, local_table, nested
 from airshed.llm.columns import whole_text
 from airshed.llm.context_tree import ROOT, ContextTree, Tokens
 from airshed.llm.words import places_in, reduce_groups
+from airshed.operators.batches import derive
 from airshed.operators.joins import broadcast_if_small
 from airshed.workspace import materialize
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import annotate, derive, nested
+from airshed.llm.batches import annotate, nested
 from airshed.llm.columns import whole_text
 from airshed.llm.words import ALPHANUMERIC, Words, reduce_groups, scramble
+from airshed.operators.batches import derive
 
 SPANS = "array<struct<start:bigint, end:bigint>>"
 

@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import annotate, derive, nested
+from airshed.llm.batches import annotate, nested
 from airshed.llm.chain_crf import LinearFeatures, fit_chain, marginals
 from airshed.llm.columns import whole_text
 from airshed.llm.learning import Logistic, matrix_of, sample_of, sigmoid
 from airshed.llm.toxic_cues import SPANS, STEM_BYTES, form_keys
 from airshed.llm.words import ALPHANUMERIC, Words, bounds_of, owners_of, reduce_groups, split_groups
+from airshed.operators.batches import derive
 from airshed.workspace import materialize
 
 _PASSAGE_WORDS = 16

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError
-from airshed.llm.batches import derive, local_table
+from airshed.llm.batches import local_table
+from airshed.operators.batches import derive
 from airshed.operators.joins import attach, broadcast_if_small
 from airshed.workspace import materialize
 

@@ -13,12 +13,14 @@ MAX_ROWS_IN_TASK = 200_000
 Step = Callable[[DataFrame], DataFrame]
 
 
-def route_by_group_size(rows: DataFrame, keys: Sequence[str], in_task: Step, across_tasks: Step) -> DataFrame:
+def route_by_group_size(
+    rows: DataFrame, keys: Sequence[str], in_task: Step, across_tasks: Step, max_rows: int | None = None
+) -> DataFrame:
     """Count the groups' rows now, then plan ``in_task`` for those that fit and ``across_tasks`` for the rest.
 
     The count reads few columns and is combined before its shuffle. ``keys`` must not be null.
     """
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_IN_TASK).select(*keys)
+    oversized = rows.groupBy(*keys).count().where(F.col("count") > (max_rows or MAX_ROWS_IN_TASK)).select(*keys)
     oversized = materialize(oversized, "oversized-groups")
     n_oversized = oversized.count()
     if n_oversized == 0:

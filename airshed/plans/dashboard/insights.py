@@ -13,15 +13,18 @@ WEATHER_THRESHOLD = -0.2
 
 def key_facts(daily: DataFrame) -> DataFrame:
     """One row with the extreme months and locations and the weather correlations; none without any PM2.5."""
-    parts = (
-        _pm2_5_by(daily, "month").agg(*_extremes("month", "highest_month", "lowest_month")),
-        _pm2_5_by(daily, "location").agg(*_extremes("location", "worst_location", "best_location")),
-        without_nan(daily).agg(*_weather_correlations()),
+    scopes = (
+        without_nan(daily)
+        .groupingSets([["month"], ["location"], []], "month", "location")
+        .agg(F.avg("avg_pm2_5").alias("pm2_5"), *_weather_correlations())
+        .withColumns({f"{key}_pm2_5": F.when(F.col(key).isNotNull(), F.col("pm2_5")) for key in ("month", "location")})
+    )
+    is_overall = F.col("month").isNull() & F.col("location").isNull()
+    facts = scopes.agg(
+        *_extremes("month", "highest_month", "lowest_month", "month_pm2_5"),
+        *_extremes("location", "worst_location", "best_location", "location_pm2_5"),
+        *(F.max(F.when(is_overall, F.col(r))).alias(r) for r in ("r_temperature", "r_humidity")),
     )
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    facts = stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
     return facts.where(F.col("highest_month").isNotNull())
 
 
@@ -89,8 +92,8 @@ def _pm2_5_by(daily: DataFrame, *keys: str) -> DataFrame:
     return group_values(daily, keys, "avg_pm2_5", "pm2_5")
 
 
-def _extremes(key: str, highest: str, lowest: str) -> list[Column]:
-    return [key_of_highest(key, "pm2_5").alias(highest), key_of_lowest(key, "pm2_5").alias(lowest)]
+def _extremes(key: str, highest: str, lowest: str, value: str = "pm2_5") -> list[Column]:
+    return [key_of_highest(key, value).alias(highest), key_of_lowest(key, value).alias(lowest)]
 
 
 def _weather_correlations() -> list[Column]:

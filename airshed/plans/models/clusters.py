@@ -1,5 +1,7 @@
 """Groups of locations with a similar PM2.5 pattern through the year."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from airshed.functions.numeric import present
 from airshed.sources.tables import read_archive
 from airshed.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 QUARTERS = ("q1", "q2", "q3", "q4")
 
 _MAX_STARTS = 8
@@ -55,7 +59,14 @@ def _fit(points: DataFrame, n_clusters: int, total_squares: float, seed: int) ->
         if n_empty == 0 and model.summary.trainingCost <= _MAX_UNEXPLAINED_SHARE * total_squares:
             return model
         attempts.append((n_empty, model.summary.trainingCost, start, model))
-    return min(attempts)[-1]
+    n_empty, cost, _, model = min(attempts)
+    log.warning(
+        "the best of %d starts leaves %d clusters empty and %.0f%% of the spread unexplained",
+        _MAX_STARTS,
+        n_empty,
+        100 * cost / total_squares,
+    )
+    return model
 
 
 def seasonal_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Dust sensors that slowly lose sensitivity, as a soiled lens or a tiring fan makes them do.
 
-Weather and smog act on a whole neighbourhood, so they cancel in the ratio of a station to its neighbours'
-median. The logarithm of that ratio is fitted with a yearly cycle (the location's own seasons) and a line that
-is flat until some onset and slopes afterwards. Every fourth week is tried as the onset; the best fit wins.
+Weather and smog act on a whole neighbourhood, so they cancel in the ratio of a station to the median of the stations
+around its grid cell. The logarithm of that ratio is fitted with a yearly cycle (the location's own seasons) and a line
+that is flat until some onset and slopes afterwards. Every fourth week is tried as the onset; the best fit wins.
 """
 
 from dataclasses import dataclass
@@ -11,93 +11,99 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import DAYS_PER_YEAR, annual_cycle
+from airshed.functions.geo import Grid
 from airshed.functions.numeric import present
 from airshed.operators.joins import attach
 from airshed.operators.least_squares import fit_least_squares
-from airshed.plans.spatial.neighbours import compare_with_neighbours
+from airshed.operators.proximity import with_cells_in_reach
+from airshed.schemas import DAY_KEY
 from airshed.sources.tables import read_archive
+from airshed.workspace import materialize
 
 _ONSET_STEP_DAYS = 28
 _N_PARAMETERS = 5
 _MIN_NOISE = 1e-6
+# The sketch returns the two middle values of an even count for these quantiles.
+_MIDDLE_QUANTILES = (0.5, 0.500001)
 
 
 @dataclass(frozen=True)
 class DriftCriteria:
-    """What it takes to be reported. The defaults lie above the slow real changes of a location's air."""
+    """What it takes to count as drifting. The defaults lie above the slow real changes of a location's air."""
 
     min_loss: float = 1 / 3
     min_annual_loss: float = 0.25
     min_score: float = 5.0
     min_drift_days: int = 120
-    min_history_days: int = 450
-    min_weeks: int = 26
 
 
 def detect_drift(daily: DataFrame, criteria: DriftCriteria = DriftCriteria(), radius_km: float = 5.0) -> DataFrame:
-    """One row per drifting location.
+    """One row for every location, with a ``status`` and, wherever a fit is determined, its figures.
+
+    The status is ``drifting`` or ``steady``; ``inconclusive`` if the loss is large enough but too brief or too
+    uncertain; or says why there is no fit: ``no_values``, ``no_neighbours`` or ``too_few_weeks``.
 
     ``drift_start`` is the estimated onset. ``annual_loss`` is the share of sensitivity lost per year since, and
-    ``sensitivity_loss`` the share lost in all by ``last_date``. ``score`` is the slope in standard errors, and
-    ``n_weeks`` the number of weeks in which the location could be compared with neighbours.
+    ``sensitivity_loss`` the share lost in all by ``last_date``; a gain is negative. ``score`` is the slope in standard
+    errors, and ``n_weeks`` the number of weeks in which the location could be compared with neighbours.
     """
-    fits = _fit_onsets(_weekly_ratios(daily, radius_km), criteria)
-    is_baseline = F.col("onset") == F.col("last_day")
-    best = (
-        fits.where(F.col("rmse").isNotNull())
-        .groupBy("location", "last_day", "n_rows")
-        .agg(
-            F.max(F.when(is_baseline, F.col("rmse"))).alias("baseline_rmse"),
-            F.min(F.when(~is_baseline, F.struct("rmse", "onset", "coef_years_adrift"))).alias("best"),
-        )
-    )
-    slope, rmse = F.col("best.coef_years_adrift"), F.col("best.rmse")
-    explained = (F.col("n_rows") - _N_PARAMETERS) * (F.pow("baseline_rmse", 2) - F.pow(rmse, 2))
-    return best.select(
-        "location",
-        F.date_from_unix_date("best.onset").alias("drift_start"),
-        F.date_from_unix_date("last_day").alias("last_date"),
-        (-F.expm1(slope)).alias("annual_loss"),
-        (-F.expm1(slope * (F.col("last_day") - F.col("best.onset")) / DAYS_PER_YEAR)).alias("sensitivity_loss"),
-        (F.sqrt(F.greatest(explained, F.lit(0.0))) / F.greatest(rmse, F.lit(_MIN_NOISE))).alias("score"),
-        F.col("n_rows").alias("n_weeks"),
-    ).where(
-        (F.col("sensitivity_loss") >= criteria.min_loss)
-        & (F.col("annual_loss") >= criteria.min_annual_loss)
-        & (F.col("score") >= criteria.min_score)
+    stations = daily.groupBy(*DAY_KEY).agg(F.avg(F.log(present("avg_pm2_5"))).alias("log_value"))
+    stations = materialize(stations, "station-days")
+    locations = stations.groupBy("location").agg(F.avg("log_value").alias("level"))
+    weeks = _weekly_ratios(attach(stations, locations, ["location"]), radius_km)
+    fits = _best_fits(_fit_onsets(weeks, criteria.min_drift_days))
+
+    is_large = (F.col("sensitivity_loss") >= criteria.min_loss) & (F.col("annual_loss") >= criteria.min_annual_loss)
+    is_sure = (F.col("score") >= criteria.min_score) & (F.datediff("last_date", "drift_start") >= criteria.min_drift_days)
+    status = (
+        F.when(F.col("level").isNull(), "no_values")
+        .when(F.col("n_weeks") == 0, "no_neighbours")
+        .when(F.col("score").isNull(), "too_few_weeks")
+        .when(~is_large, "steady")
+        .when(is_sure, "drifting")
+        .otherwise("inconclusive")
     )
+    examined = locations.join(fits, "location", "left").fillna({"n_weeks": 0})
+    return examined.select("location", status.alias("status"), *fits.columns[1:])
+
 
+def _weekly_ratios(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Stations are first divided by their own level, or the median would jump as neighbours come and go.
 
-def _weekly_ratios(daily: DataFrame, radius_km: float) -> DataFrame:
-    """Stations are first divided by their own level, or the median would jump as neighbours come and go."""
-    positive = daily.where(present("avg_pm2_5") > 0)
-    levels = positive.groupBy("location").agg(F.exp(F.avg(F.log("avg_pm2_5"))).alias("level"))
-    relative = attach(positive, levels, ["location"]).withColumn("avg_pm2_5", F.col("avg_pm2_5") / F.col("level"))
+    The median comes from a sketch that is combined before the shuffle, so the work is linear in the stations.
+    """
+    grid = Grid(2 * radius_km)
+    relative = stations.withColumn("relative", F.col("log_value") - F.col("level")).dropna(subset="relative")
+    middles = F.percentile_approx("relative", list(_MIDDLE_QUANTILES))
+    references = (
+        with_cells_in_reach(relative, grid, radius_km, "cell")
+        .groupBy("date", "cell")
+        .agg(
+            ((middles[0] + middles[1]) / 2).alias("reference"),
+            F.count("*").alias("n_stations"),
+            (F.min("location") < F.max("location")).alias("has_several"),
+        )
+        .where("has_several")
+    )
+    # The median of two lies halfway between a station and its only neighbour.
+    log_ratio = (F.col("relative") - F.col("reference")) * F.when(F.col("n_stations") == 2, 2).otherwise(1)
     return (
-        compare_with_neighbours(relative, radius_km)
+        attach(relative.withColumn("cell", grid.cell("lat", "lon")), references, ["date", "cell"])
         .withColumn("day", F.unix_date("date"))
         .groupBy("location", F.floor(F.col("day") / 7).alias("week"))
-        .agg(F.max("day").alias("day"), F.avg(F.log("pm2_5") - F.log("neighbour_median")).alias("log_ratio"))
+        .agg(F.max("day").alias("day"), F.avg(log_ratio).alias("log_ratio"))
     )
 
 
-def _fit_onsets(weeks: DataFrame, criteria: DriftCriteria) -> DataFrame:
+def _fit_onsets(weeks: DataFrame, min_drift_days: int) -> DataFrame:
     """One fit per location and candidate onset. An onset on the last day is the baseline without drift."""
     history = Window.partitionBy("location")
     first_day, last_day = F.col("first_day"), F.col("last_day")
-    latest_onset = F.greatest(first_day, last_day - criteria.min_drift_days)
+    latest_onset = F.greatest(first_day, last_day - min_drift_days)
     onsets = F.array_union(F.sequence(first_day, latest_onset, F.lit(_ONSET_STEP_DAYS)), F.array(last_day))
     seasons = annual_cycle(F.date_from_unix_date("day"))
     candidates = (
-        weeks.withColumns(
-            {
-                "first_day": F.min("day").over(history),
-                "last_day": F.max("day").over(history),
-                "n_weeks": F.count("*").over(history),
-                **seasons,
-            }
-        )
-        .where((F.col("n_weeks") >= criteria.min_weeks) & (last_day - first_day >= criteria.min_history_days))
+        weeks.withColumns({"first_day": F.min("day").over(history), "last_day": F.max("day").over(history), **seasons})
         .withColumn("onset", F.explode(onsets))
         .withColumn("years_adrift", F.greatest(F.col("day") - F.col("onset"), F.lit(0)) / DAYS_PER_YEAR)
     )
@@ -110,6 +116,27 @@ def _fit_onsets(weeks: DataFrame, criteria: DriftCriteria) -> DataFrame:
     )
 
 
+def _best_fits(fits: DataFrame) -> DataFrame:
+    """Each location's best onset against its baseline. The figures are null unless weeks outnumber parameters."""
+    is_baseline = F.col("onset") == F.col("last_day")
+    is_candidate = ~is_baseline & F.col("rmse").isNotNull() & (F.col("n_rows") > _N_PARAMETERS)
+    best = fits.groupBy("location", "last_day", "n_rows").agg(
+        F.max(F.when(is_baseline, F.col("rmse"))).alias("baseline_rmse"),
+        F.min(F.when(is_candidate, F.struct("rmse", "onset", "coef_years_adrift"))).alias("best"),
+    )
+    slope, rmse = F.col("best.coef_years_adrift"), F.col("best.rmse")
+    explained = (F.col("n_rows") - _N_PARAMETERS) * (F.pow("baseline_rmse", 2) - F.pow(rmse, 2))
+    return best.select(
+        "location",
+        F.date_from_unix_date("best.onset").alias("drift_start"),
+        F.date_from_unix_date("last_day").alias("last_date"),
+        (-F.expm1(slope)).alias("annual_loss"),
+        (-F.expm1(slope * (F.col("last_day") - F.col("best.onset")) / DAYS_PER_YEAR)).alias("sensitivity_loss"),
+        (F.sqrt(F.abs(explained)) / F.greatest(rmse, F.lit(_MIN_NOISE))).alias("score"),
+        F.col("n_rows").alias("n_weeks"),
+    )
+
+
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations whose dust sensor slowly loses sensitivity against its neighbours, since when and by how much."""
+    """Whether each location's dust sensor slowly loses sensitivity against its neighbours, since when and how much."""
     return detect_drift(read_archive(spark, data_dir))

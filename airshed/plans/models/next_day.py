@@ -5,6 +5,7 @@ and date with a day value on that date (``actual``) and the day before (``previo
 the calendar and from the location's own earlier days, never from the day itself.
 """
 
+import logging
 import math
 from datetime import date
 
@@ -21,13 +22,14 @@ from airshed.schemas import PM10_DAILY_LIMIT, WEATHER_METRICS
 from airshed.sources.tables import read_archive
 from airshed.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SPLIT = date(2023, 1, 1)
 
 # How far each weather metric may depart from the location's usual value; more than that is a sensor fault.
 _MAX_ANOMALY = {"avg_temperature": 30.0, "avg_humidity": 50.0, "avg_pressure": 4_000.0}
 # Neither dust channel reads higher than this, in µg/m³.
 _MAX_FORECAST = 2_000.0
-_MIN_TRAINING_CASES = 50
 _PENALTY = 1e-3
 
 
@@ -67,7 +69,7 @@ def next_day_cases(daily: DataFrame, metric: str) -> DataFrame:
 def forecast_next_day(daily: DataFrame, metric: str = "avg_pm2_5", split: date = DEFAULT_SPLIT) -> DataFrame:
     """A ``forecast`` for every case from ``split`` on, by a linear model of the logarithm of the day value.
 
-    With too little history to learn from, the forecast is the previous day's value.
+    Where no fit exists, since history has no case or only one value, the forecast is the previous day's value.
     """
     past, future = _split_cases(daily, metric, split, label=_on_log_scale(F.col("actual")))
     forecast = F.col("previous")
@@ -107,7 +109,9 @@ def _split_cases(daily: DataFrame, metric: str, split: date, label: Column) -> t
 
 def _can_learn_from(cases: DataFrame) -> bool:
     n_cases, lowest, highest = cases.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    return n_cases >= _MIN_TRAINING_CASES and lowest < highest
+    if lowest == highest:
+        log.warning("no model fits %d training cases without two outcomes; the previous day is used instead", n_cases)
+    return lowest != highest
 
 
 def next_day_pm2_5_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

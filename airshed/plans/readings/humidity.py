@@ -19,6 +19,7 @@ DEFAULT_KAPPA = 0.4
 _PARTICLE_DENSITY = 1.65
 # The growth factor diverges at saturation, where a humidity sensor is least exact.
 _MAX_HUMIDITY = 95.0
+_SATURATED = 100.0
 
 
 def dry_share(humidity: Column, kappa: float = DEFAULT_KAPPA) -> Column:
@@ -28,7 +29,12 @@ def dry_share(humidity: Column, kappa: float = DEFAULT_KAPPA) -> Column:
 
 
 def correct_for_humidity(readings: DataFrame, kappa: float = DEFAULT_KAPPA) -> DataFrame:
-    """Daily means over the pairs in stacked readings, as measured and with each pair dried by its own humidity."""
+    """Daily means over the pairs in stacked readings, as measured and with each pair dried by its own humidity.
+
+    ``saturated_share`` is the share of pairs at 100% humidity. Where it is near 1 day after day, the hygrometer is
+    broken and the dried means are far too low.
+    """
+    saturated = F.count_if(F.col("humidity") >= _SATURATED).alias("n_saturated")
     shares = F.sum(F.when(is_from(WEATHER), dry_share(F.col("humidity"), kappa))).alias("dry_shares")
     n_pairs = F.sum(F.col("n_pollution") * F.col("n_weather"))
     means = (
@@ -36,7 +42,9 @@ def correct_for_humidity(readings: DataFrame, kappa: float = DEFAULT_KAPPA) -> D
         for prefix, weight in (("avg", "n_weather"), ("dry", "dry_shares"))
         for measure in POLLUTION.measures
     )
-    return tally_matches(readings, shares).groupBy(*DAY_KEY).agg(n_pairs.alias("n_pairs"), *means)
+    saturated_share = (F.sum(F.col("n_pollution") * F.col("n_saturated")) / n_pairs).alias("saturated_share")
+    days = tally_matches(readings, shares, saturated).groupBy(*DAY_KEY)
+    return days.agg(n_pairs.alias("n_pairs"), *means, saturated_share)
 
 
 def humidity_corrected_daily(spark: SparkSession, data_dir: str) -> DataFrame:

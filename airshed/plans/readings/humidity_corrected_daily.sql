@@ -13,6 +13,7 @@ WITH pollution AS (
     FROM pollution JOIN weather USING (timestamp, location, lat, lon, date)
 )
 SELECT location, lat, lon, date, count(*) AS n_pairs, avg(pm10) AS avg_pm10, avg(pm2_5) AS avg_pm2_5,
-       avg(pm10 / growth) AS dry_pm10, avg(pm2_5 / growth) AS dry_pm2_5
+       avg(pm10 / growth) AS dry_pm10, avg(pm2_5 / growth) AS dry_pm2_5,
+       avg(CAST(humidity >= 100 AS INT)) AS saturated_share
 FROM pairs
 GROUP BY ALL

@@ -1,9 +1,9 @@
 """Each station's daily PM2.5 against the exact median of its neighbours, without a row per pair of stations.
 
-The stations in reach of a grid cell are sorted by value and packed into arrays of bounded size: one for an
-ordinary neighbourhood, several for a crowded one. A viewpoint filters those arrays by distance and reads the
-middle values off by rank. All stations at one position share a viewpoint and take their own value out of the
-result afterwards. Only a location with several positions on one day needs viewpoints of its own.
+The stations in reach of a grid cell are packed into arrays of bounded size. A viewpoint, which is a site on a date,
+filters a pack by distance and reads the middle values off by rank; its stations take their own value out afterwards.
+An ordinary neighbourhood is one pack. A crowded one is cut into packs by value: viewpoints first count what they see
+in each, and then return to those that hold the middle ranks. What a viewpoint sees never leaves its task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,83 +11,98 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import Grid, direction, is_within
 from airshed.operators.joins import attach
-from airshed.operators.metric_means import group_values
+from airshed.operators.ordering import with_running_total
 from airshed.operators.proximity import with_cells_in_reach
+from airshed.operators.skew import route_by_group_size
+from airshed.plans.spatial.stations import SITE, station_days
 from airshed.schemas import DAY_KEY
 from airshed.sources.tables import read_archive
 from airshed.workspace import materialize
 
 NEIGHBOUR_RADIUS_KM = 3.0
-PACK_SIZE = 1_000
+PACK_SIZE = 2_000
 
 _AREA = ("date", "cell")
-# ``excluded`` is the location whose stations a viewpoint does not see; it has no meaning if ``is_shared``.
-_VIEWPOINT = ("date", "lat", "lon", "is_shared", "excluded")
+_VIEWPOINT = ("date", *SITE)
+# The values from the lower middle rank on: two for an even count, and one more in case the own value is among them.
+_N_MIDDLES = 3
 
 
 def compare_with_neighbours(daily: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """The station days that have other locations within ``radius_km``, and how far they are off their median."""
-    stations = materialize(_with_viewpoint(group_values(daily, DAY_KEY, "avg_pm2_5", "pm2_5")), "station-days")
-    middles = _middle_values(_visible_values(stations, radius_km))
+    grid = Grid(2 * radius_km)
+    stations = materialize(station_days(daily).withColumn("home", grid.cell("lat", "lon")), "station-days")
+    middles = route_by_group_size(
+        with_cells_in_reach(stations, grid, radius_km, "cell"),
+        _AREA,
+        lambda areas: _middles_of_one_pack(areas, radius_km),
+        lambda areas: _middles_of_many_packs(areas, radius_km),
+        PACK_SIZE,
+    )
 
     def neighbour(step: int) -> Column:
         """Where the own value is among those in view, every value from it upwards stands one rank too high."""
-        shifted = F.col("is_shared") & (F.col(f"middle_{step}") >= F.col("pm2_5"))
-        return F.when(shifted, F.col(f"middle_{step + 1}")).otherwise(F.col(f"middle_{step}"))
+        shifted = F.col("is_shared") & (F.get("middles", step) >= F.col("pm2_5"))
+        return F.get("middles", step + shifted.cast("int"))
 
     median = F.when(F.col("n_neighbours") % 2 == 1, neighbour(0)).otherwise((neighbour(0) + neighbour(1)) / 2)
     return (
-        attach(stations, middles, _VIEWPOINT)
+        attach(stations, middles.where(F.col("n_neighbours") > 0), _VIEWPOINT)
         .select(*DAY_KEY, "pm2_5", "n_neighbours", median.alias("neighbour_median"))
         .withColumn("deviation", F.col("pm2_5") - F.col("neighbour_median"))
     )
 
 
-def _with_viewpoint(stations: DataFrame) -> DataFrame:
-    moves = stations.groupBy("location", "date").agg(F.count("pm2_5").alias("n_positions")).where("n_positions > 1")
-    is_shared = F.col("n_positions").isNull()
-    return attach(stations, moves, ["location", "date"], "left").select(
-        *stations.columns,
-        is_shared.alias("is_shared"),
-        F.when(is_shared, 0).otherwise(F.col("location")).alias("excluded"),
+def _middles_of_one_pack(areas: DataFrame, radius_km: float) -> DataFrame:
+    views = _with_values(attach(_viewpoints(areas), _packs(areas, _AREA), _AREA), radius_km)
+    views = views.withColumn("n_neighbours", F.size("values") - F.col("is_shared").cast("bigint"))
+    middles = F.slice(F.sort_array("values"), _lower_middle() + 1, _N_MIDDLES)
+    return views.select(*_VIEWPOINT, "n_neighbours", middles.alias("middles"))
+
+
+def _middles_of_many_packs(areas: DataFrame, radius_km: float) -> DataFrame:
+    ranked = with_running_total(areas, _AREA, ["pm2_5", "location", "lat", "lon"], F.lit(1), "rank")
+    pack_key = (*_AREA, "pack")
+    packs = materialize(_packs(ranked.withColumn("pack", F.ceil(F.col("rank") / PACK_SIZE)), pack_key), "packs")
+    viewpoints = _viewpoints(areas)
+
+    in_order = Window.partitionBy(*_VIEWPOINT).orderBy("pack")
+    n_visible = F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    wanted = (
+        _with_values(attach(viewpoints, packs, _AREA), radius_km)
+        .select(*viewpoints.columns, "pack", F.size("values").alias("n"))
+        .where(F.col("n") > 0)
+        .withColumn("n_neighbours", n_visible - F.col("is_shared").cast("bigint"))
+        .withColumn("index", (_lower_middle() - F.sum("n").over(in_order) + F.col("n")).cast("int"))
+        .where(F.col("index").between(1 - _N_MIDDLES, F.col("n") - 1))
     )
+    views = _with_values(attach(wanted, packs, pack_key), radius_km).withColumn("values", F.sort_array("values"))
+    middles = F.array(*(F.max(F.get("values", F.col("index") + step)) for step in range(_N_MIDDLES)))
+    return views.groupBy(*_VIEWPOINT, "n_neighbours").agg(middles.alias("middles"))
 
 
-def _visible_values(stations: DataFrame, radius_km: float) -> DataFrame:
-    """Per viewpoint and ``pack``: the sorted ``values`` in view. Those of a later pack are never smaller."""
-    grid = Grid(2 * radius_km)
-    rank = F.row_number().over(Window.partitionBy(*_AREA).orderBy("pm2_5"))
+def _viewpoints(areas: DataFrame) -> DataFrame:
+    at_home = areas.where(F.col("cell") == F.col("home"))
+    return at_home.select(*_VIEWPOINT, "cell").distinct().withColumns(direction("lat", "lon"))
+
+
+def _packs(stations: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     axes = direction("lat", "lon")
-    packs = (
-        with_cells_in_reach(stations.select(*DAY_KEY, "pm2_5"), grid, radius_km, "cell")
-        .withColumn("pack", F.ceil(rank / PACK_SIZE))
-        .withColumns(axes)
-        .groupBy(*_AREA, "pack")
-        .agg(F.collect_list(F.struct("pm2_5", "location", *axes)).alias("members"))
-    )
-    viewpoints = stations.select(*_VIEWPOINT).distinct().withColumns({"cell": grid.cell("lat", "lon"), **axes})
+    members = F.collect_list(F.struct("pm2_5", "location", *axes)).alias("members")
+    return stations.repartition(*keys).withColumns(axes).groupBy(*keys).agg(members)
+
+
+def _with_values(views: DataFrame, radius_km: float) -> DataFrame:
+    """Add the ``values`` that each viewpoint sees in its pack. The generator keeps them from being computed twice."""
 
     def is_visible(station: Column) -> Column:
         return is_within(station, radius_km) & (F.col("is_shared") | (station["location"] != F.col("excluded")))
 
-    values = F.sort_array(F.filter("members", is_visible)["pm2_5"])
-    return attach(viewpoints, packs, _AREA).select(*_VIEWPOINT, "pack", values.alias("values"))
+    return views.withColumn("values", F.explode(F.array(F.filter("members", is_visible)["pm2_5"]))).drop("members")
 
 
-def _middle_values(visible: DataFrame) -> DataFrame:
-    """Per viewpoint with neighbours: their number, and the three values from their lower middle rank on."""
-    packs = Window.partitionBy(*_VIEWPOINT).orderBy("pack")
-    size = F.size("values")
-    n_visible = F.sum(size).over(packs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    index = (F.floor((F.col("n_neighbours") - 1) / 2) - F.col("n_before")).cast("int")
-    return (
-        visible.withColumns(
-            {"n_before": F.sum(size).over(packs) - size, "n_neighbours": n_visible - F.col("is_shared").cast("int")}
-        )
-        .where(F.col("n_neighbours") > 0)
-        .groupBy(*_VIEWPOINT, "n_neighbours")
-        .agg(*(F.max(F.get("values", index + step)).alias(f"middle_{step}") for step in range(3)))
-    )
+def _lower_middle() -> Column:
+    return F.greatest(F.floor((F.col("n_neighbours") - 1) / 2), F.lit(0)).cast("int")
 
 
 def neighbour_deviation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 MATCH_KEY = ("timestamp", "location", "lat", "lon")
 DAY_KEY = ("location", "lat", "lon", "date")
 PERIOD = ("year", "month")
+# Delivered readings land in one folder per date of ``received_at``, named after this column.
+ARRIVAL_DATE = "arrival_date"
 
 
 @dataclass(frozen=True)

@@ -38,11 +38,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def pin_file_splits(spark: SparkSession) -> None:
-    """Make every scan of the same files cut them at the same bytes.
+def with_task_per_split(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A copy of the session whose scans cut files every ``split_bytes`` and give each split a task of its own.
 
     By default the size of a split follows the number of cores, which on a cluster changes as executors come and go.
     """
-    setting = "spark.sql.files.minPartitionNum"
-    if not is_local(spark) and spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session

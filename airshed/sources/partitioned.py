@@ -1,7 +1,10 @@
 """Parquet tables in ``column=value`` folders, such as the daily table."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,8 @@ _PENDING = "_pending.json"
 class PartitionedTable:
     """A table with a declared schema, partitioned by whole numbers that do not grow with its rows, such as months.
 
-    It expects one writer at a time. Files are sorted by ``sort_by``, so that filters on it skip row groups.
+    It expects one writer at a time. Files are sorted by ``sort_by``, so that filters on it skip row groups. With
+    ``file_bytes``, an update packs each partition into files of about that size.
     """
 
     spark: SparkSession
@@ -30,6 +34,7 @@ class PartitionedTable:
     types: dict[str, str]
     partition_by: tuple[str, ...] = PERIOD
     sort_by: tuple[str, ...] = ()
+    file_bytes: int | None = None
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Scan the table, or only some partitions without listing the others. What is not written has no rows."""
@@ -49,6 +54,20 @@ class PartitionedTable:
         names = (f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=False))
         return storage.child(self.path, *names)
 
+    def partition_in(self, folder: str) -> Partition | None:
+        """The partition that one of the ``folder_digests`` holds; none if it does not fit the layout."""
+        match = re.fullmatch("".join(rf"{name}=(0|[1-9]\d*)/" for name in self.partition_by), folder)
+        return tuple(map(int, match.groups())) if match else None
+
+    def folder_digests(self) -> dict[str, int]:
+        """For each folder with data files, by its relative path, a digest of their names, sizes and times."""
+        if not storage.is_folder(self.spark, self.path):
+            return {}
+        name = F.substr("_metadata.file_path", F.lit(len(storage.encoded_uri(self.spark, self.path)) + 2))
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        folders = files.groupBy(F.regexp_replace(name, "[^/]+$", ""))
+        return dict(folders.agg(F.bit_xor(F.xxhash64(name, "length", "modificationTime"))).collect())
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table; partitions that ``rows`` lacks are gone afterwards."""
         # Unlike ``repartition``, rebalancing spreads a large partition over many tasks.
@@ -64,41 +83,50 @@ class PartitionedTable:
         files = files.sortWithinPartitions(*self.sort_by) if self.sort_by else files
         files.write.mode("overwrite").parquet(self.folder_of(partition))
 
-    def copy_from(self, source: "PartitionedTable", partitions: Sequence[Partition] | None = None) -> None:
-        """Make the given partitions, or else the whole table, equal to the source's. Nothing is shuffled."""
-        if partitions is None:
-            self._write(source.read(), "static")
-            return
-        self._write(source.read(partitions), "dynamic")
-        for partition in partitions:
-            if not source._has(partition) and self._has(partition):
-                self.overwrite_partition(no_rows(self.spark, self.types), partition)
+    def copy_from(self, source: "PartitionedTable", partitions: Sequence[Partition]) -> None:
+        """Make the given partitions equal to the source's. Nothing is shuffled.
+
+        Spark writes all of them aside and swaps them in only when every task has succeeded.
+        """
+        self.overwrite_partitions_of(source._packed(partitions) if source.file_bytes else source.read(partitions))
+        self.overwrite_with_no_rows(partition for partition in partitions if not source._has(partition))
+
+    def overwrite_with_no_rows(self, partitions: Iterable[Partition]) -> None:
+        """Store that the given partitions now have no rows. Those that were never written are left out."""
+        for partition in filter(self._has, partitions):
+            replace(self, path=self.folder_of(partition))._write(no_rows(self.spark, self.types), "static")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace all stored rows that share their ``keys`` with a change, and add the other changes.
 
         A change that fails ``keep`` only removes. The keys must determine the partition; partitions without
         changes are not touched. Applying the same changes twice equals applying them once.
-
-        The new partitions are stored in full before any old one is given up, so a crash loses nothing.
         """
         self.recover()
-        with working_folder(self.spark, storage.child(self.path, _STAGING), "upsert") as folder:
-            marked = changes.select(*self.types, (F.lit(True) if keep is None else keep).alias("_keep"))
-            changes = write_table(marked, storage.child(folder, "changes"))
-            touched = self.partitions_of(changes)
-            if touched:
+        with working_folder(self.spark, storage.child(self.path, _STAGING), "changes") as folder:
+            changes = changes.select(*self.types, (F.lit(True) if keep is None else keep).alias("_keep"))
+            changes = write_table(changes, folder)
+            if touched := self.partitions_of(changes):
                 kept = self.read(touched).join(changes.select(*keys), list(keys), "left_anti")
-                self._staged(folder).overwrite(kept.unionByName(changes.where("_keep").drop("_keep")))
-                storage.write_record(self.spark, storage.child(folder, _PENDING), touched)
-                self._install(folder, touched)
+                with self.replacing(touched) as staged:
+                    staged.overwrite(kept.unionByName(changes.where("_keep").drop("_keep")))
+
+    @contextmanager
+    def replacing(self, partitions: Sequence[Partition]) -> Iterator["PartitionedTable"]:
+        """Yield a table in which to stage new ``partitions``; they replace the old ones if the block succeeds.
+
+        No old partition is given up before all new ones are stored, so after a crash ``recover`` loses nothing.
+        """
+        with working_folder(self.spark, storage.child(self.path, _STAGING), "update") as folder:
+            yield self._staged(folder)
+            storage.write_record(self.spark, storage.child(folder, _PENDING), partitions)
+            self._install(folder, partitions)
 
     def recover(self) -> None:
-        """Finish an upsert that was interrupted while it replaced partitions."""
+        """Finish an update that was interrupted while it replaced partitions."""
         for name in storage.names_in(self.spark, storage.child(self.path, _STAGING)):
             folder = storage.child(self.path, _STAGING, name)
-            partitions = storage.read_record(self.spark, storage.child(folder, _PENDING))
-            if partitions:
+            if partitions := storage.read_record(self.spark, storage.child(folder, _PENDING)):
                 self._install(folder, partitions)
 
     def _staged(self, folder: str) -> "PartitionedTable":
@@ -108,6 +136,14 @@ class PartitionedTable:
         self.copy_from(self._staged(folder), partitions)
         storage.write_record(self.spark, storage.child(folder, _PENDING), [])
 
+    def _packed(self, partitions: Sequence[Partition]) -> DataFrame:
+        """Scan some partitions with one task for every ``file_bytes`` that each of them takes."""
+        scans = (
+            self.read([partition]).coalesce(storage.size_of(self.spark, self.folder_of(partition)) // self.file_bytes or 1)
+            for partition in filter(self._has, partitions)
+        )
+        return reduce(DataFrame.union, scans, no_rows(self.spark, self.types))
+
     def _has(self, partition: Partition) -> bool:
         return storage.exists(self.spark, self.folder_of(partition))
 

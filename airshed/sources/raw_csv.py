@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.functions.csv_fields import read_field, split_fields
 from airshed.operators.cleaning import is_from
 from airshed.schemas import FEEDS, MATCH_KEY, MATCH_KEY_TYPES, Feed
-from airshed.sources.raw_lines import lines_in_folder
+from airshed.sources.raw_folder import lines_in_folder
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -21,14 +21,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             values.append(F.when(is_from(feed), field(index, "double")).alias(measure))
 
     # Behind a generator, the parsing is not copied into every later filter on its results.
-    return (
-        lines.withColumn("fields", split_fields("line"))
-        .select("path", "feed", "line_number", "line", F.inline(F.array(F.struct(*values))))
-    )
+    return lines.withColumn("fields", split_fields("line")).select(*lines.columns, F.inline(F.array(F.struct(*values))))
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every data line of both feeds' files as a stacked reading, with its place and text."""
+    """Every data line of both feeds' files as a stacked reading, with its file and text."""
     return parse_lines(lines_in_folder(spark, folder))
 
 

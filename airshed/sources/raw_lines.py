@@ -1,29 +1,15 @@
-"""The data lines of raw CSV uploads, from a folder or from a table that holds one file per row.
+"""The data lines of raw CSV uploads.
 
 Column order differs from file to file, and Spark's CSV source binds all files to one header. So files are read
-as text, which lets a large file be split over many tasks, and every line carries its own file's ``layout``.
-Both readers return ``path``, ``feed``, ``layout``, ``line_number`` and ``line``.
+as text, and every data line carries its ``path``, its ``feed`` and its own file's ``layout``.
 """
 
-import logging
-import re
-from collections import Counter
-from collections.abc import Sequence
-from urllib.parse import urlsplit
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from airshed.errors import MissingInputError
 from airshed.functions.csv_fields import split_fields, without_carriage_return
 from airshed.operators.cleaning import per_feed
-from airshed.operators.joins import broadcast_if_small
-from airshed.schemas import FEEDS, Feed
-from airshed.session import pin_file_splits
-from airshed.sources import storage
-
-log = logging.getLogger(__name__)
+from airshed.schemas import FEEDS
 
 _LINES_PER_PIECE = 1_000
 
@@ -50,136 +36,22 @@ def source_files(files: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """The data lines in a table of ``path`` and ``content``, spread out so that no task parses a large file alone."""
-    lines = (
-        source_files(files)
-        .withColumn("layout", layout_of("header"))
-        .select("path", "feed", "layout", F.posexplode(F.split("content", "\n")).alias("index", "text"))
-        .repartition("path", F.floor(F.col("index") / _LINES_PER_PIECE))
-    )
-    return _data_lines(lines, F.col("index").cast("bigint") + 1)
-
-
-def lines_in_folder(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The data lines of the folder's files. Fails if the folder is missing or one of ``feeds`` has no file."""
-    counts = _files_with_data(_listing(spark, folder), folder).collect()
-    n_files = {row.family: row.n_files for row in counts}
-    for feed in feeds:
-        log.info("%s holds %d %s source files", folder, n_files.get(feed.name, 0), feed.name)
-        if feed.name not in n_files:
-            raise MissingInputError(f"{folder} has no non-empty {feed.name} file (*{feed.file_token}*)")
-    pin_file_splits(spark)
-    return lines_of_text(_read_text(spark.read, folder, feeds), sum(n_files[feed.name] for feed in feeds))
-
-
-def headers_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``feed`` and ``header`` of each of the folder's source files."""
-    storage.require_folder(spark, folder, "raw folder")
-    first_splits = _read_text(spark.read, folder, FEEDS).where(F.col("split") == 0)
-    return _describe_splits(_numbered(first_splits)).select("path", "feed", "header")
-
-
-def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int) -> DataFrame:
-    """A stream of the text in files that land in the folder; ``lines_of_text`` reads each batch of it."""
-    storage.require_folder(spark, folder, "raw folder")
-    # By default Spark skips a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    return _read_text(reader, folder, FEEDS)
-
-
-def lines_of_text(text: DataFrame, max_files: int) -> DataFrame:
-    """The data lines in an unshuffled text scan of at most ``max_files`` files.
-
-    A first pass reduces every split of a file to one row, which gives the file's header and the number of lines
-    before each split. The second pass looks that row up, so the lines themselves need no shuffle.
-    """
-    numbered = _numbered(text)
-    splits = _describe_splits(numbered).withColumn("layout", layout_of("header")).drop("header")
-    # Every split but a file's last fills a task of its own.
-    max_splits = max_files + text.rdd.getNumPartitions()
-    lines = numbered.join(broadcast_if_small(splits, max_splits), ["path", "split"])
-    return _data_lines(lines, F.col("row_id") + F.col("shift"))
-
-
-def count_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per family: the files that hold data, the empty ones that are skipped, and their size. No file is opened."""
-    listing = _listing(spark, folder)
-    # Spark plans no task for an empty file, so those show only in its index of the folder.
-    top_level = re.compile(re.escape(urlsplit(storage.encoded_uri(spark, folder)).path.rstrip("/")) + "/([^/]+)")
-    names = (match[1] for uri in listing.inputFiles() if (match := top_level.fullmatch(urlsplit(uri).path)))
-    listed = Counter(next(feed.name for feed in FEEDS if feed.file_token in name) for name in names)
-    families = spark.range(1).select(
-        F.explode(F.create_map(*(F.lit(value) for f in FEEDS for value in (f.name, listed[f.name]))))
-    )
-    return (
-        families.toDF("family", "n_listed")
-        .join(_files_with_data(listing, folder), "family", "left")
-        .fillna(0)
-        .select("family", "n_files", (F.col("n_listed") - F.col("n_files")).alias("n_empty_files"), "n_bytes")
-    )
-
-
-def _reader_options(feeds: Sequence[Feed]) -> dict[str, str]:
-    """Recursive lookup turns off partition discovery, which a subfolder named ``a=b`` would set off."""
-    return {"pathGlobFilter": "*{" + ",".join(f.file_token for f in feeds) + "}*", "recursiveFileLookup": "true"}
-
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Every line of the files in a table of ``path``, ``feed`` and ``content`` as ``text``, with its ``line_number``."""
+    header = without_carriage_return(F.substring_index("content", "\n", 1))
+    # Behind a generator, the layout is worked out once for the file and not again for each line.
+    described = files.select("path", "feed", "content", F.explode(F.array(layout_of(header))).alias("layout"))
+    lines = described.select("path", "feed", "layout", F.posexplode(F.split("content", "\n")).alias("index", "text"))
+    return lines.withColumn("line_number", F.col("index").cast("bigint") + 1)
 
-def _top_level(scan: DataFrame, folder: str) -> DataFrame:
-    prefix = storage.encoded_uri(scan.sparkSession, folder).rstrip("/") + "/"
-    return scan.where(F.col("_metadata.file_path") == F.concat(F.lit(prefix), "_metadata.file_name"))
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Of numbered lines, those after the header that are not empty, as ``line``."""
+    lines = lines.select("path", "feed", "layout", "line_number", without_carriage_return("text").alias("line"))
+    return lines.where((F.col("line_number") > 1) & (F.col("line") != ""))
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    storage.require_folder(spark, folder, "raw folder")
-    return spark.read.format("binaryFile").options(**_reader_options(FEEDS)).load(folder)
 
-
-def _files_with_data(listing: DataFrame, folder: str) -> DataFrame:
-    return (
-        _top_level(listing, folder)
-        .where(F.col("length") > 0)
-        .groupBy(feed_of(F.col("_metadata.file_name")).alias("family"))
-        .agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
-    )
-
-
-def _read_text(reader: DataFrameReader | DataStreamReader, folder: str, feeds: Sequence[Feed]) -> DataFrame:
-    scan = reader.options(**_reader_options(feeds)).text(folder, lineSep="\n")
-    return _top_level(scan, folder).select(
-        F.col("_metadata.file_name").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
-    )
-
-
-def _numbered(text: DataFrame) -> DataFrame:
-    """A task reads its splits in file order, so these numbers come out the same when it is run again."""
-    return text.withColumn("row_id", F.monotonically_increasing_id())
-
-
-def _describe_splits(numbered: DataFrame) -> DataFrame:
-    """Per split: its file's header, and the ``shift`` that turns its row numbers into line numbers."""
-    file_so_far = Window.partitionBy("path").orderBy("split")
-    lines_before = F.sum("n_lines").over(file_so_far) - F.col("n_lines")
-    return (
-        numbered.groupBy("path", "split")
-        .agg(
-            F.min("row_id").alias("first_id"),
-            F.min_by("text", "row_id").alias("first_text"),
-            F.count("*").alias("n_lines"),
-        )
-        .select(
-            "path",
-            "split",
-            feed_of(F.col("path")).alias("feed"),
-            without_carriage_return(F.first("first_text").over(file_so_far)).alias("header"),
-            (lines_before + 1 - F.col("first_id")).alias("shift"),
-        )
-    )
-
-
-def _data_lines(lines: DataFrame, line_number: Column) -> DataFrame:
-    return lines.select(
-        "path", "feed", "layout", line_number.alias("line_number"), without_carriage_return("text").alias("line")
-    ).where((F.col("line_number") > 1) & (F.col("line") != ""))
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """The data lines in a table of ``path`` and ``content``, spread out so that no task parses a large file alone."""
+    lines = numbered_lines(source_files(files))
+    return data_lines(lines.repartition("path", F.floor(F.col("line_number") / _LINES_PER_PIECE)))

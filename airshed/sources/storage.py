@@ -4,7 +4,8 @@ import json
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError, MissingInputError
 
@@ -46,6 +47,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    filesystem, path = locate(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in ``folder`` match a glob ``pattern``."""
+    filesystem, path = locate(spark, folder)
+    return len(filesystem.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)))
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file of a scan, empty ones included, spelt as by ``encoded_uri``. None enters Python."""
+    spark = scan.sparkSession
+    uris, encoder = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, encoder.STRING()).toDF(), spark)
+    return listed.select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("uri"))
+
+
 def require_folder(spark: SparkSession, uri: str, role: str) -> None:
     """Fail unless ``uri`` is a folder; ``role`` says what it was meant to be."""
     if not is_folder(spark, uri):

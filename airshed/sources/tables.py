@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.errors import InvalidRequestError, MissingInputError
 from airshed.operators.cleaning import stack_feeds
-from airshed.schemas import DAILY_TYPES, PERIOD_TYPES, POLLUTION, WEATHER
+from airshed.schemas import ARRIVAL_DATE, DAILY_TYPES, FEEDS, PERIOD_TYPES, POLLUTION, WEATHER
 from airshed.sources import storage
 
 TABLE_TYPES = {
@@ -33,14 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_typed(spark, data_dir, name, TABLE_TYPES[name])
 
 
-def read_typed(spark: SparkSession, data_dir: str, name: str, types: dict[str, str]) -> DataFrame:
-    """Scan the columns that ``types`` names from any table of a data folder."""
+def read_typed(spark: SparkSession, data_dir: str, name: str, types: dict[str, str], **optional: str) -> DataFrame:
+    """Scan the columns that ``types`` names from any table of a data folder, and the ``optional`` ones that it has."""
     path = storage.child(data_dir, f"{name}.parquet")
     try:
         table = spark.read.parquet(path)
     except AnalysisException as error:
         raise MissingInputError(f"there is no readable table at {path}") from error
     require_columns(table, types, name)
+    types = types | {column: kind for column, kind in optional.items() if column in table.columns}
     return table.selectExpr(*(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in types.items()))
 
 
@@ -59,6 +60,15 @@ def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_feeds(read_pollution(spark, data_dir), read_weather(spark, data_dir))
 
 
+def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``read_feeds``, but keeps ``arrival_date`` where the feeds lie in such folders, so filters can skip them."""
+    feeds = (
+        read_typed(spark, data_dir, f"{feed.name}_readings", feed.delivered_types, **{ARRIVAL_DATE: "date"})
+        for feed in FEEDS
+    )
+    return stack_feeds(*feeds)
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published history of daily means."""
     return read_table(spark, data_dir, "daily_archive")

@@ -2,19 +2,25 @@
 
 An alert is stored as soon as the readings so far call for it, not three days later when its window can no
 longer change. Further readings correct it, and withdraw it if they bring the mean back under the limit.
+
+There is no watermark, which would discard timely readings whose file is merely taken up late. Each batch stores a
+count and a sum per location and six-hour step, and the windows that it touches are added up again from those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.dates import from_seconds, period_of
+from airshed.functions.dates import SECONDS_PER_DAY, from_seconds, period_of, to_seconds
 from airshed.operators.cleaning import complete_readings
 from airshed.schemas import PERIOD_TYPES, PM10_DAILY_LIMIT, POLLUTION
 from airshed.sources.partitioned import PartitionedTable
-from airshed.streaming.feeds import timely_readings
+from airshed.streaming.feeds import is_too_late
 from airshed.streaming.runtime import Deployment
 
+_STEPS_PER_WINDOW = 4
+_STEP_SECONDS = SECONDS_PER_DAY // _STEPS_PER_WINDOW
+
 _KEY = ("location", "window_start")
 _TYPES = {
     "location": "bigint",
@@ -23,26 +29,21 @@ _TYPES = {
     "n_readings": "bigint",
     "mean_pm10": "double",
 }
+_STEP_TYPES = {"location": "bigint", "timestamp": "timestamp_ntz", "n_readings": "bigint", "sum_pm10": "double"}
 
 
 def start(pollution: DataFrame, deployment: Deployment, limit: float = PM10_DAILY_LIMIT) -> StreamingQuery:
     """Keep the table ``alerts`` current for 24-hour windows that start every six hours from midnight."""
-    windows = (
-        complete_readings(timely_readings(pollution), POLLUTION, keep=["event_time"])
-        .groupBy("location", F.window("event_time", "24 hours", "6 hours"))
-        .agg(F.count("*").alias("n_readings"), F.avg("pm10").alias("mean_pm10"))
-        .withColumns({f"window_{end}": from_seconds(F.unix_seconds(f"window.{end}")) for end in ("start", "end")})
-        .select(*_TYPES)
-        .withColumns(period_of("window_start"))
-    )
-    # The session of a stateful batch has adaptive execution turned off; the table uses the caller's.
-    table = _table(pollution.sparkSession, deployment)
 
-    def update(changed: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        log = deployment.log(batch.sparkSession, "steps", _STEP_TYPES)
+        arrived = log.write(_step_totals(batch), batch_id)
+        in_reach = _shifted(arrived, 1 - _STEPS_PER_WINDOW, _STEPS_PER_WINDOW - 1)
+        windows = _windows_touched(arrived.union(log.earlier(in_reach, batch_id, _STEP_SECONDS)), batch_id)
         # Six decimals keep the order of summation from deciding a mean that is exactly at the limit.
-        table.upsert(changed, _KEY, keep=F.round("mean_pm10", 6) > limit)
+        _table(batch.sparkSession, deployment).upsert(windows, _KEY, keep=F.round("mean_pm10", 6) > limit)
 
-    return deployment.start(windows, update)
+    return deployment.start(complete_readings(pollution.where(~is_too_late()), POLLUTION), update)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
@@ -50,5 +51,32 @@ def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
     return _table(spark, deployment).read().select(*_TYPES)
 
 
+def _step_totals(readings: DataFrame) -> DataFrame:
+    step_start = from_seconds(F.floor(to_seconds("timestamp") / _STEP_SECONDS) * _STEP_SECONDS)
+    steps = readings.groupBy("location", step_start.alias("timestamp"))
+    return steps.agg(F.count("*").alias("n_readings"), F.sum("pm10").alias("sum_pm10"))
+
+
+def _shifted(steps: DataFrame, least: int, most: int) -> DataFrame:
+    """Each row once for every shift of its ``timestamp`` by ``least`` to ``most`` steps."""
+    shifts = steps.withColumn("shift", F.explode(F.sequence(F.lit(least), F.lit(most))))
+    return shifts.withColumn("timestamp", from_seconds(to_seconds("timestamp") + F.col("shift") * _STEP_SECONDS))
+
+
+def _windows_touched(steps: DataFrame, batch_id: int) -> DataFrame:
+    return (
+        _shifted(steps, 1 - _STEPS_PER_WINDOW, 0)
+        .groupBy("location", F.col("timestamp").alias("window_start"))
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            (F.sum("sum_pm10") / F.sum("n_readings")).alias("mean_pm10"),
+            F.max("batch").alias("last_batch"),
+        )
+        .where(F.col("last_batch") == batch_id)
+        .withColumn("window_end", from_seconds(to_seconds("window_start") + SECONDS_PER_DAY))
+        .withColumns(period_of("window_start"))
+    )
+
+
 def _table(spark: SparkSession, deployment: Deployment) -> PartitionedTable:
     return PartitionedTable(spark, deployment.table("alerts"), _TYPES | PERIOD_TYPES, sort_by=_KEY)

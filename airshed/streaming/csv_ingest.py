@@ -8,26 +8,25 @@ from airshed.operators.cleaning import is_complete, is_from
 from airshed.schemas import FEEDS, MATCH_KEY, MATCH_KEY_TYPES, MEASURES, STACKED_TYPES, Feed
 from airshed.sources.partitioned import PartitionedTable
 from airshed.sources.raw_csv import parse_lines
-from airshed.sources.raw_lines import lines_of_text, watch_folder
-from airshed.streaming.feeds import MAX_FILES_PER_BATCH
+from airshed.sources.raw_folder import RawFolder, list_files
+from airshed.streaming.feeds import file_stream
 from airshed.streaming.runtime import Deployment
 
 
 def start(spark: SparkSession, raw_folder: str, deployment: Deployment) -> StreamingQuery:
     """Append the fully readable lines of new files to the tables ``pollution`` and ``weather``."""
 
-    def load(text: DataFrame, batch_id: int) -> None:
-        lines = lines_of_text(text, MAX_FILES_PER_BATCH)
+    def load(landed: DataFrame, batch_id: int) -> None:
+        # The stream brings only the names, at most ``MAX_FILES_PER_BATCH``; how to read a file depends on its size.
+        lines = RawFolder(spark, raw_folder, names=[row.path for row in landed.collect()]).lines()
         readings = parse_lines(lines).where(is_complete()).select("path", *STACKED_TYPES).persist()
         try:
             for feed in FEEDS:
-                table = _table(spark, deployment, feed)
-                table.overwrite_partition(readings.where(is_from(feed)), (batch_id,))
+                _table(spark, deployment, feed).overwrite_partition(readings.where(is_from(feed)), (batch_id,))
         finally:
             readings.unpersist()
 
-    files = watch_folder(spark, raw_folder, MAX_FILES_PER_BATCH)
-    return deployment.start(files, load)
+    return deployment.start(list_files(spark, raw_folder, reader=file_stream(spark)).select("path"), load)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
@@ -40,6 +39,5 @@ def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
 
 
 def _table(spark: SparkSession, deployment: Deployment, feed: Feed) -> PartitionedTable:
-    """Each batch has a folder of its own, which a replay of that batch replaces."""
-    types = {"path": "string", **MATCH_KEY_TYPES, **dict.fromkeys(feed.measures, "double"), "batch": "bigint"}
-    return PartitionedTable(spark, deployment.table(feed.name), types, partition_by=("batch",))
+    types = {"path": "string", **MATCH_KEY_TYPES, **dict.fromkeys(feed.measures, "double")}
+    return deployment.batch_table(spark, feed.name, types)

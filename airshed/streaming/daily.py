@@ -12,7 +12,6 @@ from airshed.operators.cleaning import is_complete, stack_feeds
 from airshed.operators.matching import daily_means
 from airshed.schemas import DAY_KEY, STACKED_TYPES
 from airshed.sources.partitioned import daily_table
-from airshed.streaming.reading_log import ReadingLog
 from airshed.streaming.runtime import Deployment
 
 
@@ -20,8 +19,9 @@ def start(pollution: DataFrame, weather: DataFrame, deployment: Deployment) -> S
     """After each batch, insert new days into the table ``daily`` and replace the changed ones."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        log = ReadingLog(batch.sparkSession, deployment.table("readings"), STACKED_TYPES)
-        readings = log.add_and_gather(batch, batch_id, SECONDS_PER_DAY)
+        log = deployment.log(batch.sparkSession, "readings", STACKED_TYPES)
+        arrived = log.write(batch, batch_id)
+        readings = arrived.union(log.earlier(arrived, batch_id, SECONDS_PER_DAY))
         daily_table(batch.sparkSession, deployment.table("daily")).upsert(daily_means(readings), DAY_KEY)
 
     arrivals = stack_feeds(pollution, weather).where(is_complete()).select(*STACKED_TYPES)

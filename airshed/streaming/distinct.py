@@ -1,8 +1,8 @@
 """Passes on each dust reading once, although sensors send some again.
 
-A repeat is suppressed however late it comes, so the memory of what was seen is the stored table itself, of which
-a batch reads only the dates that it holds. Should a better claim to a reading follow in a later batch, as when
-one upload is cut in two, it is stored as the next ``revision`` and hides the one before.
+A repeat is suppressed however late it comes, so what was seen is kept in a log, of which a batch reads only its own
+buckets and dates. Should a better claim to a reading follow in a later batch, as when one upload is cut in two, the
+earlier one is taken out of the stored table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,44 +11,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airshed.operators.cleaning import has_values
 from airshed.schemas import POLLUTION
-from airshed.streaming.reading_log import ReadingLog, dates_of
 from airshed.streaming.runtime import Deployment
 
 _KEY = ("sensor_id", "timestamp")
+_TYPES = {name: POLLUTION.delivered_types[name] for name in _KEY} | POLLUTION.delivered_types
 # Of several deliveries of one reading, the smallest in these columns is kept.
 _PRECEDENCE = ("received_at", "p1", "p2", "location", "lat", "lon")
 
 
 def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
-    """Append the first delivery of each sensor and timestamp to the table ``readings``."""
+    """Keep the first delivery of each sensor and timestamp in the table ``readings``."""
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        log = _log(batch.sparkSession, deployment)
-        stored = log.on_dates(dates_of(batch)).where(F.col("batch") < batch_id)
-        delivery = F.struct(*_PRECEDENCE)
-        news = (
-            batch.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*_KEY)
-            .agg(
-                F.min(delivery).alias("best"),
-                F.min(F.when(F.col("revision").isNotNull(), delivery)).alias("stored"),
-                F.count("revision").cast("int").alias("revision"),
-            )
-            .where(~F.col("best").eqNullSafe(F.col("stored")))
-        )
-        log.write(news.select(*_KEY, "revision", "best.*"), batch_id)
-
-    complete = pollution.where(has_values(POLLUTION.delivered_types))
-    return deployment.start(complete, pass_on)
+        table = deployment.batch_table(batch.sparkSession, "readings", _TYPES)
+        seen = deployment.log(batch.sparkSession, "seen", _TYPES | {"supersedes": "bigint"}, key="sensor_id")
+        news = seen.write(_news(batch, seen.earlier(batch, batch_id, span_seconds=1)), batch_id)
+        superseded = news.where(F.col("supersedes").isNotNull()).withColumn("batch", F.col("supersedes"))
+        if not superseded.isEmpty():
+            table.upsert(superseded, [*_KEY, "batch"], keep=F.lit(False))
+        table.overwrite_partition(news, (batch_id,))
+
+    return deployment.start(pollution.where(has_values(_TYPES)), pass_on)
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
     """One row per sensor and timestamp."""
-    stored = _log(spark, deployment).table.read()
-    hidden = stored.where(F.col("revision") > 0).select(*_KEY, (F.col("revision") - 1).alias("revision"))
-    current = stored.join(hidden, [*_KEY, "revision"], "left_anti")
-    return current.select(*_KEY, *(name for name in POLLUTION.delivered_types if name not in _KEY))
-
-
-def _log(spark: SparkSession, deployment: Deployment) -> ReadingLog:
-    return ReadingLog(spark, deployment.table("readings"), POLLUTION.delivered_types | {"revision": "int"})
+    return deployment.batch_table(spark, "readings", _TYPES).read().drop("batch")
+
+
+def _news(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The deliveries that beat all seen so far; ``supersedes`` is the batch that holds the one to be replaced."""
+    delivery = F.struct(*_PRECEDENCE, F.col("batch").isNull().alias("is_new"))
+    return (
+        arrived.unionByName(seen, allowMissingColumns=True)
+        .groupBy(*_KEY)
+        .agg(F.min(delivery).alias("best"), F.max("batch").alias("supersedes"))
+        .where("best.is_new")
+        .select(*_KEY, "best.*", "supersedes")
+    )

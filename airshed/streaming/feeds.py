@@ -1,41 +1,28 @@
 """The live feeds, and the rule for how long a reading is waited for."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airshed.functions.dates import SECONDS_PER_HOUR, to_seconds
 from airshed.schemas import Feed, ddl
 from airshed.sources import storage
 
 MAX_DELAY_SECONDS = 72 * SECONDS_PER_HOUR
+# Further files wait for the next batch. No result depends on this number or on the files' order.
 MAX_FILES_PER_BATCH = 10_000
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file that lands. By default Spark skips one that is a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge="36500d")
+
+
 def watch_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The delivered readings in the Parquet files that land in ``folder``, oldest file first."""
+    """The delivered readings in the Parquet files that land in ``folder``."""
     storage.require_folder(spark, folder, f"{feed.name} folder")
-    reader = spark.readStream.schema(ddl(feed.delivered_types))
-    return reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(folder)
+    return file_stream(spark).schema(ddl(feed.delivered_types)).parquet(folder)
 
 
 def is_too_late(max_delay_seconds: int = MAX_DELAY_SECONDS) -> Column:
-    """Whether a reading arrived more than the allowed time after it was taken."""
+    """Whether a reading arrived more than the allowed time after it was taken. Nothing else makes one late."""
     return to_seconds("received_at") - to_seconds("timestamp") > max_delay_seconds
-
-
-def timely_readings(stream: DataFrame, max_delay_seconds: int = MAX_DELAY_SECONDS) -> DataFrame:
-    """The readings that came in time, with their timestamp as a watermarked ``event_time``.
-
-    The watermark advances with arrival time but is applied to the time of the reading. A sensor whose clock runs
-    years ahead therefore cannot close everybody's windows, and state is let go exactly when any further reading
-    for it would be too late. Files must land in order of ``received_at``.
-    """
-    arrivals = (
-        stream.where(~is_too_late(max_delay_seconds))
-        .withColumn("arrival", F.timestamp_seconds(to_seconds("received_at")))
-        # Spark drops a row that lies exactly on the watermark, hence the additional second.
-        .withWatermark("arrival", f"{max_delay_seconds + 1} seconds")
-    )
-    event_time = F.timestamp_seconds(to_seconds("timestamp"))
-    watermark = arrivals.schema["arrival"].metadata
-    return arrivals.select(*stream.columns, event_time.alias("event_time", metadata=watermark))

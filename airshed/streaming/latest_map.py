@@ -18,8 +18,6 @@ _TYPES = {
     "n_readings": "bigint",
     "bucket": "int",
 }
-# Part of the stored layout: a table must keep the number that it was started with.
-_N_BUCKETS = 8
 
 
 def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
@@ -29,7 +27,8 @@ def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
         complete_readings(pollution, POLLUTION, keep=["received_at"])
         .groupBy("location")
         .agg(newest.alias("newest"), F.count("*").alias("n_readings"))
-        .select("location", "newest.*", "n_readings", F.pmod(F.hash("location"), _N_BUCKETS).alias("bucket"))
+        .select("location", "newest.*", "n_readings")
+        .withColumn("bucket", F.pmod(F.hash("location"), deployment.n_buckets))
     )
     # The session of a stateful batch has adaptive execution turned off; the table uses the caller's.
     table = _table(pollution.sparkSession, deployment)

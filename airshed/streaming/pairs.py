@@ -6,7 +6,6 @@ looks further back than the allowed delay, and older months of the table may be
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.dates import SECONDS_PER_HOUR
@@ -14,7 +13,6 @@ from airshed.operators.cleaning import is_complete, is_from, stack_feeds
 from airshed.operators.matching import pair_readings
 from airshed.schemas import MATCH_KEY, MATCH_KEY_TYPES, MEASURES, POLLUTION, STACKED_TYPES, WEATHER, Feed
 from airshed.streaming.feeds import MAX_DELAY_SECONDS, is_too_late
-from airshed.streaming.reading_log import ReadingLog
 from airshed.streaming.runtime import Deployment
 
 _PAIR_TYPES = {**MATCH_KEY_TYPES, "date": "date", **dict.fromkeys(MEASURES, "double")}
@@ -31,10 +29,10 @@ def start(
         set_aside = deployment.batch_table(spark, "too_late", _TOO_LATE_TYPES)
         set_aside.overwrite_partition(batch.where(too_late).hint("rebalance"), (batch_id,))
 
-        waiting = ReadingLog(spark, deployment.table("waiting"), STACKED_TYPES)
-        candidates = waiting.add_and_gather(batch.where(is_complete() & ~too_late), batch_id, SECONDS_PER_HOUR)
-        pairs = deployment.batch_table(spark, "pairs", _PAIR_TYPES)
-        pairs.overwrite_partition(_pairs_completed_by(candidates, batch_id), (batch_id,))
+        waiting = deployment.log(spark, "waiting", STACKED_TYPES)
+        arrived = waiting.write(batch.where(is_complete() & ~too_late), batch_id)
+        pairs = _pairs_completed_by(arrived, waiting.earlier(arrived, batch_id, SECONDS_PER_HOUR))
+        deployment.batch_table(spark, "pairs", _PAIR_TYPES).overwrite_partition(pairs, (batch_id,))
 
     return deployment.start(stack_feeds(pollution, weather), match)
 
@@ -44,12 +42,11 @@ def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
     return deployment.batch_table(spark, "pairs", _PAIR_TYPES).read().drop("batch")
 
 
-def _pairs_completed_by(readings: DataFrame, batch_id: int) -> DataFrame:
+def _pairs_completed_by(new: DataFrame, old: DataFrame) -> DataFrame:
     """Each pair belongs to the batch that brought its later reading."""
 
     def side(rows: DataFrame, feed: Feed) -> DataFrame:
         return rows.where(is_from(feed)).select(*MATCH_KEY, "date", *feed.measures)
 
-    new, old = readings.where(F.col("batch") == batch_id), readings.where(F.col("batch") < batch_id)
-    of_new_dust = pair_readings(side(new, POLLUTION), side(readings, WEATHER))
+    of_new_dust = pair_readings(side(new, POLLUTION), side(new.union(old), WEATHER))
     return of_new_dust.unionByName(pair_readings(side(old, POLLUTION), side(new, WEATHER)))

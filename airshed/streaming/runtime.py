@@ -1,14 +1,17 @@
 """What the streaming jobs share: where they write, and how they are started."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.errors import InvalidRequestError
 from airshed.session import default_settings
 from airshed.sources import storage
 from airshed.sources.partitioned import PartitionedTable
+from airshed.sources.reading_log import DEFAULT_BUCKETS, ReadingLog
 
 _QUERY_SETTINGS = {
     # State grows with the number of locations, so it is kept off the executors' heaps.
@@ -16,9 +19,8 @@ _QUERY_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output here waits for the watermark, so old state can go with the next batch that has data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_RECORD = "_deployment.json"
 
 
 @dataclass(frozen=True)
@@ -26,12 +28,14 @@ class Deployment:
     """One streaming job's folders and pace.
 
     With an ``interval`` such as ``"10 minutes"`` the job runs until it is stopped. Without one it works through
-    what has arrived and ends, which suits a scheduler.
+    what has arrived and ends, which suits a scheduler. Stored history is spread over ``n_buckets`` by location or
+    sensor, so that a few late readings touch little of it; a job keeps the number that it was first started with.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
+    n_buckets: int = DEFAULT_BUCKETS
 
     def table(self, name: str) -> str:
         """The folder of one of the job's tables."""
@@ -41,9 +45,29 @@ class Deployment:
         """A table that grows by one ``batch=`` folder per batch, which a replay of that batch replaces."""
         return PartitionedTable(spark, self.table(name), types | {"batch": "bigint"}, partition_by=("batch",))
 
+    def log(self, spark: SparkSession, name: str, types: dict[str, str], key: str = "location") -> ReadingLog:
+        """The job's memory of earlier batches."""
+        return ReadingLog(spark, self.table(name), types, key, self.n_buckets)
+
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start handing each batch's new or changed rows to ``handle``, which may see the last batch twice."""
+        self._claim_folders(stream.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         with default_settings(stream.sparkSession, _QUERY_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def _claim_folders(self, spark: SparkSession) -> None:
+        """Tie output and checkpoint together. Another checkpoint would number its batches from 0 and overwrite ours."""
+        paths = [storage.child(folder, _RECORD) for folder in (self.checkpoint, self.output)]
+        of_checkpoint, of_output = (storage.read_record(spark, path) for path in paths)
+        if of_output is None and not storage.exists(spark, storage.child(self.checkpoint, "offsets")):
+            if set(storage.names_in(spark, self.output)) - {_RECORD}:
+                raise InvalidRequestError(f"{self.output} is not empty; a new checkpoint needs a new output folder")
+            of_checkpoint = of_output = {"id": uuid.uuid4().hex, "n_buckets": self.n_buckets}
+            for path in paths:
+                storage.write_record(spark, path, of_output)
+        if of_output is None or of_output != of_checkpoint:
+            raise InvalidRequestError(f"{self.output} was not written under the checkpoint {self.checkpoint}")
+        if of_output["n_buckets"] != self.n_buckets:
+            raise InvalidRequestError(f"{self.output} has {of_output['n_buckets']} buckets, not {self.n_buckets}")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.cleaning import stack_feeds
-from airshed.schemas import DAILY_TYPES, POLLUTION, WEATHER, ddl
+from airshed.schemas import ARRIVAL_DATE, DAILY_TYPES, POLLUTION, WEATHER, Feed, ddl
 from airshed.sources.tables import TABLE_TYPES
 
 NAN = float("nan")
@@ -73,6 +74,14 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def land(folder: Path, feed: Feed, rows: Iterable[Sequence]) -> None:
+    """Add delivered readings to a landing folder, in a new file for each date of arrival."""
+    folder.mkdir(exist_ok=True)
+    for arrival, same_day in groupby(sorted(rows, key=lambda row: row[-1]), key=lambda row: row[-1].date()):
+        (day_folder := folder / f"{ARRIVAL_DATE}={arrival}").mkdir(exist_ok=True)
+        pq.write_table(arrow_table(feed.delivered_types, same_day), day_folder / f"{len(data_files(folder))}.parquet")
+
+
 def write_files(folder: Path, files: Mapping[str, str]) -> str:
     """Store texts byte for byte under their relative paths."""
     folder.mkdir(parents=True, exist_ok=True)

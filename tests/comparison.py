@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from airshed.sources.tables import TABLE_TYPES
-
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -27,11 +25,9 @@ def connect(data_dir: str) -> "duckdb.DuckDBPyConnection":
     connection = duckdb.connect()
     # Parquet statistics leave NaN out, from which DuckDB can wrongly conclude that a column has none.
     connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-    for name in TABLE_TYPES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

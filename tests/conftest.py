@@ -36,7 +36,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A network of about fifty locations."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Ten times as much, for models that need more to learn from."""
+    return _given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +61,9 @@ def data_dir(request) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """All tables, without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(messy_tables(), ()))
+
+
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data folder {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

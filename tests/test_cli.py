@@ -4,7 +4,8 @@ import pytest
 
 from airshed.catalog import ANALYSES
 from airshed.cli import main
-from tests.builders import dust, weather, write_files, write_tables
+from airshed.schemas import POLLUTION
+from tests.builders import dust, land, weather, write_files, write_tables
 from tests.messy_network import RAW_FILES
 
 
@@ -35,12 +36,14 @@ def test_raw_files_become_a_published_table_and_a_report(spark, run, tmp_path, c
         ("screen --data @ --output @out", "|2024|1 "),
         ("merge --data @ --table @out", "inserted"),
         ("backfill --data @ --table @out", "|2024|1 "),
+        ("compact pollution --landing @landing --store @out", "|pollution|2024|1 "),
         ("analyse clean_weather --data @ --output @out", "98000.0"),
     ],
 )
 def test_commands_show_their_result(run, tmp_path, capsys, command, shown):
     write_files(tmp_path / "raw", RAW_FILES)
     write_tables(tmp_path, {"pollution_readings": [dust("2024-01-15")], "weather_readings": [weather("2024-01-15")]})
+    land(tmp_path / "landing", POLLUTION, [dust("2024-01-15")])
     assert run(command) == 0
     assert shown in capsys.readouterr().out
 

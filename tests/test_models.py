@@ -142,11 +142,20 @@ def test_warnings_cover_every_case_of_a_faulty_archive(spark, messy_dir):
     assert all(0 <= row.probability <= 1 for row in found)
 
 
-def test_without_history_both_models_fall_back_on_yesterday(spark):
+def test_both_models_learn_from_twenty_cases(spark):
+    # Days alternate between clean and smoggy, so that yesterday's value is the worst possible guess.
+    rows = [day(DEFAULT_SPLIT + timedelta(days=n), *[(10.0, 10.0), (90.0, 90.0)][n % 2]) for n in range(-21, 4)]
+    daily = daily_frame(spark, rows)
+    assert all(row.forecast == pytest.approx(row.actual, rel=0.1) for row in forecast_next_day(daily).collect())
+    assert all(abs(row.probability - row.exceeded) < 0.1 for row in predict_exceedances(daily).collect())
+
+
+def test_without_history_both_models_fall_back_on_yesterday_and_say_so(spark, caplog):
     rows = [day("2023-03-01", 50.0, 8.0, NAN, None), day("2023-03-02", 70.0, 9.0), day("2023-03-04")]
     daily = daily_frame(spark, rows)
     assert_rows(forecast_next_day(daily), [(1, date(2023, 3, 2), 8.0, 9.0, 8.0)])
     assert_rows(predict_exceedances(daily), [(1, date(2023, 3, 2), True, 0.5)])
+    assert caplog.text.count("no model fits 0 training cases") == 2
 
 
 def test_drift_is_found_and_dated_but_seasons_and_gains_are_not(spark):
@@ -158,11 +167,32 @@ def test_drift_is_found_and_dated_but_seasons_and_gains_are_not(spark):
             value = smog * factors.get(location, 1) * chance.lognormvariate(0, 0.2)
             value = chance.choice([value] * 12 + [None, NAN, 0.0, -1.0])
             rows.append(day(first + timedelta(days=number), pm2_5=value, location=location, lat=44 + location / 500))
-    (found,) = detect_drift(daily_frame(spark, rows)).collect()
+    (found,) = detect_drift(daily_frame(spark, rows)).where("status != 'steady'").collect()
     assert found.location == 1
     assert abs((found.drift_start - first).days - onset) <= 60
     assert (found.annual_loss, found.sensitivity_loss) == pytest.approx((0.4, 0.5), abs=0.06)
 
 
-def test_only_a_few_sensors_of_a_whole_town_drift(spark, sample_dir):
-    assert 1 <= len(sensor_drift_detection(spark, sample_dir).collect()) <= 5
+def test_every_location_of_a_300_day_archive_gets_a_status(spark):
+    chance, first, rows = random.Random(9), date(2021, 1, 1), []
+    for number in range(300):
+        when, smog = first + timedelta(days=number), chance.lognormvariate(3, 0.5)
+        factors = {1: 0.3 ** (max(0, number - 90) / 365.25), 2: 1, 3: 1, 4: 2, 5: 1} | ({6: 1} if number < 20 else {})
+        rows += [day(when, pm2_5=smog * f * chance.lognormvariate(0, 0.15), location=n) for n, f in factors.items()]
+        rows += [day(when, pm2_5=smog, location=7, lat=50.0), day(when, pm2_5=NAN, location=8)]
+    statuses = ["drifting", *["steady"] * 4, "too_few_weeks", "no_neighbours", "no_values"]
+    assert_rows(detect_drift(daily_frame(spark, rows)).select("location", "status"), enumerate(statuses, start=1))
+
+
+def test_a_drift_that_is_planted_in_a_whole_town_is_the_only_new_finding(spark, sample_dir):
+    def drifting(rows) -> set[int]:
+        return {row.location for row in rows if row.status == "drifting"}
+
+    before = sensor_drift_detection(spark, sample_dir).collect()
+    assert sorted(row.location for row in before) == sorted(archive_of(sample_dir).location.unique())
+    assert 1 <= len(drifting(before)) <= 5
+
+    _, victim = max((row.n_weeks, row.location) for row in before if row.status == "steady")
+    years = F.when(F.col("location") == victim, F.greatest(F.datediff("date", F.lit("2022-05-01")), F.lit(0)) / 365.25)
+    planted = read_archive(spark, sample_dir).withColumn("avg_pm2_5", F.col("avg_pm2_5") * 0.5 ** years.otherwise(0))
+    assert drifting(detect_drift(planted).collect()) == drifting(before) | {victim}

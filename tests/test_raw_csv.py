@@ -1,25 +1,21 @@
 """Reading folders of raw CSV files. All file contents are made up for the tests."""
 
+import bz2
 import gzip
 
 import pytest
 
-from airshed.errors import MissingInputError
+from airshed.errors import InvalidRequestError, MissingInputError
 from airshed.jobs.quarantine import quarantine_lines
 from airshed.operators import joins
 from airshed.schemas import POLLUTION, WEATHER
 from airshed.session import default_settings
 from airshed.sources.raw_csv import scan_feed
-from airshed.sources.raw_lines import (
-    count_source_files,
-    headers_in_folder,
-    lines_in_folder,
-    lines_of_files,
-    source_files,
-)
+from airshed.sources.raw_folder import count_source_files, headers_in_folder, lines_in_folder
+from airshed.sources.raw_lines import lines_of_files, source_files
 from airshed.sources.tables import read_table
 from tests.builders import at, write_files
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.messy_network import RAW_FILES
 
 NIGHT, APRIL = at("2024-03-10T02:30"), at("2024-04-01")
@@ -56,16 +52,18 @@ def test_a_column_that_the_header_lacks_is_null(spark, raw_folder):
     assert_rows(found, [("b_bme280sof.csv", APRIL, 1, 44.3, 0.5, None, 50.0, None)])
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+@pytest.mark.parametrize(("broadcast_rows", "whole_file_bytes"), [(0, 0), (1_000, 200)])
 def test_files_split_over_many_tasks_keep_header_and_line_numbers(
-    spark, raw_folder, messy_dir, monkeypatch, broadcast_rows
+    spark, raw_folder, messy_dir, monkeypatch, broadcast_rows, whole_file_bytes
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("airshed.sources.raw_folder.MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr("airshed.sources.raw_folder.SPLIT_BYTES", 41)
     files = read_table(spark, messy_dir, "raw_files")
     lines, headers = lines_of_files(files).collect(), source_files(files).select("path", "feed", "header").collect()
-    settings = {"spark.sql.files.maxPartitionBytes": "41", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(spark, settings):
-        assert_rows(lines_in_folder(spark, raw_folder), lines)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(lines_in_folder(spark, raw_folder, numbered=True), lines)
+        assert_rows(lines_in_folder(spark, raw_folder), [(*line[:3], line.line) for line in lines])
         assert_rows(headers_in_folder(spark, raw_folder), headers)
 
 
@@ -74,6 +72,33 @@ def test_compressed_uploads_are_read(spark, tmp_path):
     assert scan_feed(spark, tmp_path.as_uri() + "/", WEATHER).dropna().count() == 2
 
 
+def test_the_content_and_not_the_suffix_says_whether_a_file_is_compressed(spark, tmp_path):
+    content = RAW_FILES["a_bme280sof.csv"].encode()
+    files = {f"plain_bme280sof.{suffix}": content for suffix in ("csv.gz", "bz2", "deflate", "lz4", "snappy", "zst")}
+    files |= {"packed_bme280sof.bz2": bz2.compress(content), "packed_bme280sof.gz": gzip.compress(content)}
+    files["marked_bme280sof.csv"] = "\N{BYTE ORDER MARK}".encode() + content
+    for name, stored in files.items():
+        (tmp_path / name).write_bytes(stored)
+    assert_rows(scan_feed(spark, str(tmp_path), WEATHER).dropna().groupBy("path").count(), [(name, 2) for name in files])
+
+
+def test_an_unfinished_upload_is_not_passed_over_in_silence(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(("a_bme280sof.csv", "b_bme280sof.csv._COPYING_"), "timestamp\n"))
+    with pytest.raises(InvalidRequestError, match="1 unfinished upload"):
+        scan_feed(spark, folder, WEATHER)
+
+
+def test_ordinary_files_are_scanned_once_and_their_lines_are_neither_shuffled_nor_sorted(spark, raw_folder):
+    plan = plan_of(scan_feed(spark, raw_folder, POLLUTION))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Sort" not in plan
+
+
+def test_the_header_of_a_large_file_is_found_without_reading_the_rest(spark, tmp_path):
+    # A truncated archive, made up for the test: reading it to the end would fail.
+    (tmp_path / "a_bme280sof.gz").write_bytes(gzip.compress(b"timestamp,lat\n" + b"some,line\n" * 5_000_000, 1)[:-99])
+    assert_rows(headers_in_folder(spark, str(tmp_path)), [("a_bme280sof.gz", "weather", "timestamp,lat")])
+
+
 def test_files_are_counted_from_the_listing(spark, raw_folder, tmp_path):
     def size(token: str) -> int:
         return sum(len(text.encode()) for path, text in RAW_FILES.items() if token in path and "/" not in path)
@@ -93,7 +118,7 @@ def test_a_missing_folder_or_family_is_named(spark, tmp_path):
 
 
 def test_every_data_line_is_either_accepted_or_quarantined(spark, raw_folder, tmp_path):
-    lines = lines_in_folder(spark, raw_folder)
+    lines = lines_in_folder(spark, raw_folder, numbered=True)
     quarantine_lines(lines, str(tmp_path / "sorted"))
     tables = (spark.read.parquet(str(tmp_path / "sorted" / name)) for name in ("pollution", "weather", "quarantine"))
     places = [table.select("path", "line_number").collect() for table in tables]

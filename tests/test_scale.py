@@ -13,7 +13,7 @@ from airshed.operators.joins import attach
 from airshed.operators.matching import daily_means, pair_readings
 from airshed.plans.dashboard.filters import Selection
 from airshed.schemas import MEASURES, POLLUTION, WEATHER
-from airshed.session import default_settings, pin_file_splits
+from airshed.session import default_settings, with_task_per_split
 from airshed.sources.partitioned import PartitionedTable, daily_table
 from airshed.sources.tables import read_archive, read_feeds
 from airshed.workspace import materialize, shared_folder, working_folder
@@ -94,11 +94,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_file_splits_on_a_cluster_do_not_follow_the_number_of_executors(spark, monkeypatch):
-    session = spark.newSession()
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    pin_file_splits(session)
-    assert session.conf.get("spark.sql.files.minPartitionNum") == str(spark.sparkContext.defaultParallelism)
+def test_file_splits_do_not_follow_the_number_of_executors(spark, tmp_path):
+    for name, size in (("large", 250), ("small", 1), ("tiny", 1)):
+        (tmp_path / name).write_text("x" * size)
+    for n_cores in ("1", "1000"):
+        with default_settings(spark, {"spark.sql.files.minPartitionNum": n_cores, "fs.some.option": "inherited"}):
+            session = with_task_per_split(spark, 100)
+        assert session.read.text(str(tmp_path)).rdd.getNumPartitions() == 5
+        assert session.conf.get("fs.some.option") == "inherited"
+
+
+def test_the_findings_scan_the_archive_once(spark, sample_dir):
+    assert plan_of(ANALYSES["insight_narrative"](spark, sample_dir)).count("FileScan") == 1
 
 
 def test_a_working_folder_removes_only_itself(spark, tmp_path):

@@ -2,20 +2,21 @@
 
 import math
 import random
+import re
 from collections import defaultdict
-from itertools import product
-from statistics import median
+from itertools import combinations, product
+from statistics import mean, median
 
 import pytest
 
 from airshed.operators.proximity import join_nearest, join_within
 from airshed.operators.regions import with_regions
-from airshed.plans.spatial import neighbours
+from airshed.plans.spatial import neighbours, variogram
 from airshed.plans.spatial.hotspots import find_hotspots
 from airshed.plans.spatial.surface import interpolate_surface
 from tests.brute_force import groups_by_label, kilometres, linked_groups
 from tests.builders import daily_frame, day, frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 
 KM_PER_DEGREE = 6371 * math.pi / 180
 
@@ -81,7 +82,26 @@ def test_neighbour_medians_leave_out_every_position_of_the_own_location(spark, p
         around = [v for other, v in stations.items() if other[0] != own[0] and kilometres(own[1:], other[1:]) <= 3]
         if around:
             expected.append((*own, value, len(around), median(around), value - median(around)))
-    assert_rows(neighbours.compare_with_neighbours(daily_frame(spark, rows)).drop("date"), expected)
+    result = neighbours.compare_with_neighbours(daily_frame(spark, rows))
+    assert_rows(result.drop("date"), expected)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(result, "formatted"))
+    assert shuffled and not any("values#" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize(("sites_per_tile", "level"), [(7, 0.0), (500, 1e9)])
+def test_the_variogram_counts_every_pair_of_different_locations_once(spark, positions, monkeypatch, sites_per_tile, level):
+    monkeypatch.setattr(variogram, "SITES_PER_TILE", sites_per_tile)
+    chance, bands = random.Random(7), defaultdict(list)
+    stations = {
+        (chance.choice(["2021-01-01", "2021-01-31"]), chance.randrange(n), *chance.choice(positions)): chance.randrange(12)
+        for n in [1, 40, 9_999] * 250
+    }
+    for (a, value), (b, other) in combinations(stations.items(), 2):
+        if a[0] == b[0] and a[1] != b[1] and (metres := round(1_000 * kilometres(a[2:], b[2:]))) < 10_000:
+            bands[metres // 500 * 500].append((float(metres), (value - other) ** 2 / 2))
+    expected = [(2021, 1, band, len(pairs), *map(mean, zip(*pairs, strict=True))) for band, pairs in bands.items()]
+    rows = [day(s[0], pm2_5=level + value, location=s[1], lat=s[2], lon=s[3]) for s, value in stations.items()]
+    assert_rows(variogram.variogram_of(daily_frame(spark, rows)), expected)
 
 
 def test_surface_wraps_at_the_date_line(spark):

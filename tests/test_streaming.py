@@ -1,16 +1,20 @@
 """Streaming jobs under restarts, replayed batches, late readings and clocks that run ahead."""
 
+from dataclasses import replace
 from datetime import timedelta
 from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from airshed.errors import InvalidRequestError
 from airshed.schemas import FEEDS, POLLUTION
+from airshed.sources import reading_log
 from airshed.streaming import alerts, csv_ingest, daily, distinct, latest_map, pairs, sessions
 from airshed.streaming.feeds import watch_feed
 from airshed.streaming.runtime import Deployment
-from tests.builders import NAN, arrow_table, at, day, dust, weather, write_files
+from tests.builders import NAN, arrow_table, at, data_files, day, dust, weather, write_files
 from tests.comparison import assert_rows
 from tests.messy_network import RAW_FILES
 
@@ -107,6 +111,7 @@ def test_repeats_are_suppressed_even_when_an_upload_is_cut_in_two(spark, tmp_pat
     rig.replay_last_batch()
     expected = [(hour(0), 8.0), (hour(1), 4.0), (hour(-5), 20.0)]
     assert_rows(rig.result().select("timestamp", "p1"), expected)
+    assert_rows(spark.read.parquet(rig.deployment.table("readings")).select("timestamp", "p1"), expected)
 
 
 def test_an_older_reading_is_counted_but_never_shown_on_the_map(spark, tmp_path):
@@ -129,14 +134,44 @@ def test_alerts_are_raised_at_once_and_withdrawn_when_the_mean_falls(spark, tmp_
     assert rig.result().isEmpty()
 
 
-def test_windows_leave_the_state_by_arrival_time_whatever_a_sensor_clock_says(spark, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [1, 10_000])
+def test_alerts_depend_neither_on_the_order_of_files_nor_on_sensor_clocks(spark, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr("airshed.streaming.feeds.MAX_FILES_PER_BATCH", files_per_batch)
     rig = Rig(spark, tmp_path, alerts)
-    rig.deliver([dust(hour(0), 70.0), dust(hour(9_000), received=hour(100))])
-    (state,) = rig.deliver([dust(hour(100))]).stateOperators
-    assert (state.numRowsRemoved, state.numRowsTotal) == (4, 8)
+    for name, reading in (("a", dust(hour(9_000), received=hour(900))), ("b", dust(hour(800)))):
+        pq.write_table(arrow_table(POLLUTION.delivered_types, [reading]), rig.inboxes[POLLUTION] / f"{name}.parquet")
+    assert rig.deliver([dust(hour(0), 70.0)]).batchId == (2 if files_per_batch == 1 else 0)
     assert rig.result().count() == 4
 
 
+def test_old_batches_are_compacted_and_a_late_reading_reads_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reading_log, "BATCHES_PER_GENERATION", 2)
+    rig, log = Rig(spark, tmp_path, daily, FEEDS), tmp_path / "output/readings"
+    rig.deliver([dust(hour(2), 10.0), dust(hour(2), location=2)], [])
+    rig.deliver([dust(hour(3), 40.0), dust(hour(3), location=2)], [])
+    rig.deliver([], [weather(hour(2), received=hour(2_000))])
+    rig.replay_last_batch()
+    compacted = {pq.read_table(path)["location"][0].as_py(): path for path in (log / "compacted").rglob("*.parquet")}
+    assert len(data_files(log / "compacted")) == len(compacted) == 2
+
+    # Deliberate damage, made up for the test: reading the other location's bucket would fail.
+    compacted[2].write_text("not Parquet")
+    rig.deliver([], [weather(hour(3), received=hour(2_001))])
+    assert_rows(rig.result(), [day("2024-03-10", 25.0)])
+    assert len(list((log / "recent").iterdir())) == 2
+
+
+def test_an_output_belongs_to_one_checkpoint_and_one_layout(spark, tmp_path):
+    rig = Rig(spark, tmp_path, distinct)
+    rig.deliver([dust(hour(0))])
+    own, stored = rig.deployment, data_files(tmp_path / "output")
+    for change in ({"checkpoint": str(tmp_path / "other")}, {"output": str(tmp_path / "other")}, {"n_buckets": 3}):
+        rig.deployment = replace(own, **change)
+        with pytest.raises(InvalidRequestError):
+            rig.deliver([dust(hour(1))])
+    assert data_files(tmp_path / "output") == stored
+
+
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     rig, month_end = Rig(spark, tmp_path, sessions), 22 * 24
     before, after, apart = hour(month_end - 2), hour(month_end + 2), hour(month_end + 4, seconds=1)

@@ -16,8 +16,9 @@ from airshed.jobs.screening import build_screened
 from airshed.schemas import DAILY_TYPES, DAY_KEY, POLLUTION, WEATHER
 from airshed.session import default_settings
 from airshed.sources.partitioned import PartitionedTable, daily_table
-from airshed.sources.raw_lines import count_source_files
-from tests.builders import NAN, at, daily_frame, data_files, day, dust, frame, stacked, weather, write_files
+from airshed.sources.raw_folder import count_source_files
+from airshed.sources.tables import read_arrivals
+from tests.builders import NAN, at, daily_frame, data_files, day, dust, frame, land, stacked, weather, write_files
 from tests.comparison import assert_rows
 from tests.messy_network import RAW_FILES
 
@@ -92,6 +93,40 @@ def test_nothing_is_published_if_the_build_or_the_source_is_broken(spark, tmp_pa
     assert data_files(bucket) == published
 
 
+@pytest.mark.parametrize("copy", [publish_table, sync_replica])
+def test_a_damaged_data_page_leaves_the_old_copy_readable(spark, tmp_path, copy):
+    old, target = [day(JANUARY), day(MARCH)], str(tmp_path / "target")
+    copy(spark, store(spark, tmp_path / "daily", old).path, target)
+    files = data_files(target)
+    source = store(spark, tmp_path / "daily", [day(JANUARY, 1.0), day(FEBRUARY)]).path
+    (victim,) = Path(source, "year=2024/month=2").glob("*.parquet")
+    # Deliberate damage, made up for the test. It spares the footer, so the rows can still be counted.
+    victim.write_bytes(victim.read_bytes()[:4] + b"\xff" * 60 + victim.read_bytes()[64:])
+    victim.with_name(f".{victim.name}.crc").unlink()
+    assert daily_table(spark, source).read().count() == 2
+    with pytest.raises(CopyError):
+        copy(spark, source, target)
+    assert data_files(target) == files
+
+
+def test_an_empty_table_is_published_but_an_empty_or_foreign_folder_is_not(spark, tmp_path):
+    bucket = str(tmp_path / "bucket")
+    publish_table(spark, store(spark, tmp_path / "daily", [day(JANUARY)]).path, bucket)
+    published = data_files(bucket)
+    with pytest.raises(MissingInputError):
+        publish_table(spark, write_files(tmp_path / "nothing", {}), bucket)
+    with pytest.raises(InvalidRequestError):
+        publish_table(spark, write_files(tmp_path / "other", {"_SUCCESS": "", "notes.txt": "no table"}), bucket)
+    assert data_files(bucket) == published
+    assert publish_table(spark, store(spark, tmp_path / "daily", []).path, bucket).isEmpty() and not data_files(bucket)
+
+
+def test_files_of_a_publication_with_another_layout_do_not_remain(spark, tmp_path):
+    bucket = write_files(tmp_path / "bucket", {"processed-data/export.csv": "location,date"})
+    assert_rows(publish_table(spark, store(spark, tmp_path / "daily", [day(MARCH)]).path, bucket), [day(MARCH)])
+    assert not Path(bucket, "processed-data/export.csv").exists()
+
+
 def test_a_table_is_not_published_into_itself(spark, tmp_path):
     with pytest.raises(InvalidRequestError):
         publish_table(spark, str(tmp_path), str(tmp_path))
@@ -188,6 +223,29 @@ def test_refresh_pairs_late_readings_with_earlier_ones_and_spares_other_months(s
     assert current_to(spark, path) == late and data_files(tmp_path) == refreshed
 
 
+def test_an_upload_that_is_split_over_several_refreshes_equals_one_build(spark, tmp_path):
+    dust_rows, weather_rows = [dust(JANUARY, 10.0), dust(JANUARY, 30.0), dust(FEBRUARY)], [weather(JANUARY)] * 2
+    steps = {(1, 0): [], (1, 1): [(10.0, 1)], (3, 1): [(20.0, 2)], (3, 2): [(20.0, 4)]}
+    for (n_dust, n_weather), expected in steps.items():
+        table = refresh_table(stacked(spark, dust_rows[:n_dust], weather_rows[:n_weather]), str(tmp_path))
+        assert_rows(table.select("avg_pm10", "n_pairs"), expected)
+
+
+def test_a_refresh_reads_neither_old_arrival_folders_nor_untouched_months(spark, tmp_path):
+    folders = {feed: tmp_path / f"{feed.name}_readings.parquet" for feed in (POLLUTION, WEATHER)}
+    for feed, reading in ((POLLUTION, dust), (WEATHER, weather)):
+        land(folders[feed], feed, map(reading, (JANUARY, FEBRUARY, MARCH)))
+    path = str(tmp_path / "daily")
+    refresh_table(read_arrivals(spark, str(tmp_path)), path)
+
+    # Deliberate damage, made up for the test: reading anything of February would fail.
+    for pattern in (f"arrival_date={FEBRUARY}/*.parquet", "month=2/*.parquet"):
+        for victim in tmp_path.rglob(pattern):
+            victim.write_text("not Parquet")
+    land(folders[POLLUTION], POLLUTION, [dust(JANUARY, 40.0, received="2024-04-01")])
+    assert_rows(refresh_table(read_arrivals(spark, str(tmp_path)), path).where("month = 1"), [(*day(JANUARY, 30.0), 2)])
+
+
 @pytest.mark.parametrize("max_scans", [0, 9])
 def test_backfill_resumes_with_unfinished_months_and_replaces_their_remains(spark, tmp_path, monkeypatch, max_scans):
     monkeypatch.setattr("airshed.jobs.backfill.MAX_FULL_SCANS", max_scans)
