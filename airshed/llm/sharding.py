@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError
+from airshed.functions.numeric import as_column
 from airshed.llm.columns import columns_except
 from airshed.operators.joins import broadcast_if_small
 from airshed.workspace import materialize
@@ -13,6 +14,7 @@ from airshed.workspace import materialize
 RECORD_HEADER_BYTES = 8
 
 _ADDED = ("size", "byte_offset", "shard", "slot")
+_FULL_ORDER = ("key", "row.size", "tiebreak")
 
 
 def record_size(text: str = "text") -> Column:
@@ -28,20 +30,21 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, order: Sequence[
     than the largest row; a row larger than the target leaves shards empty. Order by a hash to shuffle a corpus.
 
     Rows are split into ordered partitions. Each is summed on its own and shifted by the totals of those before it,
-    so no task sees a whole shard. A null or negative size counts as 0, null keys come first, and rows that tie on
-    ``order``, repeated ones included, take consecutive slots, the smaller first. No rows give no rows.
+    so no task sees a whole shard, nor all rows of a frequent key. A null or negative size counts as 0, null keys come
+    first, and rows that tie on ``order``, repeated ones included, take consecutive slots, the smaller first. No rows
+    give no rows.
     """
     if n_shards < 1:
         raise InvalidRequestError(f"there must be at least one shard, not {n_shards}")
-    keys = (F.col(key) if isinstance(key, str) else key for key in order)
     records = rows.select(
         F.struct(*columns_except(rows, _ADDED), F.greatest(size.cast("bigint"), F.lit(0)).alias("size")).alias("row"),
-        F.struct(*(key.alias(f"key_{i}") for i, key in enumerate(keys))).alias("key"),
-    )
+        F.struct(*(as_column(key).alias(f"key_{i}") for i, key in enumerate(order))).alias("key"),
+    ).withColumn("tiebreak", F.xxhash64(F.col("row").cast("string")))
     # The partitions' boundaries come from sampling, so they are stored before anything relies on them.
-    records = materialize(records.repartitionByRange("key").withColumn("part", F.spark_partition_id()), "shard-order")
+    records = records.repartitionByRange(*_FULL_ORDER).withColumn("part", F.spark_partition_id())
+    records = materialize(records, "shard-order")
 
-    in_order = Window.partitionBy("part").orderBy("key", "row.size").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("part").orderBy(*_FULL_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         records.withColumn("local_offset", F.sum("row.size").over(in_order) - F.col("row.size"))
         .withColumn("local_rank", F.row_number().over(in_order))
@@ -63,7 +66,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _partition_offsets(records: DataFrame) -> DataFrame:
-    """One row per partition: the bytes and rows before it, and the bytes of all."""
+    """The bytes and rows before each partition, and the bytes of all: one row per shuffle partition at most."""
     totals = records.groupBy("part").agg(F.sum("row.size").alias("bytes"), F.count("*").alias("rows"))
     so_far = Window.orderBy("part")
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -65,9 +65,19 @@ def test_nulls_ties_and_repeats_take_consecutive_slots_and_keep_their_columns(sp
     assert all(row.part == row.row == row.key == row.rank == "mine" for row in rows)
 
 
+def test_a_key_that_all_rows_share_is_spread_over_partitions_in_a_repeatable_order(spark):
+    docs = documents(spark, ["same"] * 400)
+    with default_settings(spark, MANY_PARTITIONS):
+        sharded, again = (assign_shards(rows, 3, record_size(), ["source"]) for rows in (docs, docs.repartition(7)))
+    assert len(sharded.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_rows(sharded.select("size", "byte_offset", "shard", "slot"), placed([12] * 400, 3))
+    assert_rows(again, sharded.collect())
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     with default_settings(spark, MANY_PARTITIONS):
-        write_shards(assign_shards(documents(spark, ["text"] * 30), 3, record_size(), ["doc_id"]), str(tmp_path / "out"))
+        sharded = assign_shards(documents(spark, ["text"] * 30), 3, record_size(), ["doc_id"])
+        write_shards(sharded, str(tmp_path / "out"))
     files = sorted((tmp_path / "out").rglob("*.parquet"))
     assert [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()] == list(range(30))
     assert {file.parent.name for file in files} == {"shard=0", "shard=1", "shard=2"}
