@@ -102,7 +102,8 @@ def _votes(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> D
     return (
         hashed.join(broadcast_if_small(index, len(grams)), "hash", "left")
         .where(F.when(F.col("k").isNull(), F.col("place") + F.col("nth") == 0).otherwise(same_length & same_words))
-        .select("row", "doc_id", "n_words", *_TEMPLATE, (F.col("place") - 1).alias("position"), "template_position", "k")
+        .withColumn("position", F.col("place") - 1)
+        .select("row", "doc_id", "n_words", *_TEMPLATE, "position", "template_position", "k")
     )
 
 

@@ -39,11 +39,12 @@ def site_rules(rules: DataFrame) -> DataFrame:
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(host, path)
     whole_host = path == ""
+    any_subdomain, end_of_host = F.lit(r"\A(?:[^/]*\.)?"), F.when(whole_host, r"(?:/|\z)").otherwise("")
     return rules.select(
         name.alias("name"),
         F.lit("site").alias("part"),
         "verdict",
-        F.concat(F.lit(r"\A(?:[^/]*\.)?"), _escaped(name), F.when(whole_host, r"(?:/|\z)").otherwise("")).alias("regex"),
+        F.concat(any_subdomain, _escaped(name), end_of_host).alias("regex"),
         _whole_tokens(F.when(whole_host, host).otherwise(F.concat(name, F.lit("*")))).alias("tokens"),
     )
 
@@ -51,20 +52,10 @@ def site_rules(rules: DataFrame) -> DataFrame:
 def pattern_rules(rules: DataFrame) -> DataFrame:
     """Compile rows of ``part``, ``pattern`` and ``verdict`` for ``judge_urls``."""
     pattern = ascii_lower(F.col("pattern"))
-    at_start, at_end = pattern.startswith("|"), pattern.endswith("|")
-    body = F.regexp_replace(pattern, r"\A\||\|\z", "")
-    regex = F.replace(_escaped(body), F.lit(r"\*"), F.lit(".*"))
-    regex = F.replace(regex, F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|\A|\z)"))
-    padded = F.concat(F.when(at_start, "").otherwise("*"), body, F.when(at_end, "").otherwise("*"))
-    return rules.select(
-        F.col("pattern").alias("name"),
-        "part",
-        "verdict",
-        F.concat(F.when(at_start, r"(?is)\A").otherwise("(?is)"), regex, F.when(at_end, r"\z").otherwise("")).alias(
-            "regex"
-        ),
-        _whole_tokens(padded).alias("tokens"),
-    )
+    before, after = (F.when(anchored, "").otherwise("*") for anchored in (pattern.like("|%"), pattern.like("%|")))
+    padded = F.concat(before, F.regexp_replace(pattern, r"\A\||\|\z", ""), after)
+    compiled = _wildcard_regex(padded).alias("regex"), _whole_tokens(padded).alias("tokens")
+    return rules.select(F.col("pattern").alias("name"), "part", "verdict", *compiled)
 
 
 def default_patterns(spark: SparkSession) -> DataFrame:
@@ -107,7 +98,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         "name",
     )
     decided = candidates.where(F.regexp_like(subject, "regex")).groupBy("url").agg(F.max(precedence).alias("best"))
-    return attach(pages.select(F.struct(*columns_except(pages, _ADDED)).alias("page"), url), decided, ["url"], "left").select(
+    pages = pages.select(F.struct(*columns_except(pages, _ADDED)).alias("page"), url)
+    return attach(pages, decided, ["url"], "left").select(
         "page.*",
         host,
         path,
@@ -121,7 +113,7 @@ def index_by_rarest_token(rules: DataFrame, urls: DataFrame) -> DataFrame:
     """Each distinct rule with the ``token`` of it that the fewest ``urls`` hold; broadcast if the list is short."""
     sound = F.col("verdict").isin("allow", "block") & F.col("part").isin("site", "host", "path", "url")
     n_rules, n_sound, n_tokens = rules.agg(
-        F.count("*"), F.count_if(sound & F.col("regex").isNotNull()), F.sum(F.size("tokens"))
+        F.count("*"), F.count_if(sound & F.col("name").isNotNull()), F.sum(F.size("tokens"))
     ).first()
     if n_sound < n_rules:
         raise InvalidRequestError(f"{n_rules - n_sound} URL rules lack a host or pattern, a known part or a verdict")
@@ -153,5 +145,23 @@ def _whole_tokens(pattern: Column) -> Column:
     return F.when(F.size(tokens) > 0, tokens).otherwise(F.array(F.lit(_ANY_URL)))
 
 
+def _wildcard_regex(pattern: Column) -> Column:
+    """A regular expression for the texts that ``pattern`` covers from end to end.
+
+    What stands between two ``*`` is fixed at its first occurrence, so a long hostile URL costs only linear time.
+    """
+    stretches = F.split(pattern, r"\*")
+
+    def regex_of(stretch: Column, place: Column) -> Column:
+        regex = F.replace(_escaped(stretch), F.lit(r"\^"), F.lit(r"(?:\A|[^a-z0-9]|\z)"))
+        return (
+            F.when(place == 0, regex)
+            .when(place == F.size(stretches) - 1, F.format_string(".*%s", regex))
+            .otherwise(F.format_string("(?>.*?%s)", regex))
+        )
+
+    return F.format_string(r"(?is)\A%s\z", F.array_join(F.transform(stretches, regex_of), ""))
+
+
 def _escaped(literal: Column) -> Column:
     return F.regexp_replace(literal, r"\p{Punct}", r"\\$0")

@@ -9,7 +9,16 @@ from airshed.llm.license_templates import COMMON_NAMES, FURTHER_NAMES, TEMPLATES
 from airshed.llm.licenses import scan_licenses
 from airshed.llm.queries import license_mentions
 from tests.comparison import assert_rows
-from tests.llm.corpus import ODD_TEXTS, alphanumeric, column_by_id, document, documents, prose, with_clashes, write_corpus
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    alphanumeric,
+    column_by_id,
+    document,
+    documents,
+    prose,
+    with_clashes,
+    write_corpus,
+)
 
 NOTICES = {template.label: template.text for template in TEMPLATES if not template.is_name}
 
@@ -34,7 +43,8 @@ def test_names_are_found_wherever_their_words_stand_together(spark, sample_dir,
         *column_by_id(sample_dir, "documents", "text").values(),
         *ODD_TEXTS,
         *("".join(w + chance.choice(" -_\n") for w in chance.choices(vocabulary, k=40)) for _ in range(100)),
-        *("CC-BY", "cc by " * 30_000, "gnu general x public license", "general public license", "mİt license", "éMIT license"),
+        *("CC-BY", "cc by " * 30_000, "mİt license", "éMIT license"),
+        *("gnu general x public license", "general public license"),
         "gnu general public license gnu general public license",
     ]
     corpus = write_corpus(tmp_path, {"documents": [document(*pair) for pair in enumerate(texts)]})

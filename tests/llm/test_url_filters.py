@@ -61,11 +61,10 @@ def test_verdicts_equal_sql_without_python_or_cross_joins(spark, sample_dir, tmp
 def test_the_index_fetches_every_pattern_that_matches(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance, parts = random.Random(24), ["ab", "C", "d1", "/", ".", "+"]
-    urls = ["".join(chance.choices(parts, k=chance.randint(0, 7))) for _ in range(500)] + ["ab/" * 50_000]
+    urls = ["".join(chance.choices(parts, k=chance.randint(0, 7))) for _ in range(500)]
     rules = [
         (chance.choice(["", "|"]), chance.choices([*parts, "^", "*"], k=5), chance.choice(["", "|"])) for _ in range(80)
     ]
-    rules = [(start, body, end) for start, body, end in rules if start or "*" not in body]
 
     def matches(url: str, start: str, body: list[str], end: str) -> bool:
         regex = "".join({"*": ".*", "^": r"(?:[^a-z0-9]|\A|\Z)"}.get(part, re.escape(part)) for part in body)
@@ -77,10 +76,17 @@ def test_the_index_fetches_every_pattern_that_matches(spark, monkeypatch, broadc
     assert 20 < sum(verdict == "block" for _, verdict in expected) < 480
 
 
+def test_many_wildcards_do_not_stall_on_a_very_long_url(spark):
+    urls = ["ab/" * 50_000 + "c/x", "ab/" * 50_000 + "c"]
+    judged = judge_urls(urls_of(spark, urls), patterns(spark, [("url", "ab*^ab*/ab*^c|", "block")]))
+    assert_rows(judged.select("url", "verdict"), zip(urls, ["allow", "block"], strict=True))
+
+
 def test_a_rule_is_filed_under_the_token_that_the_fewest_urls_hold(spark):
     urls = urls_of(spark, ["http://www.example.com/shop/", "http://www.example.org/", "http://example.com/"])
     rules = sites(spark, [("www.example.com", "/shop/it", "block")]).union(patterns(spark, [("url", "ads", "block")]))
-    assert_rows(index_by_rarest_token(rules, urls).select("name", "token"), [("www.example.com/shop/it", "shop"), ("ads", "")])
+    index = index_by_rarest_token(rules, urls)
+    assert_rows(index.select("name", "token"), [("www.example.com/shop/it", "shop"), ("ads", "")])
 
 
 def test_precedence_ties_and_clashing_columns(spark):
