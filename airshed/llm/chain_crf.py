@@ -7,10 +7,11 @@ over the whole batch, so one chain of a million positions takes as few array ope
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
-from airshed.llm.learning import minimise, sigmoid
+from airshed.llm.learning import dot, minimise, sigmoid
 
 UNLABELLED = -1
 
@@ -48,15 +49,16 @@ class LinearFeatures:
     @classmethod
     def dense(cls, values: np.ndarray) -> "LinearFeatures":
         """From one row of values per position."""
-        return cls(values.shape[1], lambda weights: values @ weights, lambda shares: shares @ values)
+        return cls(values.shape[1], partial(dot, values), partial(dot, values.T))
 
     @classmethod
     def indicators(cls, numbers: np.ndarray, n_weights: int) -> "LinearFeatures":
-        """From one row per position with the numbers of the features that it has."""
+        """From one row per position with the numbers of the features that it has; -1 stands for none."""
+        positions, present = np.nonzero(numbers >= 0)[0], numbers[numbers >= 0]
         return cls(
             n_weights,
-            lambda weights: weights[numbers].sum(axis=1),
-            lambda shares: np.bincount(numbers.ravel(), np.repeat(shares, numbers.shape[1]), n_weights),
+            lambda weights: np.bincount(positions, weights[present], len(numbers)),
+            lambda shares: np.bincount(present, shares[positions], n_weights),
         )
 
 
@@ -78,12 +80,12 @@ def fit_chain(
         evidence, transitions = features.evidence(parameters[:-4]), parameters[-4:].reshape(2, 2)
         everything, ones, pairs = _expectations(evidence, transitions, first, last)
         if complete:
-            agreeing, true_ones, true_pairs = evidence @ is_one + parameters[-4:] @ seen_pairs, is_one, seen_pairs
+            agreeing, true_ones, true_pairs = dot(evidence, is_one) + parameters[-4:] @ seen_pairs, is_one, seen_pairs
         else:
             agreeing, true_ones, true_pairs = _expectations(evidence + pinned, transitions, first, last)
             agreeing -= _CERTAIN * is_one.sum()
         gradient = np.concatenate([features.totals(ones - true_ones), pairs - true_pairs]) + penalty * parameters
-        return everything - agreeing + penalty / 2 * parameters @ parameters, gradient
+        return everything - agreeing + penalty / 2 * dot(parameters, parameters), gradient
 
     fitted = minimise(objective, features.n_weights + 4, tolerance=1e-4)
     return fitted[:-4], fitted[-4:].reshape(2, 2)

@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import annotate, local_table, nested
-from airshed.llm.learning import Logistic, matrix_of, sample_of, sigmoid
+from airshed.llm.examples import draw_examples, fetch
+from airshed.llm.learning import Logistic, matrix_of, sigmoid
 from airshed.llm.quality_views import WIDTHS, view_inputs, views_of
 from airshed.operators.joins import broadcast_if_small
 from airshed.workspace import materialize
 
 VIEWS = tuple(WIDTHS)
 
-_CALIBRATION_FOLDS = 4
+_CALIBRATION_SHARE = 0.25
+_EXAMPLE = ["label", *(f"{view}_view" for view in VIEWS)]
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,9 @@ class QualityModel:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``text_score``, ``page_score``, their combination ``score`` and ``kept``, replacing namesakes.
 
-        Scores are probabilities of good quality, and a score at ``threshold`` is kept. A null text counts as empty.
-        Every row is returned, repeated ones too.
+        Scores are probabilities of good quality, and a score at ``threshold`` is kept. A text of any length is read to
+        its end, and a null one counts as empty. A null ``source`` or ``lang`` is one more value, and a null ``n_chars``
+        is counted from the text. Every row is returned, repeated ones too, and no rows give no rows.
         """
         scored = annotate(docs, self._score_batch, view_inputs(), "text_score double, page_score double, score double")
         return scored.withColumn("kept", F.col("score") >= threshold)
@@ -76,36 +79,31 @@ def fit_quality_model(
     and only with ``min_confidence``. With one class, or no labels, no document can be told from another; all then score
     near that class, or 0.5.
     """
-    labelled = labelled.select("doc_id", "text", "lang", "source", "n_chars", F.col("quality").cast("int").alias("label"))
-    labelled = sample_of(labelled.where(F.col("label").isin(0, 1)), max_labelled, "doc_id")
-    # Copies of a text fall into the same fold.
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    labelled = labelled.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-    known = _with_views(labelled).select("label", "text_view", "page_view", calibrates.alias("calibrates")).toArrow()
-    calibration, training = (
-        known.filter(pc.field("calibrates") == wanted).drop_columns("calibrates") for wanted in (True, False)
-    )
+    labelled = labelled.where(F.col("quality").isin(0, 1)).withColumn("label", F.col("quality").cast("int"))
+    examples = draw_examples(labelled.select("doc_id", "text", "lang", "source", "n_chars", "label"), max_labelled)
+    known = fetch(_with_views(examples).select(_EXAMPLE), max_labelled)
+    n_calibrating = int(_CALIBRATION_SHARE * len(known))
+    calibration, training = known[:n_calibrating], known[n_calibrating:]
     good_share = pc.mean(known["label"]).as_py() or 0.0
     quotas = {1: round(good_share * labels_per_exchange), 0: round((1 - good_share) * labels_per_exchange)}
 
     pool = _with_views(unlabelled).select(F.xxhash64("doc_id", "text").alias("key"), "text_view", "page_view")
     pool = materialize(pool, "unlabelled-views")
-    lessons = dict.fromkeys(VIEWS, training)
-    views = {view: _fit_view(view, training, calibration) for view in VIEWS}
+    taught = {view: [] for view in VIEWS}
+    views = {view: _fit_view(view, [training], calibration) for view in VIEWS}
     for _ in range(n_exchanges):
         offered = _surest(pool, views, quotas, min_confidence)
         if not len(offered):
             break
         for view in VIEWS:
-            received = offered.filter(pc.field("teacher") != view).select(training.column_names)
-            lessons[view] = pa.concat_tables([lessons[view], received.cast(training.schema)])
-            views[view] = _fit_view(view, lessons[view], calibration)
+            taught[view].append(offered.filter(pc.not_equal(offered["teacher"], view)))
+            views[view] = _fit_view(view, [training, *taught[view]], calibration)
         used = local_table(pool.sparkSession, zip(offered["key"].to_pylist()), "key bigint")
         pool = pool.join(broadcast_if_small(used, len(offered)), "key", "left_anti")
 
     log_odds = _log_odds(views, {view: _features(calibration, view) for view in VIEWS})
     combination = Logistic.fit(log_odds, calibration["label"].to_numpy())
-    return QualityModel(views, combination, {view: len(lessons[view]) - len(training) for view in VIEWS})
+    return QualityModel(views, combination, {view: sum(map(len, taught[view])) for view in VIEWS})
 
 
 def _with_views(docs: DataFrame) -> DataFrame:
@@ -117,7 +115,7 @@ def _views_of_batch(*inputs: pa.Array) -> dict:
     return {f"{view}_view": nested(rows * WIDTHS[view], values.ravel()) for view, values in views_of(*inputs).items()}
 
 
-def _features(examples: pa.Table, view: str) -> np.ndarray:
+def _features(examples: pa.RecordBatch, view: str) -> np.ndarray:
     return matrix_of(examples[f"{view}_view"], WIDTHS[view])
 
 
@@ -125,13 +123,16 @@ def _log_odds(views: dict[str, CalibratedView], features: dict[str, np.ndarray])
     return np.column_stack([views[view].log_odds(features[view]) for view in VIEWS])
 
 
-def _fit_view(view: str, training: pa.Table, calibration: pa.Table) -> CalibratedView:
-    classifier = Logistic.fit(_features(training, view), training["label"].to_numpy())
+def _fit_view(view: str, lessons: list[pa.RecordBatch], calibration: pa.RecordBatch) -> CalibratedView:
+    features = np.vstack([_features(lesson, view) for lesson in lessons], dtype=float)
+    classifier = Logistic.fit(features, np.concatenate([lesson["label"].to_numpy() for lesson in lessons]))
     raw = classifier.log_odds(_features(calibration, view))[:, None]
     return CalibratedView(classifier, Logistic.fit(raw, calibration["label"].to_numpy()))
 
 
-def _surest(pool: DataFrame, views: dict[str, CalibratedView], quotas: dict[int, int], confidence: float) -> pa.Table:
+def _surest(
+    pool: DataFrame, views: dict[str, CalibratedView], quotas: dict[int, int], confidence: float
+) -> pa.RecordBatch:
     """For each ``teacher`` view and ``label``, the documents of the whole pool that it is surest of."""
 
     def opinions_of_batch(*vectors: pa.Array) -> dict:
@@ -148,5 +149,6 @@ def _surest(pool: DataFrame, views: dict[str, CalibratedView], quotas: dict[int,
         for view in VIEWS
         for label, sureness in ((0, -F.col(view)), (1, F.col(view)))
     )
-    picks = broadcast_if_small(reduce(DataFrame.union, picks), len(VIEWS) * sum(quotas.values()))
-    return pool.join(picks, "key").dropDuplicates(["key", "teacher"]).toArrow().sort_by("key")
+    n_picks = len(VIEWS) * sum(quotas.values())
+    picked = pool.join(broadcast_if_small(reduce(DataFrame.union, picks), n_picks), "key")
+    return fetch(picked.dropDuplicates(["key", "teacher"]).select("key", "teacher", *_EXAMPLE), n_picks)

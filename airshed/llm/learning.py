@@ -1,4 +1,4 @@
-"""Bounded training samples, and the small models that are fitted on them."""
+"""The small models that are fitted on bounded samples."""
 
 from collections import deque
 from collections.abc import Callable
@@ -6,26 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def sample_of(rows: DataFrame, limit: int, *keys: str, n_rows: int | None = None) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``keys`` and so whatever the partitioning; all if there are no more.
-
-    A filter first thins the table to about twice that many, so the final choice does not grow with the input.
-    """
-    lot = F.pmod(F.xxhash64(*keys), F.lit(2**53))
-    share = (2 * limit + 100) / max(rows.count() if n_rows is None else n_rows, 1)
-    return rows.where(lot < share * 2**53).orderBy(lot).limit(limit)
+def matrix_of(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """A column of equally long, or of concatenated, vectors as one row per vector."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of equally long, or of concatenated, vectors as one row per vector."""
-    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
-    return flat.to_numpy(zero_copy_only=False).reshape(-1, width)
+def dot(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """``rows @ vector`` on one thread and without a copy; the threads of BLAS stall on a machine that is busy."""
+    return np.einsum("...i,i->...", rows, vector)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -41,10 +33,10 @@ def minimise(objective: Objective, size: int, max_steps: int = 200, tolerance: f
     for _ in range(max_steps):
         step = -_inverse_curvature_times(gradient, history)
         new_value, new_gradient = objective(point + step)
-        while new_value > value + 1e-4 * (step @ gradient) and np.abs(step).max() > 1e-12:
+        while new_value > value + 1e-4 * dot(step, gradient) and np.abs(step).max() > 1e-12:
             step /= 2
             new_value, new_gradient = objective(point + step)
-        if step @ (new_gradient - gradient) > 0:
+        if dot(step, new_gradient - gradient) > 0:
             history.append((step, new_gradient - gradient))
         settled = value - new_value <= tolerance * max(1.0, abs(value))
         point, value, gradient = point + step, new_value, new_gradient
@@ -58,12 +50,12 @@ def _inverse_curvature_times(gradient: np.ndarray, history: deque) -> np.ndarray
         return gradient / max(1.0, np.linalg.norm(gradient))
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= dot(step, change) / dot(change, change)
     for (step, change), share in zip(history, reversed(shares), strict=True):
-        direction += (share - change @ direction / (step @ change)) * step
+        direction += (share - dot(change, direction) / dot(step, change)) * step
     return direction
 
 
@@ -77,17 +69,21 @@ class Logistic:
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> "Logistic":
         """Fit with an L2 ``penalty``, which also keeps the answer finite for one class and at 0.5 for no rows."""
-        centre = features.sum(axis=0, dtype=float) / max(len(features), 1)
-        design = np.column_stack([features - centre, np.ones(len(features))])
+        features = np.asarray(features, float)
+        centre = features.sum(axis=0) / max(len(features), 1)
+
+        def model_of(parameters: np.ndarray) -> "Logistic":
+            """The last parameter is the log odds at the centre, which hardly depends on the weights."""
+            return cls(parameters[:-1], parameters[-1] - dot(parameters[:-1], centre))
 
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            log_odds = design @ weights
-            loss = np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + penalty / 2 * weights @ weights
-            return loss, (sigmoid(log_odds) - labels) @ design + penalty * weights
+        def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            log_odds = model_of(parameters).log_odds(features)
+            loss, errors = np.sum(np.logaddexp(0, log_odds) - labels * log_odds), sigmoid(log_odds) - labels
+            gradient = np.append(dot(features.T, errors) - errors.sum() * centre, errors.sum())
+            return loss + penalty / 2 * dot(parameters, parameters), gradient + penalty * parameters
 
-        fitted = minimise(objective, design.shape[1])
-        return cls(fitted[:-1], fitted[-1] - fitted[:-1] @ centre)
+        return model_of(minimise(objective, len(centre) + 1))
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """The log odds of label 1 for each row."""
-        return np.einsum("rf,f->r", features, self.weights) + self.bias
+        return dot(features, self.weights) + self.bias

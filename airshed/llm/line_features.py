@@ -140,7 +140,8 @@ def rule_labels(features: np.ndarray) -> np.ndarray:
     """``BOILERPLATE`` for plain furniture or junk, ``CONTENT`` for plain prose, and ``UNLABELLED`` in between."""
     line = dict(zip(FEATURES, features.T, strict=True))
     is_short, is_open = line["is_short"] == 1, line["ends_sentence"] == 0
-    oddity = np.max([2 * line["symbols_per_word"], line["capital_share"], line["digit_share"], line["stutter_share"]], 0)
+    signs_of_junk = 2 * line["symbols_per_word"], line["capital_share"], line["digit_share"], line["stutter_share"]
+    oddity = np.max(signs_of_junk, axis=0)
     furniture = (line["is_duplicate"] == 1) | (line["is_stock"] == 1) | (is_short & is_open)
     junk, prose = ~is_short & (oddity >= 0.6), ~is_short & (oddity <= 0.2) & (~is_open | (line["log_words"] > 1))
     return np.select([furniture | junk, prose], [BOILERPLATE, CONTENT], UNLABELLED)

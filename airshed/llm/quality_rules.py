@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from airshed.llm.batches import annotate, nested
 from airshed.llm.chain_crf import LinearFeatures, fit_chain, viterbi
 from airshed.llm.columns import whole_text
-from airshed.llm.learning import matrix_of, sample_of
+from airshed.llm.examples import draw_examples, fetch
+from airshed.llm.learning import dot, matrix_of
 from airshed.llm.line_features import FEATURES, Lines, rule_labels
 from airshed.llm.words import bounds_of, split_groups
 from airshed.operators.batches import derive
@@ -45,7 +46,8 @@ class LineModel:
         ``is_boilerplate`` has a flag per line, false for blank ones, and ``content_share`` is the share of
         ``word_chars`` in the other lines. A text is ``kept`` unless it failed or is below ``min_content_share``.
 
-        A null or empty text has counts and a share of 0, and fails. Every row is returned, repeated ones too.
+        A text of any length is read to its end. A null or empty one has counts and a share of 0, and fails. Where two
+        labellings tie, content wins. Every row is returned, repeated ones too, and no rows give no rows.
         """
         n_words = F.col("n_words")
         base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
@@ -57,7 +59,7 @@ class LineModel:
 
     def _label_batch(self, texts: pa.Array) -> dict:
         lines = Lines(texts)
-        boilerplate = viterbi(np.einsum("lf,f->l", lines.features(), self.weights), self.transitions, lines.bounds)
+        boilerplate = viterbi(dot(lines.features(), self.weights), self.transitions, lines.bounds)
         flags = np.zeros(lines.all_bounds[-1], bool)
         flags[lines.filled] = boilerplate
         word_chars = lines.per_text(lines.word_chars)
@@ -77,12 +79,9 @@ def fit_line_model(docs: DataFrame, max_passages: int = 4_000, penalty: float =
 
     With nothing to learn from, every line is content.
     """
-    texts = sample_of(docs.select("doc_id", "text"), max_passages, "doc_id", "text")
+    texts = draw_examples(docs.select("doc_id", "text"), max_passages)
     passages = derive(texts, _passages_of_batch, [whole_text()], "features array<double>")
-    passages = passages.orderBy(F.xxhash64("features")).limit(max_passages).toArrow()["features"].combine_chunks()
-    features = matrix_of(passages, len(FEATURES))
-    bounds = bounds_of(passages.value_lengths().to_numpy() // len(FEATURES))
-    return LineModel(*fit_chain(LinearFeatures.dense(features), rule_labels(features), bounds, penalty))
+    return _model_of(fetch(passages, max_passages)["features"], penalty)
 
 
 def content_text() -> Column:
@@ -91,6 +90,15 @@ def content_text() -> Column:
     return F.array_join(lines, "\n")
 
 
+def _model_of(passages: pa.ListArray, penalty: float) -> LineModel:
+    features = matrix_of(passages, len(FEATURES))
+    bounds = bounds_of(passages.value_lengths().to_numpy() // len(FEATURES))
+    # Scaled to one size, or the penalty would mute the features that are rare but decisive.
+    sizes = np.sqrt((np.sum(features**2, axis=0) + 1) / (len(features) + 1))
+    weights, transitions = fit_chain(LinearFeatures.dense(features / sizes), rule_labels(features), bounds, penalty)
+    return LineModel(weights / sizes, transitions)
+
+
 def _passages_of_batch(texts: pa.Array) -> dict:
     lines = Lines(texts)
     return {"features": nested(split_groups(lines.bounds, _PASSAGE_LINES) * len(FEATURES), lines.features().ravel())}

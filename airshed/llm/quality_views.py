@@ -32,7 +32,7 @@ WIDTHS = {
 
 
 def view_inputs() -> list[Column]:
-    """The arguments of ``views_of``. A null source or language is one more value; a null ``n_chars`` is counted."""
+    """The arguments of ``views_of``, none of which is ever null."""
     return [
         whole_text(),
         F.pmod(F.xxhash64("source"), F.lit(_SOURCE_BUCKETS)),

@@ -18,7 +18,6 @@ from airshed.llm.sharding import assign_shards, record_size
 from airshed.llm.simhash import near_duplicate_groups
 from airshed.llm.suffix_tree_lm import fit_suffix_tree
 from airshed.llm.tables import read_corpus_table, split_by_label
-from airshed.llm.toxic_cues import label_toxic_spans
 from airshed.llm.toxicity import fit_toxicity_model
 from airshed.llm.url_filters import default_patterns, judge_urls, site_rules
 from airshed.workspace import materialize
@@ -58,7 +57,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier co-trained from four fifths of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = fit_quality_model(*split_by_label(docs, _training_labels(spark, data_dir), "quality"))
-    return model.score(docs).select("doc_id", _label_held_out(), "score", _predicted(), "kept", "text_score", "page_score")
+    scored = model.score(docs)
+    return scored.select("doc_id", _label_held_out(), "score", _predicted(), "kept", "text_score", "page_score")
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, learnt from four fifths of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labelled, _ = split_by_label(docs, _training_labels(spark, data_dir), "toxic")
-    scored = fit_toxicity_model(label_toxic_spans(labelled)).score(docs)
+    scored = fit_toxicity_model(labelled).score(docs)
     return scored.select("doc_id", _label_held_out(), "score", _predicted(), "spans")
 
 

@@ -16,13 +16,19 @@ from airshed.operators.batches import derive
 SPANS = "array<struct<start:bigint, end:bigint>>"
 
 # Stems let the inflections and compounds of a word share their evidence.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
+N_FORMS = 1 + len(STEM_BYTES)
 
 
 def form_keys(words: Words) -> np.ndarray:
-    """A column per distinct word, with a key for the word itself and one for each of its stems."""
+    """A column per distinct word, with a key for the word itself and one for each of its stems.
+
+    A stem that the word goes on from differs from a word that is spelt like it, which is often a harmless one.
+    """
     distinct = Words(words.vocabulary, ALPHANUMERIC)
-    forms = (distinct.signatures(), *map(distinct.prefixes, STEM_BYTES))
+    lengths = distinct.ends - distinct.starts
+    stems = (scramble(distinct.prefixes(n_bytes)) + (lengths > n_bytes) for n_bytes in STEM_BYTES)
+    forms = (distinct.signatures(), *stems)
     return np.stack([scramble(form) + np.uint64(kind) for kind, form in enumerate(forms)]).view(np.int64)
 
 

@@ -1,11 +1,13 @@
 """Toxic spans and document scores from a linear-chain conditional random field over words.
 
 Words are runs of letters and digits with A to Z lower-cased. The field learns from texts whose toxic spans are
-labelled, by hand or by ``toxic_cues``. The forward-backward algorithm gives each word its probability of being toxic.
-Runs of likely words are the offending spans, and a calibrated summary of all the probabilities is the text's score.
-Scoring shuffles nothing, and sees nothing but the text.
+labelled, by hand or by ``toxic_cues``, and sees each word's spelling, its stems and both its neighbours. The
+forward-backward algorithm gives each word its probability of being toxic. Runs of likely words are the offending spans,
+and a calibrated summary of all the probabilities is the text's score. Scoring shuffles nothing, and sees nothing but
+the text.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +19,17 @@ from pyspark.sql import functions as F
 from airshed.llm.batches import annotate, nested
 from airshed.llm.chain_crf import LinearFeatures, fit_chain, marginals
 from airshed.llm.columns import whole_text
-from airshed.llm.learning import Logistic, matrix_of, sample_of, sigmoid
-from airshed.llm.toxic_cues import SPANS, STEM_BYTES, form_keys
+from airshed.llm.examples import draw_examples, fetch
+from airshed.llm.learning import Logistic, matrix_of, sigmoid
+from airshed.llm.toxic_cues import N_FORMS, SPANS, form_keys, label_toxic_spans
 from airshed.llm.words import ALPHANUMERIC, Words, bounds_of, owners_of, reduce_groups, split_groups
 from airshed.operators.batches import derive
 from airshed.workspace import materialize
 
-_PASSAGE_WORDS = 16
-_N_FEATURES, _N_SUMMARIES = len(STEM_BYTES) + 2, 3
+_PASSAGE_WORDS = 8
+# A word's forms, the words before and after it, and a constant.
+_N_FEATURES = N_FORMS + 3
+_N_SUMMARIES = 3
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,8 @@ class SpanTagger:
 
     def probabilities(self, words: Words) -> np.ndarray:
         """Each word's probability of lying in a toxic span."""
-        evidence = sum(self.weights[self.keys.get_indexer(keys)] for keys in _feature_keys(words))
-        return marginals(evidence[words.ids], self.transitions, words.bounds)
+        evidence = sum(self.weights[self.keys.get_indexer(keys)][places] for keys, places in _features(words))
+        return marginals(evidence, self.transitions, words.bounds)
 
 
 @dataclass(frozen=True)
@@ -51,10 +56,11 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each ``text``'s ``score`` from 0 to 1 and its toxic ``spans``, replacing namesakes.
 
-        A span is a run of words that are each more likely toxic than not, as code points from ``start`` up to ``end``.
-        A null or empty text has no spans and scores as any text without toxic words does. Every row is kept, repeated
-        ones too.
+        A span is a run of words that are each more likely toxic than not, as code points from ``start`` up to ``end``;
+        a word at even odds is not toxic. A text of any length is read to its end. A null or empty one has no spans and
+        scores as any text without toxic words does. Every row is kept, repeated ones too, and no rows give no rows.
         """
+        # The model is bounded by the passages that it was fitted on.
         model = docs.sparkSession.sparkContext.broadcast(self)
         schema = f"score double, spans {SPANS}"
         return annotate(docs, lambda texts: model.value.score_batch(texts), [whole_text()], schema)
@@ -71,45 +77,62 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    examples: DataFrame, max_texts: int = 10_000, max_passages: int = 16_000, penalty: float = 0.1
+    labelled: DataFrame,
+    spans: str | None = None,
+    max_texts: int = 10_000,
+    max_passages: int = 16_000,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
-    """Learn from rows of ``doc_id``, ``text``, ``toxic`` (0 or 1; others are skipped) and ``spans`` (null: none).
+    """Learn from at most ``max_texts`` rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1; others are skipped).
 
-    The calibration sees at most ``max_texts`` of the rows. The field sees at most ``max_passages`` distinct passages of
-    16 words from them, half of those with a toxic word. With nothing to learn from, every text scores 0.5.
+    ``spans`` names a column of spans that were labelled by hand (null: none). Without it they are inferred from the
+    document labels. The field sees at most ``max_passages`` passages of eight words, half of them with a toxic word.
+    With nothing to learn from, every text scores 0.5.
     """
-    examples = examples.where(F.col("toxic").isin(0, 1))
-    examples = sample_of(examples.select(whole_text().alias("text"), "toxic", "spans", "doc_id"), max_texts, "doc_id")
-    examples = materialize(examples.repartition(examples.sparkSession.sparkContext.defaultParallelism), "toxic-examples")
-    tagger = _fit_tagger(examples, max_passages, penalty)
+    by_hand = (F.col(spans) if spans else F.lit(None)).cast(SPANS).alias("spans")
+    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", whole_text().alias("text"), "toxic", by_hand)
+    examples = draw_examples(labelled, max_texts)
+    tagger = _fit_tagger(examples if spans else label_toxic_spans(examples), max_passages, penalty)
 
     def summarise(texts: pa.Array) -> dict:
         words = Words(texts, ALPHANUMERIC, lower=True)
         return {"summaries": list(_summaries(tagger.probabilities(words), words.bounds))}
 
-    seen = annotate(examples, summarise, ["text"], "summaries array<double>").select("summaries", "toxic").toArrow()
-    return ToxicityModel(tagger, Logistic.fit(matrix_of(seen["summaries"], _N_SUMMARIES), seen["toxic"].to_numpy()))
+    summarised = annotate(examples, summarise, ["text"], "summaries array<double>")
+    summaries, toxic = fetch(summarised.select("summaries", "toxic"), max_texts).columns
+    return ToxicityModel(tagger, Logistic.fit(matrix_of(summaries, _N_SUMMARIES), toxic.to_numpy()))
 
 
 def _fit_tagger(examples: DataFrame, max_passages: int, penalty: float) -> SpanTagger:
-    inputs = ["text", F.coalesce(F.col("spans").cast(SPANS), F.array())]
-    passages = derive(examples, _passages_of_batch, inputs, "keys array<bigint>, labels array<boolean>")
-    has_toxic_word = F.array_contains("labels", True)
-    toxic, clean = (
-        passages.where(kind).orderBy(F.xxhash64("keys", "labels")).limit(max_passages // 2)
-        for kind in (has_toxic_word, ~has_toxic_word)
-    )
-    keys, labels = (column.combine_chunks() for column in toxic.union(clean).toArrow().columns)
-    distinct, numbers = np.unique(matrix_of(keys, _N_FEATURES), return_inverse=True)
-    features = LinearFeatures.indicators(numbers.reshape(-1, _N_FEATURES), len(distinct))
+    # Stored, so that a task needs only one Python worker at a time.
+    marked = materialize(examples.select("text", F.coalesce("spans", F.array()).alias("spans")), "toxic-spans")
+    schema, has_toxic_word = "keys array<bigint>, labels array<boolean>", F.array_contains("labels", True)
+    toxic = derive(marked.where(F.size("spans") > 0), _passages_of_batch, marked.columns, schema).where(has_toxic_word)
+    clean = derive(marked, _passages_of_batch, marked.columns, schema).where(~has_toxic_word)
+    passages = pa.concat_batches([fetch(kind, max_passages // 2) for kind in (toxic, clean)])
+    return _tagger_of(*passages.columns, penalty)
+
+
+def _tagger_of(keys: pa.ListArray, labels: pa.ListArray, penalty: float) -> SpanTagger:
+    """Only features that some toxic word has get a weight; all others leave a word to the constant."""
     bounds = bounds_of(labels.value_lengths().to_numpy())
-    weights, transitions = fit_chain(features, matrix_of(labels, 1).ravel().astype(int), bounds, penalty)
-    return SpanTagger(pd.Index(distinct), np.append(weights, 0.0), transitions)
+    keys, is_toxic = matrix_of(keys, _N_FEATURES), matrix_of(labels, 1).ravel()
+    supported = pd.Index(np.union1d(keys[is_toxic], [0]))
+    features = LinearFeatures.indicators(supported.get_indexer(keys.ravel()).reshape(keys.shape), len(supported))
+    weights, transitions = fit_chain(features, is_toxic.astype(int), bounds, penalty)
+    return SpanTagger(supported, np.append(weights, 0.0), transitions)
 
 
-def _feature_keys(words: Words) -> np.ndarray:
-    """A column per distinct word: the keys of its forms, and a 0 that all words share."""
-    return np.pad(form_keys(words), [(0, 1), (0, 0)])
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature its keys, and each word's place among them. The constant has the key 0."""
+    forms = form_keys(words)
+    for keys in forms:
+        yield keys, words.ids
+    positions, spellings = np.arange(len(words)), np.append(forms[0], 0)
+    for step, edges in ((-1, words.bounds[:-1]), (1, words.bounds[1:] - 1)):
+        # Beyond the edge of a text stands the last of the spellings, which is no word's.
+        yield spellings + step, np.where(positions == edges[words.owners], -1, np.roll(words.ids, -step))
+    yield np.zeros(1, np.int64), np.zeros_like(positions)
 
 
 def _passages_of_batch(texts: pa.Array, spans: pa.Array) -> dict:
@@ -123,11 +146,9 @@ def _passages_of_batch(texts: pa.Array, spans: pa.Array) -> dict:
     # A word touches a span if more spans start before its end than end by its start.
     n_started = np.searchsorted(starts, words.characters_before(words.ends))
     n_ended = np.searchsorted(ends, words.characters_before(words.starts), side="right")
+    keys = np.column_stack([keys[places] for keys, places in _features(words)])
     bounds = split_groups(words.bounds, _PASSAGE_WORDS)
-    return {
-        "keys": nested(bounds * _N_FEATURES, _feature_keys(words).T[words.ids].ravel()),
-        "labels": nested(bounds, n_started > n_ended),
-    }
+    return {"keys": nested(bounds * _N_FEATURES, keys.ravel()), "labels": nested(bounds, n_started > n_ended)}
 
 
 def _summaries(probabilities: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ def test_marginals_and_best_paths_equal_the_enumeration(seed):
     chance = np.random.default_rng(seed)
     bounds = bounds_of(chance.integers(0, 8, 9))
     # Whole numbers make many ties, which go to the path that is enumerated first.
-    evidence, transitions = chance.integers(-3, 4, bounds[-1]).astype(float), chance.integers(-3, 4, (2, 2)).astype(float)
+    evidence, transitions = (chance.integers(-3, 4, shape).astype(float) for shape in (bounds[-1], (2, 2)))
     shares, labels = marginals(evidence, transitions, bounds), viterbi(evidence, transitions, bounds)
     for start, end in pairwise(bounds):
         paths, scores = all_labellings(evidence[start:end], transitions)

@@ -27,7 +27,7 @@ def figures(text: str | None) -> tuple:
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(14)
-    pages = [f"Home\nNews\nSign in\n{prose(chance)}\n{junk(chance, 3)}\nAll rights reserved." for _ in range(150)]
+    pages = [f"Home\nNews\nSign in\n{prose(chance)}\n{junk(chance, n % 4)}\nAll rights reserved." for n in range(150)]
     return fit_line_model(documents(spark, pages + [prose(chance) for _ in range(50)]))
 
 

@@ -28,7 +28,7 @@ def excerpts(row) -> list[str]:
 def examples(spark):
     chance = random.Random(18)
     docs = documents(spark, [None, *(prose(chance, 4) if i % 5 else insulting(chance) for i in range(1, 400))])
-    return label_toxic_spans(docs.withColumn("toxic", F.when(F.col("doc_id") != 1, (F.col("doc_id") % 5 == 0).cast("int"))))
+    return docs.withColumn("toxic", F.when(F.col("doc_id") != 1, (F.col("doc_id") % 5 == 0).cast("int")))
 
 
 @pytest.fixture(scope="module")
@@ -41,13 +41,16 @@ def test_held_out_labels_are_predicted(spark, large_sample_dir):
     rows = toxicity_scores(spark, large_sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(column_by_id(large_sample_dir, "documents", "lang"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-    for label, required in ((1, 0.95), (0, 0.995)):
-        right = [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+    # Junk that was made of a toxic text keeps its label but often none of its insults, so it cannot all be found.
+    quality = column_by_id(large_sample_dir, "labels", "quality")
+    for label, qualities, required in ((1, {1}, 0.98), (1, {0, 1}, 0.9), (0, {0, 1}, 0.995)):
+        cases = [row for row in rows if labels.get(row.doc_id) == label and quality[row.doc_id] in qualities]
+        right = [row.predicted == label for row in cases if row.held_out]
         assert sum(right) >= required * len(right) > 0
 
 
 def test_document_labels_lead_to_the_insults_and_to_nothing_else(examples):
-    rows = examples.collect()
+    rows = label_toxic_spans(examples).collect()
     assert {word for row in rows for excerpt in excerpts(row) for word in excerpt.split()} == set(INSULTS)
     assert all(bool(row.spans) == (row.toxic == 1 and row.text is not None) for row in rows)
 
@@ -69,13 +72,26 @@ def test_odd_long_and_repeated_clean_rows_are_left_alone(spark, model):
 
 def test_spans_that_were_labelled_by_hand_teach_whole_phrases(spark):
     chance, phrase = random.Random(21), "go wobble off"
-    rows = [(i, f"{phrase} {prose(chance, 2)}", 1, [(0, len(phrase))]) for i in range(40)]
+    openings = [prose(chance, i % 3) + " " for i in range(40)]
+    rows = [
+        (i, f"{opening}{phrase} {prose(chance, 2)}", 1, [(len(opening), len(opening + phrase))])
+        for i, opening in enumerate(openings)
+    ]
     rows += [(i, f"we go {prose(chance, 2)} and off", 0, None) for i in range(40, 120)]
-    model = fit_toxicity_model(spark.createDataFrame(rows, f"doc_id bigint, text string, toxic int, spans {SPANS}"))
+    labelled = spark.createDataFrame(rows, f"doc_id bigint, text string, toxic int, by_hand {SPANS}")
+    model = fit_toxicity_model(labelled, spans="by_hand")
     found = model.score(documents(spark, ["the dorka go wobble off the bafi", "the dorka go and the bafi off"]))
     assert [excerpts(row) for row in found.collect()] == [[phrase], []]
 
 
+def test_a_flood_of_edited_copies_does_not_make_their_ordinary_words_toxic(spark, examples):
+    chance = random.Random(27)
+    body = prose(chance)
+    copies = documents(spark, [f"{body} snarfwit grobnoggin {i}" for i in range(2_000)], range(1_000, 3_000))
+    model = fit_toxicity_model(examples.union(copies.withColumn("toxic", F.lit(1))))
+    assert [row.score > 0.5 for row in model.score(documents(spark, [body, insulting(chance)])).collect()] == [0, 1]
+
+
 def test_with_nothing_to_learn_from_every_score_is_one_half(spark):
     nothing = documents(spark, [])
     model = fit_toxicity_model(label_toxic_spans(nothing.withColumn("toxic", F.lit(1))))
