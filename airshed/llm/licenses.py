@@ -43,8 +43,9 @@ def scan_licenses(
     ``min_similarity``; of notices that overlap only the closest count, all of them if they tie.
 
     Each span has ``first_word``, ``last_word`` (from 0), ``template`` (its place in ``templates``), ``label`` and
-    ``similarity``. ``score`` is the highest similarity, or 0. A null or empty text has no words and no spans. Repeated
-    rows and null ids are scanned like any other, and columns other than ``doc_id`` and ``text`` are ignored.
+    ``similarity``. ``score`` is the highest similarity, or 0. A text of any length is read to its end, and a null or
+    empty one has no words and no spans. Repeated rows and null ids are scanned like any other, no rows give no rows,
+    and columns other than ``doc_id`` and ``text`` are ignored.
     """
     votes = materialize(_votes(docs, templates, gram_words), "license-votes")
     spans = _verified(_merged_diagonals(votes.where(F.col("template").isNotNull()), max_drift), min_similarity)

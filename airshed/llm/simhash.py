@@ -8,9 +8,11 @@ Equal fingerprints are merged before the search, so a million copies cost as muc
 """
 
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -19,7 +21,7 @@ from airshed.errors import InvalidRequestError
 from airshed.llm.batches import annotate
 from airshed.llm.columns import whole_text
 from airshed.llm.trie_join import near_links
-from airshed.llm.words import NON_BLANK, Words, bounds_of
+from airshed.llm.words import NON_BLANK, Words, reduce_groups
 from airshed.operators.components import connected_components
 from airshed.operators.joins import attach, broadcast_if_small
 from airshed.operators.ordering import top_rows_per_group
@@ -27,8 +29,6 @@ from airshed.workspace import materialize
 
 HASH_SEED = 42
 
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
-
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add the ``fingerprint`` of each ``text`` as a signed 64-bit number, replacing a namesake."""
@@ -42,7 +42,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest id that
     links lead to. Null and empty texts form one group. A null id names a group only if the group has no other.
-    Repeated rows are repeated in the result, and columns other than ``doc_id`` and ``text`` are ignored.
+    A text of any length is read to its end. Repeated rows are repeated in the result, no rows give no rows, and
+    columns other than ``doc_id`` and ``text`` are ignored.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
@@ -87,26 +88,19 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
 
 
 def _fingerprint_batch(shingle_words: int, texts: pa.Array) -> dict:
-    words = Words(texts, NON_BLANK, lower=True)
-    hashes, owners = _shingle_hashes(words, shingle_words)
-    n_hashes = np.bincount(owners, minlength=len(texts))[:, None]
-    fingerprints = np.empty((len(texts), 8), np.uint8)
-    # Counting how often each text has each value of a byte settles eight bits at once.
-    for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
-        histograms = np.bincount(owners * 256 + values, minlength=256 * len(texts)).reshape(-1, 256)
-        fingerprints[:, place] = np.packbits(2 * np.einsum("tv,vb->tb", histograms, _BITS_OF_BYTE) > n_hashes)
-    return {"fingerprint": fingerprints.view(np.int64).ravel()}
+    hashes, bounds = _shingle_hashes(Words(texts, NON_BLANK, lower=True), shingle_words)
+    fingerprints = np.zeros(len(texts), np.int64)
+    for bit in range(64):
+        fingerprints |= (2 * reduce_groups(hashes >> bit & 1, bounds) > np.diff(bounds)).astype(np.int64) << bit
+    return {"fingerprint": fingerprints}
 
 
 def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle's hash and text."""
-    spaced, wanted = words.data.copy(), words.in_word.copy()
-    spaced[words.ends], wanted[words.ends] = ord(" "), True
-    joined, offsets = spaced[wanted].tobytes(), bounds_of(words.ends - words.starts + 1)
-
-    first = np.arange(len(words))
-    end = np.minimum(first + shingle_words, words.bounds[words.owners + 1])
-    opens = (end - first == shingle_words) | (first == words.bounds[words.owners])
-    stretches = zip(offsets[first[opens]].tolist(), (offsets[end[opens]] - 1).tolist(), strict=True)
-    hashes = np.fromiter((xxh64_intdigest(joined[start:stop], HASH_SEED) for start, stop in stretches), np.uint64)
-    return hashes, words.owners[opens]
+    """The hashes of all shingles, and the bounds of each text's."""
+    positions = np.arange(len(words))
+    n_left = words.bounds[words.owners + 1] - positions
+    first = np.flatnonzero((n_left >= shingle_words) | (positions == words.bounds[words.owners]))
+    parts = (words.strings.take(pa.array(first + shift, mask=n_left[first] <= shift)) for shift in range(shingle_words))
+    shingles = pc.binary_join_element_wise(*parts, " ", null_handling="skip").cast(pa.binary())
+    hashes = map(xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(HASH_SEED))
+    return np.fromiter(hashes, np.uint64, len(first)).view(np.int64), np.searchsorted(first, words.bounds)

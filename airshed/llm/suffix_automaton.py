@@ -35,9 +35,12 @@ class ItemAutomaton:
         self._windows: dict[int, dict[int, list[str]]] = {}
         for item_id, item in zip(item_ids, items, strict=True):
             self._mark_windows(item_id, item, min(window, math.ceil(item_coverage * len(item))))
-        self._nearest_mark = np.zeros(len(self._moves), np.int64)
+        # Along the suffix links from each state: the first marked state, and the shortest window of any.
+        self._nearest_mark, self._shortest = np.full(len(self._moves), ROOT), np.full(len(self._moves), np.inf)
         for state in np.argsort(self._lengths)[1:].tolist():
-            self._nearest_mark[state] = state if state in self._windows else self._nearest_mark[self._links[state]]
+            link = self._links[state]
+            self._nearest_mark[state] = state if state in self._windows else self._nearest_mark[link]
+            self._shortest[state] = min([self._shortest[link], *self._windows.get(state, ())])
 
     def stream(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the state and the length of the longest item passage that ends with it."""
@@ -65,7 +68,7 @@ class ItemAutomaton:
 
     def windows_in(self, states: np.ndarray, matched: np.ndarray) -> Iterator[tuple[int, int, list[str]]]:
         """The windows in a stream, as the position of the last word, the length and the items that have it."""
-        for position in np.flatnonzero(self._nearest_mark[states]).tolist():
+        for position in np.flatnonzero(self._shortest[states] <= matched).tolist():
             state = self._nearest_mark[states[position]]
             while state != ROOT:
                 for length, item_ids in self._windows[state].items():

@@ -56,8 +56,9 @@ class SuffixTreeModel:
 
         ``score`` is the text's log10 probability and ``perplexity`` its inverse per token. ``base_score`` is the log10
         probability under add-one unigrams, for comparison. ``n_known`` of the ``n_tokens`` occur among the
-        ``train_tokens``. A null or empty text is one end token, and an untrained model scores 0. Repeated rows and null
-        ids are scored like any other, and further columns are ignored. ``max_entries_in_task`` never changes a result.
+        ``train_tokens``. A null or empty text is one end token, and an untrained model scores 0. Long texts, repeated
+        rows and null ids are scored like any other, no rows give no rows, and further columns are ignored.
+        ``max_entries_in_task`` bounds what is broadcast, and never changes a result.
         """
         common = docs.sparkSession.sparkContext.broadcast(self._commonest_entries(max_entries_in_task))
         sums = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -69,7 +70,8 @@ class SuffixTreeModel:
         )
         begun = materialize(begun.drop("text").withColumn("row", F.monotonically_increasing_id()), "partial-scores")
         rest = begun.select("row", F.inline("rest")).join(self.successors, "token", "left")
-        rest = self._evaluated(rest).groupBy("row").agg(*(F.sum(F.col("n") * F.col(s)).alias(f"rest_{s}") for s in _SUMS))
+        rest_sums = (F.sum(F.col("n") * F.col(name)).alias(f"rest_{name}") for name in _SUMS)
+        rest = self._evaluated(rest).groupBy("row").agg(*rest_sums)
         whole = {name: (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0))).alias(name) for name in _SUMS}
         train_tokens = F.lit(self.totals[ROOT][0]).cast("bigint").alias("train_tokens")
         return (
@@ -156,13 +158,13 @@ def _candidate_contexts(docs: DataFrame, max_depth: int, min_share: float) -> Co
 def _successor_counts(docs: DataFrame, tree: ContextTree) -> DataFrame:
     """Tokens are counted in their deepest context only, and the sums are then handed up to its suffixes."""
     lineages = [(node, tree.lineage(context)) for context, node in tree.nodes.items()]
-    lineages = broadcast_if_small(local_table(docs.sparkSession, lineages, "state int, nodes array<int>"), len(lineages))
+    lineages = local_table(docs.sparkSession, lineages, "state int, nodes array<int>")
     return (
         derive(docs, partial(_count_batch, tree), [whole_text()], "token string, state int, n bigint")
         .groupBy("token", "state")
         .agg(F.sum("n").alias("n"))
         .repartition("token")
-        .join(lineages, "state")
+        .join(broadcast_if_small(lineages, len(tree.nodes)), "state")
         .select("token", F.explode("nodes").alias("node"), "n")
         .groupBy("token", "node")
         .agg(F.sum("n").alias("n"))

@@ -129,7 +129,8 @@ def _close_leaves(
 
         a_start, a_end, b_start, b_end, errors = pairs[:, ~lone]
         below = np.uint64(_BITS - 1 - depth)
-        a_middle, b_middle = (np.searchsorted(keys, (keys[start] >> below | 1) << below) for start in (a_start, b_start))
+        # A node's second child begins at the first key that has its prefix and then a 1.
+        a_middle, b_middle = np.searchsorted(keys, (keys[np.stack([a_start, b_start])] >> below | 1) << below)
         pairs = np.hstack(
             [
                 (a_start, a_middle, b_start, b_middle, errors),

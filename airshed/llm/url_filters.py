@@ -73,8 +73,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     ``rules`` is a union of compiled rules. The host follows the first ``://`` and is lower-cased; a port or user name
     stays part of it. A null URL, or one without ``://``, has an empty host and path. Where no rule fits, the verdict is
-    ``default``. Between equally long site rules, ``block`` wins. Every row is kept, repeated ones too, and the added
-    columns replace namesakes.
+    ``default``. Between equally long site rules, ``block`` wins. A URL of any length is matched in full. Every row
+    is kept, repeated ones too, no rows give no rows, and the added columns replace namesakes.
     """
     url = F.coalesce("url", F.lit("")).alias("url")
     urls = pages.select(url)

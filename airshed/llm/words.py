@@ -44,6 +44,11 @@ class Words:
         """The text of each word."""
         return owners_of(self.bounds)
 
+    @cached_property
+    def strings(self) -> pa.StringArray:
+        """The words in order."""
+        return strings_of(self.data[self.in_word], bounds_of(self.ends - self.starts))
+
     @property
     def vocabulary(self) -> pa.Array:
         """The batch's distinct words."""
@@ -96,7 +101,7 @@ class Words:
 
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
-        return strings_of(self.data[self.in_word], bounds_of(self.ends - self.starts)).dictionary_encode()
+        return self.strings.dictionary_encode()
 
     @cached_property
     def _continuation_bytes(self) -> np.ndarray:

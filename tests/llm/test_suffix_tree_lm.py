@@ -45,8 +45,8 @@ class PlainTree:
         probability = 1 / (len(self.after[()]) + 1)
         for context in (history[:length] for length in range(len(history) + 1)):
             if context in self.contexts and self.total[context]:
-                seen = self.after[context]
-                probability = (max(seen[token] - DISCOUNT, 0) + DISCOUNT * len(seen) * probability) / self.total[context]
+                seen, n_all = self.after[context], self.total[context]
+                probability = (max(seen[token] - DISCOUNT, 0) + DISCOUNT * len(seen) * probability) / n_all
         return probability
 
     def figures(self, text) -> tuple:
