@@ -13,6 +13,7 @@ from itertools import pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from airshed.errors import InvalidRequestError
@@ -31,11 +32,11 @@ class PieceModel:
     def __init__(self, content: bytes):
         model = ModelProto.FromString(content)
         self.adds_space = model.normalizer_spec.add_dummy_prefix
-        self.surfaces = [_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces]
+        surfaces = [_surface(piece, model.trainer_spec.unk_surface) for piece in model.pieces]
         kinds = np.array([piece.type for piece in model.pieces])
-        self.is_control, self.is_text = kinds == _Kind.CONTROL, kinds == _Kind.NORMAL
-        self._byte_ids = {self.surfaces[i][0]: i for i in np.flatnonzero(kinds == _Kind.BYTE).tolist()}
-        ids = {self.surfaces[i].decode(): i for i in np.flatnonzero(self.is_text).tolist()}
+        self.surfaces, self.is_control, self.is_text = pa.array(surfaces), kinds == _Kind.CONTROL, kinds == _Kind.NORMAL
+        self._byte_ids = {surfaces[i][0]: i for i in np.flatnonzero(kinds == _Kind.BYTE).tolist()}
+        ids = {surfaces[i].decode(): i for i in np.flatnonzero(self.is_text).tolist()}
         _require_supported(model, ids)
 
         self._costs = {piece: -model.pieces[i].score for piece, i in ids.items()}
@@ -48,10 +49,10 @@ class PieceModel:
         for piece, i in ids.items():
             if i in self._histories:
                 self._matcher.add_word(piece, (i, len(piece)))
-                for first, second in pairwise(self.surfaces[i]):
+                for first, second in pairwise(surfaces[i]):
                     self.joinable[first, second] = True
         self._matcher.make_automaton()
-        self.compatible: Callable[[int, int], bool] = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
+        self._compatible: Callable = lru_cache(_REMEMBERED_PAIRS)(self._test_pair)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text that is normalised already, in time linear in its length."""
@@ -68,17 +69,17 @@ class PieceModel:
 
     def _prefix_table(self, text: str) -> list[int]:
         """The last piece of each prefix's encoding; none after a character that is no piece."""
-        last, compatible = [_NO_PIECE] * (len(text) + 1), self.compatible
+        last, compatible = [_NO_PIECE] * (len(text) + 1), self._compatible
         for position, (piece, length) in self._matcher.iter(text):
             if last[position + 1] == _NO_PIECE:
                 previous = last[position + 1 - length]
-                if previous == _NO_PIECE or compatible(previous, piece):
+                if previous == _NO_PIECE or compatible((previous, piece)):
                     last[position + 1] = piece
         return last
 
-    def _compatible(self, left: int, right: int) -> bool:
+    def _test_pair(self, pair: tuple[int, int]) -> bool:
         """Replay how both pieces arise, and see whether a merge across the seam ever takes precedence."""
-        left_steps, right_steps = iter(self._histories[left]), iter(self._histories[right])
+        left_steps, right_steps = iter(self._histories[pair[0]]), iter(self._histories[pair[1]])
         _, tail, left_cost = next(left_steps)
         head, _, right_cost = next(right_steps)
         while True:

@@ -13,7 +13,7 @@ from airshed.llm.decontamination import find_leaks
 from airshed.llm.license_templates import COMMON_NAMES, TEMPLATES
 from airshed.llm.licenses import distinct_labels, scan_licenses
 from airshed.llm.quality_rules import fit_line_model
-from airshed.llm.sentence_pieces import decode_ids, encode_texts
+from airshed.llm.sentence_pieces import round_trip
 from airshed.llm.sharding import assign_shards, record_size
 from airshed.llm.simhash import near_duplicate_groups
 from airshed.llm.suffix_tree_lm import fit_suffix_tree
@@ -36,8 +36,7 @@ SITE_POLICY = (
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document with SentencePiece; the number of ids, and digests of ids and decoded text."""
-    decoded = decode_ids(encode_texts(read_corpus_table(spark, data_dir, "documents")))
-    return decoded.select(
+    return round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_tokens",
         _digest_of_list(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

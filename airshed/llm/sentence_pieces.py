@@ -26,6 +26,7 @@ from airshed.sources import storage
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_ENCODED, _DECODED = "token_ids array<int>, n_tokens bigint", "decoded string"
 _REMEMBERED_STRETCHES = 2**18
 _MAX_REMEMBERED_LENGTH = 32
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -35,11 +36,11 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, without begin or end ids, and their number ``n_tokens``.
 
     ``model_path`` is any URI, by default ``DEFAULT_MODEL`` in the local folder that ``TOKENIZER_DIR`` names; executors
-    need no access to it. A null or empty text has no ids. Of equally good merges the leftmost wins. Every row is kept,
-    repeated ones too, and the added columns replace namesakes.
+    need no access to it. Time is linear in a text's length, and a null or empty text has no ids. Of equally good merges
+    the leftmost wins. Every row is kept, repeated ones too, no rows give no rows, and added columns replace namesakes.
     """
     kernel = partial(_encode_batch, _read_model(docs.sparkSession, model_path))
-    return annotate(docs, kernel, [whole_text()], "token_ids array<int>, n_tokens bigint")
+    return annotate(docs, kernel, [whole_text()], _ENCODED)
 
 
 def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -49,7 +50,13 @@ def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     vocabulary is an error. Decoding restores a text exactly, except that U+2581 comes back as a space.
     """
     kernel = partial(_decode_batch, _read_model(rows.sparkSession, model_path))
-    return annotate(rows, kernel, [F.coalesce("token_ids", F.array())], "decoded string")
+    return annotate(rows, kernel, [F.coalesce("token_ids", F.array())], _DECODED)
+
+
+def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``decode_ids`` after ``encode_texts``, in one Python worker instead of two."""
+    kernel = partial(_round_trip_batch, _read_model(docs.sparkSession, model_path))
+    return annotate(docs, kernel, [whole_text()], f"{_ENCODED}, {_DECODED}")
 
 
 def _read_model(spark: SparkSession, model_path: str | None) -> bytes:
@@ -79,6 +86,11 @@ def _stretch_encoder(model: PieceModel) -> Callable[[str], array]:
     return lambda stretch: (remembered if len(stretch) <= _MAX_REMEMBERED_LENGTH else encode)(stretch)
 
 
+def _round_trip_batch(content: bytes, texts: pa.Array) -> dict:
+    encoded = _encode_batch(content, texts)
+    return encoded | _decode_batch(content, encoded["token_ids"])
+
+
 def _encode_batch(content: bytes, texts: pa.Array) -> dict:
     model = _model(content)
     texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
@@ -102,15 +114,18 @@ def _encode_batch(content: bytes, texts: pa.Array) -> dict:
 def _decode_batch(content: bytes, sequences: pa.Array) -> dict:
     model = _model(content)
     ids, bounds = sequences.flatten(), bounds_of(sequences.value_lengths().to_numpy())
-    surfaces = pa.array(model.surfaces).take(ids).fill_null(b"")
-    texts = pc.binary_join(nested(bounds, surfaces), b"").to_pylist()
+    numbers = ids.fill_null(0).to_numpy()
+    surfaces = model.surfaces.take(ids).fill_null(b"")
+    # The bytes on either side of a control id never join into one character, so each such segment is read alone.
+    cuts = np.union1d(bounds, np.flatnonzero(model.is_control[numbers]))
+    segments = pa.array(map(_as_text, pc.binary_join(nested(cuts, surfaces), b"").to_pylist()), pa.string())
+    texts = pc.binary_join(nested(np.searchsorted(cuts, bounds), segments), "").to_pylist()
     if model.adds_space:
         # The added space goes again if the first id that spells anything is a piece of text, not a byte.
-        numbers = ids.fill_null(0).to_numpy()
         spelling = np.flatnonzero(ids.is_valid().to_numpy(zero_copy_only=False) & ~model.is_control[numbers])
         opens_with_text = np.append(model.is_text[numbers[spelling]], False)[np.searchsorted(spelling, bounds[:-1])]
-        texts = [text.removeprefix(b" ") if strip else text for text, strip in zip(texts, opens_with_text, strict=True)]
-    return {"decoded": [_as_text(text) for text in texts]}
+        texts = [text.removeprefix(" ") if strip else text for text, strip in zip(texts, opens_with_text, strict=True)]
+    return {"decoded": texts}
 
 
 def _as_text(content: bytes) -> str:

@@ -6,11 +6,13 @@ every stage. Each stage's result is written to shared storage before the next on
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.llm.co_training import fit_quality_model
+from airshed.llm.columns import whole_text
 from airshed.llm.decontamination import remove_leaks
 from airshed.llm.quality_rules import fit_line_model
-from airshed.llm.sentence_pieces import encode_texts
+from airshed.llm.sentence_pieces import round_trip
 from airshed.llm.simhash import drop_near_duplicates
 from airshed.llm.tables import TABLE_TYPES, read_corpus_table, split_by_label
 from airshed.workspace import materialize
@@ -45,8 +47,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row; a null or empty text has none."""
-    return encode_texts(docs.select(DOCUMENT_COLUMNS))
+    """Add ``token_ids``, ``n_tokens``, and ``is_lossless`` where they decode to the text. A null text is empty."""
+    tokenized = round_trip(docs.select(DOCUMENT_COLUMNS))
+    return tokenized.withColumn("is_lossless", F.col("decoded") == whole_text()).drop("decoded")
 
 
 STAGES = [

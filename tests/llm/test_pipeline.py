@@ -14,7 +14,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def advert(chance: random.Random) -> str:
     """Well-formed lines, so that only the labels can tell that it is bad."""
-    return prose(chance).replace(" the ", " buy ").replace(" of ", " cheap ").replace(" and ", " deal ").replace(".", "!")
+    text = prose(chance).replace(".", "!")
+    return text.replace(" the ", " buy ").replace(" of ", " cheap ").replace(" and ", " deal ")
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, made_u
     folder, expected = made_up
     rows = decode_ids(corpus_pipeline.run(spark, folder)).collect()
     assert len(rows) == len(expected) and {row.doc_id: row.decoded for row in rows} == expected
-    assert all(row.n_chars == len(row.text) and row.n_tokens == len(row.token_ids) for row in rows)
+    assert all(row.n_chars == len(row.text) and row.n_tokens == len(row.token_ids) and row.is_lossless for row in rows)
 
 
 @pytest.mark.parametrize("name", STAGES)
@@ -47,10 +48,11 @@ def test_each_stage_takes_odd_long_and_repeated_rows_with_further_columns(spark,
     folder, chance = made_up[0], random.Random(26)
     twice, long = prose(chance), prose(chance, 3_000)
     texts = [*ODD_TEXTS, twice, twice, long]
-    docs = documents(spark, texts, [*range(len(ODD_TEXTS)), 77, 77, None]).replace(["en", "web"], None, ["lang", "source"])
+    docs = documents(spark, texts, [*range(len(ODD_TEXTS)), 77, 77, None])
+    docs = docs.replace(["en", "web"], None, ["lang", "source"])
     result = STAGES[name](spark, with_clashes(docs, "kept", "score", "quality", "fingerprint", "token_ids"), folder)
     assert result.dtypes[:5] == read_corpus_table(spark, folder, "documents").dtypes
-    assert len(result.columns) == (7 if name == "tokenize" else 5)
+    assert len(result.columns) == (8 if name == "tokenize" else 5)
     found = [row.text for row in result.collect()]
     assert found.count(twice) == (1 if name == "near_dedup" else 2) and long in found
     assert (None in found) == (name != "quality_rules") or name == "quality_classifier"

@@ -38,7 +38,10 @@ def test_the_corpus_gets_the_ids_and_the_decoded_text_of_the_library(spark, samp
         return sha256(text.encode()).hexdigest()
 
     encoded = {doc_id: library.encode(text) for doc_id, text in column_by_id(sample_dir, "documents", "text").items()}
-    expected = [(i, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for i, ids in encoded.items()]
+    expected = [
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        for doc_id, ids in encoded.items()
+    ]
     result = piece_round_trip(spark, sample_dir)
     assert_rows(result, expected)
     assert "Exchange" not in plan_of(result)
@@ -54,7 +57,8 @@ def test_ties_and_merges_that_outrank_their_parts_follow_the_library(content):
     chance, shuffled = random.Random(1), ModelProto.FromString(content)
     for piece in shuffled.pieces:
         piece.score = -chance.randrange(6)
-    model, library = PieceModel(shuffled.SerializeToString()), SentencePieceProcessor(model_proto=shuffled.SerializeToString())
+    rescored = shuffled.SerializeToString()
+    model, library = PieceModel(rescored), SentencePieceProcessor(model_proto=rescored)
     for _ in range(3_000):
         text = "".join(chance.choices("  aeinrst==", k=chance.randint(1, 30)))
         assert model.encode(" " + text) == library.encode(text)
