@@ -42,7 +42,7 @@ def compact_feed(spark: SparkSession, landing: str, store: str, feed: Feed) -> N
     table, taken, run = reading_store(spark, store, feed), _taken(spark, store), _n_finished(spark, store)
     table.recover()
     # A stopped run starts afresh under the same number, taking its files again together with any that came since.
-    listed = _landed(spark, landing, "binaryFile", "path string, modificationTime timestamp, length bigint, content binary")
+    listed = _landed(spark, landing, "binaryFile", storage.LISTING_SCHEMA)
     taken.overwrite_partition(listed.join(compacted_files(spark, store), "file", "left_anti").hint("rebalance"), (run,))
     files = taken.read([(run,)])
     n_files, dates = files.agg(F.count("*"), F.collect_set(ARRIVAL_DATE)).first()

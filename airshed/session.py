@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,3 +52,10 @@ def with_task_per_split(spark: SparkSession, split_bytes: int) -> SparkSession:
     session.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session
+
+
+def first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """Stop every task after one row. A limit does that before it merges the tasks' rows; here the merge is left out."""
+    spark = rows.sparkSession
+    per_task = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, per_task), spark)

@@ -5,13 +5,10 @@ at its first line alone. Neither way shuffles or sorts lines, and both give the
 """
 
 import logging
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property, reduce
-from itertools import islice
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,7 +17,7 @@ from airshed.errors import InvalidRequestError, MissingInputError
 from airshed.functions.csv_fields import without_carriage_return
 from airshed.operators.joins import broadcast_if_small
 from airshed.schemas import FEEDS, Feed
-from airshed.session import with_task_per_split
+from airshed.session import first_row_of_each_task, with_task_per_split
 from airshed.sources import storage
 from airshed.sources.raw_lines import data_lines, feed_of, layout_of, numbered_lines, source_files
 
@@ -31,16 +28,15 @@ SPLIT_BYTES = 32 * 2**20
 
 # The suffixes by which Spark picks a codec, and how a file of that format begins, in hexadecimal.
 _MAGIC_NUMBERS = {
-    ".bz2": "425A68",
-    ".deflate": "78(01|5E|9C|DA)",
-    ".gz": "1F8B",
-    ".gzip": "1F8B",
-    ".lz4": "00|04224D18",
-    ".snappy": "00|FF060000",
-    ".zst": "28B52FFD",
-    ".zstd": "28B52FFD",
+    "bz2": "425A68",
+    "deflate": "78(01|5E|9C|DA)",
+    "gz": "1F8B",
+    "gzip": "1F8B",
+    "lz4": "00|04224D18",
+    "snappy": "00|FF060000",
+    "zst": "28B52FFD",
+    "zstd": "28B52FFD",
 }
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark can show a file's first bytes only by loading all of it, so beyond this a suffix is taken on trust.
 _MAX_INSPECTED_BYTES = 256 * 2**20
 _NEVER_SPLIT_BYTES = 2**38
@@ -53,8 +49,8 @@ class RawFolder:
     def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS, names: list[str] | None = None):
         self._spark, self._folder, self._feeds, self._names = spark, folder, feeds, names
         self._files = list_files(spark, folder, feeds, names)
-        may_stream = F.count_if(_has_codec_suffix() | (F.col("length") > MAX_WHOLE_FILE_BYTES))
-        counts = self._files.groupBy("feed").agg(F.count("*"), may_stream, F.count_if(_has_codec_suffix())).collect()
+        figures = F.count("*"), F.count_if(_may_stream()), F.count_if(_has_codec_suffix())
+        counts = self._files.groupBy("feed").agg(*figures).collect()
         self.n_files = {feed: n_files for feed, n_files, _, _ in counts}
         self._max_streamed, self._n_suffixed = (sum(row[column] for row in counts) for column in (2, 3))
 
@@ -76,15 +72,15 @@ class RawFolder:
         misnamed = []
         if self._n_suffixed:
             start = F.hex(F.substring("content", 1, 4))
-            packed = (_is_named(suffix) & start.rlike(f"^({magic})") for suffix, magic in _MAGIC_NUMBERS.items())
+            packed = ((_suffix() == suffix) & start.rlike(f"^({magic})") for suffix, magic in _MAGIC_NUMBERS.items())
             suspects = self._files.where(_has_codec_suffix() & (F.col("length") <= _MAX_INSPECTED_BYTES))
             misnamed = [row.path for row in suspects.where(~reduce(or_, packed)).select("path").collect()]
-        return (_has_codec_suffix() | (F.col("length") > MAX_WHOLE_FILE_BYTES)) & ~F.col("path").isin(misnamed)
+        return _may_stream() & ~F.col("path").isin(misnamed)
 
     def _whole_files(self) -> DataFrame:
         text = F.col("content").cast("string")
-        without_byte_order_mark = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-        return self._files.where(~self._is_streamed).select("path", "feed", without_byte_order_mark.alias("content"))
+        text = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+        return self._files.where(~self._is_streamed).select("path", "feed", text.alias("content"))
 
     def _streamed_text(self, split_bytes: int) -> DataFrame:
         session = with_task_per_split(self._spark, split_bytes)
@@ -93,13 +89,9 @@ class RawFolder:
         return _scan(session, reader, self._folder, self._feeds, self._names, columns).where(self._is_streamed)
 
     def _streamed_headers(self) -> DataFrame:
-        # Nested, so that it is sent by value. Its task, which reads one file, ends as soon as it returns.
-        def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (batch[:1] for batch in islice(batches, 1))
-
         starts = self._streamed_text(_NEVER_SPLIT_BYTES).where(F.col("split") == 0).select("path", "feed", "text")
-        first_lines = starts.mapInArrow(first_row, starts.schema)
-        return first_lines.select("path", "feed", without_carriage_return("text").alias("header"))
+        # Each file has a task of its own, which ends after one line.
+        return first_row_of_each_task(starts).select("path", "feed", without_carriage_return("text").alias("header"))
 
     def _streamed_lines(self, numbered: bool) -> DataFrame:
         text = self._streamed_text(SPLIT_BYTES)
@@ -123,7 +115,7 @@ def lines_in_folder(
     files = RawFolder(spark, folder, feeds)
     # Hadoop gives this suffix to a file while it is being copied, and Spark passes such files over in silence.
     if n_unfinished := storage.count_matching(spark, folder, _name_pattern(feeds) + "._COPYING_"):
-        raise InvalidRequestError(f"{folder} holds {n_unfinished} unfinished uploads (*._COPYING_); wait or rename them")
+        raise InvalidRequestError(f"{folder} holds {n_unfinished} unfinished uploads (*._COPYING_); wait for them")
     for feed in feeds:
         log.info("%s holds %d %s source files", folder, files.n_files.get(feed.name, 0), feed.name)
         if feed.name not in files.n_files:
@@ -145,7 +137,7 @@ def list_files(
 ) -> DataFrame:
     """The ``path``, ``feed``, ``length`` and ``content`` of the non-empty source files. Only the last opens them."""
     storage.require_folder(spark, folder, "raw folder")
-    reader = (reader or spark.read).format("binaryFile").schema(_LISTING_SCHEMA)
+    reader = (reader or spark.read).format("binaryFile").schema(storage.LISTING_SCHEMA)
     return _scan(spark, reader, folder, feeds, names, ["content"]).where(F.col("length") > 0)
 
 
@@ -182,7 +174,8 @@ def _scan(
     scan = reader.options(**_reader_options(feeds)).load(folder)
     scan = scan.where(F.col("_metadata.file_path") == F.concat(F.lit(_prefix(spark, folder)), name))
     scan = scan if names is None else scan.where(name.isin(names))
-    return scan.select(name.alias("path"), feed_of(name).alias("feed"), F.col("_metadata.file_size").alias("length"), *columns)
+    length = F.col("_metadata.file_size")
+    return scan.select(name.alias("path"), feed_of(name).alias("feed"), length.alias("length"), *columns)
 
 
 def _prefix(spark: SparkSession, folder: str) -> str:
@@ -198,9 +191,13 @@ def _reader_options(feeds: Sequence[Feed]) -> dict[str, str]:
     return {"pathGlobFilter": _name_pattern(feeds), "recursiveFileLookup": "true"}
 
 
-def _is_named(suffix: str) -> Column:
-    return F.lower("path").endswith(suffix)
+def _suffix() -> Column:
+    return F.lower(F.substring_index("path", ".", -1))
 
 
 def _has_codec_suffix() -> Column:
-    return F.col("path").rlike(f"(?i)({'|'.join(map(re.escape, _MAGIC_NUMBERS))})$")
+    return _suffix().isin(*_MAGIC_NUMBERS)
+
+
+def _may_stream() -> Column:
+    return (F.col("length") > MAX_WHOLE_FILE_BYTES) | _has_codec_suffix()

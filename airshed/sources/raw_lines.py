@@ -37,7 +37,7 @@ def source_files(files: DataFrame) -> DataFrame:
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """Every line of the files in a table of ``path``, ``feed`` and ``content`` as ``text``, with its ``line_number``."""
+    """Every line in a table of ``path``, ``feed`` and ``content`` as ``text``, with its ``line_number``."""
     header = without_carriage_return(F.substring_index("content", "\n", 1))
     # Behind a generator, the layout is worked out once for the file and not again for each line.
     described = files.select("path", "feed", "content", F.explode(F.array(layout_of(header))).alias("layout"))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError, MissingInputError
 
+# The columns of Spark's ``binaryFile`` source.
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside ``folder``; empty names are skipped."""
@@ -62,8 +65,9 @@ def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
 def input_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file of a scan, empty ones included, spelt as by ``encoded_uri``. None enters Python."""
     spark = scan.sparkSession
-    uris, encoder = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders
-    listed = DataFrame(spark._jsparkSession.createDataset(uris, encoder.STRING()).toDF(), spark)
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
     return listed.select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("uri"))
 
 

@@ -79,7 +79,8 @@ def test_the_content_and_not_the_suffix_says_whether_a_file_is_compressed(spark,
     files["marked_bme280sof.csv"] = "\N{BYTE ORDER MARK}".encode() + content
     for name, stored in files.items():
         (tmp_path / name).write_bytes(stored)
-    assert_rows(scan_feed(spark, str(tmp_path), WEATHER).dropna().groupBy("path").count(), [(name, 2) for name in files])
+    readings = scan_feed(spark, str(tmp_path), WEATHER).dropna()
+    assert_rows(readings.groupBy("path").count(), [(name, 2) for name in files])
 
 
 def test_an_unfinished_upload_is_not_passed_over_in_silence(spark, tmp_path):
