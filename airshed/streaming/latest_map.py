@@ -1,4 +1,8 @@
-"""Keeps a live map table with each location's most recent dust reading."""
+"""Keeps a live map table with each location's most recent dust reading.
+
+The stream's state holds the whole map, one row per location, so the table needs no merge and no staged copy. A batch
+writes the buckets that gained readings once, straight from the state, and that also restores one lost in a crash.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ _TYPES = {
 
 
 def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
-    """After each batch, upsert the changed locations into the table ``map``. State is one row per location."""
+    """After each batch, bring the changed locations of the table ``map`` up to date."""
     newest = F.max(F.struct("timestamp", "received_at", *POLLUTION.measures, "lat", "lon"))
     locations = (
         complete_readings(pollution, POLLUTION, keep=["received_at"])
@@ -33,10 +37,15 @@ def start(pollution: DataFrame, deployment: Deployment) -> StreamingQuery:
     # The session of a stateful batch has adaptive execution turned off; the table uses the caller's.
     table = _table(pollution.sparkSession, deployment)
 
-    def update(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed, ["location"])
+    def update(current: DataFrame, _batch_id: int) -> None:
+        current = current.repartitionById(deployment.n_buckets, "bucket").persist()
+        try:
+            changed = [bucket for bucket, _ in _readings_per_bucket(current) - _readings_per_bucket(table.read())]
+            table.overwrite_partitions_of(current.where(F.col("bucket").isin(changed)))
+        finally:
+            current.unpersist()
 
-    return deployment.start(locations, update)
+    return deployment.start(locations, update, output_mode="complete")
 
 
 def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
@@ -44,5 +53,9 @@ def read(spark: SparkSession, deployment: Deployment) -> DataFrame:
     return _table(spark, deployment).read().drop("bucket")
 
 
+def _readings_per_bucket(locations: DataFrame) -> set[tuple[int, int]]:
+    return set(map(tuple, locations.groupBy("bucket").agg(F.sum("n_readings")).collect()))
+
+
 def _table(spark: SparkSession, deployment: Deployment) -> PartitionedTable:
     return PartitionedTable(spark, deployment.table("map"), _TYPES, ("bucket",), sort_by=("location",))

@@ -49,11 +49,13 @@ class Deployment:
         """The job's memory of earlier batches."""
         return ReadingLog(spark, self.table(name), types, key, self.n_buckets)
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start handing each batch's new or changed rows to ``handle``, which may see the last batch twice."""
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    ) -> StreamingQuery:
+        """Start handing each batch's rows to ``handle``, which may see the last batch twice."""
         self._claim_folders(stream.sparkSession)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
         with default_settings(stream.sparkSession, _QUERY_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).start()
 

@@ -123,6 +123,19 @@ def test_an_older_reading_is_counted_but_never_shown_on_the_map(spark, tmp_path)
     assert_rows(rig.result().select("location", "timestamp", "pm10", "n_readings"), expected)
 
 
+def test_the_map_rewrites_only_changed_buckets_and_restores_a_lost_one(spark, tmp_path):
+    rig, table = Rig(spark, tmp_path, latest_map), tmp_path / "output/map"
+    rig.deliver([dust(hour(1)), dust(hour(1), location=2)])
+    before = data_files(table)
+    rig.deliver([dust(hour(2))])
+    (rewritten,) = data_files(table).keys() - before.keys()
+    assert len(before) == len(data_files(table)) == 2 and not (table / "_staging").exists()
+
+    (table / rewritten).unlink()
+    rig.replay_last_batch()
+    assert_rows(rig.result().select("location", "timestamp", "n_readings"), [(1, hour(2), 2), (2, hour(1), 1)])
+
+
 def test_alerts_are_raised_at_once_and_withdrawn_when_the_mean_falls(spark, tmp_path):
     rig = Rig(spark, tmp_path, alerts)
     rig.deliver([dust(hour(2.5), 70.0), dust(hour(9_000), 10.0, received=hour(3))])
@@ -135,7 +148,7 @@ def test_alerts_are_raised_at_once_and_withdrawn_when_the_mean_falls(spark, tmp_
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 10_000])
-def test_alerts_depend_neither_on_the_order_of_files_nor_on_sensor_clocks(spark, tmp_path, monkeypatch, files_per_batch):
+def test_alerts_depend_neither_on_file_order_nor_on_sensor_clocks(spark, tmp_path, monkeypatch, files_per_batch):
     monkeypatch.setattr("airshed.streaming.feeds.MAX_FILES_PER_BATCH", files_per_batch)
     rig = Rig(spark, tmp_path, alerts)
     for name, reading in (("a", dust(hour(9_000), received=hour(900))), ("b", dust(hour(800)))):
