@@ -55,15 +55,16 @@ def copy_table(
     storage.require_outside(source.spark, target.path, source.path)
     months = {source.partition_in(folder) for folder in folders}
     try:
-        sizes = {row[:-1]: row[-1] for row in source.read().groupBy(*source.partition_by).count().collect()}
+        rows = source.read()
+        sizes = {row[:-1]: row[-1] for row in rows.groupBy(*source.partition_by).count().collect()}
         n_source_rows = sum(sizes.values())
         if n_source_rows == 0 and not allow_empty:
             raise MissingInputError(f"{source.path} is empty; {target.path} was left as it is")
-        target.copy_from(source, sorted(months & sizes.keys()))
+        target.overwrite_partitions_of(rows.where(source.is_in(months & sizes.keys())))
         target.overwrite_with_no_rows(months - sizes.keys() - {None})
         if None in months:
             # Files outside the layout of months go only with the whole table. The source has just proved readable.
-            target.overwrite(source.read())
+            target.overwrite(rows)
         n_target_rows = target.read().count()
     except (Py4JJavaError, PySparkException) as error:
         raise CopyError(f"could not copy {source.path} to {target.path}") from error

@@ -66,7 +66,8 @@ def refresh_table(readings: DataFrame, path: str, arrived_before: datetime | Non
             .union(history.earlier(news, n_refreshes, SECONDS_PER_DAY).select(*STACKED_TYPES))
         )
         table.upsert(daily_means_with_counts(affected), DAY_KEY)
-        storage.write_record(spark, _record_path(path, n_refreshes), {"n_refreshes": n_refreshes + 1, "marks": new_marks})
+        progress = {"n_refreshes": n_refreshes + 1, "marks": new_marks}
+        storage.write_record(spark, _record_path(path, n_refreshes), progress)
     log.info("%s is current to %s", path, {feed: time for feed, (time, _) in new_marks.items()})
     return table.read()
 

@@ -54,7 +54,8 @@ def detect_drift(daily: DataFrame, criteria: DriftCriteria = DriftCriteria(), ra
     fits = _best_fits(_fit_onsets(weeks, criteria.min_drift_days))
 
     is_large = (F.col("sensitivity_loss") >= criteria.min_loss) & (F.col("annual_loss") >= criteria.min_annual_loss)
-    is_sure = (F.col("score") >= criteria.min_score) & (F.datediff("last_date", "drift_start") >= criteria.min_drift_days)
+    drift_days = F.datediff("last_date", "drift_start")
+    is_sure = (F.col("score") >= criteria.min_score) & (drift_days >= criteria.min_drift_days)
     status = (
         F.when(F.col("level").isNull(), "no_values")
         .when(F.col("n_weeks") == 0, "no_neighbours")

@@ -10,6 +10,8 @@ from airshed.sources.tables import read_archive, read_feeds
 
 PROVISIONAL_DAYS = 7
 
+_VALUES = "struct<metric: string, archive_value: double, feed_value: double>"
+
 
 def compare_provisional_days(daily: DataFrame, readings: DataFrame, n_days: int = PROVISIONAL_DAYS) -> DataFrame:
     """Each metric of each station day in the table's last ``n_days`` dates, as stored and as stacked readings give it.
@@ -21,14 +23,11 @@ def compare_provisional_days(daily: DataFrame, readings: DataFrame, n_days: int
     stored = daily.where(F.col("date").between(first, last)).groupBy(*DAY_KEY)
     stored = stored.agg(F.count("*").alias("n_archive_rows"), F.struct(*means_of(METRICS)).alias("archive"))
     fresh = daily_means_with_counts(readings.where(F.to_date("timestamp").between(first, last)))
-    values = (
-        F.struct(F.lit(name).alias("metric"), F.col("archive")[name].alias("archive_value"), F.col(name).alias("feed_value"))
-        for name in METRICS
-    )
+    values = F.array(*(F.struct(F.lit(name), F.col("archive")[name], F.col(name)).cast(_VALUES) for name in METRICS))
     return (
         stored.join(fresh, list(DAY_KEY), "full")
         .fillna(0, ["n_archive_rows", "n_pairs"])
-        .select("*", F.inline(F.array(*values)))
+        .select("*", F.inline(values))
         .select(*DAY_KEY, "metric", "n_archive_rows", "n_pairs", "archive_value", "feed_value")
         .withColumn("difference", F.col("archive_value") - F.col("feed_value"))
     )

@@ -32,7 +32,8 @@ def variogram_of(daily: DataFrame, band_metres: int = 500, n_bands: int = 20) ->
     """Per month and band of distance: the pairs of different locations on one date, and half their mean square."""
     tiles = _tiles(_site_months(daily), n_bands * band_metres / 1000)
     others = tiles.select(*PERIOD, "cell", "tile", "sites").toDF(*PERIOD, "other_cell", "other_tile", "other_sites")
-    own, other = F.struct("cell", "tile"), F.struct(F.col("other_cell").alias("cell"), F.col("other_tile").alias("tile"))
+    own = F.struct("cell", "tile")
+    other = F.struct(F.col("other_cell").alias("cell"), F.col("other_tile").alias("tile"))
     meetings = (
         tiles.withColumn("other_cell", F.explode("cells_in_reach"))
         .where(F.col("cell") <= F.col("other_cell"))
@@ -67,7 +68,8 @@ def _tiles(sites: DataFrame, reach_km: float) -> DataFrame:
     sites = attach(sites, n_tiles, area).withColumn("tile", F.pmod(F.xxhash64(*SITE), "n_tiles"))
     reaches = with_cells_in_reach(sites.drop("days"), grid, reach_km, "other_cell").groupBy(*area, "tile")
     tiles = sites.groupBy(*area, "tile").agg(F.sort_array(F.collect_list(F.struct(*SITE, "days"))).alias("sites"))
-    return materialize(tiles.join(reaches.agg(F.collect_set("other_cell").alias("cells_in_reach")), [*area, "tile"]), "tiles")
+    reaches = reaches.agg(F.collect_set("other_cell").alias("cells_in_reach"))
+    return materialize(tiles.join(reaches, [*area, "tile"]), "tiles")
 
 
 class _Tile:

@@ -45,6 +45,10 @@ class PartitionedTable:
         reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.types)
 
+    def is_in(self, partitions: Iterable[Partition]) -> Column:
+        """A filter that prunes a scan to the given partitions."""
+        return F.concat_ws("/", *self.partition_by).isin(["/".join(map(str, partition)) for partition in partitions])
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to, in order."""
         return sorted(tuple(row) for row in rows.select(*self.partition_by).distinct().collect())
@@ -74,7 +78,10 @@ class PartitionedTable:
         self._write(rows.hint("rebalance", *self.partition_by), "static")
 
     def overwrite_partitions_of(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to, and leave the others. Nothing is shuffled."""
+        """Replace the partitions that ``rows`` belong to, and leave the others. Nothing is shuffled.
+
+        Spark writes all of them aside and swaps them in only when every task has succeeded.
+        """
         self._write(rows, "dynamic")
 
     def overwrite_partition(self, rows: DataFrame, partition: Partition) -> None:
@@ -84,10 +91,7 @@ class PartitionedTable:
         files.write.mode("overwrite").parquet(self.folder_of(partition))
 
     def copy_from(self, source: "PartitionedTable", partitions: Sequence[Partition]) -> None:
-        """Make the given partitions equal to the source's. Nothing is shuffled.
-
-        Spark writes all of them aside and swaps them in only when every task has succeeded.
-        """
+        """Make the given partitions equal to the source's. Nothing is shuffled."""
         self.overwrite_partitions_of(source._packed(partitions) if source.file_bytes else source.read(partitions))
         self.overwrite_with_no_rows(partition for partition in partitions if not source._has(partition))
 
@@ -138,10 +142,8 @@ class PartitionedTable:
 
     def _packed(self, partitions: Sequence[Partition]) -> DataFrame:
         """Scan some partitions with one task for every ``file_bytes`` that each of them takes."""
-        scans = (
-            self.read([partition]).coalesce(storage.size_of(self.spark, self.folder_of(partition)) // self.file_bytes or 1)
-            for partition in filter(self._has, partitions)
-        )
+        sizes = {p: storage.size_of(self.spark, self.folder_of(p)) for p in map(tuple, partitions) if self._has(p)}
+        scans = (self.read([partition]).coalesce(size // self.file_bytes or 1) for partition, size in sizes.items())
         return reduce(DataFrame.union, scans, no_rows(self.spark, self.types))
 
     def _has(self, partition: Partition) -> bool:

@@ -34,7 +34,7 @@ class Rig:
 
 def test_rows_arrive_unchanged_and_only_their_months_are_rewritten(spark, tmp_path):
     rig = Rig(spark, tmp_path)
-    rig.compact(dust(JANUARY, NAN), dust(JANUARY, NAN), dust(JANUARY, None), dust(FEBRUARY), dust(None, received=JANUARY))
+    rig.compact(*(dust(JANUARY, p1) for p1 in (NAN, NAN, None)), dust(FEBRUARY), dust(None, received=JANUARY))
     february = data_files(rig.store / "year=2024/month=2")
     rig.compact(dust(JANUARY, received=FEBRUARY))
     assert data_files(rig.store / "year=2024/month=2") == february

@@ -32,7 +32,8 @@ def test_the_profile_tells_null_from_nan_and_keeps_rows_without_a_time(spark):
 
 
 def test_versions_of_a_repeated_key_differ_in_their_measures_only(spark):
-    dust_rows = [dust(FRIDAY), dust(FRIDAY, sensor=7), dust(FRIDAY, 21.0), dust(after(hours=1)), dust(after(hours=1), NAN)]
+    dust_rows = [dust(FRIDAY), dust(FRIDAY, sensor=7), dust(FRIDAY, 21.0)]
+    dust_rows += [dust(after(hours=1)), dust(after(hours=1), NAN)]
     found = repeated_keys(stacked(spark, dust_rows, [weather(FRIDAY)] * 2))
     assert_rows(found, [(FRIDAY, 1, 44.0, 0.5, 3, 2, 2, 1, 6)])
 
@@ -82,7 +83,8 @@ def test_the_weekend_begins_at_midnight_and_an_even_median_lies_between_two_valu
 
 def test_weather_bands_round_down_and_saturation_has_its_own(spark):
     conditions = [weather(FRIDAY, -0.5, 100.0), weather(FRIDAY, 0.0, 99.9), weather(FRIDAY, 4.9, 90.0)]
-    found = means_by_weather_band(complete(spark, [dust(FRIDAY), dust(FRIDAY, 40.0)]), complete(spark, conditions, WEATHER))
+    pollution = complete(spark, [dust(FRIDAY), dust(FRIDAY, 40.0)])
+    found = means_by_weather_band(pollution, complete(spark, conditions, WEATHER))
     assert_rows(found, [(-5.0, 100.0, 2, 1, 30.0, 10.0), (0.0, 90.0, 4, 1, 30.0, 10.0)])
 
 

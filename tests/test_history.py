@@ -80,7 +80,8 @@ def test_lags_count_calendar_days_and_not_rows(spark):
 
 
 def test_the_rollup_takes_means_of_rows_and_not_of_subgroups(spark):
-    rows = [day("2021-01-01", 10.0), day("2021-01-02", 20.0), day("2022-01-01", 60.0), day("2022-02-01", NAN, location=2)]
+    rows = [day("2021-01-01", 10.0), day("2021-01-02", 20.0), day("2022-01-01", 60.0)]
+    rows += [day("2022-02-01", NAN, location=2)]
     cube = {row[:3]: row[3:6] for row in metric_cube(daily_frame(spark, rows)).collect()}
     assert cube[None, None, None] == (4, 2, 30.0) and cube[None, None, 1] == (3, 1, 30.0)
     assert cube[None, 2022, None] == (2, 2, 60.0) and cube[2, 2022, 2] == (1, 1, None)

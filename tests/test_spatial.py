@@ -89,11 +89,11 @@ def test_neighbour_medians_leave_out_every_position_of_the_own_location(spark, p
 
 
 @pytest.mark.parametrize(("sites_per_tile", "level"), [(7, 0.0), (500, 1e9)])
-def test_the_variogram_counts_every_pair_of_different_locations_once(spark, positions, monkeypatch, sites_per_tile, level):
+def test_the_variogram_counts_every_pair_of_locations_once(spark, positions, monkeypatch, sites_per_tile, level):
     monkeypatch.setattr(variogram, "SITES_PER_TILE", sites_per_tile)
     chance, bands = random.Random(7), defaultdict(list)
     stations = {
-        (chance.choice(["2021-01-01", "2021-01-31"]), chance.randrange(n), *chance.choice(positions)): chance.randrange(12)
+        (f"2021-01-{chance.choice([1, 31]):02}", chance.randrange(n), *chance.choice(positions)): chance.randrange(12)
         for n in [1, 40, 9_999] * 250
     }
     for (a, value), (b, other) in combinations(stations.items(), 2):
