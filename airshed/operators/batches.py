@@ -1,4 +1,4 @@
-"""Running array code over the rows of a DataFrame, a few megabytes at a time.
+"""Running array code over the rows of a DataFrame, a megabyte at a time.
 
 A *kernel* takes one Arrow array per input column and returns a dictionary of Arrow arrays, numpy arrays or lists.
 Batches are cut by bytes and never inside a row, so a task's memory follows its largest row, not its partition.
@@ -20,7 +20,7 @@ from airshed.sources import storage
 from airshed.workspace import scratch_folder
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 Kernel = Callable[..., Mapping[str, object]]
 
