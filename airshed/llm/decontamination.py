@@ -6,15 +6,16 @@ shuffled unless the items outgrow one automaton.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.errors import InvalidRequestError
 from airshed.llm.batches import annotate, nested
@@ -26,7 +27,7 @@ from airshed.workspace import materialize
 
 _SPANS = "array<struct<first_word:bigint, last_word:bigint, start:bigint, end:bigint>>"
 _FINDINGS = f"n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>, spans {_SPANS}"
-_ADDED = ("n_words", "n_hit", "longest_match", "item_ids", "spans")
+_EARLIER_FINDINGS = f"struct<longest_match:bigint, item_ids:array<string>, spans:{_SPANS}>"
 
 
 @dataclass(frozen=True)
@@ -53,10 +54,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimit
     leak, or 0. ``item_ids`` lists the leaked items, sorted as strings. ``spans`` are the maximal runs of hit words, as
     ``first_word`` and ``last_word`` and as code points from ``start`` up to ``end``.
 
-    A null text has no words, an item without words matches nothing, a null item id counts as the empty string, and a
-    repeated item counts once. Every row of ``docs`` is kept, repeated ones too.
+    A text of any length is read to its end, and a null one has no words. An item without words matches nothing, a null
+    item id counts as the empty string, a repeated item counts once, and a passage that several items share leaks them
+    all. Every row of ``docs`` is kept, repeated ones too. No rows give no rows, and no items no leaks.
     """
-    return _findings(docs, list(_automata(items, limits)))
+    return _scan(docs, list(_automata(items, limits)), _BatchLeaks.findings, _FINDINGS)
 
 
 def remove_leaks(
@@ -68,17 +70,16 @@ def remove_leaks(
     remaining words into a new leak. Rows without leaks, null and empty texts among them, are returned unchanged.
     """
     automata = list(_automata(items, limits))
-    found = _findings(docs.select(F.struct("*").alias("doc"), "text"), automata)
-    mendable = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    cut = mendable.select("doc", F.when(F.col("n_hit") > 0, _without_spans()).alias("text"))
-    if len(automata) > 1:
-        cut = materialize(cut, "cut-texts")
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    cut = _scan(rows, automata, partial(_BatchLeaks.cut, max_hit_share=max_hit_share), "remainder string, kept boolean")
+    cut = cut.where("kept").select("doc", F.col("remainder").alias("text"))
+    if unchecked := automata[:-1]:
+        cut = _scan(materialize(cut, "cut-texts"), unchecked, _BatchLeaks.findings, _FINDINGS).where("n_hit = 0")
 
     mended = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         mended = mended.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    clean = _findings(cut, automata).where(F.col("n_hit") == 0)
-    return clean.select(F.when(F.col("text").isNull(), F.col("doc")).otherwise(mended).alias("doc")).select("doc.*")
+    return cut.select(F.when(F.col("text").isNull(), F.col("doc")).otherwise(mended).alias("doc")).select("doc.*")
 
 
 def _automata(items: DataFrame, limits: LeakLimits) -> Iterator[Broadcast]:
@@ -91,57 +92,79 @@ def _automata(items: DataFrame, limits: LeakLimits) -> Iterator[Broadcast]:
         yield items.sparkSession.sparkContext.broadcast(automaton)
 
 
-def _findings(docs: DataFrame, automata: list[Broadcast]) -> DataFrame:
-    """All but the last automaton keep only the texts that they hit; the last pass merges in what they found."""
+def _scan(docs: DataFrame, automata: list[Broadcast], report: Callable[..., dict], schema: str) -> DataFrame:
+    """Add the columns of ``schema``, which ``report`` makes of the ``_BatchLeaks`` under all ``automata``.
+
+    All but the last automaton keep only the texts that they hit; the last pass merges in what they found.
+    """
     *others, last = automata
-    nothing = F.lit(None).cast(f"struct<longest_match:bigint, item_ids:array<string>, spans:{_SPANS}>")
+    nothing = F.lit(None).cast(_EARLIER_FINDINGS)
     if not others:
-        return _stream(docs, last, nothing)
-    keyed = docs.select(F.struct(*columns_except(docs, _ADDED)).alias("row"), "text")
-    keyed = keyed.withColumn("digest", F.sha2(whole_text(), 256))
-    passes = (_stream(keyed, automaton, nothing).where(F.col("n_hit") > 0) for automaton in others)
-    hits = reduce(DataFrame.union, passes).select("digest", "longest_match", "item_ids", "spans").distinct()
+        return _stream(docs, last, nothing, report, schema)
+
+    added = StructType.fromDDL(schema).names
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    passes = (_stream(docs, other, nothing, _BatchLeaks.findings, _FINDINGS).where("n_hit > 0") for other in others)
+    hits = reduce(DataFrame.union, passes).select(digest, "longest_match", "item_ids", "spans").distinct()
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
     earlier = hits.groupBy("digest").agg(F.struct(F.max("longest_match").alias("longest_match"), *lists).alias("hits"))
-    joined = attach(keyed.drop("text"), earlier, ["digest"], "left").withColumn("text", F.col("row.text"))
-    return _stream(joined, last, F.col("hits")).select("row.*", *_ADDED)
-
-
-def _stream(docs: DataFrame, automaton: Broadcast, earlier: Column) -> DataFrame:
-    return annotate(docs, lambda *batch: _match_batch(automaton.value, *batch), [whole_text(), earlier], _FINDINGS)
-
-
-def _match_batch(automaton: ItemAutomaton, texts: pa.Array, earlier: pa.Array) -> dict:
-    words = Words(texts, ALPHANUMERIC, lower=True)
-    hit, longest, item_ids = np.zeros(len(words), bool), [0] * len(texts), [set() for _ in range(len(texts))]
-    for text, found in enumerate(earlier.to_pylist()):
-        if found:
-            longest[text], item_ids[text] = found["longest_match"], set(found["item_ids"])
-            for span in found["spans"]:
-                hit[words.bounds[text] + span["first_word"] : words.bounds[text] + span["last_word"] + 1] = True
-
-    states, matched = automaton.stream(words)
-    for position, length, holders in automaton.windows_in(states, matched):
-        text = words.owners[position]
-        hit[position - length + 1 : position + 1] = True
-        longest[text] = max(longest[text], matched[position])
-        item_ids[text].update(holders)
-
-    first, last = words.runs_of(hit)
-    origins = words.bounds[words.owners[first]]
-    spans = {"first_word": first - origins, "last_word": last - origins, **words.character_spans(first, last)}
-    return {
-        "n_words": words.counts,
-        "n_hit": reduce_groups(hit, words.bounds),
-        "longest_match": longest,
-        "item_ids": [sorted(ids) for ids in item_ids],
-        "spans": nested(np.searchsorted(first, words.bounds), spans),
-    }
-
-
-def _without_spans() -> Column:
-    text = whole_text()
-    starts = F.concat(F.array(F.lit(0).cast("bigint")), F.col("spans.end"))
-    ends = F.concat(F.col("spans.start"), F.array(F.length(text).cast("bigint")))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start))
-    return F.array_join(parts, "\n")
+    rows = attach(docs.select(F.struct(*columns_except(docs, added)).alias("row"), digest), earlier, ["digest"], "left")
+    return _stream(rows.select("*", "row.text"), last, F.col("hits"), report, schema).select("row.*", *added)
+
+
+def _stream(
+    docs: DataFrame, automaton: Broadcast, earlier: Column, report: Callable[..., dict], schema: str
+) -> DataFrame:
+    def kernel(texts: pa.Array, found: pa.Array) -> dict:
+        return report(_BatchLeaks(automaton.value, texts, found.to_pylist()))
+
+    return annotate(docs, kernel, [whole_text(), earlier], schema)
+
+
+class _BatchLeaks:
+    """The words of a batch of texts that an automaton hits, together with the ``earlier`` findings of others."""
+
+    def __init__(self, automaton: ItemAutomaton, texts: pa.Array, earlier: Sequence[dict | None] = ()):
+        words = Words(texts, ALPHANUMERIC, lower=True)
+        hit, longest, item_ids = np.zeros(len(words), bool), [0] * len(texts), [set() for _ in range(len(texts))]
+        for text, found in enumerate(earlier):
+            if found:
+                longest[text], item_ids[text] = found["longest_match"], set(found["item_ids"])
+                for span in found["spans"]:
+                    hit[words.bounds[text] + span["first_word"] : words.bounds[text] + span["last_word"] + 1] = True
+
+        states, matched = automaton.stream(words)
+        for position, length, holders in automaton.windows_in(states, matched):
+            text = words.owners[position]
+            hit[position - length + 1 : position + 1] = True
+            longest[text] = max(longest[text], matched[position])
+            item_ids[text].update(holders)
+
+        first, last = words.runs_of(hit)
+        origins = words.bounds[words.owners[first]]
+        spans = {"first_word": first - origins, "last_word": last - origins, **words.character_spans(first, last)}
+        self.n_words, self.n_hit = words.counts, reduce_groups(hit, words.bounds)
+        self._spans = nested(np.searchsorted(first, words.bounds), spans)
+        self._automaton, self._texts, self._longest, self._item_ids = automaton, texts, longest, item_ids
+
+    def findings(self) -> dict:
+        """The columns that ``find_leaks`` adds."""
+        return {
+            "n_words": self.n_words,
+            "n_hit": self.n_hit,
+            "longest_match": self._longest,
+            "item_ids": [sorted(ids) for ids in self._item_ids],
+            "spans": self._spans,
+        }
+
+    def cut(self, max_hit_share: float) -> dict:
+        """What remains of each text that has spans, and whether it is worth keeping and free of new leaks."""
+        remainders = [self._without_spans(text) if n_hit else None for text, n_hit in enumerate(self.n_hit)]
+        remainders = pa.array(remainders, pa.string())
+        leaks_again = _BatchLeaks(self._automaton, remainders.fill_null("")).n_hit > 0
+        return {"remainder": remainders, "kept": (self.n_hit <= max_hit_share * self.n_words) & ~leaks_again}
+
+    def _without_spans(self, number: int) -> str:
+        text, spans = self._texts[number].as_py(), self._spans[number].as_py()
+        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)]
+        return "\n".join(text[start:end] for start, end in zip(starts, ends, strict=True))

@@ -65,8 +65,8 @@ def test_overlapping_and_short_items_hit_exactly_their_windows(spark, limits):
 def test_leaks_are_cut_out_and_clean_rows_are_untouched(spark, limits):
     around = prose(random.Random(23))
     clean = [*ODD_TEXTS, around, around, " ".join(QUESTION.split()[:9]) + " " + around]
-    texts = [*clean, f"🙂 {around} {QUESTION.upper()} {around}", f"Quiz: {QUESTION}", f"{around} open {QUESTION} sesame"]
-    docs = with_clashes(documents(spark, texts), "doc", "n_hit", "spans")
+    leaking = [f"🙂 {around} {QUESTION.title()} {around}", f"Quiz: {QUESTION}", f"{around} open {QUESTION} sesame"]
+    docs = with_clashes(documents(spark, clean + leaking), "doc", "kept", "spans")
     kept = remove_leaks(docs, items_of(spark, [(1, QUESTION), (2, "Open sesame")]), limits)
     assert kept.dtypes == docs.dtypes
     expected = [document(*pair) for pair in enumerate([*clean, f"🙂 {around} \n? {around}"])]
