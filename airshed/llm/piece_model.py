@@ -7,8 +7,8 @@ compatible with the last piece of the rest (Berglund and van der Merwe, "Formali
 """
 
 import math
-from collections.abc import Callable
-from functools import lru_cache
+import sys
+from collections.abc import Callable, Hashable
 from itertools import pairwise
 
 import ahocorasick
@@ -22,10 +22,26 @@ from airshed.errors import InvalidRequestError
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 _NO_PIECE = -1
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED = 2**18
 _Kind = ModelProto.SentencePiece
 
 
+class Memo(dict):
+    """The results of ``compute`` for the keys that are ``worth_keeping``. When it is full it starts afresh."""
+
+    def __init__(self, compute: Callable, worth_keeping: Callable[[Hashable], bool] = lambda _: True):
+        super().__init__()
+        self._compute, self._worth_keeping = compute, worth_keeping
+
+    def __missing__(self, key: Hashable) -> object:
+        result = self._compute(key)
+        if self._worth_keeping(key):
+            if len(self) == _REMEMBERED:
+                self.clear()
+            self[key] = result
+        return result
+
+
 class PieceModel:
     """The vocabulary of a ``.model`` file that has byte fallback and leaves text unnormalised."""
 
@@ -36,7 +52,7 @@ class PieceModel:
         kinds = np.array([piece.type for piece in model.pieces])
         self.surfaces, self.is_control, self.is_text = pa.array(surfaces), kinds == _Kind.CONTROL, kinds == _Kind.NORMAL
         self._byte_ids = {surfaces[i][0]: i for i in np.flatnonzero(kinds == _Kind.BYTE).tolist()}
-        ids = {surfaces[i].decode(): i for i in np.flatnonzero(self.is_text).tolist()}
+        ids = {sys.intern(surfaces[i].decode()): i for i in np.flatnonzero(self.is_text).tolist()}
         _require_supported(model, ids)
 
         self._costs = {piece: -model.pieces[i].score for piece, i in ids.items()}
@@ -52,7 +68,7 @@ class PieceModel:
                 for first, second in pairwise(surfaces[i]):
                     self.joinable[first, second] = True
         self._matcher.make_automaton()
-        self._compatible: Callable = lru_cache(_REMEMBERED_PAIRS)(self._test_pair)
+        self._compatible = Memo(self._test_pair)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text that is normalised already, in time linear in its length."""
@@ -73,7 +89,7 @@ class PieceModel:
         for position, (piece, length) in self._matcher.iter(text):
             if last[position + 1] == _NO_PIECE:
                 previous = last[position + 1 - length]
-                if previous == _NO_PIECE or compatible((previous, piece)):
+                if previous == _NO_PIECE or compatible[previous, piece]:
                     last[position + 1] = piece
         return last
 
@@ -101,7 +117,7 @@ class PieceModel:
             if cost == math.inf:
                 return None
             history.append((symbols[0], symbols[-1], cost))
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+            symbols[place : place + 2] = [sys.intern(symbols[place] + symbols[place + 1])]
         return [*history, (piece, piece, math.inf)]
 
 

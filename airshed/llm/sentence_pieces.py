@@ -7,7 +7,6 @@ of ``piece_model``, and the ids are gathered as arrays. Nothing is shuffled.
 import os
 import re
 from array import array
-from collections.abc import Callable
 from functools import lru_cache, partial
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from airshed.errors import MissingInputError
 from airshed.llm.batches import annotate, nested
 from airshed.llm.columns import whole_text
-from airshed.llm.piece_model import SPACE_MARK, PieceModel
+from airshed.llm.piece_model import SPACE_MARK, Memo, PieceModel
 from airshed.llm.words import bounds_of, strings_of, utf8_of
 from airshed.sources import storage
 
@@ -27,7 +26,6 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _ENCODED, _DECODED = "token_ids array<int>, n_tokens bigint", "decoded string"
-_REMEMBERED_STRETCHES = 2**18
 _MAX_REMEMBERED_LENGTH = 32
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -76,14 +74,12 @@ def _model(content: bytes) -> PieceModel:
 
 
 @lru_cache(maxsize=1)
-def _stretch_encoder(model: PieceModel) -> Callable[[str], array]:
-    """Encodes a stretch, remembering the most recent short ones from batch to batch."""
-
-    def encode(stretch: str) -> array:
-        return array("i", model.encode(stretch))
-
-    remembered = lru_cache(_REMEMBERED_STRETCHES)(encode)
-    return lambda stretch: (remembered if len(stretch) <= _MAX_REMEMBERED_LENGTH else encode)(stretch)
+def _packed_ids(model: PieceModel) -> Memo:
+    """The ids of any stretch as 32-bit numbers. Those of short stretches are remembered from batch to batch."""
+    return Memo(
+        lambda stretch: array("i", model.encode(stretch)).tobytes(),
+        worth_keeping=lambda stretch: len(stretch) <= _MAX_REMEMBERED_LENGTH,
+    )
 
 
 def _round_trip_batch(content: bytes, texts: pa.Array) -> dict:
@@ -104,8 +100,10 @@ def _encode_batch(content: bytes, texts: pa.Array) -> dict:
     cuts = np.flatnonzero(is_cut)
 
     stretches = strings_of(raw, cuts).dictionary_encode()
-    encoded = list(map(_stretch_encoder(model), stretches.dictionary.to_numpy(zero_copy_only=False)))
-    distinct = nested(bounds_of(list(map(len, encoded))), np.frombuffer(b"".join(encoded), np.int32))
+    packed_ids = _packed_ids(model)
+    packed = [packed_ids[stretch] for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)]
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    distinct = nested(bounds_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize, ids)
     in_order = distinct.take(stretches.indices)
     bounds = in_order.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
     return {"token_ids": nested(bounds, in_order.values), "n_tokens": np.diff(bounds)}
