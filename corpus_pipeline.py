@@ -5,9 +5,12 @@ but the last return exactly the columns of ``documents``; further columns are le
 every stage. Each stage's result is written to shared storage before the next one reads it.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.cli import main
 from airshed.llm.co_training import fit_quality_model
 from airshed.llm.columns import whole_text
 from airshed.llm.decontamination import remove_leaks
@@ -67,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs=[run]))
