@@ -192,7 +192,8 @@ def test_a_drift_that_is_planted_in_a_whole_town_is_the_only_new_finding(spark,
     assert sorted(row.location for row in before) == sorted(archive_of(sample_dir).location.unique())
     assert 1 <= len(drifting(before)) <= 5
 
-    _, victim = max((row.n_weeks, row.location) for row in before if row.status == "steady")
+    still_reporting = [row for row in before if row.status == "steady" and row.last_date >= date(2023, 9, 1)]
+    _, victim = max((row.n_weeks, row.location) for row in still_reporting)
     years = F.when(F.col("location") == victim, F.greatest(F.datediff("date", F.lit("2022-05-01")), F.lit(0)) / 365.25)
     planted = read_archive(spark, sample_dir).withColumn("avg_pm2_5", F.col("avg_pm2_5") * 0.5 ** years.otherwise(0))
     assert drifting(detect_drift(planted).collect()) == drifting(before) | {victim}
