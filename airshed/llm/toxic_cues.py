@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.batches import annotate, nested
 from airshed.llm.columns import whole_text
-from airshed.llm.words import ALPHANUMERIC, Words, reduce_groups, scramble
+from airshed.llm.words import ALPHANUMERIC, Words, scramble
 from airshed.operators.batches import derive
 
 SPANS = "array<struct<start:bigint, end:bigint>>"
@@ -35,54 +35,51 @@ def form_keys(words: Words) -> np.ndarray:
 def label_toxic_spans(labelled: DataFrame, min_precision: float = 0.8, max_cues: int = 50_000) -> DataFrame:
     """Add ``spans``, the code points of the cues in a ``text`` whose ``toxic`` is 1; a namesake is replaced.
 
-    Words and stems are counted in all labelled texts. One is a cue if at least ``min_precision`` of the texts that have
-    it are toxic, and that is unlikely to be chance. Within a text, cues with under a quarter of the evidence of its
-    strongest one are left unmarked: they are mostly rare words that copies of a toxic text happen to share. The
-    labelling model holds the ``max_cues`` strongest cues. Other rows, and null texts, get no spans.
+    Words and stems are counted in all labelled texts, each distinct word once per text. One is a cue if at least
+    ``min_precision`` of its uses are in toxic texts, and that is unlikely to be chance; so ``labelled`` should hold no
+    copies. The labelling model holds the ``max_cues`` strongest cues. Other rows, and null texts, get no spans.
     """
     cues = labelled.sparkSession.sparkContext.broadcast(_cues(labelled, min_precision, max_cues))
     toxic_text = F.when(F.col("toxic") == 1, whole_text()).otherwise("")
-    return annotate(labelled, lambda texts: _mark_batch(*cues.value, texts), [toxic_text], f"spans {SPANS}")
+    return annotate(labelled, lambda texts: _mark_batch(cues.value, texts), [toxic_text], f"spans {SPANS}")
 
 
-def _cues(labelled: DataFrame, min_precision: float, max_cues: int) -> tuple[pd.Index, np.ndarray]:
-    """The cues' keys, and their evidence followed by the 0 of everything else."""
+def _cues(labelled: DataFrame, min_precision: float, max_cues: int) -> pd.Index:
+    """The keys of the words and stems that are cues."""
     labelled = labelled.where(F.col("toxic").isin(0, 1))
-    n_toxic, n_texts = labelled.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    base_rate = (n_toxic + 0.5) / (n_texts + 1)
+    size = F.octet_length(whole_text())
+    n_texts, toxic_bytes, all_bytes = labelled.agg(F.count("*"), F.sum(size * F.col("toxic")), F.sum(size)).first()
+    base_rate = ((toxic_bytes or 0) + 0.5) / ((all_bytes or 0) + 1)
     counts = (
-        derive(labelled, _count_batch, [whole_text(), "toxic"], "key bigint, n_toxic bigint, n_texts bigint")
+        derive(labelled, _count_batch, [whole_text(), "toxic"], "key bigint, n_toxic bigint, n_uses bigint")
         .groupBy("key")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_texts").alias("n_texts"))
-        .where(F.col("n_toxic") >= F.greatest(min_precision * F.col("n_texts"), F.lit(2)))
+        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_uses").alias("n_uses"))
+        .where(F.col("n_toxic") >= F.greatest(min_precision * F.col("n_uses"), F.lit(2)))
     )
-    evidence = _surprise(F.col("n_toxic"), base_rate) + _surprise(F.col("n_texts") - F.col("n_toxic"), 1 - base_rate)
+    evidence = _surprise(F.col("n_toxic"), base_rate) + _surprise(F.col("n_uses") - F.col("n_toxic"), 1 - base_rate)
     cues = counts.select("key", evidence.alias("evidence")).where(F.col("evidence") >= math.log(n_texts + 1))
-    cues = cues.orderBy(F.desc("evidence"), "key").limit(max_cues).toArrow()
-    return pd.Index(cues["key"].to_numpy()), np.append(cues["evidence"].to_numpy(), 0.0)
+    return pd.Index(cues.orderBy(F.desc("evidence"), "key").limit(max_cues).toArrow()["key"].to_numpy())
 
 
 def _surprise(count: Column, expected_share: float) -> Column:
     """One term of the log likelihood ratio of a form's own shares against the corpus's."""
-    return F.when(count > 0, count * F.log(count / F.col("n_texts") / expected_share)).otherwise(0.0)
+    return F.when(count > 0, count * F.log(count / F.col("n_uses") / expected_share)).otherwise(0.0)
 
 
 def _count_batch(texts: pa.Array, toxic: pa.Array) -> dict:
     words = Words(texts, ALPHANUMERIC, lower=True)
-    keys = form_keys(words)
-    numbers, distinct = pd.factorize(keys.ravel())
-    pairs = np.sort(words.owners << 32 | numbers.reshape(keys.shape)[:, words.ids], axis=None)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    forms, in_toxic = pairs.astype(np.int32), toxic.to_numpy()[pairs >> 32] == 1
-    return {
-        "key": distinct,
-        "n_toxic": np.bincount(forms[in_toxic], minlength=len(distinct)),
-        "n_texts": np.bincount(forms, minlength=len(distinct)),
-    }
-
-
-def _mark_batch(cues: pd.Index, strengths: np.ndarray, texts: pa.Array) -> dict:
+    uses = pd.unique(words.owners << 32 | words.ids)
+    used, in_toxic = uses.astype(np.int32), toxic.to_numpy()[uses >> 32] == 1
+    forms, keys = pd.factorize(form_keys(words).ravel())
+
+    def per_form(word_ids: np.ndarray) -> np.ndarray:
+        return np.bincount(forms, np.tile(np.bincount(word_ids, minlength=len(words.vocabulary)), N_FORMS))
+
+    return {"key": keys, "n_toxic": per_form(used[in_toxic]), "n_uses": per_form(used)}
+
+
+def _mark_batch(cues: pd.Index, texts: pa.Array) -> dict:
     words = Words(texts, ALPHANUMERIC, lower=True)
-    evidence = np.max([strengths[cues.get_indexer(keys)] for keys in form_keys(words)], axis=0)[words.ids]
-    first, last = words.runs_of(4 * evidence > reduce_groups(evidence, words.bounds, np.maximum)[words.owners])
+    is_cue = np.any([cues.get_indexer(keys) >= 0 for keys in form_keys(words)], axis=0)
+    first, last = words.runs_of(is_cue[words.ids])
     return {"spans": nested(np.searchsorted(first, words.bounds), words.character_spans(first, last))}

@@ -30,6 +30,7 @@ _PASSAGE_WORDS = 8
 # A word's forms, the words before and after it, and a constant.
 _N_FEATURES = N_FORMS + 3
 _N_SUMMARIES = 3
+_CALIBRATION_PENALTY = 0.002
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,8 @@ def fit_toxicity_model(
 
     summarised = annotate(examples, summarise, ["text"], "summaries array<double>")
     summaries, toxic = fetch(summarised.select("summaries", "toxic"), max_texts).columns
-    return ToxicityModel(tagger, Logistic.fit(matrix_of(summaries, _N_SUMMARIES), toxic.to_numpy()))
+    calibration = Logistic.fit(matrix_of(summaries, _N_SUMMARIES), toxic.to_numpy(), _CALIBRATION_PENALTY)
+    return ToxicityModel(tagger, calibration)
 
 
 def _fit_tagger(examples: DataFrame, max_passages: int, penalty: float) -> SpanTagger:
@@ -152,7 +154,10 @@ def _passages_of_batch(texts: pa.Array, spans: pa.Array) -> dict:
 
 
 def _summaries(probabilities: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text: the highest probability, and the amount and share of toxicity. Squaring mutes the many faint words."""
+    """Per text: the highest probability, and the amount and density of toxicity. Squaring mutes the many faint words.
+
+    The density is on the smallest scale, so length excuses an insult only as far as the labels show that it does.
+    """
     amount = reduce_groups(probabilities**2, bounds)
-    share = amount / np.maximum(np.diff(bounds), 1)
-    return np.column_stack([reduce_groups(probabilities, bounds, np.maximum), np.log1p(amount), np.sqrt(share)])
+    density = np.log1p(1_000 * amount / np.maximum(np.diff(bounds), 1)) / np.log1p(1_000)
+    return np.column_stack([reduce_groups(probabilities, bounds, np.maximum), np.log1p(amount), density])
