@@ -21,10 +21,9 @@ def feed_of(path: Column) -> Column:
 
 def layout_of(header: Column | str) -> Column:
     """Where each required column of the row's feed stands in the header, from 0; -1 if it is absent."""
-    names = split_fields(header)
-    return per_feed(
-        lambda feed: F.array(*((F.array_position(names, name) - 1).cast("int") for name in feed.csv_columns))
-    )
+    required = per_feed(lambda feed: F.lit(list(feed.csv_columns)))
+    # Spelt out column by column, this would make the generated loop over lines too large for the JVM to compile.
+    return F.transform(required, lambda name: (F.array_position(split_fields(header), name) - 1).cast("int"))
 
 
 def source_files(files: DataFrame) -> DataFrame:
