@@ -20,7 +20,6 @@ from airshed.errors import InvalidRequestError
 from airshed.llm.batches import local_table
 from airshed.llm.columns import ascii_lower, columns_except
 from airshed.operators.joins import attach, broadcast_if_small
-from airshed.workspace import materialize
 
 # Signs of pages that are no use as training text: words in host names, path segments and file types.
 SPAM_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
