@@ -26,7 +26,8 @@ from airshed.errors import InvalidRequestError
 from airshed.llm.batches import annotate, local_table, nested
 from airshed.llm.columns import whole_text
 from airshed.llm.context_tree import ROOT, ContextTree, Tokens
-from airshed.llm.words import places_in, reduce_groups
+from airshed.llm.lexicon import Lexicon
+from airshed.llm.words import reduce_groups
 from airshed.operators.batches import derive
 from airshed.operators.joins import broadcast_if_small
 from airshed.workspace import materialize
@@ -208,7 +209,7 @@ class _CommonEntries:
 
     def __init__(self, tree: ContextTree, entries: pa.Table):
         tokens = entries["token"].combine_chunks().dictionary_encode()
-        self._tree, self._tokens = tree, tokens.dictionary
+        self._tree, self._tokens = tree, Lexicon(tokens.dictionary)
         self._stride = max(tree.nodes.values()) + 1
         self._keys = pd.Index(tokens.indices.to_numpy().astype(np.int64) * self._stride + entries["state"].to_numpy())
         # The 0 at the end is what a missing entry, at place -1, adds to a sum.
@@ -218,7 +219,7 @@ class _CommonEntries:
         """Sum what is at hand, and list each text's remaining pairs with their counts."""
         tokens = Tokens(texts)
         states = self._tree.states(tokens)
-        places = self._keys.get_indexer(places_in(tokens.vocabulary, self._tokens)[tokens.ids] * self._stride + states)
+        places = self._keys.get_indexer(self._tokens.places(tokens.vocabulary)[tokens.ids] * self._stride + states)
         missing = places < 0
         shape = (len(texts), len(tokens.vocabulary), self._stride)
         keys = np.ravel_multi_index((tokens.owners[missing], tokens.ids[missing], states[missing]), shape)
