@@ -35,12 +35,12 @@ class LeakLimits:
     """A match is a leak if it has ``window`` words, or covers ``item_coverage`` of an item.
 
     Items are dealt into automata of about ``automaton_bytes`` of text, each of which costs one pass over the corpus and
-    some 200 times its text in memory. That size never changes a result.
+    some 30 times its text in a task's memory. That size never changes a result.
     """
 
     window: int = 10
     item_coverage: float = 1.0
-    automaton_bytes: int = 2**20
+    automaton_bytes: int = 4 * 2**20
 
     def __post_init__(self):
         if self.window < 1 or self.automaton_bytes < 1 or not 0 < self.item_coverage <= 1:

@@ -3,17 +3,114 @@
 It accepts exactly the word sequences that occur inside some item, with at most two states per item word.
 """
 
-import math
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from airshed.llm.words import ALPHANUMERIC, Words, places_in
+from airshed.llm.lexicon import Lexicon
+from airshed.llm.words import ALPHANUMERIC, Words
 
 ROOT = 0
 
+_NONE = -1
+
+
+class SuffixAutomaton:
+    """The substrings of the added sequences. A state has a suffix link and the length of its longest substring.
+
+    Most states have one move, so each state's first lies in flat arrays and only further ones need a dictionary.
+    """
+
+    def __init__(self):
+        self.links, self.lengths = array("i", [_NONE]), array("i", [0])
+        self._symbols, self._targets = array("i", [_NONE]), array("i", [_NONE])
+        self._no_moves: dict[int, int] = {}
+        self._further = [self._no_moves]
+
+    def add(self, sequence: list[int]) -> None:
+        """Accept the substrings of one more sequence."""
+        state = ROOT
+        for symbol in sequence:
+            state = self._extend(state, symbol)
+
+    def substring_states(self, sequence: list[int], length: int) -> set[int]:
+        """The states of the substrings of one ``length`` of an added sequence; valid until another is added."""
+        state, found = ROOT, set()
+        for n_read, symbol in enumerate(sequence, 1):
+            state = self._move(state, symbol)
+            if n_read >= length:
+                while self.lengths[self.links[state]] >= length:
+                    state = self.links[state]
+                found.add(state)
+        return found
+
+    def longest_matches(self, sequence: list[int], restarts: list[bool]) -> tuple[list[int], list[int]]:
+        """The state and length of the longest match since a restart at each symbol; all must have been added."""
+        symbols, targets, further = self._symbols, self._targets, self._further
+        links, lengths = self.links, self.lengths
+        states, matched = [], []
+        state = length = 0
+        for symbol, restart in zip(sequence, restarts, strict=True):
+            if restart:
+                state = length = 0
+            while (target := further[state].get(symbol)) is None:
+                if symbols[state] == symbol:
+                    target = targets[state]
+                    break
+                state = links[state]
+                length = lengths[state]
+            state, length = target, length + 1
+            states.append(state)
+            matched.append(length)
+        return states, matched
+
+    def _extend(self, last: int, symbol: int) -> int:
+        if self._move(last, symbol) != _NONE:
+            return self._exact_successor(last, symbol)
+        added = self._add_state(self.lengths[last] + 1, ROOT)
+        while last != _NONE and self._move(last, symbol) == _NONE:
+            self._set_move(last, symbol, added)
+            last = self.links[last]
+        if last != _NONE:
+            self.links[added] = self._exact_successor(last, symbol)
+        return added
+
+    def _exact_successor(self, state: int, symbol: int) -> int:
+        """The state whose longest substring is that of ``state`` followed by ``symbol``, split off if need be."""
+        target = self._move(state, symbol)
+        if self.lengths[target] == self.lengths[state] + 1:
+            return target
+        clone = self._add_state(self.lengths[state] + 1, self.links[target])
+        self._symbols[clone], self._targets[clone] = self._symbols[target], self._targets[target]
+        self._further[clone] = dict(self._further[target]) or self._no_moves
+        self.links[target] = clone
+        while state != _NONE and self._move(state, symbol) == target:
+            self._set_move(state, symbol, clone)
+            state = self.links[state]
+        return clone
+
+    def _add_state(self, length: int, link: int) -> int:
+        self.links.append(link)
+        self.lengths.append(length)
+        self._symbols.append(_NONE)
+        self._targets.append(_NONE)
+        self._further.append(self._no_moves)
+        return len(self.links) - 1
+
+    def _move(self, state: int, symbol: int) -> int:
+        return self._targets[state] if self._symbols[state] == symbol else self._further[state].get(symbol, _NONE)
+
+    def _set_move(self, state: int, symbol: int, target: int) -> None:
+        if self._symbols[state] in (symbol, _NONE):
+            self._symbols[state], self._targets[state] = symbol, target
+        elif self._further[state] is self._no_moves:
+            self._further[state] = {symbol: target}
+        else:
+            self._further[state][symbol] = target
+
 
 class ItemAutomaton:
     """All items' word sequences, with a mark on each state that ends a *window*: a match long enough to be a leak.
@@ -23,95 +120,57 @@ class ItemAutomaton:
 
     def __init__(self, item_ids: Sequence[str], texts: pa.Array, window: int, item_coverage: float):
         words = Words(texts, ALPHANUMERIC, lower=True)
-        self._vocabulary = words.vocabulary
-        self._moves: list[dict[int, int]] = [{}]
-        self._links, self._lengths = [-1], [0]
-        items = [words.ids[start:end].tolist() for start, end in pairwise(words.bounds)]
+        self._vocabulary, self._automaton = Lexicon(words.vocabulary), SuffixAutomaton()
+        items = [words.ids[start:end] for start, end in pairwise(words.bounds)]
         for item in items:
-            state = ROOT
-            for word in item:
-                state = self._extend(state, word)
-
-        self._windows: dict[int, dict[int, list[str]]] = {}
-        for item_id, item in zip(item_ids, items, strict=True):
-            self._mark_windows(item_id, item, min(window, math.ceil(item_coverage * len(item))))
-        # Along the suffix links from each state: the first marked state, and the shortest window of any.
-        self._nearest_mark, self._shortest = np.full(len(self._moves), ROOT), np.full(len(self._moves), np.inf)
-        for state in np.argsort(self._lengths)[1:].tolist():
-            link = self._links[state]
-            self._nearest_mark[state] = state if state in self._windows else self._nearest_mark[link]
-            self._shortest[state] = min([self._shortest[link], *self._windows.get(state, ())])
+            self._automaton.add(item.tolist())
+
+        lengths = np.minimum(window, np.ceil(item_coverage * words.counts)).astype(np.int64)
+        marks = (
+            (state, number)
+            for number, length in enumerate(lengths.tolist())
+            for state in self._automaton.substring_states(items[number].tolist(), length)
+        )
+        states, holders = np.fromiter(marks, (np.int64, 2)).T
+        # A state and a length name one window. Windows are numbered in that order, each with the items that hold it.
+        keys = states << 32 | lengths[holders]
+        order = np.argsort(keys)
+        windows, starts = np.unique(keys[order], return_index=True)
+        self._holders = np.array(item_ids, object)[holders[order]]
+        self._holder_bounds = np.append(starts, len(keys)).astype(np.int32)
+        self._window_lengths = windows.astype(np.int32)
+        self._longest_windows, self._shorter_windows = _window_chains(windows >> 32, np.array(self._automaton.links))
 
     def stream(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the state and the length of the longest item passage that ends with it."""
-        symbols = places_in(words.vocabulary, self._vocabulary)[words.ids]
+        symbols = self._vocabulary.places(words.vocabulary)[words.ids]
         # A word that no item has ends every match, and so does the end of a text.
         known = np.flatnonzero(symbols >= 0)
         restarts = np.diff(known + words.owners[known], prepend=-2) > 1
+        states, matched = np.zeros((2, len(words)), np.int64)
+        states[known], matched[known] = self._automaton.longest_matches(symbols[known].tolist(), restarts.tolist())
+        return states, matched
 
-        moves, links, lengths = self._moves, self._links, self._lengths
-        states, matched = [], []
-        state = length = 0
-        for symbol, restart in zip(symbols[known].tolist(), restarts.tolist(), strict=True):
-            if restart:
-                state = length = 0
-            while (target := moves[state].get(symbol)) is None:
-                state = links[state]
-                length = lengths[state]
-            state, length = target, length + 1
-            states.append(state)
-            matched.append(length)
-
-        result = np.zeros((2, len(words)), np.int64)
-        result[0, known], result[1, known] = states, matched
-        return result[0], result[1]
-
-    def windows_in(self, states: np.ndarray, matched: np.ndarray) -> Iterator[tuple[int, int, list[str]]]:
+    def windows_in(self, states: np.ndarray, matched: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """The windows in a stream, as the position of the last word, the length and the items that have it."""
-        for position in np.flatnonzero(self._shortest[states] <= matched).tolist():
-            state = self._nearest_mark[states[position]]
-            while state != ROOT:
-                for length, item_ids in self._windows[state].items():
-                    if length <= matched[position]:
-                        yield position, length, item_ids
-                state = self._nearest_mark[self._links[state]]
-
-    def _extend(self, last: int, word: int) -> int:
-        if word in self._moves[last]:
-            return self._exact_successor(last, word)
-        added = self._add_state(self._lengths[last] + 1, ROOT, {})
-        while last >= 0 and word not in self._moves[last]:
-            self._moves[last][word] = added
-            last = self._links[last]
-        if last >= 0:
-            self._links[added] = self._exact_successor(last, word)
-        return added
+        longest = self._longest_windows[states]
+        for position in np.flatnonzero(longest != _NONE).tolist():
+            window = longest[position]
+            while window != _NONE:
+                if (length := int(self._window_lengths[window])) <= matched[position]:
+                    yield position, length, self._holders[self._holder_bounds[window] : self._holder_bounds[window + 1]]
+                window = self._shorter_windows[window]
 
-    def _exact_successor(self, state: int, word: int) -> int:
-        """The state whose longest sequence is that of ``state`` followed by ``word``, split off if need be."""
-        target = self._moves[state][word]
-        if self._lengths[target] == self._lengths[state] + 1:
-            return target
-        clone = self._add_state(self._lengths[state] + 1, self._links[target], dict(self._moves[target]))
-        self._links[target] = clone
-        while state >= 0 and self._moves[state].get(word) == target:
-            self._moves[state][word] = clone
-            state = self._links[state]
-        return clone
 
-    def _add_state(self, length: int, link: int, moves: dict[int, int]) -> int:
-        self._moves.append(moves)
-        self._links.append(link)
-        self._lengths.append(length)
-        return len(self._moves) - 1
+def _window_chains(marked: np.ndarray, links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Along the suffix links, each state's longest window and each window's next shorter one.
 
-    def _mark_windows(self, item_id: str, item: list[int], length: int) -> None:
-        state = ROOT
-        for n_read, word in enumerate(item, 1):
-            state = self._moves[state][word]
-            if n_read >= length:
-                while self._lengths[self._links[state]] >= length:
-                    state = self._links[state]
-                holders = self._windows.setdefault(state, {}).setdefault(length, [])
-                if holders[-1:] != [item_id]:
-                    holders.append(item_id)
+    ``marked`` is the state of each window; windows are sorted by state and then by length.
+    """
+    numbers, own = np.arange(len(marked), dtype=np.int32), np.full(len(links), _NONE, np.int32)
+    np.maximum.at(own, marked, numbers)
+    nearest = np.where((own != _NONE) | (links == _NONE), np.arange(len(links)), links)
+    while not np.array_equal(farther := nearest[nearest], nearest):
+        nearest = farther
+    longest = own[nearest]
+    return longest, np.where(np.diff(marked, prepend=_NONE) == 0, numbers - 1, longest[links[marked]])
