@@ -8,20 +8,27 @@ from airshed.operators.cleaning import is_from
 from airshed.schemas import FEEDS, MATCH_KEY, MATCH_KEY_TYPES, Feed
 from airshed.sources.raw_folder import lines_in_folder
 
+# The types of a layout's columns. The feeds' measures share their places, so a line is parsed for one feed only.
+_KINDS = (*MATCH_KEY_TYPES.values(), *["double"] * max(len(feed.measures) for feed in FEEDS))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the match key and the five measures to data lines, which makes them stacked readings."""
-
-    def field(index: int, kind: str) -> Column:
-        return read_field(F.get("fields", F.col("layout")[index]), kind)
-
-    values = [field(index, kind).alias(name) for index, (name, kind) in enumerate(MATCH_KEY_TYPES.items())]
-    for feed in FEEDS:
-        for index, measure in enumerate(feed.measures, start=len(MATCH_KEY)):
-            values.append(F.when(is_from(feed), field(index, "double")).alias(measure))
-
-    # Behind a generator, the parsing is not copied into every later filter on its results.
-    return lines.withColumn("fields", split_fields("line")).select(*lines.columns, F.inline(F.array(F.struct(*values))))
+    names = [*MATCH_KEY, *(f"measure_{place}" for place in range(len(_KINDS) - len(MATCH_KEY)))]
+    texts = (F.get("fields", F.get("layout", place)).alias(name) for place, name in enumerate(names))
+    values = (read_field(F.col(name), kind).alias(name) for name, kind in zip(names, _KINDS, strict=True))
+    measures = (
+        F.when(is_from(feed), F.col(f"measure_{place}")).alias(measure)
+        for feed in FEEDS
+        for place, measure in enumerate(feed.measures)
+    )
+    return (
+        lines.withColumn("fields", split_fields("line"))
+        .select(*lines.columns, *texts)
+        # Behind a generator, the parsing is not copied into every later filter on its results.
+        .select(*lines.columns, F.inline(F.array(F.struct(*values))))
+        .select(*lines.columns, *MATCH_KEY, *measures)
+    )
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,8 +103,8 @@ class RawFolder:
             lines = lines.join(broadcast_if_small(splits, text.rdd.getNumPartitions()), ["path", "split"])
         else:
             lines = lines.withColumn("n_before", F.sign("split").cast("bigint"))
-        layouts = self._streamed_headers().select("path", layout_of("header").alias("layout"))
-        lines = lines.join(broadcast_if_small(layouts, self._max_streamed), "path")
+        layouts = self._streamed_headers().select("path", "feed", layout_of("header").alias("layout"))
+        lines = lines.drop("feed").join(broadcast_if_small(layouts, self._max_streamed), "path")
         return lines.withColumn("line_number", F.col("n_before") + F.col("place"))
 
 
