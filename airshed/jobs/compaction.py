@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.errors import CopyError
+from airshed.errors import CopyError, InvalidRequestError
 from airshed.functions.dates import period_of
 from airshed.operators.joins import broadcast_if_small
 from airshed.schemas import ARRIVAL_DATE, PERIOD, PERIOD_TYPES, Feed, ddl
@@ -34,7 +34,7 @@ def compact_feed(spark: SparkSession, landing: str, store: str, feed: Feed) -> N
     """Add the rows of all files under ``landing`` that ``store`` lacks, unchanged and with their repeats.
 
     Only the months that gain rows are rewritten, and their old files stay until the new ones are verified. A run that
-    was stopped is finished first.
+    was stopped is finished first, and an empty landing folder adds nothing.
     """
     storage.require_folder(spark, landing, "landing folder")
     storage.require_outside(spark, landing, store)
@@ -45,7 +45,9 @@ def compact_feed(spark: SparkSession, landing: str, store: str, feed: Feed) -> N
     listed = _landed(spark, landing, "binaryFile", storage.LISTING_SCHEMA)
     taken.overwrite_partition(listed.join(compacted_files(spark, store), "file", "left_anti").hint("rebalance"), (run,))
     files = taken.read([(run,)])
-    n_files, dates = files.agg(F.count("*"), F.collect_set(ARRIVAL_DATE)).first()
+    n_files, n_dated, dates = files.agg(F.count("*"), F.count(ARRIVAL_DATE), F.collect_set(ARRIVAL_DATE)).first()
+    if n_dated < n_files:
+        raise InvalidRequestError(f"{n_files - n_dated} files of {landing} lie in no folder {ARRIVAL_DATE}=<date>")
     if n_files:
         landed = _landed(spark, landing, "parquet", ddl(feed.delivered_types)).where(F.col(ARRIVAL_DATE).isin(dates))
         _add(table, landed.join(broadcast_if_small(files, n_files), "file", "left_semi"), run)
@@ -82,8 +84,11 @@ def _n_finished(spark: SparkSession, store: str) -> int:
 
 
 def _landed(spark: SparkSession, landing: str, kind: str, schema: str) -> DataFrame:
-    scan = spark.read.format(kind).schema(f"{schema}, {ARRIVAL_DATE} date").load(landing)
-    return scan.withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+    scan = spark.read.format(kind).schema(schema).load(landing)
+    # Spark adds the date from the folders' names, so there is no such column while no folder holds a file.
+    arrival = F.col(ARRIVAL_DATE) if ARRIVAL_DATE in scan.columns else F.lit(None)
+    file = F.substring_index("_metadata.file_path", "/", -2)
+    return scan.withColumns({ARRIVAL_DATE: arrival.cast("date"), "file": file})
 
 
 def _add(table: PartitionedTable, landed: DataFrame, run: int) -> None:

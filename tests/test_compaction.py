@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from airshed.errors import CopyError
+from airshed.errors import CopyError, InvalidRequestError
 from airshed.jobs import compaction
 from airshed.jobs.compaction import compact_feed, compacted_files, reading_store, store_contents
 from airshed.schemas import POLLUTION
@@ -52,6 +52,24 @@ def test_rows_arrive_unchanged_and_only_their_months_are_rewritten(spark, tmp_pa
     assert_rows(compacted_files(spark, str(rig.store)), zip(data_files(rig.landing)))
 
 
+def test_an_empty_landing_folder_adds_nothing(spark, tmp_path):
+    rig = Rig(spark, tmp_path)
+    rig.landing.mkdir()
+    rig.compact()
+    assert rig.stored().isEmpty()
+    rig.compact(dust(JANUARY))
+    assert_rows(rig.stored(), rig.landed)
+
+
+@pytest.mark.parametrize("folder", ["", "arrival_date=__HIVE_DEFAULT_PARTITION__"])
+def test_a_file_without_an_arrival_date_is_refused_and_never_listed_as_compacted(spark, tmp_path, folder):
+    rig = Rig(spark, tmp_path)
+    spark.range(1, numPartitions=1).toDF("location").write.parquet(str(rig.landing / folder))
+    with pytest.raises(InvalidRequestError, match="1 files"):
+        rig.compact()
+    assert compacted_files(spark, str(rig.store)).isEmpty()
+
+
 @pytest.mark.parametrize("fatal_record", range(3))
 def test_a_run_that_stops_at_any_record_is_finished_by_the_next(spark, tmp_path, monkeypatch, fatal_record):
     rig, write_record, countdown = Rig(spark, tmp_path), storage.write_record, iter(range(fatal_record))
