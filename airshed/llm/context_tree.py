@@ -1,19 +1,22 @@
-"""The contexts of a probabilistic suffix tree, and how a batch of texts is walked through them."""
+"""The grams of a batch of texts, and how they are walked through the part of a suffix tree that a task holds.
+
+A gram is a run of tokens, spelt from the latest to the earliest with a space before each. A context is the gram that
+ends just before a position; in it ``END`` stands for the start of the text, and closes it.
+"""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from airshed.llm.lexicon import Lexicon
 from airshed.llm.words import NON_BLANK, Words, owners_of, places_in
 
 # The token that closes every text. No word is empty, so it cannot be mistaken for one.
 END = ""
-ROOT = 0
-
-# The tokens before a position, the nearest first. ``END`` stands for the start of the text and closes a context.
-Context = tuple[str, ...]
+ROOT = -1
 
 
 class Tokens:
@@ -29,69 +32,46 @@ class Tokens:
 
     def before(self, positions: np.ndarray, distance: int) -> np.ndarray:
         """The ids ``distance`` places earlier. The first text finds the ``END`` of the last one before it."""
-        return self.ids[positions - distance]
-
-    def frequent_contexts(self, max_depth: int, min_share: float) -> Iterator[tuple[Context, int]]:
-        """The contexts of at least ``min_share`` of the batch's positions, with their counts."""
-        size, n_symbols = len(self.ids), len(self.vocabulary)
-        positions, nodes, contexts = np.arange(size), np.zeros(size, np.int64), {ROOT: ()}
-        yield (), size
-        for depth in range(1, max_depth + 1):
-            symbols = self.before(positions, depth)
-            nodes, keys = pd.factorize(nodes * n_symbols + symbols)
-            counts = np.bincount(nodes)
-            frequent = counts >= min_share * size
-            contexts = {
-                node: (*contexts[keys[node] // n_symbols], self.vocabulary[keys[node] % n_symbols].as_py())
-                for node in np.flatnonzero(frequent)
-            }
-            yield from ((context, counts[node]) for node, context in contexts.items())
-            extensible = frequent[nodes] & (symbols != self.end_id)
-            positions, nodes = positions[extensible], nodes[extensible]
-
-
-class ContextTree:
-    """Numbered contexts that include all their suffixes. A node's parent lacks its farthest token."""
-
-    def __init__(self, nodes: dict[Context, int]):
-        self.nodes = nodes
-        self.depth = max(map(len, nodes))
-        branches = [context for context in nodes if context]
-        symbols = {token: i for i, token in enumerate(sorted({context[-1] for context in branches}))}
-        self._symbols = pa.array(list(symbols), pa.string())
-        edges = [self._edge(nodes[context[:-1]], symbols[context[-1]]) for context in branches]
-        self._edges = pd.Index(edges, dtype=np.int64)
-        self._children = np.array([nodes[context] for context in branches], np.int64)
-
-    @classmethod
-    def of(cls, contexts: Iterable[Context]) -> "ContextTree":
-        """The smallest tree that has all ``contexts``."""
-        return cls({context: node for node, context in enumerate(sorted(_with_suffixes(contexts)))})
-
-    def pruned_to(self, nodes: set[int]) -> "ContextTree":
-        """The given nodes and their ancestors, under the same numbers."""
-        kept = _with_suffixes(context for context, node in self.nodes.items() if node in nodes)
-        return ContextTree({context: self.nodes[context] for context in sorted(kept)})
-
-    def lineage(self, context: Context) -> list[int]:
-        """The nodes from the root down to ``context``."""
-        return [self.nodes[context[:depth]] for depth in range(len(context) + 1)]
-
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """For each position, the node of the longest suffix of its history that the tree has."""
-        states, positions = np.full(len(tokens.ids), ROOT), np.arange(len(tokens.ids))
-        symbols = places_in(tokens.vocabulary, self._symbols)
-        for depth in range(1, self.depth + 1):
-            earlier = tokens.before(positions, depth)
-            edges = self._edges.get_indexer(self._edge(states[positions], symbols[earlier]))
-            states[positions[edges >= 0]] = self._children[edges[edges >= 0]]
-            positions = positions[(edges >= 0) & (earlier != tokens.end_id)]
-        return states
-
-    def _edge(self, node: int | np.ndarray, symbol: int | np.ndarray) -> int | np.ndarray:
-        # One spare number per node takes the -1 of tokens that no context has.
-        return node * (len(self._symbols) + 1) + symbol
-
-
-def _with_suffixes(contexts: Iterable[Context]) -> set[Context]:
-    return {(), *(context[:depth] for context in contexts for depth in range(1, len(context) + 1))}
+        return self.ids.take(positions - distance, mode="wrap")
+
+    def with_context(self, depth: int) -> np.ndarray:
+        """The positions that lie far enough into their text to have a context of ``depth`` tokens."""
+        return np.flatnonzero(np.arange(len(self.ids)) - self.bounds[self.owners] + 1 >= depth)
+
+    def distinct(self, positions: np.ndarray, length: int, per_text: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """One of ``positions`` for each distinct gram of ``length`` tokens that ends there, and the gram's count."""
+        keys = self.owners[positions] if per_text else 0
+        for distance in range(length):
+            keys, _ = pd.factorize(keys * len(self.vocabulary) + self.before(positions, distance))
+        counts = np.bincount(keys)
+        examples = np.empty(len(counts), np.int64)
+        examples[keys] = positions
+        return examples, counts
+
+    def spelt(self, positions: np.ndarray, distances: Iterable[int]) -> pa.Array:
+        """For each position, the gram of the tokens at ``distances`` before it."""
+        tokens = (self.vocabulary.take(self.before(positions, distance)) for distance in distances)
+        return pc.binary_join_element_wise(pa.repeat("", len(positions)), *tokens, " ")
+
+
+class GramTree:
+    """Distinct ``grams``, numbered by their places. A gram's parent lacks its earliest token, and is among them."""
+
+    def __init__(self, grams: pa.Array):
+        parts = pc.split_pattern(grams, " ", max_splits=1, reverse=True)
+        symbols = pc.list_element(parts, 1).dictionary_encode()
+        self._symbols, self._n_symbols = Lexicon(symbols.dictionary), len(symbols.dictionary)
+        self._edges = pd.Index(self._edge(places_in(pc.list_element(parts, 0), grams), symbols.indices.to_numpy()))
+
+    def walk(self, tokens: Tokens, max_length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length from 1: the positions still in the tree, their nodes so far, and their next nodes or -1."""
+        nodes, positions = np.full(len(tokens.ids), ROOT), np.arange(len(tokens.ids))
+        symbols = self._symbols.places(tokens.vocabulary)
+        for distance in range(max_length):
+            children = self._edges.get_indexer(self._edge(nodes, symbols[tokens.before(positions, distance)]))
+            yield positions, nodes, children
+            positions, nodes = positions[children >= 0], children[children >= 0]
+
+    def _edge(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        # One spare number per node takes the -1 of tokens that no gram has.
+        return nodes * (self._n_symbols + 1) + symbols

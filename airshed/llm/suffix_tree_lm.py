@@ -1,55 +1,56 @@
 """A word-level language model of variable memory: the probabilistic suffix tree of Ron, Singer and Tishby (1996).
 
 Tokens are runs without ASCII white space, with A to Z lower-cased, and then one end token. Training counts what
-follows every frequent context, and retains a context only if that diverges from what follows its shorter suffix.
+follows every repeated context, and retains a context only if that diverges from what follows its shorter suffix.
 A token is scored in the state of the longest retained suffix of its history, smoothed by absolute discounting:
 
     P(w | s) = (max(c(s, w) - d, 0) + d * types(s) * P(w | parent of s)) / c(s)
 
 Above the root stands the uniform distribution over the training tokens and one unknown token.
 
-The contexts are few enough for every task to hold. The next-token counts grow with the corpus and are never cut off,
-so they stay a table. Scoring looks the commonest of them up in the task, which takes the hot keys out of the shuffle,
-and joins for all others.
+In logarithms the recursion is a sum along the path to that state. Each context on it adds its back-off,
+``d * types(s) / c(s)``, and a gain if it has seen the token. Both belong to a gram (see ``context_tree``), so a
+text's score is a constant per token plus the weights of all its grams that the model has.
+
+Contexts and next-token counts grow with the corpus and are never cut off, so they stay tables. Scoring looks the
+commonest grams up in the task, which takes the hot keys out of the shuffle, and joins for all others.
 """
 
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError
-from airshed.llm.batches import annotate, local_table, nested
+from airshed.llm.batches import annotate, nested
 from airshed.llm.columns import whole_text
-from airshed.llm.context_tree import ROOT, ContextTree, Tokens
-from airshed.llm.lexicon import Lexicon
+from airshed.llm.context_tree import GramTree, Tokens
 from airshed.llm.words import reduce_groups
 from airshed.operators.batches import derive
-from airshed.operators.joins import broadcast_if_small
 from airshed.workspace import materialize
 
 MAX_ENTRIES_IN_TASK = 1_000_000
 
-# A batch reports a context from this fraction of the required share, so its reports miss less than that fraction.
-_REPORTED_FROM = 0.1
 _SUMS = ("n_known", "base_score", "score")
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model.
+    """A model fitted on ``n_tokens`` tokens, of which ``n_types`` are distinct.
 
-    ``successors`` has each ``token`` with its ``counts`` after each node. ``totals`` gives for each node how many
-    tokens, and how many distinct ones, follow it.
+    ``contexts`` has each retained ``context`` below the root; none is longer than ``depth``. ``grams`` has each
+    ``gram`` with its ``length``, its count ``n``, its ``weight`` and the count of its ``rarest_child``, if it has one.
     """
 
-    tree: ContextTree
-    successors: DataFrame
-    totals: dict[int, tuple[int, int]]
+    contexts: DataFrame
+    grams: DataFrame
+    depth: int
+    n_tokens: int
+    n_types: int
     discount: float
 
     def score(self, docs: DataFrame, max_entries_in_task: int = MAX_ENTRIES_IN_TASK) -> DataFrame:
@@ -61,174 +62,194 @@ class SuffixTreeModel:
         rows and null ids are scored like any other, no rows give no rows, and further columns are ignored.
         ``max_entries_in_task`` bounds what is broadcast, and never changes a result.
         """
-        common = docs.sparkSession.sparkContext.broadcast(self._commonest_entries(max_entries_in_task))
-        sums = "n_tokens bigint, n_known bigint, base_score double, score double"
+        common = docs.sparkSession.sparkContext.broadcast(self._commonest_grams(max_entries_in_task))
+        rests = (f"rest_{length} array<struct<history:string, times:bigint>>" for length in range(1, self.depth + 2))
         begun = annotate(
             docs.select("doc_id", "text"),
             lambda texts: common.value.score_batch(texts),
             [whole_text()],
-            f"{sums}, rest array<struct<token:string, state:int, n:bigint>>",
+            f"n_tokens bigint, n_known bigint, base_score double, score double, {', '.join(rests)}",
         )
         begun = materialize(begun.drop("text").withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        rest = begun.select("row", F.inline("rest")).join(self.successors, "token", "left")
-        rest_sums = (F.sum(F.col("n") * F.col(name)).alias(f"rest_{name}") for name in _SUMS)
-        rest = self._evaluated(rest).groupBy("row").agg(*rest_sums)
-        whole = {name: (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0))).alias(name) for name in _SUMS}
-        train_tokens = F.lit(self.totals[ROOT][0]).cast("bigint").alias("train_tokens")
+        whole = {
+            name: (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0)) + F.col("n_tokens") * constant).alias(name)
+            for name, constant in self._unknown_token().items()
+        }
+        train_tokens = F.lit(self.n_tokens).cast("bigint").alias("train_tokens")
         return (
-            begun.join(rest, "row", "left")
+            begun.join(self._rest_sums(begun), "row", "left")
             .select("doc_id", "n_tokens", whole["n_known"], train_tokens, whole["base_score"], whole["score"])
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
         )
 
-    def _evaluated(self, entries: DataFrame) -> DataFrame:
-        """Add the figures of one token, given its ``state`` and its ``counts`` (null if it is unknown)."""
-        mixtures = [(node, *self._mixture(self.tree.lineage(context))) for context, node in self.tree.nodes.items()]
-        schema = "state int, lineage array<int>, weights array<double>, floor double"
-        mixtures = broadcast_if_small(local_table(entries.sparkSession, mixtures, schema), len(mixtures))
-        probability = F.col("floor")
-        for depth in range(self.tree.depth + 1):
-            count = F.try_element_at("counts", F.get("lineage", depth))
-            probability += F.coalesce(F.get("weights", depth) * (count - self.discount), F.lit(0.0))
-        n_tokens, n_types = self.totals[ROOT]
-        unigram = F.coalesce(F.try_element_at("counts", F.lit(ROOT)), F.lit(0))
-        return entries.join(mixtures, "state").withColumns(
-            {
-                "n_known": (unigram > 0).cast("bigint"),
-                "base_score": F.log10((unigram + 1) / (n_tokens + n_types + 1)),
-                "score": F.log10(probability),
-            }
+    def _unknown_token(self) -> dict[str, float]:
+        """The figures of a token that no gram adds to."""
+        back_off = self.discount * self.n_types / self.n_tokens if self.n_tokens else 1
+        return {
+            "n_known": 0,
+            "base_score": math.log10(1 / (self.n_tokens + self.n_types + 1)),
+            "score": math.log10(back_off / (self.n_types + 1)),
+        }
+
+    def _evaluated(self) -> DataFrame:
+        """The grams with what one occurrence adds to each figure."""
+        is_token = (F.col("length") == 1).cast("bigint")
+        return self.grams.withColumns(
+            {"n_known": is_token, "base_score": is_token * F.log10(F.col("n") + 1), "score": F.col("weight")}
         )
 
-    def _mixture(self, lineage: list[int]) -> tuple[list[int], list[float], float]:
-        """The smoothing recursion unrolled: a weight for each node's discounted count, and a constant."""
-        weights, floor = [], 1 / (self.totals[ROOT][1] + 1)
-        for node in lineage:
-            n_tokens, n_types = self.totals[node]
-            if n_tokens:
-                passed_up = self.discount * n_types / n_tokens
-                weights, floor = [*(weight * passed_up for weight in weights), 1 / n_tokens], floor * passed_up
-        return lineage, weights, floor
-
-    def _commonest_entries(self, limit: int) -> "_CommonEntries":
-        entries = self.successors.select("token", "counts", F.explode("counts").alias("state", "n"))
-        entries = entries.where(F.col("state").isin(list(self.tree.nodes.values())))
-        entries = entries.withColumn("magnitude", F.floor(4 * F.log2("n")))
-        histogram = sorted(entries.groupBy("magnitude").count().collect(), reverse=True)
-        fitting = histogram[: np.searchsorted(np.cumsum([count for _, count in histogram]), limit, side="right")]
-        chosen = self._evaluated(entries.where(F.col("magnitude").isin([magnitude for magnitude, _ in fitting])))
-        return _CommonEntries(self.tree, chosen.select("token", "state", "base_score", "score").toArrow())
+    def _rest_sums(self, begun: DataFrame) -> DataFrame:
+        """Carry on the walks that tasks left unfinished, with one join per length, until no longer gram matches."""
+        matches = []
+        for length in range(1, self.depth + 2):
+            walks = begun.select("row", F.inline(f"rest_{length}"))
+            if matches:
+                walks = walks.union(matches[-1].where(F.col("history").isNotNull()).select(walks.columns))
+            grams = self._evaluated().where(F.col("length") == length)
+            found = walks.join(grams, _shortened("history", length) == F.col("gram"))
+            history = F.when(F.col("rarest_child").isNotNull(), F.col("history")).alias("history")
+            matches.append(materialize(found.select("row", history, "times", *_SUMS), "matches"))
+        sums = (F.sum(F.col("times") * F.col(name)).alias(f"rest_{name}") for name in _SUMS)
+        return reduce(DataFrame.union, matches).groupBy("row").agg(*sums)
+
+    def _commonest_grams(self, limit: int) -> "_CommonGrams":
+        """No gram is commoner than its parent, so those from any count upwards form a tree."""
+        magnitudes = self.grams.groupBy(F.floor(4 * F.log2("n"))).agg(F.count("*").alias("size"), F.max("n").alias("n"))
+        histogram = sorted(magnitudes.collect(), reverse=True)
+        left_out = histogram[np.searchsorted(np.cumsum([row.size for row in histogram]), limit, side="right") :]
+        highest = left_out[0].n if left_out else 0
+        unfinished = F.coalesce(F.col("rarest_child") <= highest, F.lit(False)).alias("unfinished")
+        chosen = self._evaluated().where(F.col("n") > highest).select("gram", unfinished, *_SUMS)
+        return _CommonGrams(chosen.toArrow(), self.depth + 1)
 
 
 def fit_suffix_tree(
-    docs: DataFrame, max_depth: int = 4, min_share: float = 5e-4, min_divergence: float = 0.02, discount: float = 0.9
+    docs: DataFrame, max_depth: int = 4, min_count: int = 2, min_divergence: float = 0.02, discount: float = 0.9
 ) -> SuffixTreeModel:
     """Learn from every token of every ``text``; null counts as empty, and repeated rows count each time.
 
-    Candidates are the contexts of up to ``max_depth`` tokens that precede at least ``min_share`` of all tokens, so
-    there are at most ``max_depth / min_share``. One is retained, with its suffixes, if the Kullback-Leibler divergence
-    of its next token from its parent's is at least ``min_divergence`` nats.
+    Candidates are all contexts of up to ``max_depth`` tokens that occur ``min_count`` times or more. The test leaves
+    one occurrence out, so two are the fewest that it can judge. A context is retained, with its suffixes, if the
+    Kullback-Leibler divergence of its next token from its parent's is at least ``min_divergence`` nats.
     """
-    if max_depth < 0 or not 0 < min_share <= 1 or not 0 < discount < 1:
-        raise InvalidRequestError("max_depth must not be negative, and min_share and discount lie between 0 and 1")
-    candidates = _candidate_contexts(docs, max_depth, min_share)
-    successors = materialize(_successor_counts(docs, candidates), "successors")
-    per_node = successors.select(F.explode("counts").alias("node", "n")).groupBy("node").agg(F.sum("n"), F.count("n"))
-    totals = {ROOT: (0, 0)} | {node: (n_tokens, n_types) for node, n_tokens, n_types in per_node.collect()}
-
-    tested = [
-        (node, *totals[node], parent := candidates.nodes[context[:-1]], totals[parent][0])
-        for context, node in candidates.nodes.items()
-        if context and totals[node][0] >= max(2, min_share * totals[ROOT][0])
+    if max_depth < 0 or min_count < 2 or not 0 < discount < 1:
+        raise InvalidRequestError("max_depth must be at least 0, min_count at least 2, and discount between 0 and 1")
+    unigrams = materialize(_successor_counts(docs, 0), "unigrams")
+    n_tokens, n_types = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    root = {"n_tokens": n_tokens, "n_types": n_types, "parent_probability": 1 / (n_types + 1)}
+    levels = [_smoothed(unigrams.withColumns({name: F.lit(value) for name, value in root.items()}), 0, discount)]
+    passed = levels[0].select("context", "depth").limit(0)
+    testable = F.col("n_tokens") >= min_count
+    if min_divergence > math.log(discount):
+        # Where no next token repeats, the divergence is exactly log(discount), and so it is in all longer contexts.
+        testable &= F.col("n_types") < F.col("n_tokens")
+    for depth in range(1, max_depth + 1):
+        level = materialize(_smoothed(_level(docs, depth, testable, levels[-1]), depth, discount), "successors")
+        levels.append(level)
+        divergences = level.groupBy("context", "depth").agg(_divergence(discount).alias("divergence"))
+        passed = passed.union(divergences.where(F.col("divergence") >= min_divergence).drop("divergence"))
+
+    suffixes = passed.select("context", F.explode(F.sequence(F.lit(1), "depth")).alias("depth"))
+    contexts = materialize(suffixes.withColumn("context", _shortened("context", F.col("depth"))).distinct(), "contexts")
+    deepest = contexts.agg(F.max("depth")).first()[0] or 0
+    retained = [
+        level.join(contexts.where(F.col("depth") == depth), "context", "semi") if depth else level
+        for depth, level in enumerate(levels[: deepest + 1])
     ]
-    divergences = _divergences(successors, tested, discount)
-    retained = {node for node, divergence in divergences.collect() if divergence >= min_divergence}
-    return SuffixTreeModel(candidates.pruned_to(retained), successors, totals, discount)
+    successors = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), retained)
+    return SuffixTreeModel(contexts, materialize(_grams(successors), "grams"), deepest, n_tokens, n_types, discount)
 
 
-def _candidate_contexts(docs: DataFrame, max_depth: int, min_share: float) -> ContextTree:
-    """Every context that has ``min_share``, and a few just below it, from one pass that shuffles no rare context."""
-    kernel = partial(_report_contexts, max_depth, _REPORTED_FROM * min_share)
-    reports = derive(docs, kernel, [whole_text()], "context array<string>, n bigint")
-    counts = materialize(reports.groupBy("context").agg(F.sum("n").alias("n")), "contexts")
-    n_tokens = counts.agg(F.max("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= (1 - _REPORTED_FROM) * min_share * n_tokens)
-    return ContextTree.of(tuple(row.context) for row in frequent.collect())
+def _successor_counts(docs: DataFrame, depth: int) -> DataFrame:
+    counts = derive(docs, partial(_count_batch, depth), [whole_text()], "context string, token string, n bigint")
+    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
 
 
-def _successor_counts(docs: DataFrame, tree: ContextTree) -> DataFrame:
-    """Tokens are counted in their deepest context only, and the sums are then handed up to its suffixes."""
-    lineages = [(node, tree.lineage(context)) for context, node in tree.nodes.items()]
-    lineages = local_table(docs.sparkSession, lineages, "state int, nodes array<int>")
+def _level(docs: DataFrame, depth: int, testable: Column, parents: DataFrame) -> DataFrame:
+    """The next-token counts of the ``testable`` contexts of one depth, beside their totals and their parents'."""
+    context = Window.partitionBy("context")
+    parents = parents.select("context", "token", "n", "n_tokens", "probability")
     return (
-        derive(docs, partial(_count_batch, tree), [whole_text()], "token string, state int, n bigint")
-        .groupBy("token", "state")
-        .agg(F.sum("n").alias("n"))
-        .repartition("token")
-        .join(broadcast_if_small(lineages, len(tree.nodes)), "state")
-        .select("token", F.explode("nodes").alias("node"), "n")
-        .groupBy("token", "node")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("token")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("node", "n")))).alias("counts"))
+        _successor_counts(docs, depth)
+        .withColumns({"n_tokens": F.sum("n").over(context), "n_types": F.count("*").over(context)})
+        .where(testable)
+        .withColumn("parent", _shortened("context", depth - 1))
+        .join(parents.toDF("parent", "token", "parent_n", "parent_tokens", "parent_probability"), ["parent", "token"])
+        .drop("parent")
     )
 
 
-def _divergences(successors: DataFrame, tested: list[tuple], discount: float) -> DataFrame:
-    """Each node's mean log ratio of its own probability to its parent's.
+def _smoothed(level: DataFrame, depth: int, discount: float) -> DataFrame:
+    back_off = F.try_divide(discount * F.col("n_types"), "n_tokens")
+    probability = F.try_divide(F.col("n") - discount, "n_tokens") + back_off * F.col("parent_probability")
+    return level.withColumns({"depth": F.lit(depth), "back_off": back_off, "probability": probability})
+
+
+def _divergence(discount: float) -> Column:
+    """A context's mean log ratio of its own probability to its parent's.
 
     Every occurrence is left out of both estimates. Otherwise any context would pass for having memorised rare words.
     """
-    schema = "node int, n_tokens bigint, n_types bigint, parent int, parent_tokens bigint"
-    nodes = broadcast_if_small(local_table(successors.sparkSession, tested, schema), len(tested))
     n, n_tokens = F.col("n"), F.col("n_tokens")
-    by_parent = F.greatest(F.col("counts")[F.col("parent")] - 1, F.lit(discount)) / (F.col("parent_tokens") - 1)
+    by_parent = F.greatest(F.col("parent_n") - 1, F.lit(discount)) / (F.col("parent_tokens") - 1)
     other_types = F.col("n_types") - (n == 1).cast("int")
     by_node = (F.greatest(n - 1 - discount, F.lit(0.0)) + discount * other_types * by_parent) / (n_tokens - 1)
+    return F.sum(n / n_tokens * F.log(by_node / by_parent))
+
+
+def _grams(successors: DataFrame) -> DataFrame:
+    """A gram's weight is its back-off as a context, plus its gain as a token after a context."""
+
+    def with_parent(gram: Column, length: Column, n: str, gain: Column, back_off: Column) -> list[Column]:
+        names = "gram", "length", "n", "gain", "back_off", "child"
+        own = gram, length, F.col(n), gain, back_off, null
+        parent = _shortened(gram, length - 1), length - 1, null, null, null, F.col(n)
+        return [F.struct(*(c.alias(name) for c, name in zip(row, names, strict=True))) for row in (own, parent)]
+
+    null, depth = F.lit(None), F.col("depth")
+    gain = F.log10(F.col("probability") / (F.col("back_off") * F.col("parent_probability")))
+    pair = with_parent(F.concat("token", "context"), depth + 1, "n", gain, null)
+    context = with_parent(F.col("context"), depth, "n_tokens", null, F.log10("back_off"))
+    weight = F.coalesce(F.max("gain"), F.lit(0.0)) + F.coalesce(F.max("back_off"), F.lit(0.0))
     return (
-        successors.select("counts", F.explode("counts").alias("node", "n"))
-        .join(nodes, "node")
-        .groupBy("node")
-        .agg(F.sum(n / n_tokens * F.log(by_node / by_parent)))
+        successors.select(F.inline(F.array(*pair, *context)))
+        .where(F.col("length") > 0)
+        .groupBy("gram", "length")
+        .agg(F.max("n").alias("n"), weight.alias("weight"), F.min("child").alias("rarest_child"))
     )
 
 
-def _report_contexts(max_depth: int, min_share: float, texts: pa.Array) -> dict:
-    contexts, counts = zip(*Tokens(texts).frequent_contexts(max_depth, min_share), strict=True)
-    return {"context": contexts, "n": counts}
+def _shortened(gram: Column | str, length: Column | int) -> Column:
+    """The latest ``length`` tokens of a gram."""
+    return F.call_function("substring_index", gram, F.lit(" "), F.lit(length + 1))
 
 
-def _count_batch(tree: ContextTree, texts: pa.Array) -> dict:
+def _count_batch(depth: int, texts: pa.Array) -> dict:
     tokens = Tokens(texts)
-    keys, counts = np.unique(tokens.ids << 32 | tree.states(tokens), return_counts=True)
-    return {"token": tokens.vocabulary.take(keys >> 32), "state": keys.astype(np.int32), "n": counts}
+    places, counts = tokens.distinct(tokens.with_context(depth), depth + 1)
+    return {"context": tokens.spelt(places, range(1, depth + 1)), "token": tokens.spelt(places, [0]), "n": counts}
 
 
-class _CommonEntries:
-    """The figures of the commonest pairs of state and token, as a task holds them."""
+class _CommonGrams:
+    """The figures of the commonest grams, as a task holds them."""
 
-    def __init__(self, tree: ContextTree, entries: pa.Table):
-        tokens = entries["token"].combine_chunks().dictionary_encode()
-        self._tree, self._tokens = tree, Lexicon(tokens.dictionary)
-        self._stride = max(tree.nodes.values()) + 1
-        self._keys = pd.Index(tokens.indices.to_numpy().astype(np.int64) * self._stride + entries["state"].to_numpy())
-        # The 0 at the end is what a missing entry, at place -1, adds to a sum.
-        self._figures = {name: np.append(entries[name].to_numpy(), 0.0) for name in ("base_score", "score")}
+    def __init__(self, grams: pa.Table, max_length: int):
+        self._tree, self._max_length = GramTree(grams["gram"].combine_chunks()), max_length
+        # Whether a node has children that only the table holds. The root, at place -1, always may.
+        self._unfinished = np.append(grams["unfinished"].to_numpy(), True)
+        # The 0 at the end is what a missing gram, at place -1, adds to a sum.
+        self._figures = {name: np.append(grams[name].to_numpy(), 0) for name in _SUMS}
 
     def score_batch(self, texts: pa.Array) -> dict:
-        """Sum what is at hand, and list each text's remaining pairs with their counts."""
-        tokens = Tokens(texts)
-        states = self._tree.states(tokens)
-        places = self._keys.get_indexer(self._tokens.places(tokens.vocabulary)[tokens.ids] * self._stride + states)
-        missing = places < 0
-        shape = (len(texts), len(tokens.vocabulary), self._stride)
-        keys = np.ravel_multi_index((tokens.owners[missing], tokens.ids[missing], states[missing]), shape)
-        keys, counts = np.unique(keys, return_counts=True)
-        owners, ids, rest_states = np.unravel_index(keys, shape)
-        rest = {"token": tokens.vocabulary.take(ids), "state": rest_states, "n": counts}
-        return {
-            "n_tokens": np.diff(tokens.bounds),
-            "n_known": reduce_groups(~missing, tokens.bounds),
-            **{name: reduce_groups(values[places], tokens.bounds) for name, values in self._figures.items()},
-            "rest": nested(np.searchsorted(owners, np.arange(len(texts) + 1)), rest),
-        }
+        """Sum what is at hand, and list each text's unfinished walks under the length at which they go on."""
+        tokens, rests = Tokens(texts), {}
+        sums = {name: np.zeros(len(tokens.ids), values.dtype) for name, values in self._figures.items()}
+        for length, (positions, parents, nodes) in enumerate(self._tree.walk(tokens, self._max_length), 1):
+            for name, values in self._figures.items():
+                sums[name][positions] += values[nodes]
+            unfinished = positions[(nodes < 0) & self._unfinished[parents]]
+            places, counts = tokens.distinct(unfinished, self._max_length, per_text=True)
+            rest = {"history": tokens.spelt(places, range(self._max_length)), "times": counts}
+            rests[f"rest_{length}"] = nested(np.searchsorted(tokens.owners[places], np.arange(len(texts) + 1)), rest)
+        sums = {name: reduce_groups(values, tokens.bounds) for name, values in sums.items()}
+        return {"n_tokens": np.diff(tokens.bounds), **sums, **rests}

@@ -22,14 +22,18 @@ def events(text: str | None, depth: int):
     return [(tuple(reversed(tokens[max(0, i - depth) : i])), tokens[i]) for i in range(1, len(tokens))]
 
 
+def contexts_of(model) -> set[tuple[str, ...]]:
+    return {(), *(tuple(row.context.split(" ")[1:]) for row in model.contexts.collect())}
+
+
 class PlainTree:
-    def __init__(self, texts, depth=4, min_share=5e-4, min_divergence=0.02):
+    def __init__(self, texts, depth=4, min_divergence=0.02):
         self.depth, self.after = depth, defaultdict(Counter)
         for history, token in (event for text in texts for event in events(text, depth)):
             for length in range(len(history) + 1):
                 self.after[history[:length]][token] += 1
         self.total = Counter({context: tokens.total() for context, tokens in self.after.items()})
-        frequent = [c for c, n in self.total.items() if c and n >= max(2, min_share * self.total[()])]
+        frequent = [c for c, n in self.total.items() if c and n >= 2]
         passed = [context for context in frequent if self.divergence(context) >= min_divergence]
         self.contexts = {(), *(context[:length] for context in passed for length in range(len(context) + 1))}
 
@@ -69,13 +73,25 @@ def test_a_longer_context_is_retained_only_where_it_tells_more(spark):
     chance = random.Random(3)
     phrases = ["red light stop", "green light go", "x", "y", "z"]
     texts = [" ".join(chance.choices(phrases, k=200)) for _ in range(30)]
-    model = fit_suffix_tree(documents(spark, texts), max_depth=3, min_share=0.01)
-    assert {("light", "red"), ("light", "green"), ("red",)} <= model.tree.nodes.keys()
-    assert not {("red", "x"), ("x", "y"), ("light", "red", "x")} & model.tree.nodes.keys()
+    one_in_a_hundred = math.ceil(0.01 * sum(len(events(text, 0)) for text in texts))
+    model = fit_suffix_tree(documents(spark, texts), max_depth=3, min_count=one_in_a_hundred)
+    assert {("light", "red"), ("light", "green"), ("red",)} <= contexts_of(model)
+    assert not {("red", "x"), ("x", "y"), ("light", "red", "x")} & contexts_of(model)
     scores = dict(model.score(documents(spark, ["red light stop", "red light go"])).select("doc_id", "score").collect())
     assert scores[0] > scores[1] + 2
 
 
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
+    training = ["red a b c stop", "green a b c go"] * 2 + ["x y " * 10_000]
+    texts = ["red a b c stop", "red a b c go"]
+    plain, model = PlainTree(training), fit_suffix_tree(documents(spark, training))
+    for max_entries in (0, 10**6):
+        rows = sorted(model.score(documents(spark, texts), max_entries).collect())
+        assert rows[0].score > rows[1].score + 0.3
+        assert_rows(rows, [(i, *plain.figures(text)) for i, text in enumerate(texts)])
+    assert ("c", "b", "a", "red") in plain.contexts and contexts_of(model) == plain.contexts
+
+
 def test_the_plain_model_is_a_distribution_in_every_state():
     plain = PlainTree([prose(random.Random(4)), "a b a b a b a b"] * 3)
     for context in plain.contexts:
