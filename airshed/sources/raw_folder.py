@@ -5,9 +5,11 @@ at its first line alone. Neither way shuffles or sorts lines, and both give the
 """
 
 import logging
+import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from airshed.schemas import FEEDS, Feed
 from airshed.session import first_row_of_each_task, with_task_per_split
 from airshed.sources import storage
 from airshed.sources.raw_lines import data_lines, feed_of, layout_of, numbered_lines, source_files
+from airshed.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +40,9 @@ _MAGIC_NUMBERS = {
     "zst": "28B52FFD",
     "zstd": "28B52FFD",
 }
-# Spark can show a file's first bytes only by loading all of it, so beyond this a suffix is taken on trust.
+# A task can see a file's first bytes only by loading all of it, so beyond this the file system is asked for them.
 _MAX_INSPECTED_BYTES = 256 * 2**20
+_COPY_SUFFIX = ".txt"
 _NEVER_SPLIT_BYTES = 2**38
 _ROW_IDS_PER_TASK = 2**33
 
@@ -68,7 +72,7 @@ class RawFolder:
 
     @cached_property
     def _is_streamed(self) -> Column:
-        """Plain text that is merely named like an archive is read whole, or Spark would try to unpack it."""
+        """Plain text that is only named like an archive is read whole if it fits, or Spark would try to unpack it."""
         misnamed = []
         if self._n_suffixed:
             start = F.hex(F.substring("content", 1, 4))
@@ -77,6 +81,29 @@ class RawFolder:
             misnamed = [row.path for row in suspects.where(~reduce(or_, packed)).select("path").collect()]
         return _may_stream() & ~F.col("path").isin(misnamed)
 
+    @cached_property
+    def _large_misnamed(self) -> list[str]:
+        """The plain files that are named like an archive and are too large to be read whole."""
+        if not self._n_suffixed:
+            return []
+        suspects = self._files.where(_has_codec_suffix() & (F.col("length") > _MAX_INSPECTED_BYTES))
+        misnamed = []
+        for name, suffix in suspects.select("path", _suffix()).collect():
+            start = storage.first_bytes(self._spark, storage.child(self._folder, unquote(name)), 4)
+            if not re.match(_MAGIC_NUMBERS[suffix], start.hex().upper()):
+                misnamed.append(name)
+        return misnamed
+
+    @cached_property
+    def _copies(self) -> str:
+        """A folder with the large misnamed files under plain names, since Spark picks a codec by the name alone."""
+        folder = scratch_folder(self._spark, "plain-text")
+        for name in map(unquote, self._large_misnamed):
+            source = storage.child(self._folder, name)
+            log.warning("%s is not compressed and is read through a copy; rename it to spare that", source)
+            storage.copy_file(self._spark, source, storage.child(folder, name + _COPY_SUFFIX))
+        return folder
+
     def _whole_files(self) -> DataFrame:
         text = F.col("content").cast("string")
         text = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
@@ -86,7 +113,12 @@ class RawFolder:
         session = with_task_per_split(self._spark, split_bytes)
         reader = session.read.format("text").option("lineSep", "\n")
         columns = F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("text")
-        return _scan(session, reader, self._folder, self._feeds, self._names, columns).where(self._is_streamed)
+        text = _scan(session, reader, self._folder, self._feeds, self._names, columns).where(self._is_streamed)
+        if not self._large_misnamed:
+            return text
+        copies = _scan(session, reader, self._copies, self._feeds, None, columns)
+        copies = copies.withColumn("path", F.left("path", F.length("path") - len(_COPY_SUFFIX)))
+        return text.where(~F.col("path").isin(self._large_misnamed)).union(copies)
 
     def _streamed_headers(self) -> DataFrame:
         starts = self._streamed_text(_NEVER_SPLIT_BYTES).where(F.col("split") == 0).select("path", "feed", "text")

@@ -97,6 +97,20 @@ def read_bytes(spark: SparkSession, uri: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def first_bytes(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The start of a file of any size, without loading the rest."""
+    filesystem, path = locate(spark, uri)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file of any size to a new one. No byte enters Python."""
+    (source_system, source_path), (target_system, target_path) = locate(spark, source), locate(spark, target)
+    with closing(source_system.open(source_path)) as old, closing(target_system.create(target_path, False)) as new:
+        old.transferTo(new)
+
+
 def write_record(spark: SparkSession, uri: str, record: Any) -> None:
     """Store a small JSON document."""
     write_bytes(spark, uri, json.dumps(record).encode())

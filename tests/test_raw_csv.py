@@ -83,6 +83,23 @@ def test_the_content_and_not_the_suffix_says_whether_a_file_is_compressed(spark,
     assert_rows(readings.groupBy("path").count(), [(name, 2) for name in files])
 
 
+def test_misnamed_plain_text_is_read_even_if_it_is_too_large_to_load(spark, tmp_path, monkeypatch):
+    content = RAW_FILES["a_bme280sof.csv"].encode()
+    files = dict.fromkeys(("a_bme280sof.csv", "b_bme280sof.csv.gz", "c 5%+_bme280sof.bz2", "d_bme280sof.zst"), content)
+    files |= {"packed_bme280sof.bz2": bz2.compress(content), "packed_bme280sof.gz": gzip.compress(content)}
+    for name, stored in files.items():
+        (tmp_path / name).write_bytes(stored)
+    folder = str(tmp_path)
+    lines, headers = lines_in_folder(spark, folder, [WEATHER], numbered=True), headers_in_folder(spark, folder)
+    lines, headers = lines.collect(), headers.collect()
+    assert len({line.path for line in lines}) == len(files)
+    monkeypatch.setattr("airshed.sources.raw_folder._MAX_INSPECTED_BYTES", 10)
+    monkeypatch.setattr("airshed.sources.raw_folder.SPLIT_BYTES", 97)
+    assert_rows(lines_in_folder(spark, folder, [WEATHER], numbered=True), lines)
+    assert_rows(headers_in_folder(spark, folder), headers)
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == files
+
+
 def test_an_unfinished_upload_is_not_passed_over_in_silence(spark, tmp_path):
     folder = write_files(tmp_path, dict.fromkeys(("a_bme280sof.csv", "b_bme280sof.csv._COPYING_"), "timestamp\n"))
     with pytest.raises(InvalidRequestError, match="1 unfinished upload"):
