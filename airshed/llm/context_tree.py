@@ -1,77 +1,262 @@
-"""The grams of a batch of texts, and how they are walked through the part of a suffix tree that a task holds.
+"""The parts of a suffix tree that one task works on.
 
-A gram is a run of tokens, spelt from the latest to the earliest with a space before each. A context is the gram that
-ends just before a position; in it ``END`` stands for the start of the text, and closes it.
+A context is the path of token ids before a position, the latest first; ``END`` stands for the start of the text and
+closes it. The few contexts that are too frequent for one task form the *trunk*. Each subtree beyond it is a *branch*,
+which can be grown and walked without any other. A *window* lists the tokens at some positions, then those one place
+earlier, and so on. A *key* is a node and a token in one number.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from airshed.llm.lexicon import Lexicon
-from airshed.llm.words import NON_BLANK, Words, owners_of, places_in
-
-# The token that closes every text. No word is empty, so it cannot be mistaken for one.
-END = ""
-ROOT = -1
-
-
-class Tokens:
-    """A batch's lower-cased words with ``END`` after each text, as ``ids`` into its ``vocabulary``."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(texts, NON_BLANK, lower=True)
-        self.end_id = len(words.vocabulary)
-        self.vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END])])
-        self.ids = np.insert(words.ids, words.bounds[1:], self.end_id)
-        self.bounds = words.bounds + np.arange(len(words.bounds))
-        self.owners = owners_of(self.bounds)
-
-    def before(self, positions: np.ndarray, distance: int) -> np.ndarray:
-        """The ids ``distance`` places earlier. The first text finds the ``END`` of the last one before it."""
-        return self.ids.take(positions - distance, mode="wrap")
-
-    def with_context(self, depth: int) -> np.ndarray:
-        """The positions that lie far enough into their text to have a context of ``depth`` tokens."""
-        return np.flatnonzero(np.arange(len(self.ids)) - self.bounds[self.owners] + 1 >= depth)
-
-    def distinct(self, positions: np.ndarray, length: int, per_text: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """One of ``positions`` for each distinct gram of ``length`` tokens that ends there, and the gram's count."""
-        keys = self.owners[positions] if per_text else 0
-        for distance in range(length):
-            keys, _ = pd.factorize(keys * len(self.vocabulary) + self.before(positions, distance))
-        counts = np.bincount(keys)
-        examples = np.empty(len(counts), np.int64)
-        examples[keys] = positions
-        return examples, counts
-
-    def spelt(self, positions: np.ndarray, distances: Iterable[int]) -> pa.Array:
-        """For each position, the gram of the tokens at ``distances`` before it."""
-        tokens = (self.vocabulary.take(self.before(positions, distance)) for distance in distances)
-        return pc.binary_join_element_wise(pa.repeat("", len(positions)), *tokens, " ")
-
-
-class GramTree:
-    """Distinct ``grams``, numbered by their places. A gram's parent lacks its earliest token, and is among them."""
-
-    def __init__(self, grams: pa.Array):
-        parts = pc.split_pattern(grams, " ", max_splits=1, reverse=True)
-        symbols = pc.list_element(parts, 1).dictionary_encode()
-        self._symbols, self._n_symbols = Lexicon(symbols.dictionary), len(symbols.dictionary)
-        self._edges = pd.Index(self._edge(places_in(pc.list_element(parts, 0), grams), symbols.indices.to_numpy()))
-
-    def walk(self, tokens: Tokens, max_length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length from 1: the positions still in the tree, their nodes so far, and their next nodes or -1."""
-        nodes, positions = np.full(len(tokens.ids), ROOT), np.arange(len(tokens.ids))
-        symbols = self._symbols.places(tokens.vocabulary)
-        for distance in range(max_length):
-            children = self._edges.get_indexer(self._edge(nodes, symbols[tokens.before(positions, distance)]))
-            yield positions, nodes, children
-            positions, nodes = positions[children >= 0], children[children >= 0]
-
-    def _edge(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        # One spare number per node takes the -1 of tokens that no gram has.
-        return nodes * (self._n_symbols + 1) + symbols
+
+from airshed.llm.token_blocks import END, Frequencies
+
+ROOT = 0
+
+Window = Sequence[np.ndarray]
+
+
+@dataclass(frozen=True)
+class Rules:
+    """Which contexts are retained, and how their counts are smoothed. Logarithms are natural."""
+
+    max_depth: int
+    min_count: int
+    min_divergence: float
+    discount: float
+
+    def smoothed(self, n: np.ndarray, totals: np.ndarray, types: np.ndarray, by_parent: np.ndarray) -> np.ndarray:
+        """The log probability of a token that followed a context ``n`` times, from that in the context's parent."""
+        scores, seen = np.log(self.discount * types / totals) + by_parent, np.flatnonzero(n)
+        scores[seen] = np.log((n[seen] - self.discount) / totals[seen] + np.exp(scores[seen]))
+        return scores
+
+    def gain(
+        self, n: np.ndarray, totals: np.ndarray, types: np.ndarray, parent_n: np.ndarray, parent_totals: np.ndarray
+    ) -> np.ndarray:
+        """An occurrence's log ratio of its own probability to its parent's. A context's mean is its divergence.
+
+        The occurrence is left out of both estimates. Otherwise any context would pass for having memorised rare words.
+        """
+        by_parent = np.maximum(parent_n - 1, self.discount) / (parent_totals - 1)
+        by_node = (np.maximum(n - 1 - self.discount, 0) + self.discount * (types - (n == 1)) * by_parent) / (totals - 1)
+        return np.log(by_node / by_parent)
+
+    def testable(self, totals: np.ndarray, types: np.ndarray) -> np.ndarray:
+        """Whether a context, or any longer one, could pass."""
+        # Where no next token repeats, the divergence is exactly log(discount), and so it is in all longer contexts.
+        return (totals >= self.min_count) & ((types < totals) | (self.min_divergence <= math.log(self.discount)))
+
+    def passes(self, gains: np.ndarray, totals: np.ndarray, types: np.ndarray) -> np.ndarray:
+        """Whether a context with this sum of ``gains`` diverges from its parent."""
+        return self.testable(totals, types) & (gains >= self.min_divergence * totals)
+
+
+class Level(NamedTuple):
+    """The contexts of one depth in some branches, as sorted keys.
+
+    ``edges`` join a parent and an earlier token; parents are numbered through the trunk and then the level above.
+    ``pairs`` join a place in ``edges`` and a next token, which followed ``counts`` times.
+    """
+
+    edges: np.ndarray
+    pairs: np.ndarray
+    counts: np.ndarray
+
+
+class Trunk:
+    """The root and the contexts in ``paths``, which must include their parents.
+
+    A node is a place in ``paths``. It has ``totals`` next tokens, ``types`` of them distinct, and may be ``retained``.
+    """
+
+    def __init__(self, paths: Iterable[tuple[int, ...]], frequencies: Frequencies, rules: Rules):
+        self.paths, self.frequencies, self.rules = [(), *sorted(paths)], frequencies, rules
+        self.bits = frequencies.unknown.bit_length()
+        numbers = {path: node for node, path in enumerate(self.paths)}
+        self.parents = np.array([numbers[path[:-1]] for path in self.paths])
+        self.depths = np.array([len(path) for path in self.paths])
+        self.totals, self.types = (np.zeros(len(self), np.int64) for _ in range(2))
+        self.totals[ROOT], self.types[ROOT] = frequencies.n_tokens, frequencies.n_types
+        self.retained = np.ones(len(self), bool)
+        self._open = np.array([len(path) < rules.max_depth and END not in path for path in self.paths])
+        self._edges = pd.Index([-1, *(self.key(numbers[path[:-1]], path[-1]) for path in self.paths[1:])])
+        # Frequent tokens have low ids, so one comparison rules out most positions.
+        self._highest = np.full(rules.max_depth + 1, -1)
+        np.maximum.at(self._highest, self.depths, [path[-1] if path else -1 for path in self.paths])
+
+    def __len__(self) -> int:
+        return len(self.paths)
+
+    def key(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Nodes and tokens in one number each."""
+        return nodes << self.bits | tokens
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes and the tokens of ``keys``."""
+        return keys >> self.bits, keys & (1 << self.bits) - 1
+
+    def retain_only(self, nodes: Iterable[int]) -> None:
+        """Retain the given nodes with their suffixes, and no others."""
+        self.retained = np.isin(np.arange(len(self)), [ROOT, *nodes])
+        for _ in range(self.rules.max_depth):
+            self.retained[self.parents[self.retained]] = True
+
+    def walk(self, window: Window) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth from 1: the positions whose context is still in the trunk, and its node."""
+        positions, nodes = None, ROOT
+        for depth in range(1, self.depths.max() + 1):
+            earlier = window[depth] if positions is None else window[depth][positions]
+            near = np.flatnonzero(earlier <= self._highest[depth])
+            positions, nodes = (near, ROOT) if positions is None else (positions[near], nodes[near])
+            nodes = self._edges.get_indexer(self.key(nodes, earlier[near]))
+            positions, nodes = positions[nodes >= 0], nodes[nodes >= 0]
+            yield positions, nodes
+
+    def exits(self, window: Window) -> np.ndarray:
+        """The deepest node of each position."""
+        exits = np.full(len(window[0]), ROOT)
+        for positions, nodes in self.walk(window):
+            exits[positions] = nodes
+        return exits
+
+    def branches(self, window: Window) -> tuple[np.ndarray, np.ndarray]:
+        """The edge by which each position leaves the trunk, and whether a branch may begin there."""
+        unknown, goes_on = self.frequencies.unknown, self._open & self.retained
+        earlier = [*window[1:], np.broadcast_to(unknown, len(window[0]))]
+        edges = earlier[0].copy()
+        for depth, (positions, nodes) in enumerate(self.walk(window), 1):
+            tokens = earlier[depth][positions]
+            edges[positions] = np.where(goes_on[nodes] & (tokens != unknown), self.key(nodes, tokens), unknown)
+        return edges, edges != unknown
+
+    def pairs(self, ids: np.ndarray) -> np.ndarray:
+        """The keys of node and next token along a block's walk."""
+        steps = self.walk(window_of(ids, self.rules.max_depth))
+        return np.concatenate([ids[:0], *(self.key(nodes, ids[positions]) for positions, nodes in steps)])
+
+    def counted_walk(self, ids: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A block's walk, with each step's share of the ``counts`` of its ``pairs``."""
+        for positions, nodes in self.walk(window_of(ids, self.rules.max_depth)):
+            yield positions, nodes, counts[: len(nodes)]
+            counts = counts[len(nodes) :]
+
+    def last_counts(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each position that gets past the root, how often its token followed its deepest node."""
+        last = np.zeros(len(ids))
+        for positions, _, n in self.counted_walk(ids, counts):
+            last[positions] = n
+        return last
+
+    def gains(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Each node's sum of gains over a block of training texts."""
+        sums, last = np.zeros(len(self)), self.frequencies.of(ids)
+        for positions, nodes, n in self.counted_walk(ids, counts):
+            parent_totals = self.totals[self.parents[nodes]]
+            gains = self.rules.gain(n, self.totals[nodes], self.types[nodes], last[positions], parent_totals)
+            sums += np.bincount(nodes, gains, len(self))
+            last[positions] = n
+        return sums
+
+    def root_scores(self, ids: np.ndarray) -> np.ndarray:
+        """The log probability of each token without a context."""
+        total, types = self.totals[ROOT], self.types[ROOT]
+        if not total:
+            return np.zeros(len(ids))
+        counts = self.frequencies.counts
+        scores = self.rules.smoothed(counts, np.full(len(counts), total), types, -math.log(types + 1))
+        return Frequencies(self.frequencies.bounds, scores).of(ids)
+
+    def last_scores(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each position that gets past the root, its token's log probability in its deepest node; else NaN."""
+        scores = np.full(len(ids), np.nan)
+        for depth, (positions, nodes, n) in enumerate(self.counted_walk(ids, counts)):
+            by_parent = scores[positions] if depth else self.root_scores(ids[positions])
+            by_node = self.rules.smoothed(n, self.totals[nodes], self.types[nodes], by_parent)
+            scores[positions] = np.where(self.retained[nodes], by_node, by_parent)
+        return scores
+
+
+def window_of(ids: np.ndarray, depth: int) -> Window:
+    """The window of all positions of a block."""
+    padded = np.concatenate([np.full(depth, END), ids])
+    return [padded[depth - distance : len(padded) - distance] for distance in range(depth + 1)]
+
+
+def grow_branches(trunk: Trunk, window: Window, inherited: np.ndarray) -> Iterator[Level]:
+    """The retained contexts of the branches whose every position is in ``window``, depth by depth from 1.
+
+    ``inherited`` has the ``last_counts`` of the positions that get past the root.
+    """
+    rules, nodes = trunk.rules, trunk.exits(window)
+    exit_depths, parent_totals, parent_n = trunk.depths[nodes], trunk.totals[nodes], trunk.frequencies.of(window[0])
+    parent_n[nodes != ROOT] = inherited
+    active, tested = np.arange(0), []
+    for depth, earlier in enumerate(window[1:]):
+        active = np.concatenate([active, np.flatnonzero(exit_depths == depth)])
+        edges, context, totals = _tally(trunk.key(nodes[active], earlier[active]))
+        frequent = np.flatnonzero(totals[context] >= rules.min_count)
+        active, context = active[frequent], context[frequent]
+        pairs, pair, n = _tally(trunk.key(context, window[0][active]))
+        owners, examples = pairs >> trunk.bits, np.empty(len(pairs), np.int64)
+        types, examples[pair] = np.bincount(owners, minlength=len(edges)), active
+        gains = n * rules.gain(n, totals[owners], types[owners], parent_n[examples], parent_totals[examples])
+        tested.append((Level(edges, pairs, n), rules.passes(np.bincount(owners, gains, len(edges)), totals, types)))
+        nodes[active], parent_n[active], parent_totals[active] = len(trunk) + context, n[pair], totals[context]
+        active = active[rules.testable(totals, types)[context] & (earlier[active] != END)]
+
+    for (level, retained), (_, retained_above) in pairwise(reversed(tested)):
+        parents = (level.edges[retained] >> trunk.bits) - len(trunk)
+        retained_above[parents[parents >= 0]] = True
+    numbers = np.arange(len(trunk))
+    for level, retained in tested:
+        (parents, earlier), (owners, tokens) = trunk.split(level.edges[retained]), trunk.split(level.pairs)
+        places, kept = np.cumsum(retained) - 1, retained[owners]
+        yield Level(trunk.key(numbers[parents], earlier), trunk.key(places[owners], tokens)[kept], level.counts[kept])
+        numbers = np.concatenate([numbers[: len(trunk)], len(trunk) + places])
+
+
+def branch_gains(trunk: Trunk, levels: Iterable[Level], window: Window, inherited: np.ndarray) -> np.ndarray:
+    """What the branches in ``levels`` add to the log probability of each position.
+
+    ``inherited`` has the ``last_scores`` of the positions that get past the root.
+    """
+    nodes, before = trunk.exits(window), trunk.root_scores(window[0])
+    before[nodes != ROOT] = inherited
+    exit_depths, scores, active = trunk.depths[nodes], before.copy(), np.arange(0)
+    for depth, (edges, pairs, counts) in enumerate(levels):
+        active = np.concatenate([active, np.flatnonzero(exit_depths == depth)])
+        context = pd.Index(edges).get_indexer(trunk.key(nodes[active], window[depth + 1][active]))
+        inside, owners = np.flatnonzero(context >= 0), pairs >> trunk.bits
+        active, context = active[inside], context[inside]
+        totals, types = np.bincount(owners, counts), np.bincount(owners)
+        n = counts_of(trunk.key(context, window[0][active]), pairs, counts)
+        scores[active] = trunk.rules.smoothed(n, totals[context], types[context], scores[active])
+        nodes[active] = len(trunk) + context
+    return scores - before
+
+
+def counts_of(sought: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count that belongs to each of ``sought`` among the distinct ``keys``, or 0."""
+    return np.append(counts, 0)[pd.Index(keys).get_indexer(sought)]
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, each key's place among them, and their counts."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 64:
+        return np.unique(keys, return_inverse=True, return_counts=True)
+    # Sorting numbers that carry their own position is several times faster than an indirect sort.
+    tagged = (keys << bits | np.arange(len(keys))).view(np.uint64)
+    tagged.sort()
+    ordered, places = (tagged >> bits).view(np.int64), np.empty(len(keys), np.int64)
+    is_first = np.diff(ordered, prepend=-1) != 0
+    places[tagged.view(np.int64) & (1 << bits) - 1] = np.cumsum(is_first) - 1
+    firsts = np.flatnonzero(is_first)
+    return ordered[firsts], places, np.diff(firsts, append=len(keys))

@@ -8,51 +8,84 @@ A token is scored in the state of the longest retained suffix of its history, sm
 
 Above the root stands the uniform distribution over the training tokens and one unknown token.
 
-In logarithms the recursion is a sum along the path to that state. Each context on it adds its back-off,
-``d * types(s) / c(s)``, and a gain if it has seen the token. Both belong to a gram (see ``context_tree``), so a
-text's score is a constant per token plus the weights of all its grams that the model has.
-
-Contexts and next-token counts grow with the corpus and are never cut off, so they stay tables. Scoring looks the
-commonest grams up in the task, which takes the hot keys out of the shuffle, and joins for all others.
+Words, contexts and next-token counts grow with the corpus and are never cut off, so they stay tables. Texts become
+blocks of ids (see ``token_blocks``), and the tree is cut into a trunk and branches (see ``context_tree``). The trunk's
+next tokens are counted by an aggregate and looked up by a join, so a frequent context never meets in one task.
+Branches are hashed into buckets. Each position is shuffled to its bucket once, and is dealt with there at all depths.
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError
-from airshed.llm.batches import annotate, nested
-from airshed.llm.columns import whole_text
-from airshed.llm.context_tree import GramTree, Tokens
-from airshed.llm.words import reduce_groups
-from airshed.operators.batches import derive
-from airshed.workspace import materialize
-
+from airshed.llm.batches import local_table, nested
+from airshed.llm.context_tree import ROOT, Level, Rules, Trunk, branch_gains, counts_of, grow_branches, window_of
+from airshed.llm.packing import pack, unpack
+from airshed.llm.token_blocks import END, Frequencies, Vocabulary, count_vocabulary, per_block, with_packed
+from airshed.llm.words import bounds_of, owners_of, reduce_groups
+from airshed.operators.joins import broadcast_if_small
+from airshed.session import default_settings
+from airshed.workspace import materialize, temporary_table
+
+# These bounds choose how the work is divided, and never change a result.
 MAX_ENTRIES_IN_TASK = 1_000_000
+BRANCH_TOKENS = 2**18
+BUCKET_TOKENS = 2**19
+# Buckets are shuffled in several passes, so that the disks hold only a part of the positions at a time.
+MAX_PASSES = 3
+MIN_BUCKETS_IN_PASS = 16
 
-_SUMS = ("n_known", "base_score", "score")
+# Every step ends in a table, after which its shuffle files are of no use.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A model fitted on ``n_tokens`` tokens, of which ``n_types`` are distinct.
+    """A model fitted on ``n_tokens`` tokens, of which ``n_types`` are distinct. No context is longer than ``depth``.
 
-    ``contexts`` has each retained ``context`` below the root; none is longer than ``depth``. ``grams`` has each
-    ``gram`` with its ``length``, its count ``n``, its ``weight`` and the count of its ``rarest_child``, if it has one.
+    ``trunk_counts`` has the count ``n`` of each ``pair`` of a node of the trunk and a next token. ``branches`` has
+    a packed level for each ``bucket`` and ``depth``.
     """
 
-    contexts: DataFrame
-    grams: DataFrame
+    vocabulary: Vocabulary
+    trunk: Trunk
+    trunk_counts: DataFrame
+    branches: DataFrame
+    n_buckets: int
     depth: int
     n_tokens: int
     n_types: int
     discount: float
 
+    @property
+    def contexts(self) -> DataFrame:
+        """Each retained ``context`` below the root, with its ``depth``.
+
+        It is spelt from the latest token to the earliest with a space before each; the start of a text is empty.
+        """
+        trunk, schema = self.trunk, "path array<bigint>"
+        in_trunk = [(trunk.paths[node],) for node in np.flatnonzero(trunk.retained)]
+        paths = self.branches.groupBy("bucket").applyInArrow(lambda levels: _branch_paths(trunk, levels), schema)
+        words = F.sort_array(F.collect_list(F.struct("place", F.coalesce("word", F.lit("")).alias("word"))))["word"]
+        return (
+            paths.union(local_table(paths.sparkSession, in_trunk, schema))
+            .select("path", F.posexplode("path").alias("place", "id"))
+            .join(self.vocabulary.words, "id", "left")
+            .groupBy("path")
+            .agg(F.concat_ws(" ", F.lit(""), words).alias("context"))
+            .select("context", F.size("path").alias("depth"))
+        )
+
     def score(self, docs: DataFrame, max_entries_in_task: int = MAX_ENTRIES_IN_TASK) -> DataFrame:
         """One row per row of ``docs`` with ``doc_id`` and the figures of its whole ``text``.
 
@@ -60,67 +93,51 @@ class SuffixTreeModel:
         probability under add-one unigrams, for comparison. ``n_known`` of the ``n_tokens`` occur among the
         ``train_tokens``. A null or empty text is one end token, and an untrained model scores 0. Long texts, repeated
         rows and null ids are scored like any other, no rows give no rows, and further columns are ignored.
-        ``max_entries_in_task`` bounds what is broadcast, and never changes a result.
+        ``max_entries_in_task`` bounds the words that are broadcast, and never changes a result.
         """
-        common = docs.sparkSession.sparkContext.broadcast(self._commonest_grams(max_entries_in_task))
-        rests = (f"rest_{length} array<struct<history:string, times:bigint>>" for length in range(1, self.depth + 2))
-        begun = annotate(
-            docs.select("doc_id", "text"),
-            lambda texts: common.value.score_batch(texts),
-            [whole_text()],
-            f"n_tokens bigint, n_known bigint, base_score double, score double, {', '.join(rests)}",
-        )
-        begun = materialize(begun.drop("text").withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        whole = {
-            name: (F.col(name) + F.coalesce(f"rest_{name}", F.lit(0)) + F.col("n_tokens") * constant).alias(name)
-            for name, constant in self._unknown_token().items()
-        }
+        with default_settings(docs.sparkSession, _SETTINGS), ExitStack() as encoded, ExitStack() as counted:
+            blocks = encoded.enter_context(self.vocabulary.encoded(docs, F.col("doc_id"), max_entries_in_task))
+            blocks = _with_counts(blocks, self.trunk, self.trunk_counts)
+            blocks = counted.enter_context(temporary_table(blocks, "blocks"))
+            encoded.close()
+            schema = "place int, n_tokens bigint, n_known bigint, base_score double, score double"
+            parts = [per_block(blocks, partial(_score_in_trunk, self.trunk), ["ids", "counts"], schema)]
+            parts += self._branch_scores(blocks)
+            sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
+            scores = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+            texts = blocks.select("block", F.posexplode("keys").alias("place", "doc_id"))
+            scores = materialize(texts.join(scores.groupBy("block", "place").agg(*sums), ["block", "place"]), "scores")
         train_tokens = F.lit(self.n_tokens).cast("bigint").alias("train_tokens")
-        return (
-            begun.join(self._rest_sums(begun), "row", "left")
-            .select("doc_id", "n_tokens", whole["n_known"], train_tokens, whole["base_score"], whole["score"])
-            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
-        )
-
-    def _unknown_token(self) -> dict[str, float]:
-        """The figures of a token that no gram adds to."""
-        back_off = self.discount * self.n_types / self.n_tokens if self.n_tokens else 1
-        return {
-            "n_known": 0,
-            "base_score": math.log10(1 / (self.n_tokens + self.n_types + 1)),
-            "score": math.log10(back_off / (self.n_types + 1)),
-        }
-
-    def _evaluated(self) -> DataFrame:
-        """The grams with what one occurrence adds to each figure."""
-        is_token = (F.col("length") == 1).cast("bigint")
-        return self.grams.withColumns(
-            {"n_known": is_token, "base_score": is_token * F.log10(F.col("n") + 1), "score": F.col("weight")}
+        perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")
+        return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity)
+
+    def _branch_scores(self, blocks: DataFrame) -> Iterator[DataFrame]:
+        """For each pass, what its branches add to the ``score`` of the text at each ``place`` of a ``block``."""
+        trunk, n_buckets = self.trunk, self.n_buckets
+        # These texts may crowd a bucket far more than the training texts did. Several tasks then share it.
+        loads = per_block(blocks, partial(_bucket_loads, trunk, n_buckets), ["ids"], "bucket int, n bigint")
+        shares = loads.groupBy("bucket").agg(F.ceil(F.sum("n") / (2 * BUCKET_TOKENS)).alias("n_shares"))
+        shares = broadcast_if_small(materialize(shares, "shares"), n_buckets)
+        copies = self.branches.join(shares, "bucket").select(
+            F.col("bucket").alias("for_bucket"),
+            F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)).alias("for_share"),
+            "depth",
+            *Level._fields,
         )
-
-    def _rest_sums(self, begun: DataFrame) -> DataFrame:
-        """Carry on the walks that tasks left unfinished, with one join per length, until no longer gram matches."""
-        matches = []
-        for length in range(1, self.depth + 2):
-            walks = begun.select("row", F.inline(f"rest_{length}"))
-            if matches:
-                walks = walks.union(matches[-1].where(F.col("history").isNotNull()).select(walks.columns))
-            grams = self._evaluated().where(F.col("length") == length)
-            found = walks.join(grams, _shortened("history", length) == F.col("gram"))
-            history = F.when(F.col("rarest_child").isNotNull(), F.col("history")).alias("history")
-            matches.append(materialize(found.select("row", history, "times", *_SUMS), "matches"))
-        sums = (F.sum(F.col("times") * F.col(name)).alias(f"rest_{name}") for name in _SUMS)
-        return reduce(DataFrame.union, matches).groupBy("row").agg(*sums)
-
-    def _commonest_grams(self, limit: int) -> "_CommonGrams":
-        """No gram is commoner than its parent, so those from any count upwards form a tree."""
-        magnitudes = self.grams.groupBy(F.floor(4 * F.log2("n"))).agg(F.count("*").alias("size"), F.max("n").alias("n"))
-        histogram = sorted(magnitudes.collect(), reverse=True)
-        left_out = histogram[np.searchsorted(np.cumsum([row.size for row in histogram]), limit, side="right") :]
-        highest = left_out[0].n if left_out else 0
-        unfinished = F.coalesce(F.col("rarest_child") <= highest, F.lit(False)).alias("unfinished")
-        chosen = self._evaluated().where(F.col("n") > highest).select("gram", unfinished, *_SUMS)
-        return _CommonGrams(chosen.toArrow(), self.depth + 1)
+        for buckets in _passes(n_buckets):
+            gains = (
+                _packets(blocks, trunk, n_buckets, buckets, trunk.last_scores)
+                .join(shares, "bucket")
+                .withColumn("share", F.pmod(F.xxhash64("block"), "n_shares"))
+                .groupBy("bucket", "share")
+                .cogroup(copies.where(F.col("for_bucket").between(buckets[0], buckets[-1])).groupBy(*copies.columns[:2]))
+                .applyInArrow(
+                    lambda packets, levels: _score_bucket(trunk, packets, levels),
+                    "block bigint, places binary, gains array<double>",
+                )
+            )
+            sums = gains.groupBy("block").applyInArrow(_sum_by_text, "block bigint, place int, score double")
+            yield materialize(sums, "branch-scores")
 
 
 def fit_suffix_tree(
@@ -134,122 +151,205 @@ def fit_suffix_tree(
     """
     if max_depth < 0 or min_count < 2 or not 0 < discount < 1:
         raise InvalidRequestError("max_depth must be at least 0, min_count at least 2, and discount between 0 and 1")
-    unigrams = materialize(_successor_counts(docs, 0), "unigrams")
-    n_tokens, n_types = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    root = {"n_tokens": n_tokens, "n_types": n_types, "parent_probability": 1 / (n_types + 1)}
-    levels = [_smoothed(unigrams.withColumns({name: F.lit(value) for name, value in root.items()}), 0, discount)]
-    passed = levels[0].select("context", "depth").limit(0)
-    testable = F.col("n_tokens") >= min_count
-    if min_divergence > math.log(discount):
-        # Where no next token repeats, the divergence is exactly log(discount), and so it is in all longer contexts.
-        testable &= F.col("n_types") < F.col("n_tokens")
-    for depth in range(1, max_depth + 1):
-        level = materialize(_smoothed(_level(docs, depth, testable, levels[-1]), depth, discount), "successors")
-        levels.append(level)
-        divergences = level.groupBy("context", "depth").agg(_divergence(discount).alias("divergence"))
-        passed = passed.union(divergences.where(F.col("divergence") >= min_divergence).drop("divergence"))
-
-    suffixes = passed.select("context", F.explode(F.sequence(F.lit(1), "depth")).alias("depth"))
-    contexts = materialize(suffixes.withColumn("context", _shortened("context", F.col("depth"))).distinct(), "contexts")
-    deepest = contexts.agg(F.max("depth")).first()[0] or 0
-    retained = [
-        level.join(contexts.where(F.col("depth") == depth), "context", "semi") if depth else level
-        for depth, level in enumerate(levels[: deepest + 1])
-    ]
-    successors = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), retained)
-    return SuffixTreeModel(contexts, materialize(_grams(successors), "grams"), deepest, n_tokens, n_types, discount)
-
-
-def _successor_counts(docs: DataFrame, depth: int) -> DataFrame:
-    counts = derive(docs, partial(_count_batch, depth), [whole_text()], "context string, token string, n bigint")
-    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
-
-
-def _level(docs: DataFrame, depth: int, testable: Column, parents: DataFrame) -> DataFrame:
-    """The next-token counts of the ``testable`` contexts of one depth, beside their totals and their parents'."""
-    context = Window.partitionBy("context")
-    parents = parents.select("context", "token", "n", "n_tokens", "probability")
-    return (
-        _successor_counts(docs, depth)
-        .withColumns({"n_tokens": F.sum("n").over(context), "n_types": F.count("*").over(context)})
-        .where(testable)
-        .withColumn("parent", _shortened("context", depth - 1))
-        .join(parents.toDF("parent", "token", "parent_n", "parent_tokens", "parent_probability"), ["parent", "token"])
-        .drop("parent")
+    rules = Rules(max_depth, min_count, min_divergence, discount)
+    with default_settings(docs.sparkSession, _SETTINGS), ExitStack() as encoded, ExitStack() as counted:
+        vocabulary = count_vocabulary(docs)
+        n_tokens, n_types = vocabulary.frequencies.n_tokens, vocabulary.frequencies.n_types
+        blocks = encoded.enter_context(vocabulary.encoded(docs, F.lit(0), MAX_ENTRIES_IN_TASK))
+        trunk, trunk_counts = _count_trunk(blocks, vocabulary.frequencies, rules)
+        blocks = counted.enter_context(temporary_table(_with_counts(blocks, trunk, trunk_counts), "blocks"))
+        encoded.close()
+
+        n_buckets, grown = n_tokens // BUCKET_TOKENS + 1, []
+        schema = "bucket int, depth int, edges binary, pairs binary, counts binary, stems array<bigint>"
+        for buckets in _passes(n_buckets):
+            packets = _packets(blocks, trunk, n_buckets, buckets, trunk.last_counts).drop("block", "size", "places")
+            levels = packets.groupBy("bucket").applyInArrow(lambda rows: _grow_bucket(trunk, rows), schema)
+            grown.append(materialize(levels, "branches"))
+        branches = reduce(DataFrame.union, grown)
+        stems = branches.where(F.length("edges") > 0).select("depth", F.explode_outer("stems")).distinct().collect()
+        trunk.retain_only([*_passing_nodes(blocks, trunk), *(node for _, node in stems if node is not None)])
+    depth = max([int(trunk.depths[trunk.retained].max()), *(depth for depth, _ in stems)])
+    return SuffixTreeModel(vocabulary, trunk, trunk_counts, branches, n_buckets, depth, n_tokens, n_types, discount)
+
+
+def _count_trunk(blocks: DataFrame, frequencies: Frequencies, rules: Rules) -> tuple[Trunk, DataFrame]:
+    """The trunk, and the exact counts of its next tokens."""
+    trunk = Trunk(_frequent_paths(blocks, rules) if frequencies.n_tokens > BRANCH_TOKENS else [], frequencies, rules)
+    if len(trunk) == 1:
+        return trunk, local_table(blocks.sparkSession, [], "pair bigint, n bigint")
+    counts = materialize(_trunk_pairs(blocks, trunk).groupBy("pair").agg(F.sum("n").alias("n")), "trunk-counts")
+    for node, total, types in counts.groupBy(F.shiftright("pair", trunk.bits)).agg(F.sum("n"), F.count("*")).collect():
+        trunk.totals[node], trunk.types[node] = total, types
+    return trunk, counts
+
+
+def _frequent_paths(blocks: DataFrame, rules: Rules) -> list[tuple[int, ...]]:
+    """The contexts with about ``BRANCH_TOKENS`` positions or more. This only divides the work, so a sample will do."""
+    least = min(256, BRANCH_TOKENS)
+    share = least / BRANCH_TOKENS
+
+    def sample(ids: np.ndarray) -> dict:
+        positions = np.flatnonzero(np.random.default_rng(ids.sum()).random(len(ids)) < share)
+        histories = ids.take(positions[:, None] - np.arange(1, rules.max_depth + 1), mode="wrap")
+        return {"history": nested(np.arange(len(positions) + 1) * rules.max_depth, histories.ravel())}
+
+    paths = (
+        per_block(blocks, sample, ["ids"], "history array<bigint>")
+        .select("history", F.posexplode("history"))
+        .where(~F.array_contains(F.slice("history", 1, "pos"), END))
+        .groupBy(F.slice("history", 1, F.col("pos") + 1).alias("path"))
+        .count()
     )
+    return [tuple(row.path) for row in paths.where(F.col("count") > least).collect()]
 
 
-def _smoothed(level: DataFrame, depth: int, discount: float) -> DataFrame:
-    back_off = F.try_divide(discount * F.col("n_types"), "n_tokens")
-    probability = F.try_divide(F.col("n") - discount, "n_tokens") + back_off * F.col("parent_probability")
-    return level.withColumns({"depth": F.lit(depth), "back_off": back_off, "probability": probability})
+def _trunk_pairs(blocks: DataFrame, trunk: Trunk) -> DataFrame:
+    def tally(ids: np.ndarray) -> dict:
+        pairs, n = np.unique(trunk.pairs(ids), return_counts=True)
+        return {"pair": pairs, "n": n}
 
+    return per_block(blocks, tally, ["ids"], "pair bigint, n bigint")
 
-def _divergence(discount: float) -> Column:
-    """A context's mean log ratio of its own probability to its parent's.
 
-    Every occurrence is left out of both estimates. Otherwise any context would pass for having memorised rare words.
-    """
-    n, n_tokens = F.col("n"), F.col("n_tokens")
-    by_parent = F.greatest(F.col("parent_n") - 1, F.lit(discount)) / (F.col("parent_tokens") - 1)
-    other_types = F.col("n_types") - (n == 1).cast("int")
-    by_node = (F.greatest(n - 1 - discount, F.lit(0.0)) + discount * other_types * by_parent) / (n_tokens - 1)
-    return F.sum(n / n_tokens * F.log(by_node / by_parent))
-
-
-def _grams(successors: DataFrame) -> DataFrame:
-    """A gram's weight is its back-off as a context, plus its gain as a token after a context."""
-
-    def with_parent(gram: Column, length: Column, n: str, gain: Column, back_off: Column) -> list[Column]:
-        names = "gram", "length", "n", "gain", "back_off", "child"
-        own = gram, length, F.col(n), gain, back_off, null
-        parent = _shortened(gram, length - 1), length - 1, null, null, null, F.col(n)
-        return [F.struct(*(c.alias(name) for c, name in zip(row, names, strict=True))) for row in (own, parent)]
-
-    null, depth = F.lit(None), F.col("depth")
-    gain = F.log10(F.col("probability") / (F.col("back_off") * F.col("parent_probability")))
-    pair = with_parent(F.concat("token", "context"), depth + 1, "n", gain, null)
-    context = with_parent(F.col("context"), depth, "n_tokens", null, F.log10("back_off"))
-    weight = F.coalesce(F.max("gain"), F.lit(0.0)) + F.coalesce(F.max("back_off"), F.lit(0.0))
-    return (
-        successors.select(F.inline(F.array(*pair, *context)))
-        .where(F.col("length") > 0)
-        .groupBy("gram", "length")
-        .agg(F.max("n").alias("n"), weight.alias("weight"), F.min("child").alias("rarest_child"))
+def _with_counts(blocks: DataFrame, trunk: Trunk, trunk_counts: DataFrame) -> DataFrame:
+    """Add to each block the training ``counts`` of its pairs in the trunk."""
+    if len(trunk) == 1:
+        return blocks.withColumn("counts", F.lit(b""))
+
+    def in_order(ids: np.ndarray, found: pa.Table) -> np.ndarray:
+        return counts_of(trunk.pairs(ids), found["pair"].to_numpy(), found["n"].to_numpy())
+
+    return with_packed(blocks, "counts", in_order, _trunk_pairs(blocks, trunk).drop("n").join(trunk_counts, "pair"))
+
+
+def _passing_nodes(blocks: DataFrame, trunk: Trunk) -> list[int]:
+    """The nodes of the trunk that diverge from their parents."""
+    if len(trunk) == 1:
+        return []
+
+    def sum_gains(ids: np.ndarray, counts: np.ndarray) -> dict:
+        return {"node": np.arange(1, len(trunk)), "gain": trunk.gains(ids, counts)[1:]}
+
+    gains = per_block(blocks, sum_gains, ["ids", "counts"], "node bigint, gain double")
+    nodes, gains = (column.to_numpy() for column in gains.groupBy("node").sum("gain").toArrow().columns)
+    return nodes[trunk.rules.passes(gains, trunk.totals[nodes], trunk.types[nodes])].tolist()
+
+
+def _passes(n_buckets: int) -> list[range]:
+    n_passes = max(1, min(MAX_PASSES, n_buckets // MIN_BUCKETS_IN_PASS))
+    return [range(*ends) for ends in pairwise(n_buckets * number // n_passes for number in range(n_passes + 1))]
+
+
+def _buckets_of(edges: np.ndarray, n_buckets: int) -> np.ndarray:
+    buckets = edges.view(np.uint64) * _GOLDEN_RATIO
+    buckets >>= 32
+    buckets *= n_buckets
+    buckets >>= 32
+    return buckets.astype(np.min_scalar_type(n_buckets))
+
+
+def _bucket_loads(trunk: Trunk, n_buckets: int, ids: np.ndarray) -> dict:
+    edges, in_branch = trunk.branches(window_of(ids, trunk.rules.max_depth))
+    loads = np.bincount(_buckets_of(edges, n_buckets)[in_branch])
+    return {"bucket": np.flatnonzero(loads), "n": loads[loads > 0]}
+
+
+def _packets(blocks: DataFrame, trunk: Trunk, n_buckets: int, buckets: range, inherited: Callable) -> DataFrame:
+    """Each block's positions in each of ``buckets``: their window, their texts' places and what the trunk hands on."""
+    names = [f"back_{distance}" for distance in range(trunk.rules.max_depth + 1)]
+
+    def deal(ids: np.ndarray, counts: np.ndarray) -> dict:
+        window = window_of(ids, trunk.rules.max_depth)
+        edges, in_branch = trunk.branches(window)
+        targets = _buckets_of(edges, n_buckets)
+        positions = np.flatnonzero(in_branch & (targets >= buckets.start) & (targets < buckets.stop))
+        places = owners_of(np.searchsorted(positions, _text_bounds(ids)))
+        order, sizes = np.argsort(targets[positions], kind="stable"), np.bincount(targets[positions])
+        positions, bounds = positions[order], bounds_of(sizes[sizes > 0])
+        past_root = np.flatnonzero(edges[positions] >> trunk.bits != ROOT)
+        return {
+            "bucket": np.flatnonzero(sizes),
+            "size": np.diff(bounds),
+            "places": pack(places[order], bounds),
+            "inherited": nested(np.searchsorted(past_root, bounds), inherited(ids, counts)[positions[past_root]]),
+            **{name: pack(tokens[positions], bounds) for name, tokens in zip(names, window, strict=True)},
+        }
+
+    schema = f"bucket int, size int, places binary, inherited array<double>, {' binary, '.join(names)} binary"
+    return per_block(blocks, deal, ["ids", "counts"], schema)
+
+
+def _text_bounds(ids: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(ids == END) + 1)
+
+
+def _opened(packets: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    window = [unpack(packets[name]) for name in packets.column_names if name.startswith("back_")]
+    return window, packets["inherited"].combine_chunks().flatten().to_numpy()
+
+
+def _grow_bucket(trunk: Trunk, packets: pa.Table) -> pa.Table:
+    levels = list(grow_branches(trunk, *_opened(packets)))
+    parents = [level.edges >> trunk.bits for level in levels]
+
+    def packed(lists: Iterator[np.ndarray]) -> pa.Array:
+        return pa.concat_arrays([pack(values) for values in lists]).cast(packets["back_0"].type)
+
+    return pa.table(
+        {
+            "bucket": pa.repeat(packets["bucket"][0], len(levels)),
+            "depth": np.arange(1, len(levels) + 1, dtype=np.int32),
+            # The steps between sorted keys are smaller numbers than the keys.
+            "edges": packed(np.diff(level.edges, prepend=0) for level in levels),
+            "pairs": packed(np.diff(level.pairs, prepend=0) for level in levels),
+            "counts": packed(level.counts for level in levels),
+            "stems": pa.array([np.unique(nodes[nodes < len(trunk)]) for nodes in parents], pa.list_(pa.int64())),
+        }
     )
 
 
-def _shortened(gram: Column | str, length: Column | int) -> Column:
-    """The latest ``length`` tokens of a gram."""
-    return F.call_function("substring_index", gram, F.lit(" "), F.lit(length + 1))
-
-
-def _count_batch(depth: int, texts: pa.Array) -> dict:
-    tokens = Tokens(texts)
-    places, counts = tokens.distinct(tokens.with_context(depth), depth + 1)
-    return {"context": tokens.spelt(places, range(1, depth + 1)), "token": tokens.spelt(places, [0]), "n": counts}
-
-
-class _CommonGrams:
-    """The figures of the commonest grams, as a task holds them."""
-
-    def __init__(self, grams: pa.Table, max_length: int):
-        self._tree, self._max_length = GramTree(grams["gram"].combine_chunks()), max_length
-        # Whether a node has children that only the table holds. The root, at place -1, always may.
-        self._unfinished = np.append(grams["unfinished"].to_numpy(), True)
-        # The 0 at the end is what a missing gram, at place -1, adds to a sum.
-        self._figures = {name: np.append(grams[name].to_numpy(), 0) for name in _SUMS}
-
-    def score_batch(self, texts: pa.Array) -> dict:
-        """Sum what is at hand, and list each text's unfinished walks under the length at which they go on."""
-        tokens, rests = Tokens(texts), {}
-        sums = {name: np.zeros(len(tokens.ids), values.dtype) for name, values in self._figures.items()}
-        for length, (positions, parents, nodes) in enumerate(self._tree.walk(tokens, self._max_length), 1):
-            for name, values in self._figures.items():
-                sums[name][positions] += values[nodes]
-            unfinished = positions[(nodes < 0) & self._unfinished[parents]]
-            places, counts = tokens.distinct(unfinished, self._max_length, per_text=True)
-            rest = {"history": tokens.spelt(places, range(self._max_length)), "times": counts}
-            rests[f"rest_{length}"] = nested(np.searchsorted(tokens.owners[places], np.arange(len(texts) + 1)), rest)
-        sums = {name: reduce_groups(values, tokens.bounds) for name, values in sums.items()}
-        return {"n_tokens": np.diff(tokens.bounds), **sums, **rests}
+def _levels(rows: pa.Table) -> Iterator[Level]:
+    for row in np.argsort(rows["depth"].to_numpy()):
+        edges, pairs, counts = (unpack(rows[name][row : row + 1]) for name in Level._fields)
+        yield Level(np.cumsum(edges), np.cumsum(pairs), counts)
+
+
+def _branch_paths(trunk: Trunk, levels: pa.Table) -> pa.Table:
+    paths, above = [], trunk.paths
+    for level in _levels(levels):
+        found = [(*above[parent], earlier) for parent, earlier in zip(*trunk.split(level.edges), strict=True)]
+        paths, above = paths + found, trunk.paths + found
+    return pa.table({"path": pa.array(paths, pa.list_(pa.int64()))})
+
+
+def _score_in_trunk(trunk: Trunk, ids: np.ndarray, counts: np.ndarray) -> dict:
+    frequencies, scores = trunk.frequencies, trunk.last_scores(ids, counts)
+    bounds, n = _text_bounds(ids), frequencies.of(ids)
+    return {
+        "place": np.arange(len(bounds) - 1),
+        "n_tokens": np.diff(bounds),
+        "n_known": reduce_groups(n > 0, bounds),
+        "base_score": reduce_groups(np.log10((n + 1) / (frequencies.n_tokens + frequencies.n_types + 1)), bounds),
+        "score": reduce_groups(np.where(np.isnan(scores), trunk.root_scores(ids), scores), bounds) / math.log(10),
+    }
+
+
+def _score_bucket(trunk: Trunk, packets: pa.Table, levels: pa.Table) -> pa.Table:
+    """For each packet, the places of the texts that gain anything in this bucket, and how much."""
+    gains = branch_gains(trunk, _levels(levels), *_opened(packets))
+    places, bounds = unpack(packets["places"]), bounds_of(packets["size"].to_numpy())
+    starts = np.diff(places, prepend=-1) != 0
+    starts[bounds[:-1]] = True
+    starts = np.flatnonzero(starts)
+    sums = np.add.reduceat(gains, starts)
+    starts, sums = starts[sums != 0], sums[sums != 0]
+    bounds = np.searchsorted(starts, bounds)
+    places = pack(places[starts], bounds).cast(packets["places"].type)
+    return pa.table({"block": packets["block"], "places": places, "gains": nested(bounds, sums)})
+
+
+def _sum_by_text(rows: pa.Table) -> pa.Table:
+    sums = np.bincount(unpack(rows["places"]), rows["gains"].combine_chunks().flatten().to_numpy())
+    places = np.arange(len(sums), dtype=np.int32)
+    return pa.table({"block": pa.repeat(rows["block"][0], len(sums)), "place": places, "score": sums / math.log(10)})

@@ -52,6 +52,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is in a working folder, and can be read only within the block."""
+    spark = frame.sparkSession
+    with working_folder(spark, shared_folder(spark), purpose) as folder:
+        frame.write.mode("append").parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+
+
 def _make_folder(spark: SparkSession, parent: str, purpose: str):
     filesystem, folder = storage.locate(spark, storage.child(parent, f"{purpose}-{uuid.uuid4().hex}"))
     filesystem.mkdirs(folder)

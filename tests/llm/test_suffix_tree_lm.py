@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from airshed.llm import suffix_tree_lm, token_blocks
 from airshed.llm.queries import language_model_scores
 from airshed.llm.suffix_tree_lm import fit_suffix_tree
 from airshed.operators.batches import BATCH_SETTING
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, blank_separated, column_by_id, documents, lower, prose, with_clashes
+from tests.task_metrics import task_metrics
 
 DISCOUNT = 0.9
 
@@ -109,6 +111,39 @@ def test_odd_rows_score_alike_however_batches_and_lookups_are_split(spark):
         assert_rows(model.score(docs, max_entries), [(i, *plain.figures(t)) for i, t in zip(ids, texts, strict=True)])
 
 
+@pytest.mark.parametrize(("depth", "branch_tokens"), [(4, 3), (4, 60), (1, 3), (0, 3)])
+def test_the_tree_is_the_same_wherever_it_is_cut(spark, monkeypatch, depth, branch_tokens):
+    session, chance = spark.newSession(), random.Random(6)
+    session.conf.set(BATCH_SETTING, 700)
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 2000)
+    bounds = {"MAX_ENTRIES_IN_TASK": 5, "BUCKET_TOKENS": 400, "MIN_BUCKETS_IN_PASS": 2, "MAX_PASSES": 2}
+    for name, value in (bounds | {"BRANCH_TOKENS": branch_tokens}).items():
+        monkeypatch.setattr(suffix_tree_lm, name, value)
+    phrases = ["red light stop", "green light go", "x", "y", "z"]
+    training = [*ODD_TEXTS, *(prose(chance) for _ in range(8)), *["red a b c stop", "green a b c go", None] * 70]
+    training += [" ".join(chance.choices(phrases, k=40)) for _ in range(20)]
+    texts = [*training, "never seen red light go", *["z y x green a b c stop " * 90] * 30]
+    plain, model = PlainTree(training, depth), fit_suffix_tree(documents(session, training), depth)
+    assert contexts_of(model) == plain.contexts and model.depth == max(map(len, plain.contexts))
+    assert_rows(model.score(documents(session, texts), 5), [(i, *plain.figures(text)) for i, text in enumerate(texts)])
+
+
+def test_words_that_differ_only_in_the_middle_are_told_apart(spark):
+    texts = [f"the-same-start-{middle}-the-same-end " * middle for middle in range(1, 6)]
+    plain, model = PlainTree(texts[:3]), fit_suffix_tree(documents(spark, texts[:3]))
+    assert_rows(model.score(documents(spark, texts)), [(i, *plain.figures(text)) for i, text in enumerate(texts)])
+
+
+def test_fitting_and_scoring_shuffle_few_bytes_for_each_token(spark):
+    chance = random.Random(7)
+    words = [chance.randbytes(5).hex() for _ in range(1000)]
+    docs = documents(spark, [" ".join(chance.choices(words, k=500)) for _ in range(100)] * 2)
+    with task_metrics(spark) as tasks:
+        model = fit_suffix_tree(docs)
+        model.score(docs).collect()
+    assert sum(task.shuffled_bytes for task in tasks) < 30 * model.n_tokens
+
+
 def test_an_untrained_model_scores_zero(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert_rows(model.score(documents(spark, ["two words"])), [(0, 3, 0, 0, 0.0, 0.0, 1.0)])
