@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airshed.errors import CopyError, InvalidRequestError
 from airshed.functions.dates import period_of
 from airshed.operators.joins import broadcast_if_small
+from airshed.operators.skew import tasks_for
 from airshed.schemas import ARRIVAL_DATE, PERIOD, PERIOD_TYPES, Feed, ddl
 from airshed.sources import storage
 from airshed.sources.partitioned import Partition, PartitionedTable
@@ -62,15 +63,17 @@ def compacted_files(spark: SparkSession, store: str) -> DataFrame:
 
 def store_contents(spark: SparkSession, store: str, feed: Feed) -> DataFrame:
     """Per month of a store: its rows, the distinct ones, their arrival dates, the last arrival and the data files."""
-    rows = reading_store(spark, store, feed).read().withColumn("file", F.input_file_name())
-    copies = rows.groupBy(*PERIOD, *feed.delivered_types).count()
+    rows = reading_store(spark, store, feed).read()
+    # Nearly all rows are distinct, so grouping them before the shuffle would hold a whole file in memory.
+    spread = rows.repartition(tasks_for(rows), "sensor_id", "location", "timestamp", "received_at")
+    copies = spread.groupBy(*PERIOD, *feed.delivered_types).count()
     months = copies.groupBy(*PERIOD).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_distinct_rows"),
         F.count_distinct(F.to_date("received_at")).alias("n_arrival_dates"),
         F.max("received_at").alias("last_received_at"),
     )
-    files = rows.groupBy(*PERIOD).agg(F.count_distinct("file").alias("n_files"))
+    files = rows.withColumn("file", F.input_file_name()).groupBy(*PERIOD).agg(F.count_distinct("file").alias("n_files"))
     return months.join(files, list(PERIOD)).select(F.lit(feed.name).alias("feed"), "*")
 
 

@@ -1,5 +1,6 @@
-"""Two plans for one step: a direct one for groups that fit into a task, and a distributed one for the rest."""
+"""Keeping tasks small: enough of them for the rows, and a distributed plan for groups that do not fit into one."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,19 @@ from airshed.operators.joins import attach, broadcast_if_small
 from airshed.workspace import materialize
 
 MAX_ROWS_IN_TASK = 200_000
+ROWS_PER_SHUFFLE_TASK = 1_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count narrow ``rows`` now, and say how many tasks should sort or group them.
+
+    Adaptive execution only merges the session's shuffle partitions, so with those a task grows with the input.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_SHUFFLE_TASK))
+
+
 def route_by_group_size(
     rows: DataFrame, keys: Sequence[str], in_task: Step, across_tasks: Step, max_rows: int | None = None
 ) -> DataFrame:

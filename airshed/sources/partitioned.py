@@ -5,11 +5,14 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.skew import tasks_for
 from airshed.schemas import DAILY_TYPES, PERIOD, ddl
+from airshed.session import default_settings
 from airshed.sources import storage
 from airshed.sources.tables import no_rows, write_table
 from airshed.workspace import working_folder
@@ -19,6 +22,12 @@ Partition = tuple[int, ...]
 _STAGING = "_staging"
 # Lists the staged partitions from when all are stored until all are in place; empty or absent at other times.
 _PENDING = "_pending.json"
+_PACKING_SETTINGS = {
+    # A task writes one partition. Unless it may open more files, Spark first sorts all its rows by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A union of single tasks must not become one task.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -40,10 +49,7 @@ class PartitionedTable:
         """Scan the table, or only some partitions without listing the others. What is not written has no rows."""
         candidates = [self.path] if partitions is None else map(self.folder_of, partitions)
         folders = [folder for folder in candidates if storage.exists(self.spark, folder)]
-        if not folders:
-            return no_rows(self.spark, self.types)
-        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.types)
+        return self._scan(*folders) if folders else no_rows(self.spark, self.types)
 
     def is_in(self, partitions: Iterable[Partition]) -> Column:
         """A filter that prunes a scan to the given partitions."""
@@ -74,8 +80,13 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table; partitions that ``rows`` lacks are gone afterwards."""
-        # Unlike ``repartition``, rebalancing spreads a large partition over many tasks.
-        self._write(rows.hint("rebalance", *self.partition_by), "static")
+        if self.file_bytes:
+            # Small consecutive ranges can be joined into large files without sorting again. The hash splits ties.
+            rows = rows.repartitionByRange(tasks_for(rows), *self.partition_by, *self.sort_by, F.hash(*self.types))
+        else:
+            # Unlike ``repartition``, rebalancing spreads a large partition over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._write(rows, "static")
 
     def overwrite_partitions_of(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong to, and leave the others. Nothing is shuffled.
@@ -92,7 +103,11 @@ class PartitionedTable:
 
     def copy_from(self, source: "PartitionedTable", partitions: Sequence[Partition]) -> None:
         """Make the given partitions equal to the source's. Nothing is shuffled."""
-        self.overwrite_partitions_of(source._packed(partitions) if source.file_bytes else source.read(partitions))
+        if source.file_bytes:
+            with default_settings(self.spark, _PACKING_SETTINGS):
+                self._write_in_order(source._packed(partitions), "dynamic")
+        else:
+            self.overwrite_partitions_of(source.read(partitions))
         self.overwrite_with_no_rows(partition for partition in partitions if not source._has(partition))
 
     def overwrite_with_no_rows(self, partitions: Iterable[Partition]) -> None:
@@ -141,16 +156,28 @@ class PartitionedTable:
         storage.write_record(self.spark, storage.child(folder, _PENDING), [])
 
     def _packed(self, partitions: Sequence[Partition]) -> DataFrame:
-        """Scan some partitions with one task for every ``file_bytes`` that each of them takes."""
-        sizes = {p: storage.size_of(self.spark, self.folder_of(p)) for p in map(tuple, partitions) if self._has(p)}
-        scans = (self.read([partition]).coalesce(size // self.file_bytes or 1) for partition, size in sizes.items())
-        return reduce(DataFrame.union, scans, no_rows(self.spark, self.types))
+        """Scan the files of some partitions in order, with one task for every ``file_bytes`` that each one takes."""
+        tasks = []
+        for folder in map(self.folder_of, filter(self._has, partitions)):
+            names = (name for name in storage.names_in(self.spark, folder) if not name.startswith(("_", ".")))
+            scans = [self._scan(storage.child(folder, name)) for name in names]
+            n_tasks = storage.size_of(self.spark, folder) // self.file_bytes or 1
+            cuts = sorted({len(scans) * task // n_tasks for task in range(n_tasks + 1)})
+            tasks += (reduce(DataFrame.union, scans[start:end]).coalesce(1) for start, end in pairwise(cuts))
+        return reduce(DataFrame.union, tasks, no_rows(self.spark, self.types))
+
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.types)
 
     def _has(self, partition: Partition) -> bool:
         return storage.exists(self.spark, self.folder_of(partition))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         files = rows.select(*self.types).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        self._write_in_order(files, overwrite_mode)
+
+    def _write_in_order(self, files: DataFrame, overwrite_mode: str) -> None:
         writer = files.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 

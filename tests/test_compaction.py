@@ -4,17 +4,20 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from airshed.errors import CopyError, InvalidRequestError
 from airshed.jobs import compaction
 from airshed.jobs.compaction import compact_feed, compacted_files, reading_store, store_contents
+from airshed.operators import skew
 from airshed.schemas import POLLUTION
 from airshed.session import default_settings
 from airshed.sources import storage
 from airshed.sources.partitioned import PartitionedTable
 from tests.builders import NAN, at, data_files, dust, land
 from tests.comparison import assert_rows
+from tests.task_metrics import task_metrics
 
 JANUARY, FEBRUARY = at("2024-01-15"), at("2024-02-15")
 
@@ -97,6 +100,24 @@ def test_old_files_stay_if_the_new_ones_lack_a_row(spark, tmp_path, monkeypatch)
     assert_rows(rig.stored(), [dust(JANUARY, 1.0)])
 
 
+def test_a_larger_month_takes_no_more_memory_in_a_task_and_still_makes_one_sorted_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHUFFLE_TASK", 25_000)
+    peaks = []
+    for n_rows in (100_000, 600_000):
+        landing, store = tmp_path / f"landing-{n_rows}", tmp_path / f"store-{n_rows}"
+        values = {"bigint": "id * 7919 % 1000003", "double": "1D", "timestamp_ntz": "timestamp_ntz'2024-01-15'"}
+        columns = (f"{values[kind]} AS {name}" for name, kind in POLLUTION.delivered_types.items())
+        spark.range(n_rows).selectExpr(*columns).write.parquet(str(landing / "arrival_date=2024-01-15"))
+        with task_metrics(spark) as tasks:
+            compact_feed(spark, str(landing), str(store), POLLUTION)
+            contents = store_contents(spark, str(store), POLLUTION).drop("feed").collect()
+        peaks.append(max(task.peak_memory for task in tasks))
+        assert_rows(contents, [(2024, 1, n_rows, n_rows, 1, JANUARY, 1)])
+        locations = pq.read_table(store / "year=2024/month=1")["location"].to_pylist()
+        assert locations == sorted(locations)
+    assert peaks[1] < 1.1 * peaks[0]
+
+
 def test_a_large_month_is_packed_into_files_of_the_wanted_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "FILE_BYTES", 100_000)
     rig, chance = Rig(spark, tmp_path), random.Random(9)
