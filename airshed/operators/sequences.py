@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import to_seconds
+from airshed.operators.skew import tasks_for
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -18,10 +19,13 @@ def constant_runs(rows: DataFrame, key: str, values: Sequence[str], min_length:
     """The longest stretches of a key's successive timestamps over which ``values`` do not change.
 
     Where a key has several rows at one timestamp, the one with the smallest ``values`` stands for all.
-    Returns the key, ``start_time``, ``end_time``, ``length`` (in timestamps) and ``values``.
+    Returns the key, ``start_time``, ``end_time``, ``length`` (in timestamps) and ``values``. The rows are counted
+    at once, so that more of them make more tasks and not larger ones.
     """
+    n_tasks = tasks_for(rows)
+    rows = rows.repartition(n_tasks, key, "timestamp")
     points = rows.groupBy(key, "timestamp").agg(F.min(F.struct(*values)).alias("state"))
-    pieces = _runs_within_days(points, key)
+    pieces = _runs_within_days(points, key, n_tasks)
 
     # Only a day's first and last piece can continue on another day. The others keep to their day's lane.
     at_edge = F.col("opens_day") | F.col("closes_day")
@@ -30,6 +34,7 @@ def constant_runs(rows: DataFrame, key: str, values: Sequence[str], min_length:
     return (
         pieces.where(at_edge | (F.col("length") >= min_length))
         .withColumn("lane", F.when(~at_edge, F.col("day")))
+        .repartition(n_tasks, key, "lane")
         .withColumn("starts_run", ~continues)
         .withColumn("run", F.count_if("starts_run").over(lane.rowsBetween(*_SO_FAR)))
         .groupBy(key, "lane", "run", *(F.col("state")[name].alias(name) for name in values))
@@ -43,10 +48,11 @@ def constant_runs(rows: DataFrame, key: str, values: Sequence[str], min_length:
     )
 
 
-def _runs_within_days(points: DataFrame, key: str) -> DataFrame:
+def _runs_within_days(points: DataFrame, key: str, n_tasks: int) -> DataFrame:
     day = Window.partitionBy(key, "day").orderBy("timestamp")
     return (
         points.withColumn("day", F.to_date("timestamp"))
+        .repartition(n_tasks, key, "day")
         .withColumns(
             {
                 "changed": ~F.col("state").eqNullSafe(F.lag("state").over(day)),

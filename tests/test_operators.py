@@ -22,6 +22,7 @@ from airshed.session import default_settings
 from tests.brute_force import groups_by_label, linked_groups
 from tests.builders import NAN, at, day, dust, frame, stacked, weather
 from tests.comparison import assert_rows
+from tests.task_metrics import task_metrics
 
 START = at("2024-01-01")
 
@@ -91,6 +92,16 @@ def test_runs_continue_over_midnight_and_over_whole_days(spark, min_length):
     assert_rows(constant_runs(table, "key", ["value"], min_length), expected)
 
 
+def test_runs_over_more_rows_take_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHUFFLE_TASK", 2000)
+    time = "timestamp_ntz'2024-01-01' + make_dt_interval(0, id % 20 * 8) AS timestamp"
+    table = spark.range(40_000).selectExpr("id div 20 AS key", time, "id div 10 AS value")
+    with task_metrics(spark) as tasks:
+        runs = constant_runs(table, "key", ["value"], 6).collect()
+    assert [run.length for run in runs] == [10] * 4000
+    assert max(task.rows_received for task in tasks) < 3000
+
+
 def test_numbering_continues_from_day_to_day(spark):
     times = [START + timedelta(hours=hour) for hour in (0, 1, 23, 24, 100, 101)]
     table = frame(spark, [(1, time) for time in times] + [(2, START)], key="int", time="timestamp_ntz")
