@@ -15,11 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
+from airshed.llm.key_counts import counts_of
 from airshed.llm.token_blocks import END, Frequencies
+from airshed.llm.words import ranges_of
 
 ROOT = 0
 
 Window = Sequence[np.ndarray]
+Steps = Iterable[Sequence[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class Rules:
 
     def smoothed(self, n: np.ndarray, totals: np.ndarray, types: np.ndarray, by_parent: np.ndarray) -> np.ndarray:
         """The log probability of a token that followed a context ``n`` times, from that in the context's parent."""
-        scores, seen = np.log(self.discount * types / totals) + by_parent, np.flatnonzero(n)
+        scores, seen = np.log(self.discount * types / totals) + by_parent, np.flatnonzero(n > 0)
         scores[seen] = np.log((n[seen] - self.discount) / totals[seen] + np.exp(scores[seen]))
         return scores
 
@@ -126,12 +129,12 @@ class Trunk:
             exits[positions] = nodes
         return exits
 
-    def branches(self, window: Window) -> tuple[np.ndarray, np.ndarray]:
-        """The edge by which each position leaves the trunk, and whether a branch may begin there."""
+    def branches(self, window: Window, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
+        """The edge by which each position of a walk leaves the trunk, and whether a branch may begin there."""
         unknown, goes_on = self.frequencies.unknown, self._open & self.retained
         earlier = [*window[1:], np.broadcast_to(unknown, len(window[0]))]
         edges = earlier[0].copy()
-        for depth, (positions, nodes) in enumerate(self.walk(window), 1):
+        for depth, (positions, nodes, *_) in enumerate(steps, 1):
             tokens = earlier[depth][positions]
             edges[positions] = np.where(goes_on[nodes] & (tokens != unknown), self.key(nodes, tokens), unknown)
         return edges, edges != unknown
@@ -141,23 +144,23 @@ class Trunk:
         steps = self.walk(window_of(ids, self.rules.max_depth))
         return np.concatenate([ids[:0], *(self.key(nodes, ids[positions]) for positions, nodes in steps)])
 
-    def counted_walk(self, ids: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def counted_walk(self, window: Window, counts: np.ndarray) -> Steps:
         """A block's walk, with each step's share of the ``counts`` of its ``pairs``."""
-        for positions, nodes in self.walk(window_of(ids, self.rules.max_depth)):
+        for positions, nodes in self.walk(window):
             yield positions, nodes, counts[: len(nodes)]
             counts = counts[len(nodes) :]
 
-    def last_counts(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each position that gets past the root, how often its token followed its deepest node."""
+    def last_counts(self, ids: np.ndarray, steps: Steps) -> np.ndarray:
+        """For each position in a counted walk, how often its token followed its deepest node."""
         last = np.zeros(len(ids))
-        for positions, _, n in self.counted_walk(ids, counts):
+        for positions, _, n in steps:
             last[positions] = n
         return last
 
     def gains(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Each node's sum of gains over a block of training texts."""
         sums, last = np.zeros(len(self)), self.frequencies.of(ids)
-        for positions, nodes, n in self.counted_walk(ids, counts):
+        for positions, nodes, n in self.counted_walk(window_of(ids, self.rules.max_depth), counts):
             parent_totals = self.totals[self.parents[nodes]]
             gains = self.rules.gain(n, self.totals[nodes], self.types[nodes], last[positions], parent_totals)
             sums += np.bincount(nodes, gains, len(self))
@@ -173,10 +176,10 @@ class Trunk:
         scores = self.rules.smoothed(counts, np.full(len(counts), total), types, -math.log(types + 1))
         return Frequencies(self.frequencies.bounds, scores).of(ids)
 
-    def last_scores(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each position that gets past the root, its token's log probability in its deepest node; else NaN."""
+    def last_scores(self, ids: np.ndarray, steps: Steps) -> np.ndarray:
+        """For each position in a counted walk, its token's log probability in its deepest node; else NaN."""
         scores = np.full(len(ids), np.nan)
-        for depth, (positions, nodes, n) in enumerate(self.counted_walk(ids, counts)):
+        for depth, (positions, nodes, n) in enumerate(steps):
             by_parent = scores[positions] if depth else self.root_scores(ids[positions])
             by_node = self.rules.smoothed(n, self.totals[nodes], self.types[nodes], by_parent)
             scores[positions] = np.where(self.retained[nodes], by_node, by_parent)
@@ -185,7 +188,7 @@ class Trunk:
 
 def window_of(ids: np.ndarray, depth: int) -> Window:
     """The window of all positions of a block."""
-    padded = np.concatenate([np.full(depth, END), ids])
+    padded = np.concatenate([np.full(depth, END, ids.dtype), ids])
     return [padded[depth - distance : len(padded) - distance] for distance in range(depth + 1)]
 
 
@@ -194,22 +197,39 @@ def grow_branches(trunk: Trunk, window: Window, inherited: np.ndarray) -> Iterat
 
     ``inherited`` has the ``last_counts`` of the positions that get past the root.
     """
-    rules, nodes = trunk.rules, trunk.exits(window)
-    exit_depths, parent_totals, parent_n = trunk.depths[nodes], trunk.totals[nodes], trunk.frequencies.of(window[0])
-    parent_n[nodes != ROOT] = inherited
-    active, tested = np.arange(0), []
+    rules, exits = trunk.rules, trunk.exits(window)
+    exit_counts = trunk.frequencies.of(window[0])
+    exit_counts[exits != ROOT] = inherited
+    # All later sorts are stable, so the positions of every context stay in the order of their next tokens.
+    by_token = _sorted(window[0])[1]
+    exit_depths = trunk.depths[exits[by_token]]
+    active = nodes = parent_n = np.arange(0)
+    node_totals, tested = trunk.totals, []
     for depth, earlier in enumerate(window[1:]):
-        active = np.concatenate([active, np.flatnonzero(exit_depths == depth)])
-        edges, context, totals = _tally(trunk.key(nodes[active], earlier[active]))
-        frequent = np.flatnonzero(totals[context] >= rules.min_count)
-        active, context = active[frequent], context[frequent]
-        pairs, pair, n = _tally(trunk.key(context, window[0][active]))
-        owners, examples = pairs >> trunk.bits, np.empty(len(pairs), np.int64)
-        types, examples[pair] = np.bincount(owners, minlength=len(edges)), active
-        gains = n * rules.gain(n, totals[owners], types[owners], parent_n[examples], parent_totals[examples])
-        tested.append((Level(edges, pairs, n), rules.passes(np.bincount(owners, gains, len(edges)), totals, types)))
-        nodes[active], parent_n[active], parent_totals[active] = len(trunk) + context, n[pair], totals[context]
-        active = active[rules.testable(totals, types)[context] & (earlier[active] != END)]
+        entering = by_token[np.flatnonzero(exit_depths == depth)]
+        active, parent_n = np.append(active, entering), np.append(parent_n, exit_counts[entering])
+        keys, order = _sorted(trunk.key(np.append(nodes, exits[entering]), earlier[active]))
+        active = active[order]
+        tokens = window[0][active]
+
+        new_context = _changes(keys)
+        pair_bounds = np.flatnonzero(new_context | _changes(tokens))
+        first_pairs = np.flatnonzero(new_context[pair_bounds])
+        bounds = pair_bounds[first_pairs]
+        totals, types = np.diff(bounds), np.diff(first_pairs)
+        testable = np.flatnonzero(rules.testable(totals, types))
+        starts, totals, types = bounds[testable], totals[testable], types[testable]
+        edges, (owners, pairs) = keys[starts], ranges_of(first_pairs[testable], types)
+
+        examples, (parents, last_tokens) = pair_bounds[pairs], trunk.split(edges)
+        n, parent_totals = pair_bounds[1:][pairs] - examples, node_totals[parents]
+        gains = n * rules.gain(n, totals[owners], types[owners], parent_n[order[examples]], parent_totals[owners])
+        passes = rules.passes(np.bincount(owners, gains, len(edges)), totals, types)
+        tested.append((Level(edges, trunk.key(owners, tokens[examples]), n), passes))
+
+        pairs, going_on = ranges_of(examples, n * (last_tokens != END)[owners])
+        active, nodes, parent_n = active[going_on], len(trunk) + owners[pairs], n[pairs]
+        node_totals = np.append(trunk.totals, totals)
 
     for (level, retained), (_, retained_above) in pairwise(reversed(tested)):
         parents = (level.edges[retained] >> trunk.bits) - len(trunk)
@@ -242,21 +262,22 @@ def branch_gains(trunk: Trunk, levels: Iterable[Level], window: Window, inherite
     return scores - before
 
 
-def counts_of(sought: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The count that belongs to each of ``sought`` among the distinct ``keys``, or 0."""
-    return np.append(counts, 0)[pd.Index(keys).get_indexer(sought)]
-
-
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``keys`` in order, each key's place among them, and their counts."""
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``keys`` in stable order, and where each of them stood."""
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 64:
-        return np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
     # Sorting numbers that carry their own position is several times faster than an indirect sort.
     tagged = (keys << bits | np.arange(len(keys))).view(np.uint64)
     tagged.sort()
-    ordered, places = (tagged >> bits).view(np.int64), np.empty(len(keys), np.int64)
-    is_first = np.diff(ordered, prepend=-1) != 0
-    places[tagged.view(np.int64) & (1 << bits) - 1] = np.cumsum(is_first) - 1
-    firsts = np.flatnonzero(is_first)
-    return ordered[firsts], places, np.diff(firsts, append=len(keys))
+    order = tagged.view(np.int64) & (1 << bits) - 1
+    tagged >>= bits
+    return tagged.view(np.int64), order
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """For each of ``values`` and for their end, whether a run of equal ones begins or ends there."""
+    changes = np.ones(len(values) + 1, bool)
+    changes[1:-1] = values[1:] != values[:-1]
+    return changes

@@ -10,7 +10,7 @@ Above the root stands the uniform distribution over the training tokens and one
 
 Words, contexts and next-token counts grow with the corpus and are never cut off, so they stay tables. Texts become
 blocks of ids (see ``token_blocks``), and the tree is cut into a trunk and branches (see ``context_tree``). The trunk's
-next tokens are counted by an aggregate and looked up by a join, so a frequent context never meets in one task.
+next tokens are counted and looked up by hash (see ``key_counts``), so a frequent context never meets in one task.
 Branches are hashed into buckets. Each position is shuffled to its bucket once, and is dealt with there at all depths.
 """
 
@@ -28,9 +28,11 @@ from pyspark.sql import functions as F
 
 from airshed.errors import InvalidRequestError
 from airshed.llm.batches import local_table, nested
-from airshed.llm.context_tree import ROOT, Level, Rules, Trunk, branch_gains, counts_of, grow_branches, window_of
+from airshed.llm.buckets import buckets_of, by_bucket
+from airshed.llm.context_tree import ROOT, Level, Rules, Trunk, branch_gains, grow_branches, window_of
+from airshed.llm.key_counts import KeyCounts, count_keys
 from airshed.llm.packing import pack, unpack
-from airshed.llm.token_blocks import END, Frequencies, Vocabulary, count_vocabulary, per_block, with_packed
+from airshed.llm.token_blocks import END, Frequencies, Vocabulary, counted_and_encoded, per_block
 from airshed.llm.words import bounds_of, owners_of, reduce_groups
 from airshed.operators.joins import broadcast_if_small
 from airshed.session import default_settings
@@ -46,20 +48,19 @@ MIN_BUCKETS_IN_PASS = 16
 
 # Every step ends in a table, after which its shuffle files are of no use.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """A model fitted on ``n_tokens`` tokens, of which ``n_types`` are distinct. No context is longer than ``depth``.
 
-    ``trunk_counts`` has the count ``n`` of each ``pair`` of a node of the trunk and a next token. ``branches`` has
-    a packed level for each ``bucket`` and ``depth``.
+    ``trunk_counts`` counts each pair of a node of the trunk and a next token, unless the root is its only node.
+    ``branches`` has a packed level for each ``bucket`` and ``depth``.
     """
 
     vocabulary: Vocabulary
     trunk: Trunk
-    trunk_counts: DataFrame
+    trunk_counts: KeyCounts | None
     branches: DataFrame
     n_buckets: int
     depth: int
@@ -153,14 +154,14 @@ def fit_suffix_tree(
         raise InvalidRequestError("max_depth must be at least 0, min_count at least 2, and discount between 0 and 1")
     rules = Rules(max_depth, min_count, min_divergence, discount)
     with default_settings(docs.sparkSession, _SETTINGS), ExitStack() as encoded, ExitStack() as counted:
-        vocabulary = count_vocabulary(docs)
+        vocabulary, blocks = encoded.enter_context(counted_and_encoded(docs))
         n_tokens, n_types = vocabulary.frequencies.n_tokens, vocabulary.frequencies.n_types
-        blocks = encoded.enter_context(vocabulary.encoded(docs, F.lit(0), MAX_ENTRIES_IN_TASK))
-        trunk, trunk_counts = _count_trunk(blocks, vocabulary.frequencies, rules)
+        n_buckets = n_tokens // BUCKET_TOKENS + 1
+        trunk, trunk_counts = _count_trunk(blocks, vocabulary.frequencies, rules, n_buckets)
         blocks = counted.enter_context(temporary_table(_with_counts(blocks, trunk, trunk_counts), "blocks"))
         encoded.close()
 
-        n_buckets, grown = n_tokens // BUCKET_TOKENS + 1, []
+        grown = []
         schema = "bucket int, depth int, edges binary, pairs binary, counts binary, stems array<bigint>"
         for buckets in _passes(n_buckets):
             packets = _packets(blocks, trunk, n_buckets, buckets, trunk.last_counts).drop("block", "size", "places")
@@ -173,15 +174,24 @@ def fit_suffix_tree(
     return SuffixTreeModel(vocabulary, trunk, trunk_counts, branches, n_buckets, depth, n_tokens, n_types, discount)
 
 
-def _count_trunk(blocks: DataFrame, frequencies: Frequencies, rules: Rules) -> tuple[Trunk, DataFrame]:
+def _count_trunk(
+    blocks: DataFrame, frequencies: Frequencies, rules: Rules, n_buckets: int
+) -> tuple[Trunk, KeyCounts | None]:
     """The trunk, and the exact counts of its next tokens."""
     trunk = Trunk(_frequent_paths(blocks, rules) if frequencies.n_tokens > BRANCH_TOKENS else [], frequencies, rules)
     if len(trunk) == 1:
-        return trunk, local_table(blocks.sparkSession, [], "pair bigint, n bigint")
-    counts = materialize(_trunk_pairs(blocks, trunk).groupBy("pair").agg(F.sum("n").alias("n")), "trunk-counts")
-    for node, total, types in counts.groupBy(F.shiftright("pair", trunk.bits)).agg(F.sum("n"), F.count("*")).collect():
+        return trunk, None
+
+    def sum_by_node(pairs: np.ndarray, counts: np.ndarray) -> dict:
+        totals, types = (np.bincount(pairs >> trunk.bits, weights).astype(np.int64) for weights in (counts, None))
+        return {"node": np.flatnonzero(types), "total": totals[types > 0], "types": types[types > 0]}
+
+    table = materialize(count_keys(blocks, trunk.pairs, n_buckets), "trunk-counts")
+    schema = "node bigint, total bigint, types bigint"
+    sums = per_block(table.withColumnRenamed("bucket", "block"), sum_by_node, ["keys", "counts"], schema)
+    for node, total, types in sums.groupBy("node").sum("total", "types").collect():
         trunk.totals[node], trunk.types[node] = total, types
-    return trunk, counts
+    return trunk, KeyCounts(table, n_buckets, frequencies.n_tokens)
 
 
 def _frequent_paths(blocks: DataFrame, rules: Rules) -> list[tuple[int, ...]]:
@@ -204,23 +214,9 @@ def _frequent_paths(blocks: DataFrame, rules: Rules) -> list[tuple[int, ...]]:
     return [tuple(row.path) for row in paths.where(F.col("count") > least).collect()]
 
 
-def _trunk_pairs(blocks: DataFrame, trunk: Trunk) -> DataFrame:
-    def tally(ids: np.ndarray) -> dict:
-        pairs, n = np.unique(trunk.pairs(ids), return_counts=True)
-        return {"pair": pairs, "n": n}
-
-    return per_block(blocks, tally, ["ids"], "pair bigint, n bigint")
-
-
-def _with_counts(blocks: DataFrame, trunk: Trunk, trunk_counts: DataFrame) -> DataFrame:
+def _with_counts(blocks: DataFrame, trunk: Trunk, trunk_counts: KeyCounts | None) -> DataFrame:
     """Add to each block the training ``counts`` of its pairs in the trunk."""
-    if len(trunk) == 1:
-        return blocks.withColumn("counts", F.lit(b""))
-
-    def in_order(ids: np.ndarray, found: pa.Table) -> np.ndarray:
-        return counts_of(trunk.pairs(ids), found["pair"].to_numpy(), found["n"].to_numpy())
-
-    return with_packed(blocks, "counts", in_order, _trunk_pairs(blocks, trunk).drop("n").join(trunk_counts, "pair"))
+    return trunk_counts.looked_up(blocks, trunk.pairs) if trunk_counts else blocks.withColumn("counts", F.lit(b""))
 
 
 def _passing_nodes(blocks: DataFrame, trunk: Trunk) -> list[int]:
@@ -241,17 +237,10 @@ def _passes(n_buckets: int) -> list[range]:
     return [range(*ends) for ends in pairwise(n_buckets * number // n_passes for number in range(n_passes + 1))]
 
 
-def _buckets_of(edges: np.ndarray, n_buckets: int) -> np.ndarray:
-    buckets = edges.view(np.uint64) * _GOLDEN_RATIO
-    buckets >>= 32
-    buckets *= n_buckets
-    buckets >>= 32
-    return buckets.astype(np.min_scalar_type(n_buckets))
-
-
 def _bucket_loads(trunk: Trunk, n_buckets: int, ids: np.ndarray) -> dict:
-    edges, in_branch = trunk.branches(window_of(ids, trunk.rules.max_depth))
-    loads = np.bincount(_buckets_of(edges, n_buckets)[in_branch])
+    window = window_of(ids, trunk.rules.max_depth)
+    edges, in_branch = trunk.branches(window, trunk.walk(window))
+    loads = np.bincount(buckets_of(edges, n_buckets)[in_branch])
     return {"bucket": np.flatnonzero(loads), "n": loads[loads > 0]}
 
 
@@ -261,18 +250,23 @@ def _packets(blocks: DataFrame, trunk: Trunk, n_buckets: int, buckets: range, in
 
     def deal(ids: np.ndarray, counts: np.ndarray) -> dict:
         window = window_of(ids, trunk.rules.max_depth)
-        edges, in_branch = trunk.branches(window)
-        targets = _buckets_of(edges, n_buckets)
-        positions = np.flatnonzero(in_branch & (targets >= buckets.start) & (targets < buckets.stop))
+        steps = list(trunk.counted_walk(window, counts))
+        edges, in_branch = trunk.branches(window, steps)
+        targets = buckets_of(edges, n_buckets)
+        chosen = in_branch & (targets >= buckets.start) & (targets < buckets.stop)
+        positions, kept = np.flatnonzero(chosen), [np.flatnonzero(chosen[step[0]]) for step in steps]
+        steps = [[values[places] for values in step] for step, places in zip(steps, kept, strict=True)]
         places = owners_of(np.searchsorted(positions, _text_bounds(ids)))
-        order, sizes = np.argsort(targets[positions], kind="stable"), np.bincount(targets[positions])
-        positions, bounds = positions[order], bounds_of(sizes[sizes > 0])
-        past_root = np.flatnonzero(edges[positions] >> trunk.bits != ROOT)
+        order, filled, bounds = by_bucket(targets[positions])
+        positions = positions[order]
+        past_root = np.flatnonzero((edges >= trunk.key(ROOT + 1, 0))[positions])
+        # Scattered reads are faster from narrow numbers.
+        window = window_of(ids.astype(np.min_scalar_type(trunk.frequencies.unknown)), trunk.rules.max_depth)
         return {
-            "bucket": np.flatnonzero(sizes),
+            "bucket": filled,
             "size": np.diff(bounds),
             "places": pack(places[order], bounds),
-            "inherited": nested(np.searchsorted(past_root, bounds), inherited(ids, counts)[positions[past_root]]),
+            "inherited": nested(np.searchsorted(past_root, bounds), inherited(ids, steps)[positions[past_root]]),
             **{name: pack(tokens[positions], bounds) for name, tokens in zip(names, window, strict=True)},
         }
 
@@ -324,7 +318,8 @@ def _branch_paths(trunk: Trunk, levels: pa.Table) -> pa.Table:
 
 
 def _score_in_trunk(trunk: Trunk, ids: np.ndarray, counts: np.ndarray) -> dict:
-    frequencies, scores = trunk.frequencies, trunk.last_scores(ids, counts)
+    steps = trunk.counted_walk(window_of(ids, trunk.rules.max_depth), counts)
+    frequencies, scores = trunk.frequencies, trunk.last_scores(ids, steps)
     bounds, n = _text_bounds(ids), frequencies.of(ids)
     return {
         "place": np.arange(len(bounds) - 1),

@@ -2,6 +2,9 @@
 
 Tokens are runs without ASCII white space, with A to Z lower-cased, and then ``END``. Words are numbered from 1, the
 commonest first, and one more id stands for every word that the vocabulary lacks.
+
+Words are counted and looked up by hash (see ``buckets``). A row holds many of them, as their ``letters`` end to end and
+their packed ``lengths``.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,9 +21,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from airshed.llm.batches import nested
+from airshed.llm.buckets import answers_to, buckets_of, by_bucket
 from airshed.llm.columns import whole_text
 from airshed.llm.packing import pack, unpack
-from airshed.llm.words import NON_BLANK, Words, bounds_of, places_in
+from airshed.llm.words import NON_BLANK, Words, bounds_of, places_in, ranges_of, scramble, strings_of, utf8_of
+from airshed.llm.workers import settle_worker
 from airshed.operators.batches import Kernel, prepare_workers, record_batch
 from airshed.operators.ordering import with_running_total
 from airshed.workspace import materialize, temporary_table
@@ -28,6 +33,8 @@ from airshed.workspace import materialize, temporary_table
 END = 0
 BLOCK_BYTES = 6 * 2**20
 
+_BLOCK_COLUMNS = ("block", "keys", "n_tokens", "ids")
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -64,72 +71,82 @@ class Frequencies:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``words`` has every ``word`` of a corpus with its ``id``."""
+    """Every word of a corpus with its id.
+
+    ``table`` has the words of each ``bucket`` in the order of their ids, which form ``runs`` of consecutive numbers.
+    """
 
-    words: DataFrame
+    table: DataFrame
+    n_buckets: int
     frequencies: Frequencies
 
+    @property
+    def words(self) -> DataFrame:
+        """A row for each ``word`` with its ``id``."""
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"word": _unpack_words(rows), "id": _ids_in(rows["runs"])}) for rows in batches)
+
+        return self.table.mapInArrow(listed, "word string, id bigint")
+
     @contextmanager
     def encoded(self, docs: DataFrame, key: Column, max_words_in_task: int) -> Iterator[DataFrame]:
-        """Within the block, a table with each ``block`` of texts, their ``keys`` and their packed ``ids``.
+        """Within the block, a table with each ``block`` of texts, their ``keys``, ``n_tokens`` and packed ``ids``.
 
-        Tasks look the commonest words up themselves. Each other word is joined, once for every block that has it.
+        Tasks look the commonest words up themselves. Each other word is asked for once by every block that has it.
         """
         unknown = self.frequencies.unknown
         first_rare = min(max(max_words_in_task, 0) + 1, unknown)
         chosen = self.words.where(F.col("id") < first_rare).toArrow().sort_by("id")
         common = docs.sparkSession.sparkContext.broadcast(_WordIndex(chosen["word"].combine_chunks()))
 
-        def encode(keys: pa.Array, texts: pa.Array) -> dict:
-            words = Words(texts, NON_BLANK, lower=True)
-            ids = common.value.places(words.vocabulary) + 1
+        def number(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+            ids = common.value.places(words) + 1
             rare = np.flatnonzero(ids == 0)
             ids[rare] = unknown if first_rare == unknown else first_rare + np.arange(len(rare))
-            return {
-                "keys": nested([0, len(keys)], keys),
-                "ids": pack(np.insert(ids[words.ids], words.bounds[1:], END)),
-                "rare": nested([0, len(rare)], words.vocabulary.take(rare)),
-            }
-
-        def with_rare_ids(ids: np.ndarray, found: pa.Table) -> np.ndarray:
-            rare = np.flatnonzero(ids >= first_rare)
-            known = np.full(len(rare), unknown)
-            known[found["place"].to_numpy()] = found["id"].to_numpy()
-            ids[rare] = known[ids[rare] - first_rare]
-            return ids
-
-        texts = docs.select(key.alias("key"), whole_text().alias("text"))
-        schema = StructType.fromDDL("ids binary, rare array<string>").add("keys", ArrayType(texts.schema[0].dataType))
-        begun = _derive_by_block(texts, encode, schema).withColumn("block", F.monotonically_increasing_id())
+            return ids, words.take(rare)
+
         with ExitStack() as first, ExitStack() as second:
-            begun = first.enter_context(temporary_table(begun, "blocks"))
+            blocks = first.enter_context(temporary_table(_split(docs, key, number), "blocks"))
             common.unpersist()
-            blocks = begun.drop("rare")
             if first_rare < unknown:
-                found = begun.select("block", F.posexplode("rare").alias("place", "word")).join(self.words, "word")
-                blocks = with_packed(blocks, "ids", with_rare_ids, found.drop("word"))
-                blocks = second.enter_context(temporary_table(blocks, "blocks"))
+                blocks = second.enter_context(temporary_table(self.resolved(blocks, first_rare), "blocks"))
                 first.close()
-            yield blocks
-
+            yield blocks.select(*_BLOCK_COLUMNS)
 
-def count_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count and number all words of every ``text``."""
-
-    def count(texts: pa.Array) -> dict:
-        words = Words(texts, NON_BLANK, lower=True)
-        # No word is empty, so the empty string can count the texts.
-        spelt = pa.concat_arrays([words.vocabulary, pa.array([""])])
-        return {"word": spelt, "n": np.append(np.bincount(words.ids), len(texts))}
+    def resolved(self, blocks: DataFrame, first_pending: int) -> DataFrame:
+        """Replace the ids from ``first_pending`` on, which count through a block's own words, by the true ones."""
+        unknown = self.frequencies.unknown
 
-    counts = _derive_by_block(docs.select(whole_text()), count, StructType.fromDDL("word string, n bigint"))
-    with temporary_table(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts") as counts:
-        is_word = F.col("word") != ""
-        numbered = with_running_total(counts.where(is_word), [], [F.desc("n"), "word"], F.lit(1), "id")
-        words = materialize(numbered.select("word", "id"), "vocabulary")
-        steps = counts.groupBy(is_word, "n").count().collect() or [(False, 0, 1)]
-    _, values, sizes = zip(*sorted(steps, key=lambda step: (step[0], -step[1])), strict=True)
-    return Vocabulary(words, Frequencies(bounds_of([*sizes, 1]), np.array([*values, 0])))
+        def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+            places = places_in(_unpack_words(asked), _unpack_words(known))
+            ids = np.append(_ids_in(known["runs"].combine_chunks()), unknown)[places]
+            ids = pack(ids, bounds_of(asked["size"].to_numpy())).cast(asked["places"].type)
+            return asked.select(["block", "places"]).append_column("ids", ids)
+
+        def renumber(ids: np.ndarray, answers: pa.Table) -> np.ndarray:
+            places = unpack(answers["places"])
+            true_ids = np.arange(first_pending + len(places))
+            true_ids[first_pending + places] = unpack(answers["ids"])
+            return true_ids[ids]
+
+        # Where far more words are asked for than were counted, several tasks share a bucket.
+        n_shares = _buckets_needed(blocks) // (2 * self.n_buckets) + 1
+        questions = _dealt_words(blocks, self.n_buckets)
+        answers = answers_to(questions, self.table, n_shares, answer, "block bigint, places binary, ids binary")
+        return with_packed(blocks.select(*_BLOCK_COLUMNS), "ids", renumber, answers)
+
+
+@contextmanager
+def counted_and_encoded(docs: DataFrame) -> Iterator[tuple[Vocabulary, DataFrame]]:
+    """The vocabulary of every ``text`` and, within the block, the texts encoded with it. They are read only once."""
+    split = _split(docs, F.lit(0), lambda words: (np.arange(1, len(words) + 1), words))
+    with ExitStack() as first:
+        blocks = first.enter_context(temporary_table(split, "blocks"))
+        vocabulary = _count_vocabulary(blocks)
+        with temporary_table(vocabulary.resolved(blocks, 1), "blocks") as blocks:
+            first.close()
+            yield vocabulary, blocks
 
 
 def per_block(blocks: DataFrame, kernel: Kernel, packed: Sequence[str], schema: str) -> DataFrame:
@@ -138,7 +155,8 @@ def per_block(blocks: DataFrame, kernel: Kernel, packed: Sequence[str], schema:
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        settle_worker()
+        for row in _single_rows(batches):
             columns = kernel(*(unpack(row[name]) for name in packed))
             yield record_batch({"block": pa.repeat(row["block"][0], len(columns[layout[1].name])), **columns}, layout)
 
@@ -183,12 +201,111 @@ def _signatures(words: pa.Array) -> np.ndarray:
     return Words(words, NON_BLANK).signatures().astype(np.uint32)
 
 
+def _split(docs: DataFrame, key: Column, number: Callable[[pa.Array], tuple[np.ndarray, pa.Array]]) -> DataFrame:
+    """Blocks of texts. ``number`` gives ids to a block's distinct words, and lists those whose ids are pending."""
+
+    def encode(keys: pa.Array, texts: pa.Array) -> dict:
+        words = Words(texts, NON_BLANK, lower=True)
+        ids, pending = number(words.vocabulary)
+        return {
+            "keys": nested([0, len(keys)], keys),
+            "n_tokens": [len(words) + len(texts)],
+            "ids": pack(np.insert(ids[words.ids], words.bounds[1:], END)),
+            "pending_bytes": [pending.nbytes],
+            **_pack_words(pending, np.array([0, len(pending)])),
+        }
+
+    texts = docs.select(key.alias("key"), whole_text().alias("text"))
+    schema = StructType.fromDDL("n_tokens bigint, ids binary, pending_bytes bigint, letters binary, lengths binary")
+    schema.add("keys", ArrayType(texts.schema[0].dataType))
+    return _derive_by_block(texts, encode, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+def _count_vocabulary(blocks: DataFrame) -> Vocabulary:
+    """Count and number the words of ``blocks`` in which all ids are pending."""
+
+    def add_up(tallies: pa.Table) -> pa.Table:
+        words = _unpack_words(tallies).dictionary_encode()
+        counts = np.bincount(words.indices.to_numpy(), unpack(tallies["counts"])).astype(np.int64)
+        ordered = words.dictionary.take(np.lexsort((_hashes(words.dictionary), -counts)))
+        n, sizes = np.unique(counts, return_counts=True)
+        packed, ties = _pack_words(ordered, np.array([0, len(ordered)])), nested([0, len(n)], {"n": n, "size": sizes})
+        packed = {name: column.cast(tallies[name].type) for name, column in packed.items()}
+        return pa.table({"bucket": tallies["bucket"][:1], **packed, "ties": ties})
+
+    n_buckets = _buckets_needed(blocks)
+    tallies = _dealt_words(blocks, n_buckets, counted=True).select("bucket", "letters", "lengths", "counts")
+    schema = "bucket int, letters binary, lengths binary, ties array<struct<n: bigint, size: bigint>>"
+    with temporary_table(tallies.groupBy("bucket").applyInArrow(add_up, schema), "word-counts") as counted:
+        ties = counted.select("bucket", F.inline("ties"))
+        runs = with_running_total(ties, [], [F.desc("n"), "bucket"], F.col("size"), "last")
+        runs = runs.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("last", "size"))).alias("runs"))
+        table = materialize(counted.drop("ties").join(runs, "bucket"), "vocabulary")
+        steps = sorted(ties.groupBy("n").sum("size").collect(), reverse=True)
+    n_texts = blocks.agg(F.sum(F.size("keys"))).first()[0] or 0
+    values, sizes = zip((n_texts, 1), *steps, (0, 1), strict=True)
+    return Vocabulary(table, n_buckets, Frequencies(bounds_of(sizes), np.array(values)))
+
+
+def _buckets_needed(blocks: DataFrame) -> int:
+    return (blocks.agg(F.sum("pending_bytes")).first()[0] or 0) // BLOCK_BYTES + 1
+
+
+def _dealt_words(blocks: DataFrame, n_buckets: int, counted: bool = False) -> DataFrame:
+    """Each block's pending words in each bucket, with their ``counts`` or else their ``places`` in the block."""
+    name = "counts" if counted else "places"
+    schema = f"block bigint, bucket int, size int, letters binary, lengths binary, {name} binary"
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            words = _unpack_words(row)
+            order, buckets, bounds = by_bucket(buckets_of(_hashes(words), n_buckets))
+            figures = np.bincount(unpack(row["ids"]))[1:][order] if counted else order
+            columns = {"block": pa.repeat(row["block"][0], len(buckets)), "bucket": buckets, "size": np.diff(bounds)}
+            columns |= _pack_words(words.take(order), bounds) | {name: pack(figures, bounds)}
+            yield record_batch(columns, layout)
+
+    return blocks.select("block", "letters", "lengths", *(["ids"] if counted else [])).mapInArrow(dealt, schema)
+
+
+def _hashes(words: pa.StringArray) -> np.ndarray:
+    """A hash of all bytes of each word, so that words which begin and end alike, such as addresses, still spread."""
+    letters, bounds = utf8_of(words)
+    n_pieces = (np.diff(bounds) + 7) // 8
+    owners, numbers = ranges_of(np.zeros_like(n_pieces), n_pieces)
+    starts = bounds[owners] + 8 * numbers
+    pieces = np.ndarray(len(letters), "<u8", letters + bytes(8), strides=1)[starts]
+    pieces <<= (8 * np.maximum(starts + 8 - bounds[1:][owners], 0)).astype(np.uint64)
+    return np.add.reduceat(scramble(scramble(pieces) + numbers.astype(np.uint64)), bounds_of(n_pieces)[:-1])
+
+
+def _pack_words(words: pa.StringArray, bounds: np.ndarray) -> dict[str, pa.BinaryArray]:
+    letters, offsets = utf8_of(words)
+    lengths = pack(np.diff(offsets), bounds)
+    return {"letters": strings_of(letters, offsets[bounds]).view(pa.binary()), "lengths": lengths}
+
+
+def _unpack_words(rows: pa.Table | pa.RecordBatch) -> pa.StringArray:
+    return strings_of(b"".join(rows["letters"].to_pylist()), bounds_of(unpack(rows["lengths"])))
+
+
+def _ids_in(runs: pa.ListArray) -> np.ndarray:
+    last, sizes = (column.to_numpy() for column in runs.flatten().flatten())
+    return ranges_of(last - sizes + 1, sizes)[1]
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+
+
 def _derive_by_block(rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
     """The rows that ``kernel`` makes of every ``BLOCK_BYTES`` or so."""
     prepare_workers(rows.sparkSession)
     layout, block_bytes = to_arrow_schema(schema), BLOCK_BYTES
 
     def derived(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for first in batches:
             gathered, size = [first], first.nbytes
             while size < block_bytes and (batch := next(batches, None)) is not None:

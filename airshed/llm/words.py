@@ -135,6 +135,13 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the members of some ranges of whole numbers, end to end: the number of their range, and their values."""
+    bounds = bounds_of(lengths)
+    owners = owners_of(bounds)
+    return owners, (starts - bounds[:-1])[owners] + np.arange(len(owners))
+
+
 def split_groups(bounds: np.ndarray, max_length: int) -> np.ndarray:
     """Bounds that cut the groups between ``bounds`` into pieces of 1 to ``max_length`` members."""
     places = np.arange(bounds[-1]) - bounds[owners_of(bounds)]

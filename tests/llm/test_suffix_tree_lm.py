@@ -144,6 +144,41 @@ def test_fitting_and_scoring_shuffle_few_bytes_for_each_token(spark):
     assert sum(task.shuffled_bytes for task in tasks) < 30 * model.n_tokens
 
 
+@pytest.mark.parametrize("n_words", [150, 20_000], ids=["frequent_contexts", "rare_words"])
+def test_lookups_shuffle_far_fewer_rows_than_there_are_tokens(spark, monkeypatch, n_words):
+    monkeypatch.setattr(suffix_tree_lm, "BRANCH_TOKENS", 100)
+    chance = random.Random(8)
+    words = [f"w{number}" for number in range(n_words)]
+    texts = [" ".join(chance.choices(words, k=3000)) for _ in range(10)]
+    plain, model = PlainTree(texts[:8]), fit_suffix_tree(documents(spark, texts[:8]))
+    with task_metrics(spark) as tasks:
+        rows = model.score(documents(spark, texts), 200).collect()
+    assert_rows(rows, [(i, *plain.figures(text)) for i, text in enumerate(texts)])
+    assert sum(task.rows_received for task in tasks) < model.n_tokens / 20
+
+
+def test_counting_words_shuffles_far_fewer_rows_than_there_are_words(spark):
+    docs = documents(spark, [" ".join(f"w{text}-{number}" for number in range(2000)) for text in range(10)])
+    with task_metrics(spark) as tasks:
+        model = fit_suffix_tree(docs)
+    assert sorted(row.id for row in model.vocabulary.words.collect()) == list(range(1, 20_001))
+    assert sum(task.rows_received for task in tasks) < model.n_types / 20
+
+
+def test_words_that_differ_only_in_the_middle_spread_over_all_buckets(spark, monkeypatch):
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 20_000)
+    text = " ".join(f"the-same-start-{middle}-the-same-end" for middle in range(1000, 5000))
+    vocabulary = fit_suffix_tree(documents(spark, [text])).vocabulary
+    sizes = [len(row.letters) for row in vocabulary.table.collect()]
+    assert len(sizes) == vocabulary.n_buckets > 4 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_a_model_of_texts_without_words_knows_only_the_end(spark):
+    training, texts = [None, "", " \n"], ["two words", None]
+    plain, model = PlainTree(training), fit_suffix_tree(documents(spark, training))
+    assert_rows(model.score(documents(spark, texts), 0), [(i, *plain.figures(text)) for i, text in enumerate(texts)])
+
+
 def test_an_untrained_model_scores_zero(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert_rows(model.score(documents(spark, ["two words"])), [(0, 3, 0, 0, 0.0, 0.0, 1.0)])
