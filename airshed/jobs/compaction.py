@@ -5,6 +5,7 @@ doubles them. Landed files are left where they are: ``compacted_files`` lists th
 """
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +65,20 @@ def compacted_files(spark: SparkSession, store: str) -> DataFrame:
 def store_contents(spark: SparkSession, store: str, feed: Feed) -> DataFrame:
     """Per month of a store: its rows, the distinct ones, their arrival dates, the last arrival and the data files."""
     rows = reading_store(spark, store, feed).read()
+    files = rows.withColumn("file", F.input_file_name()).groupBy(*PERIOD, "file").count()
+    sizes = files.groupBy(*PERIOD).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_files")).toArrow()
+    n_tasks = tasks_for(rows, sum(sizes["n_rows"].to_pylist()))
     # Nearly all rows are distinct, so grouping them before the shuffle would hold a whole file in memory.
-    spread = rows.repartition(tasks_for(rows), "sensor_id", "location", "timestamp", "received_at")
-    copies = spread.groupBy(*PERIOD, *feed.delivered_types).count()
-    months = copies.groupBy(*PERIOD).agg(
-        F.sum("count").alias("n_rows"),
+    spread = rows.repartition(n_tasks, "sensor_id", "location", "timestamp", "received_at")
+    distinct = spread.select(*PERIOD, *feed.delivered_types).distinct()
+    months = distinct.groupBy(*PERIOD).agg(
         F.count("*").alias("n_distinct_rows"),
         F.count_distinct(F.to_date("received_at")).alias("n_arrival_dates"),
         F.max("received_at").alias("last_received_at"),
     )
-    files = rows.withColumn("file", F.input_file_name()).groupBy(*PERIOD).agg(F.count_distinct("file").alias("n_files"))
-    return months.join(files, list(PERIOD)).select(F.lit(feed.name).alias("feed"), "*")
+    months = months.join(F.broadcast(spark.createDataFrame(sizes)), list(PERIOD))
+    figures = ("n_rows", "n_distinct_rows", "n_arrival_dates", "last_received_at", "n_files")
+    return months.select(F.lit(feed.name).alias("feed"), *PERIOD, *figures)
 
 
 def _taken(spark: SparkSession, store: str) -> PartitionedTable:
@@ -97,14 +101,20 @@ def _landed(spark: SparkSession, landing: str, kind: str, schema: str) -> DataFr
 def _add(table: PartitionedTable, landed: DataFrame, run: int) -> None:
     period = {name: F.coalesce(part, F.lit(0)) for name, part in period_of("timestamp").items()}
     landed = landed.withColumns(period | {_RUN: F.lit(run)}).select(*table.types)
-    months = table.partitions_of(landed)
-    rows = table.read(months).where(F.col(_RUN) != run).union(landed)
+    # One pass over the landed files tells their months, their size and what the staged copy must add up to.
+    gained = table.spark.createDataFrame(_checksums(landed).toArrow())
+    months = table.partitions_of(gained)
+    kept = table.read(months).where(F.col(_RUN) != run)
+    expected = _totals(gained.union(_checksums(kept)))
     with table.replacing(months) as staged:
-        staged.overwrite(rows)
-        if _checksums(staged.read()) != _checksums(rows):
+        replace(staged, expected_rows=sum(n_rows for n_rows, _ in expected.values())).overwrite(kept.union(landed))
+        if _totals(_checksums(staged.read())) != expected:
             raise CopyError(f"the rows staged for {table.path} differ from those read; the store was left as it is")
 
 
-def _checksums(rows: DataFrame) -> dict[Partition, tuple]:
-    figures = rows.groupBy(*PERIOD).agg(F.count("*"), F.sum(F.hash(*rows.columns)))
-    return {row[:2]: row[2:] for row in figures.collect()}
+def _checksums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PERIOD).agg(F.count("*").alias("n_rows"), F.sum(F.hash(*rows.columns)).alias("checksum"))
+
+
+def _totals(checksums: DataFrame) -> dict[Partition, tuple]:
+    return {row[:2]: row[2:] for row in checksums.groupBy(*PERIOD).sum("n_rows", "checksum").collect()}

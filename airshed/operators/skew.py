@@ -15,12 +15,13 @@ ROWS_PER_SHUFFLE_TASK = 1_000_000
 Step = Callable[[DataFrame], DataFrame]
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count narrow ``rows`` now, and say how many tasks should sort or group them.
+def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
+    """Say how many tasks should sort or group narrow ``rows``. They are counted now, unless ``n_rows`` is known.
 
     Adaptive execution only merges the session's shuffle partitions, so with those a task grows with the input.
     """
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_SHUFFLE_TASK))
+    n_rows = rows.count() if n_rows is None else n_rows
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_SHUFFLE_TASK))
 
 
 def route_by_group_size(

@@ -35,7 +35,8 @@ class PartitionedTable:
     """A table with a declared schema, partitioned by whole numbers that do not grow with its rows, such as months.
 
     It expects one writer at a time. Files are sorted by ``sort_by``, so that filters on it skip row groups. With
-    ``file_bytes``, an update packs each partition into files of about that size.
+    ``file_bytes``, an update packs each partition into files of about that size; ``expected_rows`` then spares
+    ``overwrite`` from counting its rows to choose a number of tasks.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class PartitionedTable:
     partition_by: tuple[str, ...] = PERIOD
     sort_by: tuple[str, ...] = ()
     file_bytes: int | None = None
+    expected_rows: int | None = None
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Scan the table, or only some partitions without listing the others. What is not written has no rows."""
@@ -81,8 +83,9 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table; partitions that ``rows`` lacks are gone afterwards."""
         if self.file_bytes:
+            n_tasks = tasks_for(rows, self.expected_rows)
             # Small consecutive ranges can be joined into large files without sorting again. The hash splits ties.
-            rows = rows.repartitionByRange(tasks_for(rows), *self.partition_by, *self.sort_by, F.hash(*self.types))
+            rows = rows.repartitionByRange(n_tasks, *self.partition_by, *self.sort_by, F.hash(*self.types))
         else:
             # Unlike ``repartition``, rebalancing spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)

@@ -12,6 +12,7 @@ class Task(NamedTuple):
     shuffled_bytes: int
     rows_received: int
     peak_memory: int
+    rows_scanned: int
 
 
 @contextmanager
@@ -30,5 +31,6 @@ def task_metrics(spark: SparkSession) -> Iterator[list[Task]]:
         listed = engine.statusStore().taskList(stage, 0, 10_000)
         for metrics in (listed.apply(place).taskMetrics().get() for place in range(listed.size())):
             written, read = metrics.shuffleWriteMetrics(), metrics.shuffleReadMetrics()
-            tasks.append(Task(written.bytesWritten(), read.recordsRead(), metrics.peakExecutionMemory()))
+            scanned = metrics.inputMetrics().recordsRead()
+            tasks.append(Task(written.bytesWritten(), read.recordsRead(), metrics.peakExecutionMemory(), scanned))
     assert tasks, "no task was recorded"

@@ -15,7 +15,7 @@ from airshed.schemas import POLLUTION
 from airshed.session import default_settings
 from airshed.sources import storage
 from airshed.sources.partitioned import PartitionedTable
-from tests.builders import NAN, at, data_files, dust, land
+from tests.builders import NAN, arrow_table, at, data_files, dust, land
 from tests.comparison import assert_rows
 from tests.task_metrics import task_metrics
 
@@ -100,6 +100,42 @@ def test_old_files_stay_if_the_new_ones_lack_a_row(spark, tmp_path, monkeypatch)
     assert_rows(rig.stored(), [dust(JANUARY, 1.0)])
 
 
+def test_old_files_stay_if_the_new_ones_change_a_value(spark, tmp_path, monkeypatch):
+    rig, overwrite = Rig(spark, tmp_path), PartitionedTable.overwrite
+    rig.compact(dust(JANUARY, 1.5))
+    monkeypatch.setattr(PartitionedTable, "overwrite", lambda table, rows: overwrite(table, rows.replace(1.5, 9.0)))
+    with pytest.raises(CopyError):
+        rig.compact(dust(JANUARY, 2.0))
+    assert_rows(rig.stored(), [dust(JANUARY, 1.5)])
+
+
+def test_files_without_rows_and_rows_without_values_are_counted_right(spark, tmp_path):
+    rig, blank = Rig(spark, tmp_path), (*[None] * 7, JANUARY)
+    assert store_contents(spark, str(rig.store), POLLUTION).isEmpty()
+    (folder := rig.landing / "arrival_date=2024-01-01").mkdir(parents=True)
+    pq.write_table(arrow_table(POLLUTION.delivered_types, []), folder / "empty.parquet")
+    rig.compact()
+    assert store_contents(spark, str(rig.store), POLLUTION).isEmpty()
+    assert compacted_files(spark, str(rig.store)).count() == 1
+
+    rig.compact(blank, blank)
+    rig.compact(blank)
+    assert_rows(rig.stored(), rig.landed)
+    assert_rows(store_contents(spark, str(rig.store), POLLUTION), [("pollution", 0, 0, 3, 1, 1, JANUARY, 1)])
+
+
+def test_no_scan_serves_only_to_count_rows_or_to_find_their_months(spark, tmp_path):
+    rig, rows = Rig(spark, tmp_path), [dust(JANUARY, location=number) for number in range(5_000)]
+    with task_metrics(spark) as tasks:
+        rig.compact(*rows)
+    # Landed rows are added up, sampled and sorted; staged ones are verified and installed.
+    assert sum(task.rows_scanned for task in tasks) < 5.1 * len(rows)
+    with task_metrics(spark) as tasks:
+        contents = store_contents(spark, str(rig.store), POLLUTION).collect()
+    assert sum(task.rows_scanned for task in tasks) < 2.1 * len(rows)
+    assert [(month.n_rows, month.n_distinct_rows, month.n_files) for month in contents] == [(5_000, 5_000, 1)]
+
+
 def test_a_larger_month_takes_no_more_memory_in_a_task_and_still_makes_one_sorted_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SHUFFLE_TASK", 25_000)
     peaks = []
