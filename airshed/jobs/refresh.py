@@ -8,14 +8,16 @@ in part. All earlier ones are in a log beside the table, where late readings fin
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import SECONDS_PER_DAY, wall_clock
-from airshed.operators.cleaning import is_complete, per_feed
+from airshed.operators.cleaning import is_complete, is_from, per_feed
 from airshed.operators.joins import attach
 from airshed.operators.matching import daily_means_with_counts
-from airshed.schemas import ARRIVAL_DATE, DAY_KEY, STACKED_TYPES
+from airshed.operators.skew import MAX_ROWS_IN_TASK
+from airshed.schemas import ARRIVAL_DATE, DAY_KEY, FEEDS, STACKED_TYPES
+from airshed.session import default_settings
 from airshed.sources import storage
 from airshed.sources.partitioned import daily_table
 from airshed.sources.reading_log import ReadingLog
@@ -25,6 +27,9 @@ from airshed.workspace import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 _RECORDS, _READINGS = "_refreshes", "_readings"
+# A task tallies all the arrivals that it scans, so they lie in small files and it takes only one.
+_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": str(MAX_ROWS_IN_TASK)}
+_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
 
 # Per feed: the latest arrival time in ISO form, and the number of rows that have it.
 Marks = dict[str, list]
@@ -52,20 +57,17 @@ def refresh_table(readings: DataFrame, path: str, arrived_before: datetime | Non
     if ARRIVAL_DATE in readings.columns:
         readings = readings.where(F.coalesce(F.col(ARRIVAL_DATE) >= F.to_date(_mark(marks)), F.lit(True)))
     arrivals = readings.where(F.col("received_at") >= _mark(marks)).select(*STACKED_TYPES, "received_at")
-    arrivals = materialize(arrivals, "arrivals")
+    arrivals, near_marks = _set_aside(arrivals, marks)
 
-    new_marks, unchanged = _advance(arrivals, marks)
+    new_marks, unchanged = _advance(arrivals.where(near_marks), marks)
     if new_marks != marks:
         usable = arrivals.where(is_complete()).withColumn("date", F.to_date("timestamp"))
-        news = usable.where((F.col("received_at") > _mark(marks)) | ~F.col("feed").isin(unchanged))
+        is_known = near_marks & (F.col("received_at") == _mark(marks)) & F.col("feed").isin(unchanged)
         history = ReadingLog(spark, storage.child(path, _READINGS), STACKED_TYPES, "location")
-        history.write(usable.where(F.col("received_at") < _mark(new_marks)), n_refreshes)
-        affected = (
-            attach(usable, news.select("location", "date").distinct(), ["location", "date"], "left_semi")
-            .select(*STACKED_TYPES)
-            .union(history.earlier(news, n_refreshes, SECONDS_PER_DAY).select(*STACKED_TYPES))
-        )
-        table.upsert(daily_means_with_counts(affected), DAY_KEY)
+        with default_settings(spark, _TASK_PER_FILE):
+            history.write(usable.where(F.col("received_at") < _mark(new_marks)), n_refreshes)
+            affected = _affected_readings(usable, is_known, history, n_refreshes) if n_refreshes else usable
+            table.upsert(daily_means_with_counts(affected), DAY_KEY)
         progress = {"n_refreshes": n_refreshes + 1, "marks": new_marks}
         storage.write_record(spark, _record_path(path, n_refreshes), progress)
     log.info("%s is current to %s", path, {feed: time for feed, (time, _) in new_marks.items()})
@@ -88,6 +90,32 @@ def _mark(marks: Marks) -> Column:
     return per_feed(lambda feed: wall_clock(times.get(feed.name, datetime.min)))
 
 
+def _set_aside(arrivals: DataFrame, marks: Marks) -> tuple[DataFrame, Column]:
+    """Store the arrivals, and return their scan with a filter for the dates of the old marks and the new ones.
+
+    Spark skips parts of a Parquet file by a date, but not by a wall-clock time.
+    """
+    last_dates = Observation()
+    arrivals = arrivals.withColumn(ARRIVAL_DATE, F.to_date("received_at")).observe(
+        last_dates, *(F.max(F.when(is_from(feed), F.col(ARRIVAL_DATE))).alias(feed.name) for feed in FEEDS)
+    )
+    with default_settings(arrivals.sparkSession, _SMALL_FILES):
+        arrivals = materialize(arrivals, "arrivals")
+    old_dates = (datetime.fromisoformat(time).date() for time, _ in marks.values())
+    return arrivals, F.col(ARRIVAL_DATE).isin([*old_dates, *filter(None, last_dates.get.values())])
+
+
+def _affected_readings(usable: DataFrame, is_known: Column, history: ReadingLog, batch_id: int) -> DataFrame:
+    """The new arrivals, and all readings that the table already includes of the same locations and days."""
+    news = usable.where(~is_known)
+    days = news.groupBy("location", "date").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    days = materialize(days, "affected-days")
+    known = attach(usable.where(is_known), days.select("location", "date"), ["location", "date"], "left_semi")
+    times = days.select("location", F.explode(F.array("first", "last")).alias("timestamp"))
+    logged = history.earlier(times, batch_id, SECONDS_PER_DAY)
+    return news.select(*STACKED_TYPES).union(known.select(*STACKED_TYPES)).union(logged.select(*STACKED_TYPES))
+
+
 def _advance(arrivals: DataFrame, marks: Marks) -> tuple[Marks, list[str]]:
     """The marks after these arrivals, and the feeds that have gained no row at their old mark."""
     at_old_mark = F.max(F.when(F.col("received_at") == _mark(marks), F.col("count")))

@@ -1,5 +1,6 @@
 """Building, publishing and maintaining the stored daily table, including runs that fail half way."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from airshed.sources.tables import read_arrivals
 from tests.builders import NAN, at, daily_frame, data_files, day, dust, frame, land, stacked, weather, write_files
 from tests.comparison import assert_rows
 from tests.messy_network import RAW_FILES
+from tests.task_metrics import task_metrics
 
 JANUARY, FEBRUARY, MARCH = "2024-01-15", "2024-02-15", "2024-03-15"
 RAW_DAYS = [
@@ -246,6 +248,33 @@ def test_a_refresh_reads_neither_old_arrival_folders_nor_untouched_months(spark,
     assert_rows(refresh_table(read_arrivals(spark, str(tmp_path)), path).where("month = 1"), [(*day(JANUARY, 30.0), 2)])
 
 
+def test_a_refresh_finds_the_affected_days_once_and_a_first_build_not_at_all(spark, tmp_path):
+    n_pairs = 2_000
+    times = [at(when) + timedelta(seconds=second) for when in (JANUARY, FEBRUARY) for second in range(n_pairs)]
+    readings = stacked(spark, map(dust, times), map(weather, times))
+    # Arrivals are read for the marks, the log and the means; later also for their days and for those already known.
+    for arrived_before, n_scans in ((at(FEBRUARY), 3), (None, 5)):
+        with task_metrics(spark) as tasks:
+            table = refresh_table(readings, str(tmp_path), arrived_before)
+        assert sum(task.rows_scanned for task in tasks) < (n_scans + 0.1) * 2 * n_pairs
+    assert_rows(table, [(*day(JANUARY), n_pairs), (*day(FEBRUARY), n_pairs)])
+
+
+def test_refreshes_of_no_rows_and_of_odd_and_repeated_ones_equal_one_build(spark, tmp_path):
+    path, before_1970 = str(tmp_path), "1969-12-31T23:59:59.5"
+    assert refresh_table(stacked(spark, [], []), path).isEmpty() and current_to(spark, path) is None
+
+    gaps = [dust(None, received=FEBRUARY), dust(JANUARY, location=None), dust(JANUARY, NAN), dust(JANUARY, None)]
+    early = [dust(JANUARY, 10.0), dust(before_1970, received=JANUARY), *[dust(JANUARY, 40.0, received=FEBRUARY)] * 2]
+    late = [weather(when, received=MARCH) for when in (JANUARY, JANUARY, "1969-12-31", before_1970, None)]
+    readings = stacked(spark, gaps + early, [*late, weather(JANUARY, location=None, received="2024-04-01")])
+    assert refresh_table(readings, path, at(MARCH)).isEmpty() and current_to(spark, path) == at(FEBRUARY)
+    expected = [(*day(JANUARY, 30.0), 6), (*day("1969-12-31"), 1)]
+    assert_rows(refresh_table(readings, path, at("2024-04-01")), expected)
+    assert_rows(refresh_table(readings, path), expected)
+    assert current_to(spark, path) == at("2024-04-01")
+
+
 @pytest.mark.parametrize("max_scans", [0, 9])
 def test_backfill_resumes_with_unfinished_months_and_replaces_their_remains(spark, tmp_path, monkeypatch, max_scans):
     monkeypatch.setattr("airshed.jobs.backfill.MAX_FULL_SCANS", max_scans)
