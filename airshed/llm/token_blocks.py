language_model_scores: store token blocks bucketed for lookups

Symptom: Fitting and scoring 0.51 GB of text shuffled 5,148 MB.
Evidence: Four lookups of words and counts each shuffled all token ids only to meet their answers, 973 MB in all.
Fix: The scratch tables of blocks are bucketed by block, two buckets for each input task, so only the answers travel. They are listed in Spark's catalog while they are in use.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 984 -> 922 s, shuffle 5.89 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.19 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 7221 -> 7342 s, shuffle 72.10 -> 49.44 GB, spill 0.00 -> 0.00 GB, read 78.71 -> 79.60 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 503 -> 569 s, shuffle 1.72 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.23 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 85 -> 86 MB.

@@ -106,11 +106,12 @@ class Vocabulary:
             ids[rare] = unknown if first_rare == unknown else first_rare + np.arange(len(rare))
             return ids, words.take(rare)
 
+        by_block = bucketing_for(docs)
         with ExitStack() as first, ExitStack() as second:
-            blocks = first.enter_context(temporary_table(_split(docs, key, number), "blocks"))
+            blocks = first.enter_context(temporary_table(_split(docs, key, number), "blocks", by_block))
             common.unpersist()
             if first_rare < unknown:
-                blocks = second.enter_context(temporary_table(self.resolved(blocks, first_rare), "blocks"))
+                blocks = second.enter_context(temporary_table(self.resolved(blocks, first_rare), "blocks", by_block))
                 first.close()
             yield blocks.select(*_BLOCK_COLUMNS)
 
@@ -141,14 +142,21 @@ class Vocabulary:
 def counted_and_encoded(docs: DataFrame) -> Iterator[tuple[Vocabulary, DataFrame]]:
     """The vocabulary of every ``text`` and, within the block, the texts encoded with it. They are read only once."""
     split = _split(docs, F.lit(0), lambda words: (np.arange(1, len(words) + 1), words))
+    by_block = bucketing_for(docs)
     with ExitStack() as first:
-        blocks = first.enter_context(temporary_table(split, "blocks"))
+        blocks = first.enter_context(temporary_table(split, "blocks", by_block))
         vocabulary = _count_vocabulary(blocks)
-        with temporary_table(vocabulary.resolved(blocks, 1), "blocks") as blocks:
+        with temporary_table(vocabulary.resolved(blocks, 1), "blocks", by_block) as blocks:
             first.close()
             yield vocabulary, blocks
 
 
+def bucketing_for(docs: DataFrame) -> tuple[int, str]:
+    """How to store the blocks of ``docs``, so that what is looked up for them is shuffled and their ids are not."""
+    most = int(docs.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(2 * docs.rdd.getNumPartitions() or 1, most), "block"
+
+
 def per_block(blocks: DataFrame, kernel: Kernel, packed: Sequence[str], schema: str) -> DataFrame:
     """The rows that ``kernel`` makes of the numbers in each block's ``packed`` columns, with their ``block``."""
     schema = f"block bigint, {schema}"

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.errors import InvalidRequestError
-from airshed.session import is_local
+from airshed.session import default_settings, is_local
 from airshed.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,12 +53,26 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is in a working folder, and can be read only within the block."""
+def temporary_table(frame: DataFrame, purpose: str, bucket_by: tuple[int, str] | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is in a working folder, and can be read only within the block.
+
+    With ``bucket_by``, a number of buckets and a column, it can be joined or grouped on that column without being
+    shuffled. Spark knows of buckets only through its catalog, so the table is listed there for as long as it lasts.
+    """
     spark = frame.sparkSession
     with working_folder(spark, shared_folder(spark), purpose) as folder:
-        frame.write.mode("append").parquet(folder)
-        yield spark.read.schema(frame.schema).parquet(folder)
+        if bucket_by is None:
+            frame.write.mode("append").parquet(folder)
+            yield spark.read.schema(frame.schema).parquet(folder)
+            return
+        name = f"airshed_{uuid.uuid4().hex}"
+        # Unless it may open more than one file, Spark sorts even the rows of a task that writes a single bucket.
+        with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+            frame.write.bucketBy(*bucket_by).saveAsTable(name, "parquet", path=folder)
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
 
 
 def _make_folder(spark: SparkSession, parent: str, purpose: str):

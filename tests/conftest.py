@@ -27,8 +27,9 @@ _SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = session_builder("airshed tests").master("local[4]").config(map=_SETTINGS).getOrCreate()
+def spark(tmp_path_factory):
+    settings = _SETTINGS | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = session_builder("airshed tests").master("local[4]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from airshed.llm import suffix_tree_lm, token_blocks
+from airshed.llm.key_counts import KeyCounts, count_keys
 from airshed.llm.queries import language_model_scores
 from airshed.llm.suffix_tree_lm import fit_suffix_tree
 from airshed.operators.batches import BATCH_SETTING
@@ -157,6 +158,18 @@ def test_lookups_shuffle_far_fewer_rows_than_there_are_tokens(spark, monkeypatch
     assert sum(task.rows_received for task in tasks) < model.n_tokens / 20
 
 
+def test_lookups_leave_the_token_ids_where_they_lie(spark):
+    chance, n_tokens, tables = random.Random(9), 100_000, spark.catalog.listTables()
+    words = [f"w{number}" for number in range(100)]
+    docs = documents(spark, [" ".join(chance.choices(words, k=n_tokens // 20)) for _ in range(20)])
+    with task_metrics(spark) as tasks, token_blocks.counted_and_encoded(docs) as (_, blocks):
+        counts = KeyCounts(count_keys(blocks, lambda ids: ids, 1), 1, n_tokens)
+        looked_up = counts.looked_up(blocks, lambda ids: ids).collect()
+    assert sum(block.n_tokens for block in looked_up) == n_tokens + 20
+    assert sum(task.shuffled_bytes for task in tasks) < n_tokens / 4
+    assert spark.catalog.listTables() == tables
+
+
 def test_counting_words_shuffles_far_fewer_rows_than_there_are_words(spark):
     docs = documents(spark, [" ".join(f"w{text}-{number}" for number in range(2000)) for text in range(10)])
     with task_metrics(spark) as tasks:
