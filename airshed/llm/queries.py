language_model_scores: score training texts while the tree grows

Symptom: Fitting and scoring 0.51 GB of text still shuffled 4,177 MB.
Evidence: Every training token went to its branch twice, each time with the four tokens before it: 1,167 MB to fit and 1,559 MB to score.
Fix: With the new keep_scores option, a branch scores its training tokens as soon as it has grown. Scoring recognises those texts by their SHA-256 and sends only the others to the branches. Scores are unchanged, up to rounding.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 984 -> 922 s, shuffle 5.89 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 7.19 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 7221 -> 7342 s, shuffle 72.10 -> 49.44 GB, spill 0.00 -> 0.00 GB, read 78.71 -> 79.60 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 503 -> 569 s, shuffle 1.72 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.23 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 85 -> 86 MB.

@@ -48,7 +48,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a probabilistic suffix tree that was learnt from six sevenths of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = fold_of("doc_id", 7).eqNullSafe(2)
-    scores = fit_suffix_tree(docs.where(~held_out)).score(docs)
+    scores = fit_suffix_tree(docs.where(~held_out), keep_scores=True).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

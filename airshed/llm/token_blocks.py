@@ -139,9 +139,9 @@ class Vocabulary:
 
 
 @contextmanager
-def counted_and_encoded(docs: DataFrame) -> Iterator[tuple[Vocabulary, DataFrame]]:
+def counted_and_encoded(docs: DataFrame, key: Column | None = None) -> Iterator[tuple[Vocabulary, DataFrame]]:
     """The vocabulary of every ``text`` and, within the block, the texts encoded with it. They are read only once."""
-    split = _split(docs, F.lit(0), lambda words: (np.arange(1, len(words) + 1), words))
+    split = _split(docs, F.lit(0) if key is None else key, lambda words: (np.arange(1, len(words) + 1), words))
     by_block = bucketing_for(docs)
     with ExitStack() as first:
         blocks = first.enter_context(temporary_table(split, "blocks", by_block))

@@ -129,6 +129,41 @@ def test_the_tree_is_the_same_wherever_it_is_cut(spark, monkeypatch, depth, bran
     assert_rows(model.score(documents(session, texts), 5), [(i, *plain.figures(text)) for i, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("depth", [4, 0])
+def test_kept_scores_change_no_result_for_odd_repeated_or_new_texts(spark, monkeypatch, depth):
+    session, chance = spark.newSession(), random.Random(10)
+    session.conf.set(BATCH_SETTING, 700)
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 2000)
+    for name, value in {"BRANCH_TOKENS": 20, "BUCKET_TOKENS": 400, "MIN_BUCKETS_IN_PASS": 2, "MAX_PASSES": 2}.items():
+        monkeypatch.setattr(suffix_tree_lm, name, value)
+    phrases = ["red light stop", "green light go", "x", "y", "z"]
+    mixtures = [" ".join(chance.choices(phrases, k=40)) for _ in range(30)]
+    training = [*ODD_TEXTS, *mixtures[:20], *["red a b c stop", "green a b c go", None] * 30]
+    texts = [*training, *mixtures[20:], "RED a b c stop", *["z y x green a b c stop " * 90] * 10]
+    chance.shuffle(texts)
+    ids = [None, None, 7, 7, *range(len(texts) - 4)]
+    plain, model = PlainTree(training, depth), fit_suffix_tree(documents(session, training), depth, keep_scores=True)
+    docs = with_clashes(documents(session, texts, ids), "score", "digest", "key")
+    assert contexts_of(model) == plain.contexts
+    assert_rows(model.score(docs, 5), [(i, *plain.figures(text)) for i, text in zip(ids, texts, strict=True)])
+
+
+def test_scores_can_be_kept_of_no_texts(spark):
+    model = fit_suffix_tree(documents(spark, []), keep_scores=True)
+    assert_rows(model.score(documents(spark, ["two words"])), [(0, 3, 0, 0, 0.0, 0.0, 1.0)])
+    assert model.score(documents(spark, [])).collect() == []
+
+
+def test_texts_whose_scores_were_kept_are_not_shuffled_again(spark):
+    chance = random.Random(11)
+    texts = [" ".join(chance.choices(["red light stop", "green light go", *"uvwxyz"], k=4000)) for _ in range(20)]
+    plain, model = PlainTree(texts), fit_suffix_tree(documents(spark, texts), keep_scores=True)
+    with task_metrics(spark) as tasks:
+        rows = model.score(documents(spark, texts)).collect()
+    assert_rows(rows, [(i, *plain.figures(text)) for i, text in enumerate(texts)])
+    assert sum(task.shuffled_bytes for task in tasks) < model.n_tokens / 2
+
+
 def test_words_that_differ_only_in_the_middle_are_told_apart(spark):
     texts = [f"the-same-start-{middle}-the-same-end " * middle for middle in range(1, 6)]
     plain, model = PlainTree(texts[:3]), fit_suffix_tree(documents(spark, texts[:3]))
